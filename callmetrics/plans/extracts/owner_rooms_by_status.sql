@@ -1,0 +1,6 @@
+SELECT owner_user_id,
+       count(DISTINCT id) FILTER (lower(rtrim(status, ' ')) = 'active') AS active_rooms,
+       count(DISTINCT id) FILTER (lower(rtrim(status, ' ')) = 'closed') AS closed_rooms,
+       count(DISTINCT id) FILTER (lower(rtrim(status, ' ')) = 'dissolved') AS dissolved_rooms
+FROM rooms
+GROUP BY ALL
