@@ -1,5 +1,5 @@
 """Graph algorithms over DataFrames of edges with bigint ``src`` and ``dst`` columns.
 
 Every iteration is stored in the shared checkpoint folder, so plans stay short and a lost executor
-costs one step. No node's neighbours are ever gathered into one row or task.
+costs one step. A hub's edges are spread over many tasks like any others.
 """

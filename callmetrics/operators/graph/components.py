@@ -1,55 +1,82 @@
 """Connected and strongly connected components.
 
-Both spread the lowest label along the edges until nothing changes. Labels are the nodes' hashes
-rather than their ids, so that no numbering of a long chain is a bad one.
+Both shrink the graph with joins and aggregations. A part of what remains is finished inside one
+task once it has been counted and found to have at most ``task_edges`` edges, which saves the many
+nearly empty passes that the last long chain would take. Where nodes compete, the lowest hash wins
+rather than the lowest id, so that no numbering of a chain is a bad one.
 """
 
-from pyspark.sql import DataFrame
+from collections import defaultdict
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callmetrics.operators.frames import stack
 from callmetrics.operators.joins import lookup
 from callmetrics.sources.scratch import Snapshots, materialize
 
+# About a second's work and 100 MB of memory for one task.
+TASK_EDGES = 200_000
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of an undirected graph with its ``component`` (the lowest node) and ``size``."""
-    arcs = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "true AS forward")
-    return _describe(_lowest_reaching(materialize(arcs.distinct())).select("node", "label"))
+def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+    """Each ``node`` of an undirected graph with its ``component`` (the lowest node) and ``size``.
+
+    Every node merges into the lowest of itself and its neighbours, and the merged graph is treated
+    alike. That is expected to lose a constant share of the nodes each time; see Bögeholz, Brand and
+    Todor, "In-database connected component analysis" (2020).
+    """
+    return _describe(materialize(_merged_labels(materialize(edges), task_edges)))
+
+
+def _merged_labels(edges: DataFrame, task_edges: int) -> DataFrame:
+    """A ``label`` for each ``node`` that it shares with exactly the nodes connected to it."""
+    parents = materialize(
+        edges.selectExpr("stack(4, src, src, src, dst, dst, src, dst, dst) AS (node, label)")
+        .groupBy("node")
+        .agg(_lowest_label())
+    )
+    tails = lookup(edges, parents.toDF("src", "tail"), "src", "inner")
+    merged = materialize(
+        lookup(tails, parents.toDF("dst", "head"), "dst", "inner")
+        .where("tail != head")
+        .selectExpr("least(tail, head) AS src", "greatest(tail, head) AS dst")
+        .distinct()
+    )
+    if 2 * merged.count() > task_edges:
+        further = _merged_labels(merged, task_edges)
+    else:
+        arcs = merged.selectExpr("0L AS piece", "stack(2, src, dst, dst, src) AS (src, dst)")
+        further = _finish_pieces(arcs)
+    return lookup(parents, further.toDF("label", "final"), "label").selectExpr(
+        "node", "coalesce(final, label) AS label"
+    )
 
 
-def cyclic_components(edges: DataFrame) -> DataFrame:
+def cyclic_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """The strongly connected components that hold a cycle, as ``node``, ``component``, ``size``.
 
     A node alone counts only if it has an edge to itself. ``edges`` is read several times.
 
     Each pass finds for every node the lowest label that reaches it and the lowest that it reaches.
-    Where the two agree, the node is in that label's component. All nodes of a component have the
-    same two labels, so edges between nodes that differ in either are on no cycle and are dropped.
+    Where the two agree, the node is in that label's component. The nodes of any other component
+    also have both labels in common, so the rest falls apart into one piece per pair of labels.
     """
     found = []
-    remainders = Snapshots(edges.sparkSession)
-    remaining = remainders.save(_trim(edges.select("src", "dst").where("src != dst")))
-    while not remaining.isEmpty():
-        arcs = remaining.selectExpr(
-            "stack(2, src, dst, true, dst, src, false) AS (src, dst, forward)"
-        )
-        labels = _lowest_reaching(arcs).groupBy("node").agg(
-            F.expr("min(label) FILTER (WHERE forward) AS label"),
-            F.expr("min(label) FILTER (WHERE NOT forward) AS reached"),
-        )
-        found.append(labels.where("label = reached AND label != node").select("node", "label"))
-        unsettled = labels.where("label != reached")
-        sides = ["label", "reached"]
-        tails = lookup(remaining, unsettled.toDF("src", *sides), "src", "inner")
-        alike = lookup(tails, unsettled.toDF("dst", *sides), ["dst", *sides], "left_semi")
-        remaining = remainders.save(alike.select("src", "dst"))
-        remaining = remainders.save(_trim(remaining))
+    loops = edges.where("src = dst").selectExpr("src AS node", "src AS alone")
+    pieces = edges.where("src != dst").selectExpr("0L AS piece", "src", "dst")
+    while True:
+        pieces = materialize(_trim(pieces))
+        large = pieces.groupBy("piece").count().where(f"count > {task_edges}").select("piece")
+        if large.isEmpty():
+            break
+        found.append(_finish_pieces(lookup(pieces, large, "piece", "left_anti")))
+        settled, pieces = _split(materialize(lookup(pieces, large, "piece", "left_semi")))
+        found.append(settled)
 
-    followers = stack(edges.where("src = dst").selectExpr("src AS node", "src AS label"), *found)
-    members = followers.selectExpr("explode(array(node, label)) AS node", "label")
-    lowest = F.min_by("label", F.xxhash64("label")).alias("label")
-    return _describe(materialize(members.groupBy("node").agg(lowest)))
+    members = stack(loops, _finish_pieces(pieces), *found).groupBy("node")
+    return _describe(materialize(members.agg(F.expr("coalesce(min(label), min(alone)) AS label"))))
 
 
 def _trim(edges: DataFrame) -> DataFrame:
@@ -65,33 +92,88 @@ def _trim(edges: DataFrame) -> DataFrame:
     return lookup(entered, passable.toDF("dst"), "dst", "left_semi")
 
 
-def _lowest_reaching(arcs: DataFrame) -> DataFrame:
-    """Per ``forward`` value and ``node``, as ``label``, the lowest-hashed node with a path to it.
+def _split(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One pass: the labelled nodes of the cycles it settles, and the other edges with a ``piece``."""
+    arcs = edges.selectExpr("stack(2, src, dst, true, dst, src, false) AS (src, dst, forward)")
+    labels = (
+        _lowest_reaching(arcs)
+        .groupBy("node")
+        .agg(
+            F.expr("min(label) FILTER (WHERE forward) AS label"),
+            F.expr("min(label) FILTER (WHERE NOT forward) AS reached"),
+        )
+    )
+    followers = labels.where("label = reached AND label != node")
+    settled = followers.selectExpr("explode(array(node, label)) AS node", "label")
 
-    Besides its predecessors' labels, a node is offered the label of its own label. Those jumps
-    lengthen from step to step, so a chain settles in far fewer steps than it has links.
-    """
+    # Two pairs of labels with one hash would only leave their pieces together for another pass.
+    places = labels.where("label != reached").select("node", F.xxhash64("label", "reached"))
+    tails = lookup(edges.drop("piece"), places.toDF("src", "piece"), "src", "inner")
+    inside = lookup(tails, places.toDF("dst", "piece"), ["dst", "piece"], "left_semi")
+    return settled, materialize(inside)
+
+
+def _lowest_reaching(arcs: DataFrame) -> DataFrame:
+    """Per ``forward`` value and ``node``, as ``label``, the lowest node with a path to it."""
     states = Snapshots(arcs.sparkSession)
-    offers = arcs.selectExpr(
-        "forward", "stack(3, src, src, dst, dst, dst, src) AS (node, label)"
-    ).withColumn("held", F.col("node"))
+    offers = arcs.selectExpr("forward", "stack(3, src, src, dst, dst, dst, src) AS (node, label)")
+    offers = offers.withColumn("held", F.col("node"))
     while True:
         labels = states.save(
             offers.groupBy("forward", "node")
-            .agg(F.min_by("label", F.xxhash64("label")).alias("label"), F.min("held").alias("held"))
+            .agg(_lowest_label(), F.min("held").alias("held"))
             .selectExpr("forward", "node", "label", "label != held AS changed")
         )
         news = labels.where("changed").selectExpr("forward", "node AS src", "label")
         if news.isEmpty():
             return labels.drop("changed")
-        jumps = labels.where("label != node").selectExpr("forward", "label AS src", "node AS dst")
-        passed_on = lookup(stack(arcs, jumps), news, ["forward", "src"], "inner")
+        passed_on = lookup(arcs, news, ["forward", "src"], "inner")
         offers = stack(
             labels.selectExpr("forward", "node", "label", "label AS held"),
             passed_on.selectExpr("forward", "dst AS node", "label"),
         )
 
 
+def _lowest_label() -> Column:
+    """No two 64-bit values share an xxhash64, so there are no ties."""
+    return F.min_by("label", F.xxhash64("label")).alias("label")
+
+
+def _finish_pieces(arcs: DataFrame) -> DataFrame:
+    """``node`` and ``label`` of the cycles in each ``piece``. No piece may be too large for a task."""
+
+    # Kosaraju's two searches. Nested, so that executors need not have this package installed.
+    def cycles(piece: pa.Table) -> pa.Table:
+        ahead, behind = defaultdict(list), defaultdict(list)
+        for src, dst in zip(piece["src"].to_pylist(), piece["dst"].to_pylist()):
+            ahead[src].append(dst)
+            behind[dst].append(src)
+
+        finished, seen, path = [], set(), [(None, list(ahead))]
+        while path:
+            _, untried = path[-1]
+            if not untried:
+                finished.append(path.pop()[0])
+            elif (node := untried.pop()) not in seen:
+                seen.add(node)
+                path.append((node, ahead[node]))
+
+        nodes, labels = [], []
+        for root in reversed(finished):
+            group, waiting = [], [root]
+            while waiting:
+                if (node := waiting.pop()) in seen:
+                    seen.remove(node)
+                    group.append(node)
+                    waiting += behind[node]
+            if len(group) > 1:
+                nodes += group
+                labels += [root] * len(group)
+        return pa.table([pa.array(nodes, pa.int64()), pa.array(labels, pa.int64())], ["node", "label"])
+
+    return arcs.groupBy("piece").applyInArrow(cycles, "node bigint, label bigint")
+
+
 def _describe(labels: DataFrame) -> DataFrame:
     """Name each label's nodes after the lowest of them, and count them."""
     groups = labels.groupBy("label").agg(

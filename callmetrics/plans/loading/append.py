@@ -52,6 +52,11 @@ class BatchLoader:
         """The data set with everything appended so far."""
         return Dataset(self._spark, self._folder, self._data_dir)
 
+    def rejected(self) -> DataFrame:
+        """The rows of all rejected batches as they were submitted, with the batch's verdict."""
+        refused = self.intake.read().where("destination = 'rejected'")
+        return refused.drop("new_id", "destination")
+
     def load(self, submitted: DataFrame, targets: Sequence[Table], load_time: datetime) -> None:
         """Finish an interrupted load if there is one, then apply the batches that are new."""
         given = Dataset(self._spark, self._data_dir)

@@ -1,10 +1,19 @@
-"""Comparing results as multisets of rows."""
+"""Small DataFrames from rows, and results as multisets of rows."""
 
 from collections import Counter
 from collections.abc import Iterable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame held by the JVM, which is quicker to scan than one made from Python objects."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    named = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, fields), schema)
 
 
 def tuples(result: DataFrame | pa.Table | Iterable) -> list[tuple]:
