@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callmetrics.functions.aggregates import or_zero, total
+from callmetrics.functions.aggregates import or_zero
 from callmetrics.operators.frames import stack
 from callmetrics.operators.joins import lookup
-from callmetrics.sources.scratch import Snapshots, materialize
+from callmetrics.sources.scratch import materialize
+
+# The steps in one plan share one shuffle of the edges, but a longer plan takes longer to prepare.
+_STEPS_PER_PLAN = 4
 
 
 def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -15,9 +18,11 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     ``edges`` has a positive ``weight``, and parallel edges add up. A node hands out its score in
     proportion to the weights; one without outgoing edges spreads it over all nodes.
 
-    A score is a base that all nodes have in common plus what the node received. The base is one
-    number, and what it sends along the edges is a fixed multiple of it. So the steps only need the
-    edges that leave a receiving node, which in a graph of many buyers and few sellers are few.
+    In every step, a score is a base that all nodes have in common plus what has reached the node of
+    the earlier bases. So it is enough to follow one unit from every node along the edges, and to
+    weigh what arrives after each number of hops by the base of that many steps before. Past the
+    first hop this needs only the edges that leave a receiving node, which in a market of many
+    buyers and few sellers are few.
     """
     weights = materialize(edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
     nodes = materialize(
@@ -26,32 +31,45 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         .agg(F.sum("weight").alias("outgoing"), F.expr("bool_or(weight IS NULL) AS receives"))
     )
     size = nodes.count()
-    if size == 0:
-        return nodes.select("node", F.lit(0.0).alias("score"))
+    if size == 0 or iterations == 0:
+        return nodes.select("node", F.lit(1 / max(size, 1)).alias("score"))
 
+    # All edges into a node from nodes that receive nothing become one edge from null.
     shares = materialize(
-        lookup(weights, nodes.withColumnRenamed("node", "src"), "src", "inner").selectExpr(
-            "src", "dst", "weight / outgoing AS share", "receives"
-        )
+        lookup(weights, nodes.withColumnRenamed("node", "src"), "src")
+        .groupBy(F.expr("IF(receives, src, NULL) AS src"), F.col("dst").alias("node"))
+        .agg((F.expr("sum(weight / outgoing)") * damping).alias("share"))
+    )
+    arrivals = _follow_units(shares, iterations)
+
+    # Scores always sum to 1, so each step's base is whatever has not been received by then.
+    under_way = dict(arrivals.groupBy("hops").sum("amount").collect())
+    bases: list[float] = []
+    for _ in range(iterations + 1):
+        received = sum(base * under_way.get(hops, 0) for hops, base in enumerate(bases, start=1))
+        bases.insert(0, (1 - received) / size)
+
+    gains = arrivals.groupBy("node").agg(
+        F.sum(F.col("amount") * F.lit(bases)[F.col("hops")]).alias("gain")
     )
-    inflow = materialize(shares.groupBy("dst").agg(F.sum("share").alias("share")))
-    onward = materialize(shares.where("receives").selectExpr("src AS node", "dst", "share"))
-
-    states = Snapshots(edges.sparkSession)
-    base = 1 / size
-    received = inflow.selectExpr("dst AS node", "0D AS received")
-    for _ in range(iterations):
-        flows = stack(
-            inflow.select("dst", (F.col("share") * base).alias("flow")),
-            lookup(onward, received, "node", "inner").selectExpr("dst", "share * received AS flow"),
-        )
-        received = states.save(
-            flows.groupBy(F.col("dst").alias("node")).agg(
-                (F.sum("flow") * damping).alias("received")
-            )
-        )
-        # Scores always sum to 1, so whatever was not received is the base.
-        base = (1 - received.agg(total("received")).first()[0]) / size
-    return nodes.join(received, "node", "left").select(
-        "node", (or_zero("received") + base).alias("score")
+    return nodes.join(gains, "node", "left").select(
+        "node", (or_zero("gain") + bases[0]).alias("score")
     )
+
+
+def _follow_units(shares: DataFrame, steps: int) -> DataFrame:
+    """The ``amount`` at each ``node`` after 1 to ``steps`` ``hops``, if all nodes start with 1."""
+    stored = []
+    # The joins imply this filter. Stating it lets a step and the next one share their shuffle.
+    shares = shares.where("node IS NOT NULL")
+    moving = shares.selectExpr("node", "share AS amount")
+    pending: list[DataFrame] = []
+    for hops in range(1, steps + 1):
+        arrived = moving.groupBy("node").agg(F.sum("amount").alias("amount"))
+        pending.append(arrived.withColumn("hops", F.lit(hops)))
+        if len(pending) == _STEPS_PER_PLAN or hops == steps:
+            stored.append(materialize(stack(*pending)))
+            arrived, pending = stored[-1].where(f"hops = {hops}"), []
+        senders = arrived.selectExpr("node AS src", "amount")
+        moving = lookup(shares, senders, "src", "inner").selectExpr("node", "share * amount AS amount")
+    return stack(*stored)

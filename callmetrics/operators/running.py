@@ -15,7 +15,6 @@ from callmetrics.operators.frames import stack
 from callmetrics.sources.scratch import materialize
 
 _SLICE = "_slice"
-_GROUP = "_group"
 _CARRIED = "_carried"
 
 
@@ -34,8 +33,8 @@ def running(
     should tell most rows apart. Nulls add nothing to a sum.
     """
     sums, maxima = sums or {}, maxima or {}
-    steps = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
     inputs = {**sums, **maxima}
+    steps = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
 
     # The cuts come from a sample, so the slices are stored: both readers must see the same ones.
     in_slice = Window.partitionBy(_SLICE, *by).orderBy(*order)
@@ -43,38 +42,33 @@ def running(
         rows.repartitionByRange(*by, *order)
         .withColumn(_SLICE, F.spark_partition_id())
         .withColumns({name: step(inputs[name]).over(in_slice) for name, step in steps.items()})
-    ).withColumn(_GROUP, F.struct(*by) if by else F.lit(0))
-
-    ends = sliced.groupBy(_SLICE).agg(
-        F.min(_GROUP).alias("first"),
-        F.max_by(F.struct(_GROUP, *steps), F.struct(_GROUP, *order)).alias("last"),
     )
-    boundaries = ends.select("*", F.explode(F.lit([False, True])).alias("closing")).select(
-        _SLICE,
-        "closing",
-        F.expr(f"IF(closing, last.{_GROUP}, first) AS {_GROUP}"),
-        *(F.expr(f"IF(closing, last.{name}, NULL) AS {name}") for name in steps),
+
+    earlier = Window.partitionBy(*by).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    so_far = (step(name).over(earlier).alias(name) for name, step in steps.items())
+    carried = (
+        sliced.groupBy(_SLICE, *by)
+        .agg(*(step(inputs[name]).alias(name) for name, step in steps.items()))
+        .select(_SLICE, F.count("*").over(earlier).alias("before"), F.struct(*by, *so_far).alias(_CARRIED))
+        .where("before > 0")
+        .drop("before")
     )
-    earlier = Window.partitionBy(_GROUP).orderBy(_SLICE, "closing")
-    so_far = F.struct(*(step(name).over(earlier).alias(name) for name, step in steps.items()))
-    carried = boundaries.withColumn(_CARRIED, so_far).where("NOT closing")
-
-    # One row per slice, so the broadcast is bounded by the number of shuffle partitions.
-    carried = F.broadcast(carried.select(_SLICE, _GROUP, _CARRIED))
-    completed = {
-        **{name: or_zero(name) + or_zero(f"{_CARRIED}.{name}") for name in sums},
-        **{name: F.greatest(name, f"{_CARRIED}.{name}") for name in maxima},
-    }
-    return (
-        sliced.join(carried, [_SLICE, _GROUP], "left")
-        .withColumns(completed)
-        .drop(_SLICE, _GROUP, _CARRIED)
+
+    def carry(name: str) -> str:
+        same_group = " AND ".join(f"{key} <=> {_CARRIED}.{key}" for key in by) or "true"
+        return f"IF({same_group}, {_CARRIED}.{name}, NULL)"
+
+    # At most one row per slice, so the broadcast is bounded by the number of shuffle partitions.
+    return sliced.join(F.broadcast(carried), _SLICE, "left").selectExpr(
+        *rows.columns,
+        *(f"coalesce({name}, 0) + coalesce({carry(name)}, 0) AS {name}" for name in sums),
+        *(f"greatest({name}, {carry(name)}) AS {name}" for name in maxima),
     )
 
 
 def numbered(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add ``name``: each row's place in its group, from 1. ``order`` must be unique there."""
-    return running(rows.withColumn(name, F.lit(1)), by, order, sums={name: name})
+    return running(rows.withColumn("_one", F.lit(1)), by, order, sums={name: "_one"}).drop("_one")
 
 
 def as_of(
@@ -92,15 +86,17 @@ def as_of(
     highest id wins. Nulls match nothing. Probes and events are sorted together, never paired.
     """
     details = [column for column in events.columns if column not in (*by, *event_order)]
+    position = ["_at", "_is_probe", "_id"]
 
-    def position(order: tuple[str, str], phase: int) -> dict:
-        return {"_at": F.col(order[0]), "_phase": F.lit(phase), "_id": F.col(order[1])}
+    def placed(order: tuple[str, str], is_probe: bool) -> list[str]:
+        time, row_id = order
+        return [f"{value} AS {key}" for value, key in zip((time, is_probe, row_id), position)]
 
     timeline = stack(
-        probes.withColumns(position(probe_order, 1)),
-        events.dropna(subset=[*by, event_order[0]])
-        .withColumns({**position(event_order, 0), name: F.struct(*event_order, *details)})
-        .select(*by, "_at", "_phase", "_id", name),
+        probes.selectExpr("*", *placed(probe_order, True)),
+        events.dropna(subset=[*by, event_order[0]]).selectExpr(
+            *by, *placed(event_order, False), f"struct({', '.join([*event_order, *details])}) AS _event"
+        ),
     )
-    matched = running(timeline, by, ["_at", "_phase", "_id"], maxima={name: name})
-    return matched.where("_phase = 1").select(*probes.columns, name)
+    matched = running(timeline, by, position, maxima={name: "_event"})
+    return matched.where("_is_probe").select(*probes.columns, name)

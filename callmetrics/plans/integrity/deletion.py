@@ -37,7 +37,8 @@ def _referring_rows(
 
 
 def _requests(rows: DataFrame) -> DataFrame:
-    return rows.select("id").distinct().withColumn("parent_id", F.col("id"))
+    """The ids to delete. Storing them shows the planner when they are few enough to broadcast."""
+    return materialize(rows.select("id").distinct()).selectExpr("id", "id AS parent_id")
 
 
 def delete_blockers(tables: Tables, parent: Table, candidates: DataFrame) -> DataFrame:

@@ -57,15 +57,16 @@ def _in_both_charts(rows: DataFrame) -> DataFrame:
     return rows.withColumn("chart", F.explode(F.array("chart", F.lit(_OVERALL))))
 
 
-def _charts(met: DataFrame) -> DataFrame:
-    """Each provider's ``position`` by audience in both their charts, with the audiences' sums."""
+def _chart_pages(met: DataFrame) -> DataFrame:
+    """One row per ``chart`` and ``page``, with that page's ``entries`` by falling audience."""
     audiences = met.groupBy("chart", "provider_id").agg(F.count("*").alias("audience"))
     entries = _in_both_charts(audiences).withColumn("obscurity", F.negative("audience"))
     ranked = numbered(entries, ["chart"], ["obscurity", "provider_id"], "position")
-    sums = _in_both_charts(met).groupBy("chart").agg(F.count("*").alias("chart_audience"))
-    return lookup(ranked, sums, "chart", "inner").selectExpr(
-        "*", f"(position - 1) div {_PAGE} AS page"
+    sums = ranked.groupBy("chart").agg(F.sum("audience").alias("chart_audience"))
+    pages = ranked.groupBy("chart", F.expr(f"(position - 1) div {_PAGE} AS page")).agg(
+        F.collect_list(F.struct("position", "provider_id", "audience")).alias("entries")
     )
+    return lookup(pages, sums, "chart")
 
 
 def recommend(tables: Tables, cutoff: datetime, limit: int) -> DataFrame:
@@ -80,7 +81,8 @@ def recommend(tables: Tables, cutoff: datetime, limit: int) -> DataFrame:
     )
     own_taste = f"IF(chart = '{_OVERALL}', 0, known * audience / chart_audience)"
     candidates = (
-        lookup(readers, _charts(met), ["chart", "page"], "inner")
+        lookup(readers, _chart_pages(met), ["chart", "page"])
+        .select("*", F.inline("entries"))
         .where(f"position <= known + {limit}")
         .selectExpr(
             "user_id",

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callmetrics.functions.rules import any_broken, key_text
-from callmetrics.model import TABLES, Key, Table
+from callmetrics.model import TABLES, Key, RowRule, Table
 from callmetrics.operators.claims import losing_claimants
 from callmetrics.operators.frames import stack
 from callmetrics.operators.joins import flag_present, lookup
@@ -45,7 +45,9 @@ def judge_batches(
             *(_inspect(staged.where(f"target = '{t.name}'"), t, load_time) for t in targets),
         )
     )
-    verdicts = materialize(_verdicts(findings, _held_keys(tables, targets)))
+    verdicts = materialize(_verdicts_alone(findings, _held_keys(tables, targets)))
+    if any(_claimed_keys(table) for table in targets):
+        verdicts = _settle_rivals(verdicts, findings)
 
     judged = lookup(staged.drop("target"), verdicts, BATCH, "inner")
     accepted = judged.where(f"verdict = '{ACCEPTED}'").select(*BATCH, "seq_no")
@@ -75,7 +77,7 @@ def _inspect(rows: DataFrame, table: Table, load_time: datetime) -> DataFrame:
     )
 
 
-def _submitter_rules(table: Table) -> list:
+def _submitter_rules(table: Table) -> list[RowRule]:
     return [rule for rule in table.row_rules if rule.column != table.assigned_id]
 
 
@@ -92,33 +94,43 @@ def _held_keys(tables: Tables, targets: Sequence[Table]) -> DataFrame:
     )
 
 
-def _verdicts(findings: DataFrame, held: DataFrame) -> DataFrame:
-    """One ``verdict`` per batch."""
+def _verdicts_alone(findings: DataFrame, held: DataFrame) -> DataFrame:
+    """The ``verdict`` that each batch would get if it were the only one."""
     wanted = (
         findings.where("fault IS NULL")
         .selectExpr(*BATCH, "stack(2, needs, false, claims, true) AS (keys, claimed)")
         .selectExpr(*BATCH, "explode(keys) AS key", "claimed")
     )
-    claims = wanted.where("claimed")
-    faults = stack(
-        findings.select(*BATCH, "fault"),
+    against_tables = (
         flag_present(wanted, held, "held")
         .where("claimed = held")
-        .selectExpr(*BATCH, "IF(claimed, 'duplicate', 'orphan') AS fault"),
-        claims.groupBy(*BATCH, "key")
+        .selectExpr(*BATCH, "IF(claimed, 'duplicate', 'orphan') AS fault")
+    )
+    within_batch = (
+        _claims(findings)
+        .groupBy(*BATCH, "key")
         .count()
         .where("count > 1")
-        .selectExpr(*BATCH, "'duplicate' AS fault"),
+        .selectExpr(*BATCH, "'duplicate' AS fault")
     )
     ranks = F.lit(VERDICTS)
     gravest = F.min(F.array_position(ranks, F.coalesce("fault", F.lit(ACCEPTED))))
-    alone = materialize(
-        faults.groupBy(*BATCH).agg(F.element_at(ranks, gravest.cast("int")).alias("verdict"))
+    return (
+        stack(findings.select(*BATCH, "fault"), against_tables, within_batch)
+        .groupBy(*BATCH)
+        .agg(F.element_at(ranks, gravest.cast("int")).alias("verdict"))
     )
 
-    # Rejected batches block nothing, so only the sound ones compete for keys.
-    rivals = lookup(claims, alone.where(f"verdict = '{ACCEPTED}'"), BATCH, "left_semi")
-    losers = losing_claimants(rivals.select(F.struct(*BATCH).alias("claimant"), "key"))
-    return alone.join(losers.selectExpr("claimant.*", "true AS lost"), BATCH, "left").selectExpr(
+
+def _claims(findings: DataFrame) -> DataFrame:
+    return findings.where("fault IS NULL").selectExpr(*BATCH, "explode(claims) AS key")
+
+
+def _settle_rivals(verdicts: DataFrame, findings: DataFrame) -> DataFrame:
+    """Reject the batches that claim a key of an earlier accepted one. Rejected ones block nothing."""
+    sound = verdicts.where(f"verdict = '{ACCEPTED}'")
+    claims = lookup(_claims(findings), sound, BATCH, "left_semi")
+    losers = losing_claimants(claims.select(F.struct(*BATCH).alias("claimant"), "key"))
+    return verdicts.join(losers.selectExpr("claimant.*", "true AS lost"), BATCH, "left").selectExpr(
         *BATCH, "IF(lost, 'duplicate', verdict) AS verdict"
     )
