@@ -7,14 +7,25 @@ from importlib import resources
 from pyspark.sql import DataFrame
 
 from callmetrics import streaming
-from callmetrics.plans import engagement, extracts, finance, integrity, learning, loading, reports, risk
+from callmetrics.plans import (
+    engagement,
+    extracts,
+    finance,
+    integrity,
+    learning,
+    loading,
+    reports,
+    risk,
+)
 
 # Takes a session and a folder of tables, and perhaps options that all have defaults.
 Job = Callable[..., DataFrame]
 
+_PACKAGES = (loading, integrity, reports, finance, engagement, risk, learning, streaming, extracts)
+
 SUBJECTS: dict[str, dict[str, Job]] = {
     package.__name__.rpartition(".")[2]: {name: getattr(package, name) for name in package.__all__}
-    for package in (loading, integrity, reports, finance, engagement, risk, learning, streaming, extracts)
+    for package in _PACKAGES
 }
 
 JOBS: dict[str, Job] = {name: job for jobs in SUBJECTS.values() for name, job in jobs.items()}

@@ -10,7 +10,12 @@ from callmetrics.catalog import JOBS, SUBJECTS, Job, purpose
 from callmetrics.session import build_session
 from callmetrics.streaming.runner import Pace
 
-_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
+
+def time_or_now(text: str) -> datetime:
+    return datetime.now() if text == "now" else datetime.fromisoformat(text)
+
+
+_PARSERS = {date: date.fromisoformat, datetime: time_or_now}
 
 
 def _listing() -> str:
@@ -22,7 +27,7 @@ def _listing() -> str:
 
 def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
     parser.add_argument("data_dir", help="folder of input tables")
-    parser.add_argument("--save", metavar="PATH", help="write the result here instead of showing it")
+    parser.add_argument("--save", metavar="PATH", help="store the result instead of showing it")
     parser.add_argument("--format", default="parquet", help="Spark format for --save")
     parser.add_argument("--rows", type=int, default=20, help="how many rows to show")
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
@@ -40,12 +45,11 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    verbatim = argparse.RawDescriptionHelpFormatter
-    parser = argparse.ArgumentParser(prog="callmetrics", epilog=_listing(), formatter_class=verbatim)
+    layout = {"formatter_class": argparse.RawDescriptionHelpFormatter}
+    parser = argparse.ArgumentParser(prog="callmetrics", epilog=_listing(), **layout)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
-        command = commands.add_parser(name, description=inspect.getdoc(job), formatter_class=verbatim)
-        _add_job_options(command, job)
+        _add_job_options(commands.add_parser(name, description=inspect.getdoc(job), **layout), job)
     return parser
 
 

@@ -1,37 +1,69 @@
 """First come, first served among claimants that each need several keys at once."""
 
+from collections import defaultdict
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callmetrics.operators.frames import stack
 from callmetrics.operators.joins import lookup
 from callmetrics.sources.scratch import Snapshots
 
+# About a second's work for one task.
+TASK_CLAIMS = 200_000
+
+
+def losing_claimants(claims: DataFrame, task_claims: int = TASK_CLAIMS) -> DataFrame:
+    """The ``queue`` and ``claimant`` of those who lose when each queue is served in ascending order.
 
-def losing_claimants(claims: DataFrame) -> DataFrame:
-    """The claimants that lose when all are served one by one, in ascending order.
+    ``claims`` has distinct rows of ``queue``, ``claimant`` and ``key``. A claimant takes all its
+    keys, or loses and takes none if an earlier winner in its queue holds one of them.
 
-    ``claims`` has distinct ``claimant`` and ``key`` pairs. A claimant takes all its keys, or loses
-    and takes none if an earlier winner holds one of them. Rather than going one by one, each pass
-    lets everyone win who is first in line for all their keys, and strikes out their rivals; see
-    Blelloch, Fineman and Shun, "Greedy Sequential Maximal Independent Set and Matching are Parallel
-    on Average" (2012). Only contested keys take part.
+    Only contested keys take part. Each pass lets everyone win who is first in line for all their
+    keys and strikes out their rivals; see Blelloch, Fineman and Shun, "Greedy Sequential Maximal
+    Independent Set and Matching are Parallel on Average" (2012). A long chain of rivals would take
+    many passes, so once at most ``task_claims`` claims are open they are served one by one.
     """
     states = Snapshots(claims.sparkSession)
-    contested = claims.groupBy("key").count().where("count > 1").select("key")
+    contested = claims.groupBy("queue", "key").count().where("count > 1")
     state = states.save(
-        lookup(claims, contested, "key", "left_semi").withColumn("lost", F.lit(False))
+        lookup(claims, contested, ["queue", "key"], "left_semi").withColumn("lost", F.lit(False))
     )
-    while not (waiting := state.where("NOT lost")).isEmpty():
-        heads = waiting.groupBy("key").agg(F.min("claimant").alias("head"))
-        queued = lookup(waiting, heads, "key", "inner")
-        behind = queued.where("claimant != head")
-        delayed = behind.select("claimant").distinct()
-        beaten = lookup(behind, delayed.toDF("head"), "head", "left_anti").select("claimant")
-        outcomes = delayed.join(
-            beaten.distinct().withColumn("beaten", F.lit(True)), "claimant", "left"
-        )
-        remaining = lookup(waiting, outcomes, "claimant", "inner").selectExpr(
-            "claimant", "key", "beaten IS NOT NULL AS lost"
-        )
-        state = states.save(remaining.unionByName(state.where("lost")))
-    return state.select("claimant").distinct()
+    while (waiting := state.where("NOT lost")).count() > task_claims:
+        state = states.save(stack(_after_one_pass(waiting), state.where("lost")))
+    struck_out = state.where("lost").select("queue", "claimant").distinct()
+    return states.save(stack(struck_out, _serve_in_order(waiting)))
+
+
+def _after_one_pass(waiting: DataFrame) -> DataFrame:
+    """The claims of those who do not win yet, marked ``lost`` where a winner took a key of theirs."""
+    who = ["queue", "claimant"]
+    heads = waiting.groupBy("queue", "key").agg(F.min("claimant").alias("head"))
+    behind = lookup(waiting, heads, ["queue", "key"], "inner").where("claimant != head")
+    delayed = behind.select(*who).distinct()
+    beaten = lookup(behind, delayed.toDF("queue", "head"), ["queue", "head"], "left_anti")
+    outcomes = (
+        stack(delayed.selectExpr("*", "false AS lost"), beaten.selectExpr(*who, "true AS lost"))
+        .groupBy(*who)
+        .agg(F.bool_or("lost").alias("lost"))
+    )
+    return lookup(waiting.drop("lost"), outcomes, who, "inner")
+
+
+def _serve_in_order(waiting: DataFrame) -> DataFrame:
+    # Nested, so that executors need not have this package installed.
+    def losers(queue: pa.Table) -> pa.Table:
+        keys, rows_of = queue["key"].to_pylist(), defaultdict(list)
+        for row, claimant in enumerate(queue["claimant"].to_pylist()):
+            rows_of[claimant].append(row)
+        taken, lost = set(), []
+        for _, rows in sorted(rows_of.items()):
+            if taken.isdisjoint(keys[row] for row in rows):
+                taken.update(keys[row] for row in rows)
+            else:
+                lost.append(rows[0])
+        return queue.select(["queue", "claimant"]).take(pa.array(lost, pa.int64()))
+
+    schema = waiting.select("queue", "claimant").schema
+    return waiting.groupBy("queue").applyInArrow(losers, schema)

@@ -93,7 +93,7 @@ def _trim(edges: DataFrame) -> DataFrame:
 
 
 def _split(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One pass: the labelled nodes of the cycles it settles, and the other edges with a ``piece``."""
+    """One pass: the labelled nodes of the cycles it settles, and the other edges by ``piece``."""
     arcs = edges.selectExpr("stack(2, src, dst, true, dst, src, false) AS (src, dst, forward)")
     labels = (
         _lowest_reaching(arcs)
@@ -140,7 +140,7 @@ def _lowest_label() -> Column:
 
 
 def _finish_pieces(arcs: DataFrame) -> DataFrame:
-    """``node`` and ``label`` of the cycles in each ``piece``. No piece may be too large for a task."""
+    """``node`` and ``label`` of the cycles in each ``piece``, which must fit into a task."""
 
     # Kosaraju's two searches. Nested, so that executors need not have this package installed.
     def cycles(piece: pa.Table) -> pa.Table:
@@ -169,7 +169,7 @@ def _finish_pieces(arcs: DataFrame) -> DataFrame:
             if len(group) > 1:
                 nodes += group
                 labels += [root] * len(group)
-        return pa.table([pa.array(nodes, pa.int64()), pa.array(labels, pa.int64())], ["node", "label"])
+        return pa.table([nodes, labels], pa.schema({"node": pa.int64(), "label": pa.int64()}))
 
     return arcs.groupBy("piece").applyInArrow(cycles, "node bigint, label bigint")
 

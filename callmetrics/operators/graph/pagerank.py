@@ -71,5 +71,7 @@ def _follow_units(shares: DataFrame, steps: int) -> DataFrame:
             stored.append(materialize(stack(*pending)))
             arrived, pending = stored[-1].where(f"hops = {hops}"), []
         senders = arrived.selectExpr("node AS src", "amount")
-        moving = lookup(shares, senders, "src", "inner").selectExpr("node", "share * amount AS amount")
+        moving = lookup(shares, senders, "src", "inner").selectExpr(
+            "node", "share * amount AS amount"
+        )
     return stack(*stored)

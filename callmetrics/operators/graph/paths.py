@@ -30,10 +30,10 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
     levels = [store(sources.selectExpr("node", "node AS source"), 0)]
     while not levels[-1].isEmpty():
-        reached = lookup(arcs, levels[-1], "node", "inner").selectExpr("neighbour AS node", "source")
+        reached = lookup(arcs, levels[-1], "node", "inner")
         visited = stack(*levels[-2:]).selectExpr("node", "true AS visited")
         fresh = (
-            stack(reached, visited)
+            stack(reached.selectExpr("neighbour AS node", "source"), visited)
             .groupBy("node")
             .agg(F.min("source").alias("source"), F.count("visited").alias("visits"))
             .where("visits = 0")

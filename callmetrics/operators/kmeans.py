@@ -13,7 +13,7 @@ from callmetrics.sources.scratch import materialize
 Point = tuple[float, ...]
 
 
-def fit_kmeans(rows: DataFrame, axes: Sequence[str], clusters: int, restarts: int = 3) -> Column:
+def fit_kmeans(rows: DataFrame, axes: Sequence[str], clusters: int, restarts: int = 2) -> Column:
     """Cluster rows by their non-null double ``axes``; returns the cluster number as an expression.
 
     Equal points are fitted once, with their count as weight. The best of several seeded starts is

@@ -49,9 +49,9 @@ def running(
     carried = (
         sliced.groupBy(_SLICE, *by)
         .agg(*(step(inputs[name]).alias(name) for name, step in steps.items()))
-        .select(_SLICE, F.count("*").over(earlier).alias("before"), F.struct(*by, *so_far).alias(_CARRIED))
-        .where("before > 0")
-        .drop("before")
+        .withColumns({_CARRIED: F.struct(*by, *so_far), "_earlier": F.count("*").over(earlier)})
+        .where("_earlier > 0")
+        .select(_SLICE, _CARRIED)
     )
 
     def carry(name: str) -> str:
@@ -94,9 +94,9 @@ def as_of(
 
     timeline = stack(
         probes.selectExpr("*", *placed(probe_order, True)),
-        events.dropna(subset=[*by, event_order[0]]).selectExpr(
-            *by, *placed(event_order, False), f"struct({', '.join([*event_order, *details])}) AS _event"
-        ),
+        events.dropna(subset=[*by, event_order[0]])
+        .withColumn("_event", F.struct(*event_order, *details))
+        .selectExpr(*by, *placed(event_order, False), "_event"),
     )
     matched = running(timeline, by, position, maxima={name: "_event"})
     return matched.where("_is_probe").select(*probes.columns, name)

@@ -43,7 +43,7 @@ def count_call_outcomes(calls: DataFrame) -> DataFrame:
 
 
 def call_outcomes_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each lead provider's calls by outcome, with missed share, mean length and returning payers."""
+    """Calls per lead provider by outcome, with missed share, mean length and returning payers."""
     return count_call_outcomes(Dataset(spark, data_dir)["audio_calls"])
 
 
@@ -53,8 +53,10 @@ def daily_call_peaks(calls: DataFrame) -> DataFrame:
 
     # A reading at every midnight that a call reaches carries the load into the new day.
     midnights = (
-        spans.where("to_date(end_time) > to_date(start_time)")
-        .selectExpr("explode(sequence(to_date(start_time) + 1, to_date(end_time))) AS day")
+        calls.selectExpr("to_date(start_time) AS first_day", "to_date(end_time) AS last_day")
+        .where("last_day > first_day")
+        .distinct()
+        .selectExpr("explode(sequence(first_day + 1, last_day)) AS day")
         .selectExpr("CAST(day AS TIMESTAMP_NTZ) AS at", "0 AS change")
     )
     readings = sweep(stack(interval_ends(spans, [], "start_time", "end_time"), midnights), [])

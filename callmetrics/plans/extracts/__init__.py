@@ -28,7 +28,7 @@ from callmetrics.plans.extracts.rooms import (
     delivered_message_count,
     link_lengths,
     live_messages,
-    owner_rooms_by_status,
+    owner_active_rooms,
     room_call_reach,
     room_last_activity,
     room_mix,
@@ -43,7 +43,7 @@ __all__ = [
     "room_owners",
     "room_mix",
     "active_room_index",
-    "owner_rooms_by_status",
+    "owner_active_rooms",
     "active_links",
     "link_lengths",
     "room_rosters",

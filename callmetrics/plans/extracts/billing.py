@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callmetrics.functions.billing import MONEY, after_fee, call_seconds, gross_tokens, whole_minutes
+from callmetrics.functions.billing import (
+    MONEY,
+    after_fee,
+    call_seconds,
+    gross_tokens,
+    whole_minutes,
+)
 from callmetrics.operators.joins import lookup
 from callmetrics.plans.facts import once, with_artist_earn
 from callmetrics.plans.reports.fanout import repeats
@@ -12,7 +18,7 @@ from callmetrics.sources import Dataset, Tables
 
 
 def legs_with_computed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct leg's billed seconds and flat payout, beside the computed length of its call."""
+    """Each distinct leg's billed seconds and flat payout, beside its call's computed length."""
     data = Dataset(spark, data_dir)
     lengths = once(data["audio_calls"], "id", call_seconds()).toDF("audio_call_id", "call_seconds")
     legs = with_artist_earn(data["audio_call_providers"].distinct())

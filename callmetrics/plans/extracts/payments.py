@@ -12,7 +12,13 @@ from callmetrics.model.tables import TIPS
 from callmetrics.operators.frames import stack
 from callmetrics.operators.joins import lookup
 from callmetrics.plans.facts import call_acts, once, tip_acts
-from callmetrics.plans.loading.submissions import DEFAULT_LOAD_TIME, inserts, names, parse, with_defaults
+from callmetrics.plans.loading.submissions import (
+    DEFAULT_LOAD_TIME,
+    inserts,
+    names,
+    parse,
+    with_defaults,
+)
 from callmetrics.plans.reports.members import payer_totals
 from callmetrics.plans.reports.providers import tip_totals
 from callmetrics.sources import Dataset
@@ -55,7 +61,7 @@ def payers_with_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def member_tips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each member's user with every distinct tip they sent, or once with nulls if they sent none."""
+    """Each member with every distinct tip they sent, or once with nulls if they sent none."""
     data = Dataset(spark, data_dir)
     members = data["members"].select("user_id").dropna().distinct()
     sent = data["tips"].selectExpr("sender_user_id AS user_id", "id AS tip_id", "tip_amount_tokens")

@@ -1,5 +1,6 @@
 WITH legs AS (
-    SELECT provider_id, row_number() OVER () AS leg FROM (SELECT DISTINCT * FROM audio_call_providers)
+    SELECT provider_id, row_number() OVER () AS leg
+    FROM (SELECT DISTINCT * FROM audio_call_providers)
 )
 SELECT p.id AS provider_id, count(DISTINCT leg) AS legs, count(DISTINCT t.id) AS tips,
        count(*) AS joined_rows

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from callmetrics.functions.clock import seconds_between
 from callmetrics.functions.text import folded, matches
-from callmetrics.model.tables import ROOMS
 from callmetrics.operators.frames import stack
 from callmetrics.plans.facts import active, live, once, provider_tags, room_tags, user_names
 from callmetrics.plans.reports.rooms import room_tag_lists
@@ -49,14 +48,14 @@ def active_room_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return rooms.selectExpr("id AS room_id", "name AS room_name", "created_at").orderBy("room_id")
 
 
-def owner_rooms_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each owner, how many distinct rooms are active, closed and dissolved."""
-    counts = (
-        F.count_if(matches("status", status)).alias(f"{status}_rooms")
-        for status in ROOMS.allowed_values("status")
+def owner_active_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each owner, their rooms and how many distinct ones among them are active."""
+    active_rooms = F.count_distinct(F.when(matches("status", "active"), F.col("id")))
+    return (
+        Dataset(spark, data_dir)["rooms"]
+        .groupBy("owner_user_id")
+        .agg(F.count("*").alias("rooms"), active_rooms.alias("active_rooms"))
     )
-    rooms = once(Dataset(spark, data_dir)["rooms"], "id", "owner_user_id", "status")
-    return rooms.groupBy("owner_user_id").agg(*counts)
 
 
 def active_links(spark: SparkSession, data_dir: str) -> DataFrame:

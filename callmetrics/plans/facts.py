@@ -1,7 +1,7 @@
 """What the jobs agree on: which rows are copies, what is live or active, and what a user did.
 
 Exports redeliver rows. Messages, calls and tips that share an id are copies of one row. Legs and
-room links have no id: only identical rows are copies, and differing rows that share a key all count.
+room links have no id: only identical rows are copies, and differing rows with one key all count.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -69,7 +69,7 @@ def earnings_formula_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_with_list_price(legs: DataFrame, providers: DataFrame) -> DataFrame:
-    """Per provider, legs below, at and above the list price, and the tokens billed at each price."""
+    """Per provider, legs below, at and above the list price, and the tokens at either price."""
     return (
         _legs_with(legs, providers, "price")
         .groupBy("provider_id", F.col("price").alias("list_price"))

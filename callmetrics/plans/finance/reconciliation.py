@@ -42,7 +42,7 @@ def reconcile_call_costs(calls: DataFrame, legs: DataFrame) -> DataFrame:
 
 
 def call_cost_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calls whose stored cost disagrees with their legs or with the provider and platform shares."""
+    """Calls whose stored cost disagrees with their legs or with its own split into shares."""
     data = Dataset(spark, data_dir)
     return reconcile_call_costs(data["audio_calls"], data["audio_call_providers"])
 

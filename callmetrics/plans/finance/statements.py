@@ -13,17 +13,15 @@ from callmetrics.operators.joins import lookup
 from callmetrics.operators.running import running
 from callmetrics.plans.facts import once, provider_accounts
 from callmetrics.sources import Dataset
-from callmetrics.sources.dataset import table_path
-from callmetrics.sources.output import output_folder
+from callmetrics.sources.output import output_folder, replace_partitions
 
 
 def monthly_statements(providers: DataFrame, legs: DataFrame, tips: DataFrame) -> DataFrame:
     """One statement per known provider and month with a leg or tip, dated by ``created_at``."""
+    billed = legs.distinct().withColumns({"legs": F.lit(1), "gross_tokens": gross_tokens()})
+    tipped = once(tips, "id", "provider_id", "created_at", "tip_amount_tokens")
     monthly = (
-        stack(
-            legs.distinct().withColumns({"legs": F.lit(1), "gross_tokens": gross_tokens()}),
-            once(tips, "id", "provider_id", "created_at", F.expr("tip_amount_tokens AS tip_tokens")),
-        )
+        stack(billed, tipped.withColumnRenamed("tip_amount_tokens", "tip_tokens"))
         .groupBy("provider_id", month_start("created_at").alias("month"))
         .agg(*totals("legs", "gross_tokens", "tip_tokens"))
     )
@@ -54,14 +52,12 @@ def provider_monthly_statements(
     Writes ``statements`` with one folder per month and returns all that it holds. A run replaces
     only the months that it produces: all of them, or just the one that ``month`` falls in.
     """
-    path = table_path(output_folder(spark, data_dir, output_dir), "statements")
+    folder = output_folder(spark, data_dir, output_dir)
     data = Dataset(spark, data_dir)
     statements = monthly_statements(data["providers"], data["audio_call_providers"], data["tips"])
     if month is not None:
         statements = statements.where(F.col("month") == month.replace(day=1))
-    writer = statements.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy="month")
-    return spark.read.schema(statements.schema).parquet(path).select(*statements.columns)
+    return replace_partitions(statements, folder, "statements", "month")
 
 
 def ledger_entries(calls: DataFrame, tips: DataFrame, providers: DataFrame) -> DataFrame:
@@ -70,8 +66,8 @@ def ledger_entries(calls: DataFrame, tips: DataFrame, providers: DataFrame) -> D
     A side without a user or without an amount is left out; the other side stays.
     """
     sides = "AS (entry_type, user_id, tokens)"
-    call_columns = ["owner_user_id", "provider_user_id", "total_cost_tokens", "artist_earnings_total"]
-    from_calls = once(calls, "id", "created_at", *call_columns).selectExpr(
+    parties = ["owner_user_id", "provider_user_id", "total_cost_tokens", "artist_earnings_total"]
+    from_calls = once(calls, "id", "created_at", *parties).selectExpr(
         "id",
         "created_at",
         "stack(2, 'call_paid', owner_user_id, -bigint(total_cost_tokens),"
@@ -95,6 +91,5 @@ def token_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls and tips as one statement of token movements per user, with a running net."""
     data = Dataset(spark, data_dir)
     entries = ledger_entries(data["audio_calls"], data["tips"], data["providers"])
-    return running(
-        entries, ["user_id"], ["entry_at", "entry_type", "source_id"], sums={"running_net": "tokens"}
-    )
+    order = ["entry_at", "entry_type", "source_id"]
+    return running(entries, ["user_id"], order, sums={"running_net": "tokens"})

@@ -13,7 +13,9 @@ WITH assigned AS (
     UNION ALL
     SELECT 'audio_calls', audio_call_id, 'FK_ACP_Call'
     FROM (SELECT DISTINCT * FROM audio_call_providers)
-    WHERE audio_call_id IN (SELECT id FROM audio_calls WHERE lower(rtrim(status, ' ')) = 'cancelled')
+    WHERE audio_call_id IN (
+        SELECT id FROM audio_calls WHERE lower(rtrim(status, ' ')) = 'cancelled'
+    )
     UNION ALL
     SELECT a.tag_kind || '_tag_catalog', tag_id,
            IF(a.tag_kind = 'room', 'FK_RTA_Catalog', 'FK_PTA_Tag')

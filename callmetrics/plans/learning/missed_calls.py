@@ -47,18 +47,21 @@ def score_missed_calls(calls: DataFrame, providers: DataFrame, cutoff: datetime)
     records = (
         attempts.where("is_past")
         .groupBy("provider_user_id")
-        .agg(F.expr("count_if(missed) AS past_missed"), F.expr("count_if(NOT missed) AS past_answered"))
+        .agg(
+            F.expr("count_if(missed) AS past_missed"),
+            F.expr("count_if(NOT missed) AS past_answered"),
+        )
     )
+    profile = F.struct("is_available", "is_verified", "level", "rating")
     profiles = (
         providers.groupBy(F.col("user_id").alias("provider_user_id"))
-        .agg(F.min_by(F.struct("is_available", "is_verified", "level", "rating"), "id").alias("own"))
-        .select("provider_user_id", "own.*")
+        .agg(F.min_by(profile, "id").alias("first"))
+        .select("provider_user_id", "first.*")
     )
     known = profiles.join(records, "provider_user_id", "full")
+    features = (f"{formula} AS {name}" for name, formula in FEATURES.items())
     examples = materialize(
-        lookup(attempts, known, "provider_user_id").selectExpr(
-            "id", "missed", "is_past", *(f"{formula} AS {name}" for name, formula in FEATURES.items())
-        )
+        lookup(attempts, known, "provider_user_id").selectExpr("id", "missed", "is_past", *features)
     )
     chance = fit_logistic(examples.where("is_past"), list(FEATURES), "missed")
     return examples.where("NOT is_past").select(

@@ -29,11 +29,12 @@ def member_figures(tables: Tables) -> DataFrame:
 def assign_segments(figures: DataFrame, segments: int) -> DataFrame:
     """Add a k-means ``segment``, numbered from the quietest members to the busiest.
 
-    The figures are compared on a logarithmic scale, so a few huge spenders do not get a segment each.
+    Figures are compared on a logarithmic scale, so that huge spenders do not get a segment each.
     """
     axes = {f"log_{name}": F.expr(f"log1p(greatest({name}, 0))") for name in FIGURES}
     placed = materialize(figures).withColumns(axes)
-    return placed.select(*figures.columns, fit_kmeans(placed, list(axes), segments).alias("segment"))
+    segment = fit_kmeans(placed, list(axes), segments)
+    return placed.select(*figures.columns, segment.alias("segment"))
 
 
 def segment_members(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:

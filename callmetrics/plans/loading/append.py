@@ -39,7 +39,7 @@ _RECEIPTS = (
 
 
 class BatchLoader:
-    """Appends batches to the tables in ``folder``, which start as copies of those in ``data_dir``."""
+    """Appends batches to tables in ``folder`` that start as copies of those in ``data_dir``."""
 
     def __init__(self, spark: SparkSession, data_dir: str, folder: str) -> None:
         self._spark = spark
@@ -63,13 +63,12 @@ class BatchLoader:
         concurrently(
             self._spark, lambda t: copy_table_once(given[t.name], self._folder, t.name), targets
         )
-        previous = self.intake.last_part()
-        if previous is not None:
-            if self.receipts.last_part() != previous:
-                self._apply(previous, resuming=True)
-            submitted = lookup(submitted, self.receipts.read().select(*BATCH), BATCH, "left_anti")
+        earlier_loads = self.intake.parts()
+        if earlier_loads != self.receipts.parts():
+            self._apply(earlier_loads[-1], resuming=True)
+        submitted = lookup(submitted, self.receipts.read().select(*BATCH), BATCH, "left_anti")
 
-        number = 0 if previous is None else previous + 1
+        number = max(earlier_loads, default=-1) + 1
         judged = judge_batches(submitted, self.tables(), targets, load_time).withColumns(
             {
                 "load_time": instant(load_time),
@@ -81,7 +80,7 @@ class BatchLoader:
         refresh_views(self._spark)
 
     def _apply(self, number: int, *, resuming: bool) -> None:
-        judged = self.intake.read().where(f"{PART} = {number}")
+        judged = self.intake.read([number])
         current = self.tables()
 
         def append(destination: tuple[str, datetime]) -> None:
@@ -137,6 +136,7 @@ def append_tip_batches(
     """
     loader = BatchLoader(spark, data_dir, output_folder(spark, data_dir, output_dir))
     for_tips = f"target_table = '{TIPS.name}'"
-    loader.load(inserts(Dataset(spark, data_dir)["inbound_rows"]).where(for_tips), [TIPS], load_time)
+    submitted = inserts(Dataset(spark, data_dir)["inbound_rows"])
+    loader.load(submitted.where(for_tips), [TIPS], load_time)
     first_new = loader.receipts.read().where(for_tips).agg(F.min("first_id")).first()[0]
     return loader.tables()[TIPS.name].where(F.col("id") >= F.lit(first_new))

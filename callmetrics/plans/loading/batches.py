@@ -127,10 +127,12 @@ def _claims(findings: DataFrame) -> DataFrame:
 
 
 def _settle_rivals(verdicts: DataFrame, findings: DataFrame) -> DataFrame:
-    """Reject the batches that claim a key of an earlier accepted one. Rejected ones block nothing."""
+    """Reject the batches that claim a key of an earlier accepted one."""
     sound = verdicts.where(f"verdict = '{ACCEPTED}'")
     claims = lookup(_claims(findings), sound, BATCH, "left_semi")
-    losers = losing_claimants(claims.select(F.struct(*BATCH).alias("claimant"), "key"))
-    return verdicts.join(losers.selectExpr("claimant.*", "true AS lost"), BATCH, "left").selectExpr(
+    losers = losing_claimants(
+        claims.selectExpr("target_table AS queue", "batch_id AS claimant", "key")
+    ).selectExpr("queue AS target_table", "claimant AS batch_id", "true AS lost")
+    return verdicts.join(losers, BATCH, "left").selectExpr(
         *BATCH, "IF(lost, 'duplicate', verdict) AS verdict"
     )

@@ -94,9 +94,7 @@ def upsert_room_providers(
     ]
     concurrently(spark, lambda write: replace_table(*write), writes)
     refresh_views(spark)
-    return merged.select(
-        "room_id", "provider_id", "user_id", "status", "tip_amount", "left_at", "updated_at", "outcome"
-    )
+    return merged.drop("tip_received", "joined_at", "selected_at", "created_at")
 
 
 def recount_minutes(providers: DataFrame, legs: DataFrame) -> DataFrame:
@@ -118,12 +116,13 @@ def refresh_provider_minutes(
 ) -> DataFrame:
     """Recompute each provider's stale minutes counter from the call legs, and show what changed.
 
-    Writes ``providers``, with every other column as it was.
+    Writes ``providers``, with every other column as it was. The stored counter has 32 bits: a total
+    beyond that is reported here, and keeps showing as changed, but is not stored.
     """
     folder = output_folder(spark, data_dir, output_dir)
     data = Dataset(spark, data_dir)
     recounted = materialize(recount_minutes(data["providers"], data["audio_call_providers"]))
-    counter = F.col("total_minutes").cast(PROVIDERS.types["total_minutes"])
+    counter = F.coalesce(F.col("total_minutes").try_cast("int"), "stored_minutes")
     refreshed = recounted.withColumn("total_minutes", counter).select(*PROVIDERS.columns)
     replace_table(refreshed, folder, "providers")
     refresh_views(spark)

@@ -1,4 +1,4 @@
-"""The steps of an insert load, each shown on its own so that submitters can see what it would do."""
+"""The steps of an insert load, each on its own, so that submitters can see what it would do."""
 
 from datetime import datetime
 

@@ -110,8 +110,8 @@ def build_and_report(
 ) -> DataFrame:
     """The whole job: validate and load every table, publish the reports, and count their rows.
 
-    Writes what ``rebuild_dataset`` writes. Besides the four reports it publishes the views ``calls``
-    and ``call_legs``, which add ``duration_seconds`` and ``artist_earn`` to the stored columns.
+    Writes what ``rebuild_dataset`` writes. Besides the four reports it publishes the views
+    ``calls`` and ``call_legs``, which have the computed ``duration_seconds`` and ``artist_earn``.
     """
     folder = output_folder(spark, data_dir, output_dir)
     rebuild(spark, Dataset(spark, data_dir), folder)

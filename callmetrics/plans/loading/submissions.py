@@ -74,7 +74,7 @@ def parse(rows: DataFrame, table: Table) -> DataFrame:
 
     The fault is ``malformed``, or ``unconvertible`` if a cell does not fit its column's type.
     """
-    values = [f"{converted(_cell(field.name), field.type)} AS {field.name}" for field in table.fields]
+    values = [f"{converted(_cell(name), kind)} AS {name}" for name, kind in table.types.items()]
     lost_a_cell = " OR ".join(
         f"({field.name} IS NULL AND {_cell(field.name)} IS NOT NULL)"
         for field in table.fields
@@ -87,12 +87,9 @@ def parse(rows: DataFrame, table: Table) -> DataFrame:
 def with_defaults(parsed: DataFrame, table: Table, load_time: datetime) -> DataFrame:
     """Give the columns that a parsed row omits their defaults. Explicit nulls stay null."""
     now = f"TIMESTAMP_NTZ '{load_time.isoformat(sep=' ')}'"
+    defaults = {field.name: default_value(field, now) for field in table.fields if field.default}
     return parsed.withColumns(
-        {
-            field.name: F.expr(f"IF({names(field.name)}, {field.name}, {default_value(field, now)})")
-            for field in table.fields
-            if field.default is not None
-        }
+        {name: F.expr(f"IF({names(name)}, {name}, {value})") for name, value in defaults.items()}
     )
 
 

@@ -68,7 +68,7 @@ def member_activity_report(tables: Tables, *, fanout: bool) -> DataFrame:
 
 
 def member_room_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spending and room activity per member, top spenders first, with the legacy double counting."""
+    """Spending and room activity per member, top spenders first, with legacy double counting."""
     report = member_activity_report(Dataset(spark, data_dir), fanout=True)
     return report.orderBy(F.desc("total_tokens_spent"), "user_id")
 

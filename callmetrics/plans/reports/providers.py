@@ -35,7 +35,7 @@ def tip_totals(tips: DataFrame, by: str) -> DataFrame:
 
 
 def with_takings(providers: DataFrame, legs: DataFrame, tips: DataFrame) -> DataFrame:
-    """Providers, keyed by ``provider_id``, with their leg and tip totals; 0 where there are none."""
+    """Providers, keyed by ``provider_id``, with their leg and tip totals, or zeros."""
     return (
         providers.withColumnRenamed("id", "provider_id")
         .join(leg_totals(legs), "provider_id", "left")

@@ -30,7 +30,7 @@ def active_provider_counts(links: DataFrame) -> DataFrame:
 
 
 def room_tag_lists(assignments: DataFrame, catalog: DataFrame) -> DataFrame:
-    """``room_tags``: each tagged room's tag names in alphabetical order, at most one catalog long."""
+    """``room_tags``: each tagged room's tag names in sorted order, at most one catalog long."""
     return (
         room_tags(assignments, catalog)
         .groupBy("room_id")

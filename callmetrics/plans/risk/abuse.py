@@ -99,9 +99,10 @@ def sender_signals(tables: Tables) -> DataFrame:
         F.expr("bigint(greatest(tip_amount_tokens, 0)) AS tokens"),
         (~valid_tip_amount()).alias("invalid"),
     )
+    recipients = _recipient_signals(tips, tables["providers"], tables["audio_calls"])
     return (
         _timing_signals(tips, tables["users"])
-        .join(_recipient_signals(tips, tables["providers"], tables["audio_calls"]), "sender", "left")
+        .join(recipients, "sender", "left")
         .fillna(0, list(SIGNALS))
         .withColumnRenamed("sender", "sender_user_id")
     )

@@ -31,9 +31,8 @@ def payment_edges(tables: Tables) -> DataFrame:
     calls = once(
         tables["audio_calls"], "id", "owner_user_id", "provider_user_id", "total_cost_tokens"
     )
-    return stack(
-        calls.drop("id").toDF("src", "dst", "weight"), tip_edges(tables["tips"], tables["providers"])
-    ).where("src != dst")
+    tips = tip_edges(tables["tips"], tables["providers"])
+    return stack(calls.drop("id").toDF(*tips.columns), tips).where("src != dst")
 
 
 def cluster_accounts(users: DataFrame) -> DataFrame:

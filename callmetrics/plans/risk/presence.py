@@ -13,7 +13,7 @@ from callmetrics.sources import Dataset, Tables
 def find_roster_mismatches(tables: Tables) -> DataFrame:
     """Calls with legs of providers never linked to the room, or with no leg of the lead provider.
 
-    The call names its lead by user id and the legs name provider ids, so they meet in ``providers``.
+    A call names its lead by user id and a leg names a provider id; ``providers`` relates the two.
     """
     served = tables["audio_call_providers"].selectExpr("audio_call_id AS id", "provider_id")
     calls = once(tables["audio_calls"], "id", "room_id", "provider_user_id")

@@ -39,8 +39,13 @@ STORED_TYPES: dict[str, dict[str, str]] = {
     },
 }
 
-# Stored types that a declared type can hold without loss.
-_NARROWER = {"bigint": ("int", "smallint", "tinyint"), "int": ("smallint", "tinyint")}
+# Other stored types that a declared type can hold. A zoned time is read as its UTC wall clock.
+_COMPATIBLE = {
+    "bigint": ("int", "smallint", "tinyint"),
+    "int": ("smallint", "tinyint"),
+    "decimal(5,2)": ("decimal(4,2)", "decimal(3,2)"),
+    "timestamp_ntz": ("timestamp",),
+}
 
 
 @dataclass(frozen=True)
@@ -127,7 +132,7 @@ def verify_types(path: str, found: Mapping[str, str], declared: Mapping[str, str
     problems = [
         f"{column} is {found.get(column, 'missing')}, expected {kind}"
         for column, kind in declared.items()
-        if found.get(column) not in (kind, *_NARROWER.get(kind, ()))
+        if found.get(column) not in (kind, *_COMPATIBLE.get(kind, ()))
     ]
     if problems:
         raise SchemaError(f"{path}: {'; '.join(problems)}")

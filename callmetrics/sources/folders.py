@@ -1,4 +1,4 @@
-"""Questions about paths, answered by the same Hadoop file system that Spark reads through."""
+"""Paths and folders, on the same Hadoop file system that Spark reads through."""
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -44,3 +44,10 @@ def same_place(spark: SparkSession, first: str, second: str) -> bool:
         return files.makeQualified(location).toString()
 
     return qualified(first) == qualified(second)
+
+
+def move(spark: SparkSession, path: str, unused_path: str) -> None:
+    files, source = locate(spark, path)
+    _, target = locate(spark, unused_path)
+    if not (files.mkdirs(target.getParent()) and files.rename(source, target)):
+        raise OSError(f"could not move {path} to {unused_path}")

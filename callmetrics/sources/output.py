@@ -1,4 +1,12 @@
-"""Writing a job's tables into its output folder."""
+"""Writing a job's tables into its output folder.
+
+Nothing there is ever deleted. New contents are written beside the old and swapped in only when they
+are complete, so a failed job leaves a table as it was. The old contents move to a ``_replaced``
+folder, which Parquet readers skip; how long to keep them is up to whoever runs the jobs.
+"""
+
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,11 +14,14 @@ from callmetrics.sources import folders
 from callmetrics.sources.dataset import table_path
 from callmetrics.sources.scratch import new_folder
 
+# Restarts tell a finished write by its marker file, which some clusters turn off by default.
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def output_folder(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
     """Where a job writes: ``output_dir``, or for a trial run a new scratch folder.
 
-    The input folder is refused, since replacing a table while it is being read would lose it.
+    The input folder is refused, since a table cannot be replaced while it is being read.
     """
     if output_dir is None:
         return new_folder(spark)
@@ -19,18 +30,52 @@ def output_folder(spark: SparkSession, data_dir: str, output_dir: str | None) ->
     return str(output_dir).rstrip("/")
 
 
+def replace_folder(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Make ``rows`` the Parquet contents of ``path``."""
+    spark = rows.sparkSession
+    target = _beside(path, "_incoming") if folders.exists(spark, path) else path
+    rows.write.option(_MARK_SUCCESS, True).parquet(target, partitionBy=partition_by)
+    if target != path:
+        _swap_in(spark, target, path)
+
+
 def replace_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Make ``rows`` the contents of the folder's table ``name`` and return them as stored."""
     path = table_path(folder, name)
-    rows.write.parquet(path, mode="overwrite")
+    replace_folder(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def replace_partitions(rows: DataFrame, folder: str, name: str, partition_by: str) -> DataFrame:
+    """Replace the partitions of a table that occur in ``rows``, and return the whole table."""
+    spark, path = rows.sparkSession, table_path(folder, name)
+    incoming = _beside(f"{path}/partitions", "_incoming")
+    rows.write.parquet(incoming, partitionBy=partition_by)
+    for partition in folders.child_names(spark, incoming):
+        if partition.startswith(f"{partition_by}="):
+            _swap_in(spark, f"{incoming}/{partition}", f"{path}/{partition}")
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def append_to_table(rows: DataFrame, folder: str, name: str) -> None:
     rows.write.parquet(table_path(folder, name), mode="append")
 
 
 def copy_table_once(rows: DataFrame, folder: str, name: str) -> None:
     """Start the folder's table ``name`` from ``rows``, unless an earlier run already has."""
-    if not folders.is_complete(rows.sparkSession, table_path(folder, name)):
-        replace_table(rows, folder, name)
+    path = table_path(folder, name)
+    if not folders.is_complete(rows.sparkSession, path):
+        replace_folder(rows, path)
+
+
+def _beside(path: str, shelf: str) -> str:
+    """An unused path for another version of ``path``, in the sibling folder ``shelf``."""
+    parent, _, name = path.rpartition("/")
+    stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    return f"{parent}/{shelf}/{stamp}-{name}"
+
+
+def _swap_in(spark: SparkSession, incoming: str, path: str) -> None:
+    if folders.exists(spark, path):
+        folders.move(spark, path, _beside(path, "_replaced"))
+    folders.move(spark, incoming, path)

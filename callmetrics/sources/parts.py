@@ -4,12 +4,13 @@ Each step of a job (a micro-batch or a load) owns one ``part=<number>`` folder.
 again replaces its own part, and a part whose write did not finish is not read.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callmetrics.sources import folders
+from callmetrics.sources.output import replace_folder
 
 PART = "part"
 REMOVED = "removed"
@@ -21,28 +22,26 @@ class AppendTable:
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self._spark = spark
         self._path = path
-        self._schema = schema
+        self._schema = f"{schema}, {PART} bigint"
 
     def write(self, rows: DataFrame, part: int, partition_by: str | None = None) -> None:
-        rows.write.parquet(self._folder(part), mode="overwrite", partitionBy=partition_by)
+        replace_folder(rows, self._folder(part), partition_by)
 
-    def last_part(self, before: int | None = None) -> int | None:
-        """The highest finished part, optionally among those below ``before``."""
+    def parts(self, before: int | None = None) -> list[int]:
+        """The finished parts in order. Steps run one by one, so only the last can be unfinished."""
         names = folders.child_names(self._spark, self._path)
-        parts = [int(name.partition("=")[2]) for name in names if name.startswith(f"{PART}=")]
-        earlier = sorted((part for part in parts if before is None or part < before), reverse=True)
-        return next((p for p in earlier if folders.is_complete(self._spark, self._folder(p))), None)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of the finished parts, each with its ``part``.
-
-        Steps run one after another, so only the highest part can be unfinished.
-        """
-        schema = f"{self._schema}, {PART} bigint"
-        last = self.last_part(before)
-        if last is None:
-            return self._spark.createDataFrame([], schema).limit(0)
-        return self._spark.read.schema(schema).parquet(self._path).where(f"{PART} <= {last}")
+        numbers = [int(name.partition("=")[2]) for name in names if name.startswith(f"{PART}=")]
+        parts = sorted(part for part in numbers if before is None or part < before)
+        if parts and not folders.is_complete(self._spark, self._folder(parts[-1])):
+            parts.pop()
+        return parts
+
+    def read(self, parts: Sequence[int] | None = None) -> DataFrame:
+        """The rows of the given ``parts`` or of all finished ones, each with its ``part``."""
+        paths = [self._folder(part) for part in (self.parts() if parts is None else parts)]
+        if not paths:
+            return self._spark.createDataFrame([], self._schema).limit(0)
+        return self._spark.read.schema(self._schema).option("basePath", self._path).parquet(*paths)
 
     def _folder(self, part: int) -> str:
         return f"{self._path}/{PART}={part}"
@@ -53,7 +52,7 @@ class UpsertTable:
 
     A step writes only the rows it changes, and readers take each key's row from the highest part.
     Every ``snapshot_every`` steps the current rows are written out whole, so a read never merges
-    more parts than that. Parts older than the latest snapshot are no longer read.
+    more parts than that. Parts older than the last two snapshots are no longer needed.
     """
 
     def __init__(
@@ -71,41 +70,34 @@ class UpsertTable:
 
     def start_from(self, rows: DataFrame) -> None:
         """Give the table its rows before step 0, unless an earlier run already has."""
-        if self._snapshots.last_part() is None:
+        if not self._snapshots.parts():
             self._snapshots.write(rows, -1)
 
     def upsert(self, rows: DataFrame, part: int) -> None:
         """Store one step's rows, at most one per key. A true ``removed`` column deletes the key."""
         self._changes.write(rows, part)
-        if (part + 1) % self._snapshot_every == 0:
-            self._snapshots.write(self._merge(self._snapshots.last_part(part), part + 1), part)
+        if (part + 1) % self._snapshot_every == 0 and part not in self._snapshots.parts():
+            self._snapshots.write(self.read(), part)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
         """The current rows, or the rows as they stood when step ``before`` began.
 
-        ``matching`` holds key columns and limits the rows to be merged to those values.
+        ``narrow`` filters the stored versions ahead of the merge, so that the rest of the table is
+        not shuffled. If it keeps one version of a key, it must keep the later ones too.
         """
-        return self._merge(self._snapshots.last_part(before), before, matching)
-
-    def _merge(
-        self, snapshot: int | None, before: int | None, matching: DataFrame | None = None
-    ) -> DataFrame:
-        versions = self._changes.read(before)
-        columns = [name for name in versions.columns if name not in (PART, REMOVED)]
-        if snapshot is not None:
-            base = self._snapshots.read().where(f"{PART} = {snapshot}")
-            versions = versions.where(f"{PART} > {snapshot}").unionByName(base, True)
-        if matching is not None:
-            versions = versions.join(matching, matching.columns, "left_semi")
-        values = [name for name in columns if name not in self._key]
+        snapshot = self._snapshots.parts(before)[-1:]
+        since = [part for part in self._changes.parts(before) if part > max(snapshot, default=-1)]
+        base = self._snapshots.read(snapshot)
+        versions = base.unionByName(self._changes.read(since), allowMissingColumns=True)
+        columns = base.drop(PART).columns
+        values = F.struct(*(name for name in columns if name not in self._key), REMOVED)
         return (
-            versions.groupBy(*self._key)
-            .agg(_latest(*values, REMOVED).alias("latest"))
+            (narrow(versions) if narrow else versions)
+            .groupBy(*self._key)
+            .agg(F.max_by(values, PART).alias("latest"))
             .select(*self._key, "latest.*")
             .where(f"{REMOVED} IS NOT TRUE")
             .select(*columns)
         )
-
-
-def _latest(*columns: str) -> Column:
-    return F.max_by(F.struct(*columns), PART)

@@ -50,8 +50,9 @@ class Snapshots:
     def save(self, rows: DataFrame) -> DataFrame:
         """Materialize ``rows``, which may read the previous state, and then drop that state."""
         stored = _store(rows, f"{self._folder}/{self._saved + 1}", self._spark)
-        files, previous = folders.locate(self._spark, f"{self._folder}/{self._saved}")
-        files.delete(previous, True)
+        if self._saved:
+            files, previous = folders.locate(self._spark, f"{self._folder}/{self._saved}")
+            files.delete(previous, True)
         self._saved += 1
         return stored
 

@@ -5,7 +5,8 @@ job uses a watermark: state is kept for good, in RocksDB, and the results do not
 order, batch sizes or restarts.
 
 Each entry point catches up with the files that have arrived and returns its stored table. Called
-again with the same ``output_dir``, it resumes where it stopped. ``Pace(every=...)`` keeps it running.
+again with the same ``output_dir``, it resumes where it stopped. With ``Pace(every=...)`` it
+keeps running.
 """
 
 from callmetrics.streaming.calls import stream_call_billing, stream_call_changes

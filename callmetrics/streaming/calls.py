@@ -49,10 +49,11 @@ def match_legs_to_calls(calls: DataFrame, legs: DataFrame, lanes: int) -> DataFr
     state keys and the call is kept in each. A stream must keep its ``lanes`` when it restarts.
     """
     placed = first_arrivals(calls.selectExpr("id AS audio_call_id", "room_id", "owner_user_id"))
-    served = first_arrivals(legs)
+    in_every_lane = placed.withColumn("lane", F.explode(F.lit(list(range(lanes)))))
     return (
-        served.withColumn("lane", F.pmod(F.hash(*legs.columns), F.lit(lanes)))
-        .join(placed.withColumn("lane", F.explode(F.lit(list(range(lanes))))), ["audio_call_id", "lane"])
+        first_arrivals(legs)
+        .withColumn("lane", F.pmod(F.hash(*legs.columns), F.lit(lanes)))
+        .join(in_every_lane, ["audio_call_id", "lane"])
         .select(
             "audio_call_id",
             "provider_id",
@@ -118,11 +119,14 @@ def stream_call_changes(
     def store(batch: DataFrame, number: int) -> None:
         changes = arrivals.save(parse_changes(batch, AUDIO_CALLS))
         usable = changes.where("fault IS NULL")
-        touched = originals.save(calls.read(before=number, matching=usable.select("id").distinct()))
-        calls.upsert(apply_changes(touched, usable), number)
-        judged = lookup(changes, touched.selectExpr("id", "true AS known"), "id").selectExpr(
-            *STORED_TYPES["inbound_rows"], "coalesce(fault, IF(known, NULL, 'unknown_call')) AS fault"
+        ids = usable.select("id").distinct()
+        touched = originals.save(
+            calls.read(before=number, narrow=lambda versions: versions.join(ids, "id", "left_semi"))
         )
+        calls.upsert(apply_changes(touched, usable), number)
+        fault = "coalesce(fault, IF(known, NULL, 'unknown_call')) AS fault"
+        known = touched.selectExpr("id", "true AS known")
+        judged = lookup(changes, known, "id").selectExpr(*STORED_TYPES["inbound_rows"], fault)
         quarantine.write(judged.where("fault IS NOT NULL"), number)
 
     submitted = changes_to(job.arriving("inbound_rows"), AUDIO_CALLS)

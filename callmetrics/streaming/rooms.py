@@ -62,7 +62,7 @@ def stream_room_overview(
 
 
 def count_messages_by_hour(messages: DataFrame) -> DataFrame:
-    """Per room and clock hour: live and deleted messages, and the gifts and media among the live."""
+    """Per room and clock hour: live and deleted messages, and the live gifts and media."""
     posts = messages.where("room_id IS NOT NULL").select(
         "message_id",
         "room_id",

@@ -36,9 +36,11 @@ class Pace:
 
 
 class StreamRun:
-    """One run of a streaming job, reading from ``data_dir`` and keeping everything in ``folder``."""
+    """One run of a streaming job, which reads ``data_dir`` and keeps everything in ``folder``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None, pace: Pace) -> None:
+    def __init__(
+        self, spark: SparkSession, data_dir: str, output_dir: str | None, pace: Pace
+    ) -> None:
         self.spark = spark
         self.folder = output_folder(spark, data_dir, output_dir)
         self.fixed = Dataset(spark, data_dir)
@@ -54,7 +56,8 @@ class StreamRun:
 
     def run(self, rows: DataFrame, mode: str, store: Callable[[DataFrame, int], None]) -> None:
         """Pass each micro-batch and its number to ``store``, which may get the last one again."""
-        trigger = {"processingTime": self._pace.every} if self._pace.every else {"availableNow": True}
+        every = self._pace.every
+        trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = rows.writeStream.foreachBatch(store).outputMode(mode).trigger(**trigger)
         with _default_settings(self.spark, _STATE_SETTINGS):
             query = writer.start(checkpointLocation=f"{self.folder}/checkpoint")

@@ -1,5 +1,6 @@
 WITH placed AS (
-    SELECT *, time_bucket(INTERVAL 5 MINUTE, created_at) - to_minutes(unnest([0, 5])) AS window_start
+    SELECT *,
+           time_bucket(INTERVAL 5 MINUTE, created_at) - to_minutes(unnest([0, 5])) AS window_start
     FROM (SELECT DISTINCT * FROM tips)
     WHERE sender_user_id IS NOT NULL AND tip_amount_tokens BETWEEN 1 AND 9999
 )

@@ -39,6 +39,16 @@ def summarize_acts(new_acts: DataFrame) -> DataFrame:
     return spans.drop("slot")
 
 
+def within_reach(visits: DataFrame, spans: DataFrame) -> DataFrame:
+    """The stored visits that new ``spans`` could touch: their users' that did not end long before.
+
+    A visit's end only moves later, so this can be applied to its stored versions one by one.
+    """
+    earliest = spans.selectExpr(f"min(started_at) - INTERVAL {SESSION_GAP_SECONDS} SECONDS")
+    recent = visits.where(F.col("ended_at") >= earliest.scalar())
+    return recent.join(spans.select("user_id").distinct(), "user_id", "left_semi")
+
+
 def merge_visits(stored: DataFrame, spans: DataFrame) -> DataFrame:
     """The changes that new ``spans`` make to the ``stored`` visits.
 
@@ -77,7 +87,7 @@ def stream_user_sessions(
 
     def store(batch: DataFrame, number: int) -> None:
         spans = staging.save(summarize_acts(batch))
-        stored = visits.read(before=number, matching=spans.select("user_id").distinct())
+        stored = visits.read(before=number, narrow=lambda versions: within_reach(versions, spans))
         visits.upsert(merge_visits(stored, spans), number)
 
     arriving = {name: job.arriving(name) for name in ("room_messages", "audio_calls", "tips")}

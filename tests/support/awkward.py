@@ -16,9 +16,11 @@ INT_MAX = 2**31 - 1
 
 _ANCHORS = [datetime(2026, 3, 8, 1, 30), datetime(2026, 4, 30, 23), datetime(2026, 5, 31, 23)]
 _ODD_INTS = [None, 0, -1, -7, 9999, 10000, INT_MAX, -INT_MAX - 1]
+_ODD_EMAILS = [None, "", "  ", "A@x.test", "a@x.test ", " a@x.test", "É@x.test", "é@x.test", "555"]
 _TEXTS = ["hi", "", " ", "NULL", 'say "a, b"\nnext', "😀" * 20, "日本語のテキスト", "word " * 300]
+_AROUND_LONG_MAX = [str(2**63), str(2**63 - 1)]
 _ODD_CELLS = {
-    "bigint": ["", " 3 ", "+2", "0002", "1.0", "1e1", "٣", "3\n", "\t3", str(2**63), str(2**63 - 1)],
+    "bigint": ["", " 3 ", "+2", "0002", "1.0", "1e1", "٣", "3\n", "\t3", *_AROUND_LONG_MAX],
     "int": ["", "-0", "-5", "+7 ", "1 2", "7L", str(INT_MAX), str(INT_MAX + 1), str(-INT_MAX - 1)],
     "boolean": ["true", "2", "01", " 1 ", "", "y"],
     "decimal": ["5.005", "4.994", "9.995", "999.995", "-0.005", ".5", "5.", "1e0", " +3 ", "NaN"],
@@ -61,7 +63,8 @@ class _Maker(random.Random):
 
     def time(self) -> datetime:
         fraction = self.choice([0, 0, 0, 1, 100_000, 900_000, 999_999])
-        return self.choice(_ANCHORS) + timedelta(minutes=10 * self.randrange(13), microseconds=fraction)
+        anchor = self.choice(_ANCHORS)
+        return anchor + timedelta(minutes=10 * self.randrange(13), microseconds=fraction)
 
     def after(self, start: datetime | None) -> datetime | None:
         usual = (start or self.time()) + timedelta(minutes=10 * self.randrange(5))
@@ -86,11 +89,10 @@ class _Maker(random.Random):
         return self.sample(delivered, len(delivered))
 
     def user(self, n: int) -> dict:
-        shared = [None, "", "  ", "A@x.test", "a@x.test ", " a@x.test", "É@x.test", "é@x.test", "555"]
         return {
             "id": n,
             "name": self.mostly(f"user {n}", [None, "é" * 100, "é" * 101]),
-            "email": self.mostly(f"u{n}@x.test", shared, 0.3),
+            "email": self.mostly(f"u{n}@x.test", _ODD_EMAILS, 0.3),
             "email_verify_status": self.flag(),
             "status": self.word("active", "active", "deleted", "deleted", "suspended"),
             "type": self.word("user", "admin"),
@@ -110,6 +112,7 @@ class _Maker(random.Random):
         }
 
     def provider(self, n: int) -> dict:
+        usual_fees = [Decimal("20"), Decimal("12.55")]
         fees = [None, Decimal("100.01"), Decimal("-0.50"), Decimal("999.99"), Decimal("-999.99")]
         return {
             "id": n,
@@ -117,7 +120,7 @@ class _Maker(random.Random):
             "service_type": self.word("chess", "travel"),
             "level": self.number(1, 5),
             "price": self.number(6, 8),
-            "platform_fee_percentage": self.mostly(Decimal(self.choice(["20", "12.55"])), fees, 0.25),
+            "platform_fee_percentage": self.mostly(self.choice(usual_fees), fees, 0.25),
             "rating": self.mostly(Decimal(5), [None, Decimal("5.01"), Decimal("-0.50")], 0.2),
             "total_minutes": self.number(0, 1),
             "is_available": self.flag(),
@@ -212,8 +215,9 @@ class _Maker(random.Random):
 
     def assignment(self) -> dict:
         kind = self.mostly(self.choice(["provider", "room"]), ["Room", "other"])
-        holder, parent = ("provider_id", "providers") if kind == "provider" else ("room_id", "rooms")
-        return {"tag_id": self.randint(1, 7), "tag_kind": kind, holder: self.ref(parent, None)}
+        holder = "provider" if kind == "provider" else "room"
+        tag = {"tag_id": self.randint(1, 7), "tag_kind": kind}
+        return {**tag, f"{holder}_id": self.ref(f"{holder}s", None)}
 
     def cell(self, table_name: str, field: Field) -> str | None:
         table = TABLES[table_name]
@@ -237,7 +241,9 @@ class _Maker(random.Random):
         else:
             needed = table.primary_key.columns
         fields = [
-            f for f in table.fields if f.name in needed or self.random() < (0.01 if f.assigned else 0.3)
+            field
+            for field in table.fields
+            if field.name in needed or self.random() < (0.01 if field.assigned else 0.3)
         ]
         self.shuffle(fields)
         names, cells = [f.name for f in fields], [self.cell(table_name, f) for f in fields]
@@ -262,7 +268,8 @@ class _Maker(random.Random):
                 "batch_kind": kind,
             }
             for _ in range(self.randint(1, 3)):
-                rows.append({**batch, "received_at": self.time(), **self.submitted_row(table, kind)})
+                arrival = {**batch, "received_at": self.time()}
+                rows.append({**arrival, **self.submitted_row(table, kind)})
         self.shuffle(rows)
         return [{"seq_no": 3 * n, **row} for n, row in enumerate(rows)]
 
@@ -271,7 +278,7 @@ def awkward_tables(seed: int) -> dict[str, Rows]:
     make = _Maker(seed)
     providers = [make.provider(n) for n in make.ids["providers"]]
     leads = [row["user_id"] for row in providers[:9]]
-    catalogs = {"provider": "provider_tag_catalog", "room": "room_tag_catalog", "Room": "room_tag_catalog"}
+    catalogs = {k: make.ids[f"{k.lower()}_tag_catalog"] for k in ("provider", "room", "Room")}
     return {
         "users": [make.user(n) for n in make.ids["users"]],
         "members": [make.member(n) for n in make.sample(range(1, 100), 40)],
@@ -282,7 +289,7 @@ def awkward_tables(seed: int) -> dict[str, Rows]:
         "audio_calls": make.redelivered([make.call(n, leads) for n in make.ids["audio_calls"]]),
         "audio_call_providers": make.redelivered([make.leg() for _ in range(140)]),
         "tips": make.redelivered([make.tip(n, leads) for n in range(1, 150)]),
-        "tag_catalog": [make.tag(n, kind) for kind, name in catalogs.items() for n in make.ids[name]],
+        "tag_catalog": [make.tag(n, kind) for kind, ids in catalogs.items() for n in ids],
         "tag_assignments": make.redelivered([make.assignment() for _ in range(70)]),
         "inbound_rows": make.redelivered(make.inbound()),
     }

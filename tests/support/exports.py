@@ -129,5 +129,6 @@ def run_sql(folder: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in EXPORT_TABLES:
             path = Path(folder) / f"{name}.parquet"
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(name)
         return database.sql(statement).to_arrow_table()

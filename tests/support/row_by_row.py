@@ -32,9 +32,8 @@ def model_rows(export: Export) -> Export:
     rows = dict(export)
     for kind in ("provider", "room"):
         rows[f"{kind}_tag_catalog"] = [r for r in export["tag_catalog"] if r["tag_kind"] == kind]
-        rows[f"{kind}_tag_assignments"] = [
-            {**r, "room_tag_id": r["tag_id"]} for r in export["tag_assignments"] if r["tag_kind"] == kind
-        ]
+        assigned = [r for r in export["tag_assignments"] if r["tag_kind"] == kind]
+        rows[f"{kind}_tag_assignments"] = [{**r, "room_tag_id": r["tag_id"]} for r in assigned]
     return {
         name: [{column: row[column] for column in table.columns} for row in rows[name]]
         for name, table in TABLES.items()
@@ -187,10 +186,10 @@ def conform_types(export: Export):
         for name, cell in (_cells(row) or {}).items():
             kind = TABLES[row["target_table"]].types[name]
             value, shown = convert(cell, kind), [None] * 4
-            if value is not UNCONVERTIBLE:
+            if converts := value is not UNCONVERTIBLE:
                 shown[places.get(kind, 2)] = value
             if kind != "string":
-                yield row["seq_no"], name, row["target_table"], cell, value is not UNCONVERTIBLE, *shown
+                yield row["seq_no"], name, row["target_table"], cell, converts, *shown
 
 
 def fill_defaults(export: Export):
@@ -274,7 +273,9 @@ def upsert_room_providers(export: Export):
     fresh = dict(zip(shown, (None, "active", 0, None)), outcome="inserted")
     for row in _submissions(export, "change", "room_providers"):
         values = _values(row)
-        if isinstance(values, str) or None in (key := (values.get("room_id"), values.get("provider_id"))):
+        if isinstance(values, str):
+            continue
+        if None in (key := (values.get("room_id"), values.get("provider_id"))):
             continue
         link = links.setdefault(key, dict(fresh))
         link.update(values, updated_at=row["received_at"])
@@ -291,5 +292,7 @@ def stream_call_changes(export: Export):
     for call in calls.values():
         start, end, seconds = call["start_time"], call["end_time"], None
         if start and end:
-            seconds = int((end.replace(microsecond=0) - start.replace(microsecond=0)).total_seconds())
-        yield call["id"], call["status"], start, end, call["total_cost_tokens"], seconds, call["changes"]
+            length = end.replace(microsecond=0) - start.replace(microsecond=0)
+            seconds = int(length.total_seconds())
+        cost = call["total_cost_tokens"]
+        yield call["id"], call["status"], start, end, cost, seconds, call["changes"]

@@ -60,5 +60,9 @@ def recommendation_hits(lists: pd.DataFrame, folder: str) -> tuple[int, int]:
     audiences = Counter(provider for met in past.values() for provider in met)
     chart = sorted(audiences, key=lambda provider: (-audiences[provider], provider))
     listed = lists.groupby("user_id")["provider_id"].agg(set)
-    popular = {u: [p for p in chart[: len(met) + 10] if p not in met][:10] for u, met in past.items()}
-    return tuple(sum(not later[u].isdisjoint(picks[u]) for u in past) for picks in (listed, popular))
+    popular = {user: [p for p in chart if p not in met][:10] for user, met in past.items()}
+
+    def hits(picks) -> int:
+        return sum(not later[user].isdisjoint(picks[user]) for user in past)
+
+    return hits(listed), hits(popular)

@@ -28,7 +28,9 @@ def test_every_job_explains_its_options(capsys):
 
 def test_options_take_the_types_of_the_jobs_parameters():
     parse = build_parser().parse_args
-    assert parse(["bulk_append", "in", "--load-time", "2026-08-01"]).load_time == datetime(2026, 8, 1)
+    load = ["bulk_append", "in", "--load-time"]
+    assert parse([*load, "2026-08-01"]).load_time == datetime(2026, 8, 1)
+    assert datetime.now() <= parse([*load, "now"]).load_time <= datetime.now()
     assert parse(["approx_similar_rooms", "in", "--threshold", "0.7"]).threshold == Fraction(7, 10)
 
 

@@ -54,7 +54,7 @@ def test_active_users_are_within_five_percent(spark, folder):
 def test_quantiles_are_within_half_a_percent_of_their_place(spark, folder):
     exact = dict(tuples(run_sql(folder, LEG_LENGTHS)))
     found = tuples(engagement.approx_call_duration_quantiles(spark, folder))
-    assert {row[0]: row[1] for row in found} == {kind: len(seconds) for kind, seconds in exact.items()}
+    assert {row[:2] for row in found} == {(kind, len(seconds)) for kind, seconds in exact.items()}
     for kind, legs, *estimates in found:
         for share, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
             first, last = max(floor((share - 0.005) * legs), 1), ceil((share + 0.005) * legs)

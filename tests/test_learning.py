@@ -156,10 +156,11 @@ def test_recommendations_are_the_best_of_all_unmet_providers(run, sample, awkwar
     for folder in (sample, awkward_dir):
         past, _ = scoring.meetings(folder)
         audience = pd.Series([p for met in past.values() for p in met]).value_counts()
-        services = {row["id"]: row["service_type"] for row in read_export(folder)["providers"]}
-        kind = pd.Series({p: repr(services[p] and services[p].rstrip(" ").lower()) for p in audience.index})
+        services = pd.DataFrame(read_export(folder)["providers"]).set_index("id")["service_type"]
+        kind = services[audience.index].str.rstrip(" ").str.lower().fillna("NONE")
         share_of_kind = audience / audience.groupby(kind).transform("sum")
-        lists = dict(list(run("recommend_providers", folder).sort_values("place").groupby("user_id")))
+        in_order = run("recommend_providers", folder).sort_values("place")
+        lists = dict(list(in_order.groupby("user_id")))
         assert set(lists) == {user for user, met in past.items() if len(met) < len(audience)}
         for user, listed in lists.items():
             met = past[user]

@@ -38,6 +38,10 @@ def small_service(export) -> str:
     )
 
 
+def only(rows: list[dict], columns) -> list[dict]:
+    return [{column: row[column] for column in columns} for row in rows]
+
+
 def ledger(folder: str) -> list[tuple]:
     return sorted((tip["id"], tip["tip_amount_tokens"]) for tip in read_table(folder, "tips"))
 
@@ -52,10 +56,10 @@ def test_a_rebuild_replaces_the_tables_and_quarantines_the_rest(spark, awkward_d
     for name, given in row_by_row.model_rows(raw).items():
         table = TABLES[name]
         loaded, rejected = read_table(out, name), read_table(f"{out}/quarantine", name)
-        settled = [c for c in table.columns if c in (*table.primary_key.columns, "created_at")]
-        assert_same_rows(*([[row[c] for c in settled] for row in rows] for rows in (loaded, expected[name])))
-        kept = loaded + [{column: row[column] for column in table.columns} for row in rejected]
-        assert_same_rows(kept, set(tuples(given)))
+        # Which of two equally old rows with one key loads is open, so only these are compared.
+        settled = {*table.primary_key.columns, "created_at"} & set(table.columns)
+        assert_same_rows(only(loaded, settled), only(expected[name], settled))
+        assert_same_rows(loaded + only(rejected, table.columns), set(tuples(given)))
         rules = {*table.constraint_names, *(rule.name for rule in table.row_rules)}
         assert {row["broken_rule"] for row in rejected} <= rules
 
@@ -142,6 +146,15 @@ def test_refreshed_minutes_are_stored_and_stay(spark, awkward_dir, export, out):
     assert loading.refresh_provider_minutes(spark, again).where("changed").isEmpty()
 
 
+def test_minutes_beyond_the_stored_counter_are_still_reported(spark, export, out):
+    longest = 2**31 - 1
+    legs = [{"audio_call_id": n, "provider_id": 1, "duration_seconds": longest} for n in range(120)]
+    folder = export(providers=[{"id": 1, "total_minutes": 7}], audio_call_providers=legs)
+    result = loading.refresh_provider_minutes(spark, folder, out)
+    assert tuples(result) == [(1, 7, 2 * longest, True)]
+    assert read_table(out, "providers")[0]["total_minutes"] == 7
+
+
 def test_erasure_takes_the_roles_along_unless_anything_refers_to_them(spark, export, out):
     folder = export(
         users=[{**user, "status": "Deleted "} for user in accounts(1, 2, 3)] + accounts(4),
@@ -159,12 +172,19 @@ def test_erasure_takes_the_roles_along_unless_anything_refers_to_them(spark, exp
 def test_the_audit_stores_every_violation_that_it_counts(spark, awkward_dir, export, out):
     doubled = export(**{name: rows * 2 for name, rows in read_export(awkward_dir).items()})
     # Made-up rows that break the few rules which the awkward tables happen to keep.
-    add_file(doubled, "members", [{"id": 0, "user_id": -1, "token_balance": -1, "vip_level": -1}])
-    add_file(doubled, "providers", [{"id": 0, "user_id": -1, "rating": 6, "platform_fee_percentage": 101}])
-    add_file(doubled, "rooms", [{"id": 0, "owner_user_id": -1, "status": "", "service_type": ""}])
-    add_file(doubled, "tag_assignments", [{"tag_id": 3, "tag_kind": k, f"{k}_id": -1} for k in ("provider", "room")])
-    add_file(doubled, "tips", [{"id": 0, "provider_id": -1}])
-    counts = dict(tuples(integrity.integrity_audit(spark, doubled, out).select("rule_name", "violations")))
+    offenders = {
+        "members": [{"id": 0, "user_id": -1, "token_balance": -1, "vip_level": -1}],
+        "providers": [{"id": 0, "user_id": -1, "rating": 6, "platform_fee_percentage": 101}],
+        "rooms": [{"id": 0, "owner_user_id": -1, "status": "", "service_type": ""}],
+        "tips": [{"id": 0, "provider_id": -1}],
+        "tag_assignments": [
+            {"tag_id": 3, "tag_kind": kind, f"{kind}_id": -1} for kind in ("provider", "room")
+        ],
+    }
+    for name, rows in offenders.items():
+        add_file(doubled, name, rows)
+    audit = integrity.integrity_audit(spark, doubled, out)
+    counts = dict(tuples(audit.select("rule_name", "violations")))
     assert len(counts) == 51 and min(counts.values()) > 0
     assert Counter(row["rule_name"] for row in read_table(out, "violations")) == counts
 

@@ -8,7 +8,7 @@ from math import ceil
 
 import pytest
 
-from callmetrics.operators.claims import losing_claimants
+from callmetrics.operators.claims import TASK_CLAIMS, losing_claimants
 from callmetrics.operators.intervals import count_within, occupancy
 from callmetrics.operators.joins import flag_present
 from callmetrics.operators.kmeans import fit_kmeans
@@ -61,8 +61,8 @@ def test_as_of_takes_the_last_event_up_to_each_probe(spread, dice):
     probes, events = rows(), rows()
 
     def last_event(key, time):
-        known = [(t, n) for k, t, n in events if None not in (k, t, time) and k == key and t <= time]
-        return max(known, default=(None, None))[1]
+        own = [(t, n) for k, t, n in events if None not in (k, t, time) and k == key]
+        return max(((t, n) for t, n in own if t <= time), default=(None, None))[1]
 
     matched = as_of(
         frame(spread, "k int, asked int, probe int", probes),
@@ -106,7 +106,8 @@ def test_occupancy_counts_each_occupant_once(spread, dice):
     loads = tuples(occupancy(data, ["k"], "who", "came", "went").select("k", "at", "load"))
     for key in {stay[0] for stay in stays}:
         for now in range(101):
-            present = {w for k, w, s, e in stays if k == key and s <= now and (e is None or now < e)}
+            begun = [(who, end) for k, who, start, end in stays if k == key and start <= now]
+            present = {who for who, end in begun if end is None or now < end}
             readings = [(t, load) for k, t, load in loads if k == key and t <= now]
             assert max(readings, default=(0, 0))[1] == len(present)
 
@@ -139,23 +140,26 @@ def test_presence_is_flagged_without_multiplying_rows(spread):
     assert_same_rows(flag_present(rows, held, "held"), expected)
 
 
-def test_a_losing_claimant_blocks_nobody(spread, dice):
+@pytest.mark.parametrize("task_claims", [0, 40, TASK_CLAIMS])
+def test_a_losing_claimant_blocks_nobody(spread, dice, task_claims):
     chain = {n: {n, n + 1} for n in range(7)}
     wants = chain | {n: set(dice.sample(range(100, 160), 2)) for n in range(7, 60)}
     taken, losers = set(), []
     for claimant, keys in wants.items():
         if keys & taken:
-            losers.append((claimant,))
+            losers.append(("a", claimant))
         else:
             taken |= keys
-    claims = [(claimant, key) for claimant, keys in wants.items() for key in keys]
-    assert losers[:3] == [(1,), (3,), (5,)]
-    assert_same_rows(losing_claimants(frame(spread, "claimant int, key int", claims)), losers)
+    claims = [("a", claimant, key) for claimant, keys in wants.items() for key in keys]
+    data = frame(spread, "queue string, claimant int, key int", [*claims, ("b", 1, 1)])
+    assert losers[:3] == [("a", 1), ("a", 3), ("a", 5)]
+    assert_same_rows(losing_claimants(data, task_claims), losers)
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(3, 10), Fraction(1)])
 def test_no_similar_pair_is_lost(spread, dice, threshold):
-    sets = {n: {0, *dice.sample(range(n % 5 * 6, n % 5 * 6 + 8), dice.randint(1, 7))} for n in range(90)}
+    circles = [range(first, first + 8) for first in range(0, 30, 6)]
+    sets = {n: {0, *dice.sample(circles[n % 5], dice.randint(1, 7))} for n in range(90)}
     sets |= {n + 100: sets[n] | {1000 + n} for n in range(20)}
     members = [(n, element) for n, elements in sets.items() for element in elements]
     expected = [

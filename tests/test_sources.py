@@ -10,9 +10,11 @@ import pytest
 
 from callmetrics.plans.reports import typed_scan
 from callmetrics.sources import Dataset, SchemaError
+from callmetrics.sources.output import replace_table
 from callmetrics.sources.parts import AppendTable, UpsertTable
 from callmetrics.sources.scratch import Snapshots, materialize, shared_root
 from tests.support.compare import assert_same_rows, frame, tuples
+from tests.support.exports import read_table
 
 MEMBER = {"id": 1, "user_id": 2, "token_balance": 3}
 
@@ -92,10 +94,24 @@ def test_upserts_and_removals_survive_snapshots(spark, out):
     table = UpsertTable(spark, out, "k int, v string", ["k"], snapshot_every=2)
     table.start_from(frame(spark, "k int, v string", [(1, "first"), (2, "first")]))
     states = [{1: "first", 2: "first"}]
-    for part, (key, value) in enumerate([(3, "new"), (1, "gone"), (2, None), (1, "back"), (3, "gone")]):
+    steps = [(3, "new"), (1, "gone"), (2, None), (1, "back"), (3, "gone")]
+    for part, (key, value) in enumerate(steps):
         step = frame(spark, "k int, v string, removed boolean", [(key, value, value == "gone")])
         table.upsert(step, part)
         states.append({k: v for k, v in {**states[-1], key: value}.items() if v != "gone"})
         assert_same_rows(table.read(), states[-1].items())
         assert_same_rows(table.read(before=part), states[-2].items())
-    assert sorted(path.name for path in Path(out, "snapshots").iterdir()) == ["part=-1", "part=1", "part=3"]
+    snapshots = {path.name for path in Path(out, "snapshots").iterdir()}
+    assert snapshots == {"part=-1", "part=1", "part=3"}
+
+
+def test_replacing_a_table_keeps_the_old_rows_aside_and_a_failure_changes_nothing(spark, out):
+    replace_table(spark.range(2), out, "numbers")
+    failing = spark.range(9).where("assert_true(id < 8, 'no luck') IS NULL")
+    with pytest.raises(Exception, match="no luck"):
+        replace_table(failing, out, "numbers")
+    assert_same_rows(read_table(out, "numbers"), [(0,), (1,)])
+
+    assert_same_rows(replace_table(spark.range(7, 8), out, "numbers"), [(7,)])
+    (earlier,) = Path(out, "_replaced").iterdir()
+    assert_same_rows(pq.read_table(earlier), [(0,), (1,)])

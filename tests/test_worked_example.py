@@ -125,7 +125,8 @@ def test_member_activity(spark, service):
 
 def test_computed_columns(spark, service):
     lengths = [(n, minutes * 60) for n, minutes in zip(TEN, CALL_MINUTES) if minutes]
-    assert_same_rows(reports.finished_calls(spark, service).select("id", "duration_seconds"), lengths)
+    finished = reports.finished_calls(spark, service)
+    assert_same_rows(finished.select("id", "duration_seconds"), lengths)
     payouts = reports.artist_earnings(spark, service).orderBy("audio_call_id", "provider_id")
     expected = [720, 720, 1440, 600, 640, 1260, 1200, 528, 1536, 2160]
     assert payouts.toArrow()["artist_earn"].to_pylist() == expected
