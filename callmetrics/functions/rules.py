@@ -35,9 +35,3 @@ def key_text(table: Table, key: Key) -> Column:
     """
     first, *rest = (part.cast("string") for part in key_parts(table, key).values())
     return F.concat(first, *(F.concat(F.lit("|"), part) for part in rest))
-
-
-def row_key(table: Table) -> Column:
-    """How reports name a row: its primary key joined by ``|``, with a null as empty text."""
-    parts = (f"coalesce(CAST({name} AS STRING), '')" for name in table.primary_key.columns)
-    return F.expr(f"concat_ws('|', {', '.join(parts)})")

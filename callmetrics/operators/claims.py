@@ -15,7 +15,7 @@ TASK_CLAIMS = 200_000
 
 
 def losing_claimants(claims: DataFrame, task_claims: int = TASK_CLAIMS) -> DataFrame:
-    """The ``queue`` and ``claimant`` of those who lose when each queue is served in ascending order.
+    """The ``queue`` and ``claimant`` of the losers when each queue is served in ascending order.
 
     ``claims`` has distinct rows of ``queue``, ``claimant`` and ``key``. A claimant takes all its
     keys, or loses and takes none if an earlier winner in its queue holds one of them.
@@ -37,7 +37,7 @@ def losing_claimants(claims: DataFrame, task_claims: int = TASK_CLAIMS) -> DataF
 
 
 def _after_one_pass(waiting: DataFrame) -> DataFrame:
-    """The claims of those who do not win yet, marked ``lost`` where a winner took a key of theirs."""
+    """The claims of those who do not win yet, marked ``lost`` if a winner took a key of theirs."""
     who = ["queue", "claimant"]
     heads = waiting.groupBy("queue", "key").agg(F.min("claimant").alias("head"))
     behind = lookup(waiting, heads, ["queue", "key"], "inner").where("claimant != head")

@@ -7,6 +7,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -17,6 +18,16 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def repeat_rows(rows: DataFrame, times: str, block: int = 100_000) -> DataFrame:
+    """Each row as often as its positive ``times`` says, a huge count being shared among tasks."""
+    return (
+        rows.withColumn("_done", F.expr(f"explode(sequence(0L, {times} - 1, {block}L))"))
+        .repartition(*rows.columns, "_done")
+        .withColumn("_copy", F.expr(f"explode(sequence(1L, least({times} - _done, {block}L)))"))
+        .select(*rows.columns)
+    )
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

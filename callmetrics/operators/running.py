@@ -10,7 +10,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from callmetrics.functions.aggregates import or_zero
 from callmetrics.operators.frames import stack
 from callmetrics.sources.scratch import materialize
 

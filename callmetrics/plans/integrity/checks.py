@@ -8,14 +8,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callmetrics.model import TABLES, Key, RowRule, Table
+from callmetrics.model import TABLES, RowRule, Table
 from callmetrics.model.tables import AUDIO_CALL_PROVIDERS, MEMBERS, PROVIDERS, TIPS
 from callmetrics.operators.frames import stack
 from callmetrics.plans.integrity.violations import (
     broken_constraints,
     broken_row_rules,
     orphans,
-    repeated_keys,
+    repeated_primary_keys,
+    repeated_unique_keys,
 )
 from callmetrics.sources import Dataset, Tables
 from callmetrics.sources.output import output_folder, replace_table
@@ -31,16 +32,6 @@ def _check_rows(tables: Tables, rules_of: Callable[[Table], Sequence[RowRule]])
     )
 
 
-def _check_keys(tables: Tables, keys_of: Callable[[Table], Sequence[Key]]) -> DataFrame:
-    return stack(
-        *(
-            repeated_keys(tables[name], table, key)
-            for name, table in TABLES.items()
-            for key in keys_of(table)
-        )
-    )
-
-
 def _check_ranges(tables: Tables, *checked: Table) -> DataFrame:
     return stack(*(broken_row_rules(tables[table.name], table, table.ranges) for table in checked))
 
@@ -77,12 +68,20 @@ def screen_call_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that share a primary key, each with the number of rows that hold it."""
-    return _check_keys(Dataset(spark, data_dir), lambda table: [table.primary_key])
+    data = Dataset(spark, data_dir)
+    return stack(*(repeated_primary_keys(data[name], table) for name, table in TABLES.items()))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated emails and tag names, and users with two member or two provider rows."""
-    return _check_keys(Dataset(spark, data_dir), lambda table: table.unique_keys)
+    data = Dataset(spark, data_dir)
+    return stack(
+        *(
+            repeated_unique_keys(data[name], table, key)
+            for name, table in TABLES.items()
+            for key in table.unique_keys
+        )
+    )
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,11 @@ Every function returns one row per offending raw row and rule, copies included,
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from callmetrics.functions.rules import any_broken, key_parts, row_key
+from callmetrics.functions.rules import any_broken, key_parts
 from callmetrics.model import ForeignKey, Key, RowRule, Table
-from callmetrics.operators.frames import stack
+from callmetrics.operators.frames import repeat_rows, stack
 from callmetrics.operators.joins import lookup
 from callmetrics.sources import Tables
 
@@ -26,40 +25,55 @@ def broken_row_rules(rows: DataFrame, table: Table, rules: Sequence[RowRule]) ->
         .selectExpr("*", f"stack({len(rules)}, {verdicts}) AS (rule_name, broken, value)")
         .where("broken")
     )
-    return _report(broken, table, F.col("rule_name"), "value")
+    return _report(broken, table, "rule_name", "value")
 
 
-def repeated_keys(rows: DataFrame, table: Table, key: Key) -> DataFrame:
-    """Every row whose key occurs more than once, the first included.
+def repeated_primary_keys(rows: DataFrame, table: Table) -> DataFrame:
+    """Every row whose primary key occurs more than once, with the number of holders as the value.
 
-    The value is the row's own for a unique key, and the number of holders for the primary key.
+    The report needs nothing from a row but its key, so the counts are not joined back to the rows.
     """
+    key = table.primary_key
+    repeated = rows.select(*key.columns).dropna().groupBy(*key.columns).count().where("count > 1")
+    return _report(repeat_rows(repeated, "count"), table, f"'{key.name}'", "count")
+
+
+def repeated_unique_keys(rows: DataFrame, table: Table, key: Key) -> DataFrame:
+    """Every row whose value of ``key`` another row has too, with its own spelling of that value."""
     parts = key_parts(table, key)
     keyed = rows.withColumns(parts)
-    repeated = keyed.groupBy(*parts).agg(F.expr("count(*) AS holders")).where("holders > 1")
-    value = "holders" if key == table.primary_key else f"concat_ws('|', {', '.join(key.columns)})"
-    return _report(lookup(keyed, repeated, list(parts), "inner"), table, F.lit(key.name), value)
+    repeated = keyed.groupBy(*parts).count().where("count > 1")
+    holders = lookup(keyed, repeated, list(parts), "left_semi")
+    return _report(holders, table, f"'{key.name}'", f"concat_ws('|', {', '.join(key.columns)})")
 
 
 def orphans(rows: DataFrame, table: Table, key: ForeignKey, parents: DataFrame) -> DataFrame:
     """Rows whose non-null reference is no id in ``parents``."""
-    missing = rows.where(f"{key.column} IS NOT NULL").join(
-        parents.selectExpr(f"id AS {key.column}"), key.column, "left_anti"
-    )
-    return _report(missing, table, F.lit(key.name), key.column)
+    ids = parents.selectExpr(f"id AS {key.column}").distinct()
+    missing = lookup(rows.where(f"{key.column} IS NOT NULL"), ids, key.column, "left_anti")
+    return _report(missing, table, f"'{key.name}'", key.column)
 
 
 def broken_constraints(tables: Tables, table: Table) -> DataFrame:
     """The violations of all of a table's named keys and checks, each judged on its own."""
     rows = tables[table.name]
-    found = [repeated_keys(rows, table, key) for key in table.keys]
+    found = [repeated_primary_keys(rows, table)]
+    found += [repeated_unique_keys(rows, table, key) for key in table.unique_keys]
     found += [orphans(rows, table, key, tables[key.parent]) for key in table.foreign_keys]
     if table.checks:
         found.append(broken_row_rules(rows, table, table.checks))
     return stack(*found)
 
 
-def _report(rows: DataFrame, table: Table, rule_name: Column, value: str) -> DataFrame:
-    return rows.select(
-        F.lit(table.name), rule_name, row_key(table), F.expr(f"CAST({value} AS STRING)")
-    ).toDF("table_name", "rule_name", "row_key", "value")
+def _report(rows: DataFrame, table: Table, rule_name: str, value: str) -> DataFrame:
+    """The four report columns, given SQL for the rule's name and for the offending value.
+
+    A row is named by its primary key, joined by ``|``, with a null as empty text.
+    """
+    key = ", ".join(f"coalesce(CAST({name} AS STRING), '')" for name in table.primary_key.columns)
+    return rows.selectExpr(
+        f"'{table.name}' AS table_name",
+        f"{rule_name} AS rule_name",
+        f"concat_ws('|', {key}) AS row_key",
+        f"CAST({value} AS STRING) AS value",
+    )

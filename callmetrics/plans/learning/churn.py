@@ -48,7 +48,7 @@ def member_months(tables: Tables) -> DataFrame:
     # The window holds one row per month.
     history = Window.partitionBy("user_id").orderBy("month")
     return (
-        months.join(tables["members"], "user_id", "left_semi")
+        months.join(tables["members"].select("user_id").distinct(), "user_id", "left_semi")
         .withColumns(
             {
                 "days_to_date": F.sum("active_days").over(history),

@@ -59,8 +59,8 @@ def _reject_runners_up(rows: DataFrame, table: Table, key: Key) -> DataFrame:
         .groupBy(*parts)
         .agg(F.expr(f"min({standing}) AS winner"))
     )
-    contested = lookup(rows.withColumns(parts), materialize(winners), list(parts))
-    return _reject(contested, key.name, f"{standing} != winner").drop("winner", *parts)
+    contested = lookup(rows.withColumns(parts), winners, list(parts))
+    return materialize(_reject(contested, key.name, f"{standing} != winner").select(*rows.columns))
 
 
 def rebuild(spark: SparkSession, raw: Tables, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import lru_cache
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from callmetrics.model import TABLES
@@ -124,7 +125,14 @@ class Dataset(Tables):
 @lru_cache(maxsize=256)
 def _verify_once(spark: SparkSession, path: str, name: str, version: tuple[int, int]) -> None:
     """Verify a table's schema, unless this ``version`` of it has passed before."""
-    verify_types(path, dict(spark.read.parquet(path).dtypes), STORED_TYPES[name])
+    try:
+        found = dict(spark.read.parquet(path).dtypes)
+    except AnalysisException as error:
+        # A folder in which no file has arrived yet is an empty table.
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+    else:
+        verify_types(path, found, STORED_TYPES[name])
 
 
 def verify_types(path: str, found: Mapping[str, str], declared: Mapping[str, str]) -> None:

@@ -58,7 +58,11 @@ def replace_partitions(rows: DataFrame, folder: str, name: str, partition_by: st
 
 
 def append_to_table(rows: DataFrame, folder: str, name: str) -> None:
-    rows.write.parquet(table_path(folder, name), mode="append")
+    spark, path = rows.sparkSession, table_path(folder, name)
+    # Hadoop would commit the finished tasks of a killed write along with those of this one.
+    if folders.exists(spark, abandoned := f"{path}/_temporary"):
+        folders.move(spark, abandoned, _beside(path, "_incoming"))
+    rows.write.parquet(path, mode="append")
 
 
 def copy_table_once(rows: DataFrame, folder: str, name: str) -> None:

@@ -9,6 +9,7 @@ from math import ceil
 import pytest
 
 from callmetrics.operators.claims import TASK_CLAIMS, losing_claimants
+from callmetrics.operators.frames import repeat_rows
 from callmetrics.operators.intervals import count_within, occupancy
 from callmetrics.operators.joins import flag_present
 from callmetrics.operators.kmeans import fit_kmeans
@@ -133,6 +134,12 @@ def test_a_pause_of_exactly_the_gap_continues_a_session(spread):
     assert dict(tuples(sessionize(events, "k", "t", 1800).select("t", "session_no"))) == sessions
 
 
+def test_rows_are_repeated_across_block_boundaries(spread):
+    counts = [(1,), (3,), (4,), (5,), (13,)]
+    repeated = repeat_rows(frame(spread, "n bigint", counts), "n", block=4)
+    assert_same_rows(repeated, [(n,) for (n,) in counts for _ in range(n)])
+
+
 def test_presence_is_flagged_without_multiplying_rows(spread):
     rows = frame(spread, "k int", [(1,), (1,), (2,), (None,)])
     held = frame(spread, "k int", [(1,), (1,), (3,), (None,)])

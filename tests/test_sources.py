@@ -10,11 +10,11 @@ import pytest
 
 from callmetrics.plans.reports import typed_scan
 from callmetrics.sources import Dataset, SchemaError
-from callmetrics.sources.output import replace_table
+from callmetrics.sources.output import append_to_table, replace_table
 from callmetrics.sources.parts import AppendTable, UpsertTable
 from callmetrics.sources.scratch import Snapshots, materialize, shared_root
 from tests.support.compare import assert_same_rows, frame, tuples
-from tests.support.exports import read_table
+from tests.support.exports import NOON, read_table
 
 MEMBER = {"id": 1, "user_id": 2, "token_balance": 3}
 
@@ -51,6 +51,13 @@ def test_narrower_integers_and_extra_columns_are_accepted(spark, export):
     assert tuples(members) == [(1, 2, None, 3, 0)]
 
 
+def test_zoned_times_are_read_as_their_utc_wall_clock(spark, export):
+    folder = export(tips=[{"id": 1}])
+    file = Path(folder, "tips.parquet", "file000.parquet")
+    pq.write_table(retyped("created_at", pa.timestamp("us", "UTC"))(pq.read_table(file)), file)
+    assert tuples(Dataset(spark, folder)["tips"].select("created_at")) == [(NOON,)]
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="room_tag_catalog"):
         Dataset(spark, str(tmp_path))["room_tag_catalog"]
@@ -115,3 +122,12 @@ def test_replacing_a_table_keeps_the_old_rows_aside_and_a_failure_changes_nothin
     assert_same_rows(replace_table(spark.range(7, 8), out, "numbers"), [(7,)])
     (earlier,) = Path(out, "_replaced").iterdir()
     assert_same_rows(pq.read_table(earlier), [(0,), (1,)])
+
+
+def test_an_append_does_not_commit_what_a_killed_write_left_behind(spark, out):
+    replace_table(spark.range(1), out, "numbers")
+    finished_task = Path(out, "numbers.parquet", "_temporary", "0", "task_1_0000_m_000000")
+    finished_task.mkdir(parents=True)
+    pq.write_table(pa.table({"id": [1]}), finished_task / "part-00000.parquet")
+    append_to_table(spark.range(1, 2), out, "numbers")
+    assert_same_rows(read_table(out, "numbers"), [(0,), (1,)])

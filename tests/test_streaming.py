@@ -1,6 +1,7 @@
 """The streaming jobs under shuffled arrival, small batches, a crash and a restart."""
 
 import random
+import time
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
@@ -104,3 +105,25 @@ def test_an_older_change_arriving_late_sets_only_what_newer_ones_left(session, e
     assert tuples(calls.select("status", "duration_seconds", "changes")) == [(None, 120, 2)]
     refused = unusable_changes(session, out).read().select("seq_no", "fault")
     assert_same_rows(refused, [(8, "unknown_call"), (7, "unconvertible")])
+
+
+def test_a_job_with_an_interval_waits_for_files_until_it_is_stopped(session, tmp_path, out):
+    folder = tmp_path / "landing"
+    (folder / "room_messages.parquet").mkdir(parents=True)
+    with ThreadPoolExecutor() as pool:
+        pace = Pace(every="200 milliseconds")
+        job = pool.submit(streaming.stream_message_windows, session, str(folder), out, pace)
+        while not session.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = session.streams.active
+        try:
+            query.processAllAvailable()
+            add_file(tmp_path, "room_messages", [{"message_id": 1, "room_id": 4}])
+            file = Path("room_messages.parquet", "file000.parquet")
+            (tmp_path / file).rename(folder / file)
+            # The first wait may be answered by a look that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert tuples(job.result()) == [(4, at(), 1, 0, 0, 0)]
