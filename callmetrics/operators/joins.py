@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 _ROUTE = "_route"
 
@@ -16,17 +17,20 @@ def lookup(
     Adaptive execution spreads an overfull join partition over many tasks, but only if both sides
     come straight from the join's own shuffle and the next step does not count on that shuffle.
     Joining to an aggregate by the same key, or grouping by it afterwards, silently turns this off.
-    Joining on the key's hash as well as the key always gives the join a shuffle of its own.
+    Joining on a value derived from the key always gives the join a shuffle of its own.
 
-    A side that Spark measures as small is still broadcast.
+    A side that Spark measures as small is still broadcast. ``how`` must not keep unmatched rows of
+    ``table``. The keys must have the same types on both sides.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    route = F.hash(*keys)
-    return (
-        rows.withColumn(_ROUTE, route)
-        .join(table.withColumn(_ROUTE, route), [*keys, _ROUTE], how)
-        .drop(_ROUTE)
-    )
+    if len(keys) == 1 and isinstance(table.schema[keys[0]].dataType, IntegralType):
+        # The complement can stand in for an integer, and Spark sorts a lone integer key fastest.
+        route, compared = F.bitwise_not(keys[0]), [_ROUTE]
+        routed = table.withColumn(_ROUTE, route).drop(*keys)
+    else:
+        route, compared = F.hash(*keys), [_ROUTE, *keys]
+        routed = table.withColumn(_ROUTE, route)
+    return rows.withColumn(_ROUTE, route).join(routed, compared, how).drop(_ROUTE)
 
 
 def flag_present(rows: DataFrame, held: DataFrame, flag: str) -> DataFrame:
@@ -36,6 +40,7 @@ def flag_present(rows: DataFrame, held: DataFrame, flag: str) -> DataFrame:
     never shuffled. ``rows`` is read twice, so it should be cheap to compute.
     """
     keys = held.columns
-    found = lookup(held, rows.select(*keys).distinct(), keys, "left_semi").distinct()
+    # As a semi join, this would be repeated for each branch if ``held`` is a union.
+    found = lookup(held, rows.select(*keys).distinct(), keys, "inner").distinct()
     flagged = lookup(rows, found.withColumn(flag, F.lit(True)), keys)
     return flagged.withColumn(flag, F.isnotnull(flag))

@@ -31,6 +31,10 @@ def running(
     empty. ``order`` ascends; rows that tie in it share their result and stay in one slice, so it
     should tell most rows apart. Nulls add nothing to a sum.
     """
+    if not by:
+        one_group = rows.withColumn("_all", F.lit(0))
+        return running(one_group, ["_all"], order, sums=sums, maxima=maxima).drop("_all")
+
     sums, maxima = sums or {}, maxima or {}
     inputs = {**sums, **maxima}
     steps = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}

@@ -24,7 +24,7 @@ def slot_spans(
 
 
 def number_sessions(spans: DataFrame, by: str, gap_seconds: int) -> DataFrame:
-    """Add ``session_no``, from 1, to spans of activity, which may overlap.
+    """Add ``session_no``, from 1, and ``session_start`` to spans of activity, which may overlap.
 
     A pause of exactly the gap continues the session.
     """
@@ -35,7 +35,12 @@ def number_sessions(spans: DataFrame, by: str, gap_seconds: int) -> DataFrame:
     )
     return (
         spans.withColumn("active_until", active_until)
-        .withColumn("session_no", F.count_if(opens).over(in_order))
+        .withColumns(
+            {
+                "session_no": F.count_if(opens).over(in_order),
+                "session_start": F.max(F.when(opens, F.col("started_at"))).over(in_order),
+            }
+        )
         .drop("active_until")
     )
 

@@ -53,10 +53,6 @@ def names(column: str) -> str:
     return f"array_contains(column_names, '{column}')"
 
 
-def _cell(column: str) -> str:
-    return f"get(cells, CAST(array_position(column_names, '{column}') AS INT) - 1)"
-
-
 def default_text(field: Field, load_time: datetime) -> str | None:
     """The text that stands in for an omitted column."""
     return load_time.isoformat(sep=" ") if field.default == NOW else field.default
@@ -74,14 +70,24 @@ def parse(rows: DataFrame, table: Table) -> DataFrame:
 
     The fault is ``malformed``, or ``unconvertible`` if a cell does not fit its column's type.
     """
-    values = [f"{converted(_cell(name), kind)} AS {name}" for name, kind in table.types.items()]
+    # The cells are put in the table's order once. Searching for them inside each conversion would
+    # make the generated code too long for the JVM to compile, and several times slower.
+    lined_up = (
+        f"transform({_name_list(table.fields)},"
+        " wanted -> get(cells, int(array_position(column_names, wanted)) - 1)) AS lined_up"
+    )
+    cells = {field: f"lined_up[{place}]" for place, field in enumerate(table.fields)}
+    values = [f"{converted(cell, field.type)} AS {field.name}" for field, cell in cells.items()]
     lost_a_cell = " OR ".join(
-        f"({field.name} IS NULL AND {_cell(field.name)} IS NOT NULL)"
-        for field in table.fields
-        if field.type != "string"
+        f"({field.name} IS NULL AND {cell} IS NOT NULL)" for field, cell in cells.items()
     )
     fault = F.when(~well_formed([table]), "malformed").when(F.expr(lost_a_cell), "unconvertible")
-    return rows.selectExpr("*", *values).withColumn("fault", fault)
+    return (
+        rows.selectExpr("*", lined_up)
+        .selectExpr("*", *values)
+        .withColumn("fault", fault)
+        .drop("lined_up")
+    )
 
 
 def with_defaults(parsed: DataFrame, table: Table, load_time: datetime) -> DataFrame:

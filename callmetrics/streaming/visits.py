@@ -54,23 +54,23 @@ def merge_visits(stored: DataFrame, spans: DataFrame) -> DataFrame:
 
     These are the visits that began or grew, and removals of those absorbed into an earlier start.
     """
-    pieces = stack(stored.withColumn("old_start", F.col("started_at")), spans)
-    # A visit holds at most one stored visit per half hour of its length.
-    merged = (
+    pieces = stack(stored.withColumn("is_stored", F.lit(True)), spans)
+
+    # Every piece adds to the visit at its session's start. A stored visit that starts elsewhere
+    # also leaves a removal at its own start.
+    keys = "IF(is_stored, array_distinct(array(session_start, started_at)), array(session_start))"
+    return (
         number_sessions(pieces, "user_id", SESSION_GAP_SECONDS)
-        .groupBy("user_id", "session_no")
+        .withColumn("started_at", F.explode(F.expr(keys)))
+        .groupBy("user_id", "started_at")
         .agg(
-            F.min("started_at").alias("new_start"),
             F.max("ended_at").alias("ended_at"),
-            F.collect_list("old_start").alias("old_starts"),
-            F.bool_or(F.isnull("old_start")).alias("grew"),
             *totals(*_MEASURES),
+            F.expr(f"bool_or(started_at != session_start) AS {REMOVED}"),
+            F.expr("bool_or(is_stored IS NULL) AS grew"),
         )
-    )
-    return (
-        merged.where("grew")
-        .withColumn("started_at", F.expr("explode(array_union(old_starts, array(new_start)))"))
-        .selectExpr(*stored.columns, f"started_at != new_start AS {REMOVED}")
+        .where(f"grew OR {REMOVED}")
+        .drop("grew")
     )
 
 

@@ -56,7 +56,7 @@ def results(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
 
     own = (item for item in request.session.items if item.module is request.module)
     cases = [item.callspec.params for item in own if "results" in item.fixturenames]
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
