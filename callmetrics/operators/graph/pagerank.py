@@ -60,8 +60,9 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
 def _follow_units(shares: DataFrame, steps: int) -> DataFrame:
     """The ``amount`` at each ``node`` after 1 to ``steps`` ``hops``, if all nodes start with 1."""
     stored = []
-    # The joins imply this filter. Stating it lets a step and the next one share their shuffle.
-    shares = shares.where("node IS NOT NULL")
+    # Spark pushes this filter from each lookup into the step before. With it there from the start,
+    # the stored copy of that step has the same plan, and the step runs only once.
+    shares = shares.where("node IS NOT NULL AND ~node IS NOT NULL")
     moving = shares.selectExpr("node", "share AS amount")
     pending: list[DataFrame] = []
     for hops in range(1, steps + 1):

@@ -33,14 +33,16 @@ def lookup(
     return rows.withColumn(_ROUTE, route).join(routed, compared, how).drop(_ROUTE)
 
 
-def flag_present(rows: DataFrame, held: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``: whether a row's values occur in ``held``, which may be far larger and repeat.
+def flag_present(rows: DataFrame, **held: DataFrame) -> DataFrame:
+    """Add a flag per keyword: whether the row's values of that table's columns occur in it.
 
-    ``held`` is first cut down to the values asked for. If those are few, it is only scanned and
-    never shuffled. ``rows`` is read twice, so it should be cheap to compute.
+    The tables may be far larger than ``rows`` and may repeat. Each is first cut down to the values
+    asked for, so if ``rows`` is a small stored table they are only scanned and never shuffled.
     """
-    keys = held.columns
-    # As a semi join, this would be repeated for each branch if ``held`` is a union.
-    found = lookup(held, rows.select(*keys).distinct(), keys, "inner").distinct()
-    flagged = lookup(rows, found.withColumn(flag, F.lit(True)), keys)
-    return flagged.withColumn(flag, F.isnotnull(flag))
+    flagged = rows
+    for flag, table in held.items():
+        keys = table.columns
+        # As a semi join, this would be repeated for each branch if the table is a union.
+        found = lookup(table, rows.select(*keys).distinct(), keys, "inner").distinct()
+        flagged = lookup(flagged, found.withColumn(flag, F.lit(True)), keys)
+    return flagged.fillna(False, list(held))

@@ -32,6 +32,7 @@ def running(
     should tell most rows apart. Nulls add nothing to a sum.
     """
     if not by:
+        # Spark warns about any window without a partition, even one over a row per slice.
         one_group = rows.withColumn("_all", F.lit(0))
         return running(one_group, ["_all"], order, sums=sums, maxima=maxima).drop("_all")
 
@@ -58,7 +59,7 @@ def running(
     )
 
     def carry(name: str) -> str:
-        same_group = " AND ".join(f"{key} <=> {_CARRIED}.{key}" for key in by) or "true"
+        same_group = " AND ".join(f"{key} <=> {_CARRIED}.{key}" for key in by)
         return f"IF({same_group}, {_CARRIED}.{name}, NULL)"
 
     # At most one row per slice, so the broadcast is bounded by the number of shuffle partitions.

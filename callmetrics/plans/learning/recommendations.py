@@ -57,31 +57,34 @@ def _in_both_charts(rows: DataFrame) -> DataFrame:
     return rows.withColumn("chart", F.explode(F.array("chart", F.lit(_OVERALL))))
 
 
-def _chart_pages(met: DataFrame) -> DataFrame:
-    """One row per ``chart`` and ``page``, with that page's ``entries`` by falling audience."""
+def _chart_pages(met: DataFrame, histories: DataFrame, limit: int) -> DataFrame:
+    """One row per ``chart`` and ``page`` that some user will read, with its ``entries``."""
     audiences = met.groupBy("chart", "provider_id").agg(F.count("*").alias("audience"))
     entries = _in_both_charts(audiences).withColumn("obscurity", F.negative("audience"))
     ranked = numbered(entries, ["chart"], ["obscurity", "provider_id"], "position")
-    sums = ranked.groupBy("chart").agg(F.sum("audience").alias("chart_audience"))
-    pages = ranked.groupBy("chart", F.expr(f"(position - 1) div {_PAGE} AS page")).agg(
-        F.collect_list(F.struct("position", "provider_id", "audience")).alias("entries")
+    charts = histories.groupBy("chart").agg(
+        F.sum("known").alias("chart_audience"), F.max("known").alias("most_known")
+    )
+    return (
+        lookup(ranked, charts, "chart", "inner")
+        .where(f"position <= most_known + {limit}")
+        .groupBy("chart", "chart_audience", F.expr(f"(position - 1) div {_PAGE} AS page"))
+        .agg(F.collect_list(F.struct("position", "provider_id", "audience")).alias("entries"))
     )
-    return lookup(pages, sums, "chart")
 
 
 def recommend(tables: Tables, cutoff: datetime, limit: int) -> DataFrame:
     """For each user with history, the ``limit`` likeliest providers that only others have met."""
     met = materialize(meetings(tables, cutoff))
     everyone = max(met.count(), 1)
-    readers = (
-        _in_both_charts(met)
-        .groupBy("user_id", "chart")
-        .agg(F.count("*").alias("known"))
-        .withColumn("page", F.expr(f"explode(sequence(0L, (known + {limit - 1}) div {_PAGE}))"))
+    histories = _in_both_charts(met).groupBy("user_id", "chart").agg(F.count("*").alias("known"))
+    pages = materialize(_chart_pages(met, histories, limit))
+    readers = histories.withColumn(
+        "page", F.expr(f"explode(sequence(0L, (known + {limit - 1}) div {_PAGE}))")
     )
     own_taste = f"IF(chart = '{_OVERALL}', 0, known * audience / chart_audience)"
     candidates = (
-        lookup(readers, _chart_pages(met), ["chart", "page"])
+        lookup(readers, pages, ["chart", "page"])
         .select("*", F.inline("entries"))
         .where(f"position <= known + {limit}")
         .selectExpr(

@@ -102,7 +102,7 @@ def _verdicts_alone(findings: DataFrame, held: DataFrame) -> DataFrame:
         .selectExpr(*BATCH, "explode(keys) AS key", "claimed")
     )
     against_tables = (
-        flag_present(wanted, held, "held")
+        flag_present(wanted, held=held)
         .where("claimed = held")
         .selectExpr(*BATCH, "IF(claimed, 'duplicate', 'orphan') AS fault")
     )

@@ -9,7 +9,8 @@ again with the same ``output_dir``, it resumes where it stopped. With ``Pace(eve
 keeps running.
 """
 
-from callmetrics.streaming.calls import stream_call_billing, stream_call_changes
+from callmetrics.streaming.billing import stream_call_billing
+from callmetrics.streaming.calls import stream_call_changes
 from callmetrics.streaming.earnings import stream_provider_earnings
 from callmetrics.streaming.rooms import stream_message_windows, stream_room_overview
 from callmetrics.streaming.tips import stream_tip_bursts, stream_tip_ingest

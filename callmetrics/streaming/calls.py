@@ -1,35 +1,22 @@
-"""Calls as they happen: billing lines, and updates that arrive out of order."""
+"""The call table, kept current under partial updates that arrive out of order."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from callmetrics.functions.billing import call_seconds, flat_payout, gross_tokens
+from callmetrics.functions.billing import call_seconds
 from callmetrics.model.tables import AUDIO_CALLS
-from callmetrics.operators.frames import stack
 from callmetrics.operators.joins import lookup
 from callmetrics.plans.facts import once
 from callmetrics.plans.loading.merges import parse_changes
 from callmetrics.plans.loading.submissions import changes_to, last_setting
 from callmetrics.sources.dataset import STORED_TYPES, declared_schema
-from callmetrics.sources.parts import PART, AppendTable, UpsertTable
+from callmetrics.sources.parts import AppendTable, UpsertTable
 from callmetrics.sources.scratch import Snapshots
 from callmetrics.streaming.runner import Pace, StreamRun, first_arrivals
 
-_CALL_PARTIES = "audio_call_id bigint, room_id bigint, owner_user_id bigint"
-_LEG_CHARGES = "audio_call_id bigint, provider_id bigint, price_tokens int, duration_seconds int"
 _CHANGEABLE = [field.name for field in AUDIO_CALLS.submitted_fields]
 
 
-def billing_lines(spark: SparkSession, folder: str) -> AppendTable:
-    """One line for each distinct leg whose call has arrived."""
-    schema = (
-        "audio_call_id bigint, provider_id bigint, room_id bigint, owner_user_id bigint,"
-        " duration_seconds int, gross_tokens bigint, artist_earn bigint"
-    )
-    return AppendTable(spark, f"{folder}/billing_lines", schema)
-
-
 def current_calls(spark: SparkSession, folder: str) -> UpsertTable:
     """The calls with all changes so far.
 
@@ -46,58 +33,6 @@ def unusable_changes(spark: SparkSession, folder: str) -> AppendTable:
     return AppendTable(spark, f"{folder}/quarantine", schema)
 
 
-def bill(matched: DataFrame) -> DataFrame:
-    """Billing lines from legs that carry their call's room and payer."""
-    return matched.select(
-        "audio_call_id",
-        "provider_id",
-        "room_id",
-        "owner_user_id",
-        "duration_seconds",
-        gross_tokens().alias("gross_tokens"),
-        flat_payout().alias("artist_earn"),
-    )
-
-
-def stream_call_billing(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
-) -> DataFrame:
-    """Match the streams of calls and legs into billing lines, however far apart they arrive.
-
-    Writes ``billing_lines``. A new leg is billed at once if its call is in ``known_calls``, and is
-    otherwise put in ``early_legs`` to be billed when that call is new, which happens only once.
-    A stream-stream join would instead keep every leg for good, and could not split a busy call.
-    """
-    job = StreamRun(spark, data_dir, output_dir, pace)
-    lines = billing_lines(spark, job.folder)
-    known_calls = AppendTable(spark, f"{job.folder}/known_calls", _CALL_PARTIES)
-    early_legs = AppendTable(spark, f"{job.folder}/early_legs", _LEG_CHARGES)
-    call_columns, leg_columns = (StructType.fromDDL(s).names for s in (_CALL_PARTIES, _LEG_CHARGES))
-    arrivals, lookups = Snapshots(spark), Snapshots(spark)
-
-    def store(batch: DataFrame, number: int) -> None:
-        new = arrivals.save(batch)
-        new_calls = new.where("is_call").select(*call_columns)
-        new_legs = new.where("NOT is_call").select(*leg_columns)
-        known_calls.write(new_calls, number)
-
-        wanted = new_legs.select("audio_call_id").distinct()
-        found = known_calls.read().join(wanted, "audio_call_id", "left_semi")
-        looked_up = lookups.save(lookup(new_legs, found, "audio_call_id"))
-        waiting = early_legs.read(early_legs.parts(before=number))
-        released = lookup(waiting, new_calls, "audio_call_id", "inner")
-        lines.write(bill(stack(looked_up.where(f"{PART} IS NOT NULL"), released)), number)
-        early_legs.write(looked_up.where(f"{PART} IS NULL").select(*leg_columns), number)
-
-    calls = job.arriving("audio_calls").withColumnRenamed("id", "audio_call_id")
-    both = stack(
-        calls.selectExpr(*call_columns, "true AS is_call"),
-        job.arriving("audio_call_providers").selectExpr("*", "false AS is_call"),
-    )
-    job.run(first_arrivals(both), "append", store)
-    return lines.read().drop(PART)
-
-
 def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """The ``stored`` calls that new, distinct ``changes`` touch, as they are afterwards.
 

@@ -38,9 +38,11 @@ def burst_alerts(spark: SparkSession, folder: str) -> UpsertTable:
 
 def judge_tips(tips: DataFrame, tables: Tables) -> DataFrame:
     """Add each tip's ``verdict``: the first rule that it breaks, or ``accepted``."""
-    providers = tables["providers"].selectExpr("id AS provider_id")
-    senders = tables["users"].selectExpr("id AS sender_user_id")
-    flagged = flag_present(flag_present(tips, providers, "has_provider"), senders, "has_sender")
+    flagged = flag_present(
+        tips,
+        has_provider=tables["providers"].selectExpr("id AS provider_id"),
+        has_sender=tables["users"].selectExpr("id AS sender_user_id"),
+    )
     verdict = (
         F.when(any_broken(TIPS.required_rules), "missing_value")
         .when(~valid_tip_amount(), "bad_amount")

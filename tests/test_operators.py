@@ -144,7 +144,7 @@ def test_presence_is_flagged_without_multiplying_rows(spread):
     rows = frame(spread, "k int", [(1,), (1,), (2,), (None,)])
     held = frame(spread, "k int", [(1,), (1,), (3,), (None,)])
     expected = [(1, True), (1, True), (2, False), (None, False)]
-    assert_same_rows(flag_present(rows, held, "held"), expected)
+    assert_same_rows(flag_present(rows, held=held), expected)
 
 
 @pytest.mark.parametrize("task_claims", [0, 40, TASK_CLAIMS])
