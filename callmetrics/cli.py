@@ -17,6 +17,11 @@ def time_or_now(text: str) -> datetime:
 
 _PARSERS = {date: date.fromisoformat, datetime: time_or_now}
 
+_HELP = {
+    "output_dir": "folder for the job's tables; without it they are discarded at the end",
+    "load_time": "what omitted timestamps become, or 'now' (default: %(default)s)",
+}
+
 
 def _listing() -> str:
     return "\n\n".join(
@@ -40,14 +45,14 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
             f"--{name.replace('_', '-')}",
             type=_PARSERS.get(kind, kind),
             default=parameter.default,
-            help="default: %(default)s",
+            help=_HELP.get(name, "default: %(default)s"),
         )
 
 
 def build_parser() -> argparse.ArgumentParser:
     layout = {"formatter_class": argparse.RawDescriptionHelpFormatter}
     parser = argparse.ArgumentParser(prog="callmetrics", epilog=_listing(), **layout)
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB", help="see below")
     for name, job in JOBS.items():
         _add_job_options(commands.add_parser(name, description=inspect.getdoc(job), **layout), job)
     return parser

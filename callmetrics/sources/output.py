@@ -49,11 +49,12 @@ def replace_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
 def replace_partitions(rows: DataFrame, folder: str, name: str, partition_by: str) -> DataFrame:
     """Replace the partitions of a table that occur in ``rows``, and return the whole table."""
     spark, path = rows.sparkSession, table_path(folder, name)
-    incoming = _beside(f"{path}/partitions", "_incoming")
-    rows.write.parquet(incoming, partitionBy=partition_by)
-    for partition in folders.child_names(spark, incoming):
-        if partition.startswith(f"{partition_by}="):
-            _swap_in(spark, f"{incoming}/{partition}", f"{path}/{partition}")
+    target = _beside(f"{path}/partitions", "_incoming") if folders.exists(spark, path) else path
+    rows.write.parquet(target, partitionBy=partition_by)
+    if target != path:
+        for partition in folders.child_names(spark, target):
+            if partition.startswith(f"{partition_by}="):
+                _swap_in(spark, f"{target}/{partition}", f"{path}/{partition}")
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
