@@ -52,12 +52,12 @@ def provider_accounts(providers: DataFrame) -> DataFrame:
 
 def member_accounts(members: DataFrame, users: DataFrame) -> DataFrame:
     """One row per existing user with a member row; of several, the lowest id counts."""
-    first = F.min(F.struct("id", "vip_level", "token_balance")).alias("first")
+    terms = ["vip_level", "token_balance"]
     return (
         members.groupBy("user_id")
-        .agg(first)
+        .agg(*(F.min_by(name, "id").alias(name) for name in terms))
         .join(user_names(users, "user_id", "member_name"), "user_id")
-        .select("user_id", "member_name", "first.vip_level", "first.token_balance")
+        .select("user_id", "member_name", *terms)
     )
 
 

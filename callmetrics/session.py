@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses."""
+"""Starting a Spark session, and telling a local one from a cluster."""
 
 from collections.abc import Mapping
 
@@ -18,3 +18,8 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     """Start or join a session. Master, memory and partition counts are left to the cluster."""
     options = {**SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

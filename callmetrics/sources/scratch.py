@@ -10,6 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callmetrics.session import is_local
 from callmetrics.sources import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -20,7 +21,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if spark.sparkContext.master.partition("[")[0] == "local":
+    if is_local(spark):
         return f"file://{tempfile.gettempdir()}"
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
 

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from callmetrics.session import is_local
 from callmetrics.sources import Dataset
 from callmetrics.sources.output import output_folder
 
@@ -59,7 +60,12 @@ class StreamRun:
         every = self._pace.every
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = rows.writeStream.foreachBatch(store).outputMode(mode).trigger(**trigger)
-        with _default_settings(self.spark, _STATE_SETTINGS):
+        settings = dict(_STATE_SETTINGS)
+        if is_local(self.spark):
+            # Every partition opens its own stores, and Spark's 200 are too many for one machine.
+            cores = self.spark.sparkContext.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = str(cores)
+        with _default_settings(self.spark, settings):
             query = writer.start(checkpointLocation=f"{self.folder}/checkpoint")
         try:
             query.awaitTermination()
