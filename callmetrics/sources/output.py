@@ -59,11 +59,15 @@ def replace_partitions(rows: DataFrame, folder: str, name: str, partition_by: st
 
 
 def append_to_table(rows: DataFrame, folder: str, name: str) -> None:
-    spark, path = rows.sparkSession, table_path(folder, name)
-    # Hadoop would commit the finished tasks of a killed write along with those of this one.
+    path = table_path(folder, name)
+    shelve_unfinished_write(rows.sparkSession, path)
+    rows.write.parquet(path, mode="append")
+
+
+def shelve_unfinished_write(spark: SparkSession, path: str) -> None:
+    """Hadoop would commit the finished tasks of a killed write along with those of the next."""
     if folders.exists(spark, abandoned := f"{path}/_temporary"):
         folders.move(spark, abandoned, _beside(path, "_incoming"))
-    rows.write.parquet(path, mode="append")
 
 
 def copy_table_once(rows: DataFrame, folder: str, name: str) -> None:

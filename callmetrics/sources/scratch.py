@@ -2,11 +2,15 @@
 
 A written table cuts the lineage and survives the loss of any executor. Unlike a checkpoint it also
 lets later scans skip columns and tells the planner its true size. Only folders made here are ever
-removed: when their contents are superseded, or when the application ends.
+removed: when their contents are no longer needed, or when the application ends.
 """
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +19,11 @@ from callmetrics.sources import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_open_workspaces: Counter[SparkSession] = Counter()
+_former_setting: dict[SparkSession, str] = {}
+_lock = threading.Lock()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without one."""
@@ -36,26 +45,76 @@ def new_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Compute ``rows`` once and return a scan of the result."""
+    """Compute ``rows`` once and return a scan of the result, valid until the application ends."""
     return _store(rows, f"{new_folder(rows.sparkSession)}/rows", rows.sparkSession, partition_by)
 
 
-class Snapshots:
-    """The successive states of a loop, of which only the latest is kept."""
+class Workspace:
+    """The intermediate tables of one job, each of which can be given up once it has been used."""
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
         self._folder = new_folder(spark)
-        self._saved = 0
+        self._paths: dict[DataFrame, str] = {}
+
+    def store(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Compute ``rows`` once. They may read the table that they are ``replacing``."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        stored = _store(rows, path, self._spark)
+        self._paths[stored] = path
+        self.discard(replacing)
+        return stored
+
+    def discard(self, *tables: DataFrame | None) -> None:
+        """Remove those of ``tables`` that were stored here."""
+        for table in tables:
+            if table in self._paths:
+                self._remove(self._paths.pop(table))
+
+    def close(self) -> None:
+        self._remove(self._folder)
+
+    def _remove(self, path: str) -> None:
+        files, location = folders.locate(self._spark, path)
+        files.delete(location, True)
+        files.cancelDeleteOnExit(location)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Workspace]:
+    """A workspace that is removed on leaving; ``materialize`` what must outlive it.
+
+    While one is open, Spark deletes a query's shuffle files when the query ends instead of waiting
+    for a garbage collection, so a job of many steps needs the disk of its largest step only.
+    """
+    work = Workspace(spark)
+    with _lock:
+        if not _open_workspaces[spark]:
+            _former_setting[spark] = spark.conf.get(_DROP_SHUFFLES)
+            spark.conf.set(_DROP_SHUFFLES, "true")
+        _open_workspaces[spark] += 1
+    try:
+        yield work
+    finally:
+        with _lock:
+            _open_workspaces[spark] -= 1
+            if not _open_workspaces[spark]:
+                del _open_workspaces[spark]
+                spark.conf.set(_DROP_SHUFFLES, _former_setting.pop(spark))
+        work.close()
+
+
+class Snapshots:
+    """The successive states of a loop, of which only the latest is kept."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._work = Workspace(spark)
+        self._latest: DataFrame | None = None
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Materialize ``rows``, which may read the previous state, and then drop that state."""
-        stored = _store(rows, f"{self._folder}/{self._saved + 1}", self._spark)
-        if self._saved:
-            files, previous = folders.locate(self._spark, f"{self._folder}/{self._saved}")
-            files.delete(previous, True)
-        self._saved += 1
-        return stored
+        self._latest = self._work.store(rows, replacing=self._latest)
+        return self._latest
 
 
 def _store(

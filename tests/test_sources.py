@@ -12,7 +12,7 @@ from callmetrics.plans.reports import typed_scan
 from callmetrics.sources import Dataset, SchemaError
 from callmetrics.sources.output import append_to_table, replace_table
 from callmetrics.sources.parts import AppendTable, UpsertTable
-from callmetrics.sources.scratch import Snapshots, materialize, shared_root
+from callmetrics.sources.scratch import Snapshots, materialize, shared_root, workspace
 from tests.support.compare import assert_same_rows, frame, tuples
 from tests.support.exports import NOON, read_table
 
@@ -87,6 +87,17 @@ def test_a_loop_keeps_only_its_latest_state(spark):
     assert_same_rows(second, [(1,), (2,), (3,)])
 
 
+def test_a_workspace_leaves_nothing_behind_but_what_it_did_not_make(spark):
+    before = dict(spark.conf.getAll)
+    given = materialize(spark.range(3))
+    with workspace(spark) as work:
+        own = stored_at(work.store(given, replacing=given))
+        with workspace(spark):
+            assert own.exists()
+    assert not own.parent.exists() and stored_at(given).exists()
+    assert {value for name, value in spark.conf.getAll.items() if name not in before} <= {"false"}
+
+
 def test_a_repeated_step_replaces_its_part_and_an_unfinished_one_is_not_read(spark, out):
     table = AppendTable(spark, out, "id bigint")
     assert table.read().isEmpty()
