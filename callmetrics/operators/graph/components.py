@@ -1,177 +1,151 @@
 """Connected and strongly connected components.
 
-Both shrink the graph with joins and aggregations. A part of what remains is finished inside one
-task once it has been counted and found to have at most ``task_edges`` edges, which saves the many
-nearly empty passes that the last long chain would take. Where nodes compete, the lowest hash wins
-rather than the lowest id, so that no numbering of a chain is a bad one.
+Both repeat joins and aggregations until nothing changes, whatever the size of the graph. Where
+nodes compete, the lowest hash wins rather than the lowest id, so that no numbering of a chain is a
+bad one. No two 64-bit values share an xxhash64, so there are no ties.
 """
 
-from collections import defaultdict
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callmetrics.operators.frames import stack
 from callmetrics.operators.joins import lookup
-from callmetrics.sources.scratch import Snapshots, materialize
-
-# About a second's work and 100 MB of memory for one task.
-TASK_EDGES = 200_000
+from callmetrics.sources.scratch import Workspace, materialize, workspace
 
 
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of an undirected graph with its ``component`` (the lowest node) and ``size``.
 
     Every node merges into the lowest of itself and its neighbours, and the merged graph is treated
     alike. That is expected to lose a constant share of the nodes each time; see Bögeholz, Brand and
     Todor, "In-database connected component analysis" (2020).
     """
-    return _describe(materialize(_merged_labels(materialize(edges), task_edges)))
+    with workspace(edges.sparkSession) as work:
+        return _describe(materialize(_merged_labels(work, work.store(edges), depth=0)))
 
 
-def _merged_labels(edges: DataFrame, task_edges: int) -> DataFrame:
+def _merged_labels(work: Workspace, edges: DataFrame, depth: int) -> DataFrame:
     """A ``label`` for each ``node`` that it shares with exactly the nodes connected to it."""
-    parents = materialize(
+    parents = work.store(
         edges.selectExpr("stack(4, src, src, src, dst, dst, src, dst, dst) AS (node, label)")
         .groupBy("node")
-        .agg(_lowest_label())
+        .agg(_lowest("label", seed=depth))
     )
     tails = lookup(edges, parents.toDF("src", "tail"), "src", "inner")
-    merged = materialize(
+    merged = work.store(
         lookup(tails, parents.toDF("dst", "head"), "dst", "inner")
         .where("tail != head")
         .selectExpr("least(tail, head) AS src", "greatest(tail, head) AS dst")
-        .distinct()
-    )
-    if 2 * merged.count() > task_edges:
-        further = _merged_labels(merged, task_edges)
-    else:
-        arcs = merged.selectExpr("0L AS piece", "stack(2, src, dst, dst, src) AS (src, dst)")
-        further = _finish_pieces(arcs)
-    return lookup(parents, further.toDF("label", "final"), "label").selectExpr(
-        "node", "coalesce(final, label) AS label"
+        .distinct(),
+        replacing=edges,
     )
+    if merged.isEmpty():
+        return parents
+    further = _merged_labels(work, merged, depth + 1).toDF("label", "final")
+    return lookup(parents, further, "label").selectExpr("node", "coalesce(final, label) AS label")
 
 
-def cyclic_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def cyclic_components(edges: DataFrame) -> DataFrame:
     """The strongly connected components that hold a cycle, as ``node``, ``component``, ``size``.
 
     A node alone counts only if it has an edge to itself. ``edges`` is read several times.
 
-    Each pass finds for every node the lowest label that reaches it and the lowest that it reaches.
-    Where the two agree, the node is in that label's component. The nodes of any other component
-    also have both labels in common, so the rest falls apart into one piece per pair of labels.
+    Every node learns the lowest node that reaches it and the lowest that it reaches. Where the two
+    agree, it is in that node's component. The nodes of any other component also have both labels in
+    common, so only edges between equally labelled nodes are kept, and those are treated alike.
     """
-    found = []
-    loops = edges.where("src = dst").selectExpr("src AS node", "src AS alone")
-    pieces = edges.where("src != dst").selectExpr("0L AS piece", "src", "dst")
+    with workspace(edges.sparkSession) as work:
+        found = [edges.where("src = dst").selectExpr("src AS node", "src AS alone", "NULL AS home")]
+        rest = edges.where("src != dst").select("src", "dst")
+        while (rest := _trimmed(work, rest)) is not None:
+            labels = _reach_labels(work, rest)
+            followers = labels.where("upstream = downstream AND home != node")
+            found.append(followers.selectExpr("explode(array(node, home)) AS node", "home"))
+            both = ["upstream", "downstream"]
+            unsettled = labels.where("upstream != downstream").select("node", *both)
+            tails = lookup(rest, unsettled.toDF("src", *both), "src", "inner")
+            inside = lookup(tails, unsettled.toDF("dst", *both), ["dst", *both], "left_semi")
+            rest = work.store(inside.select("src", "dst"), replacing=rest)
+        label = F.expr("coalesce(min(home), min(alone)) AS label")
+        return _describe(materialize(stack(*found).groupBy("node").agg(label)))
+
+
+def _trimmed(work: Workspace, edges: DataFrame) -> DataFrame | None:
+    """Drop the edges of nodes that lack a way in or a way out; None if no edge is left.
+
+    This is repeated while it pays. A long chain would lose only its ends each time, and is left to
+    the labels, which cut it in the middle.
+    """
+    before = float("inf")
     while True:
-        pieces = materialize(_trim(pieces))
-        large = pieces.groupBy("piece").count().where(f"count > {task_edges}").select("piece")
-        if large.isEmpty():
-            break
-        found.append(_finish_pieces(lookup(pieces, large, "piece", "left_anti")))
-        settled, pieces = _split(materialize(lookup(pieces, large, "piece", "left_semi")))
-        found.append(settled)
-
-    members = stack(loops, _finish_pieces(pieces), *found).groupBy("node")
-    return _describe(materialize(members.agg(F.expr("coalesce(min(label), min(alone)) AS label"))))
-
-
-def _trim(edges: DataFrame) -> DataFrame:
-    """Drop the edges of nodes that lack a way in or a way out."""
-    passable = (
-        edges.selectExpr("stack(2, src, 1, dst, 2) AS (node, end)")
-        .groupBy("node")
-        .agg(F.bit_or("end").alias("ends"))
-        .where("ends = 3")
-        .select("node")
-    )
-    entered = lookup(edges, passable.toDF("src"), "src", "left_semi")
-    return lookup(entered, passable.toDF("dst"), "dst", "left_semi")
-
-
-def _split(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One pass: the labelled nodes of the cycles it settles, and the other edges by ``piece``."""
-    arcs = edges.selectExpr("stack(2, src, dst, true, dst, src, false) AS (src, dst, forward)")
-    labels = (
-        _lowest_reaching(arcs)
-        .groupBy("node")
-        .agg(
-            F.expr("min(label) FILTER (WHERE forward) AS label"),
-            F.expr("min(label) FILTER (WHERE NOT forward) AS reached"),
+        passable = (
+            edges.selectExpr("stack(2, src, 1, dst, 2) AS (node, end)")
+            .groupBy("node")
+            .agg(F.bit_or("end").alias("ends"))
+            .where("ends = 3")
+            .select("node")
         )
-    )
-    followers = labels.where("label = reached AND label != node")
-    settled = followers.selectExpr("explode(array(node, label)) AS node", "label")
+        entered = lookup(edges, passable.toDF("src"), "src", "left_semi")
+        edges = work.store(lookup(entered, passable.toDF("dst"), "dst", "left_semi"), edges)
+        left = edges.count()
+        if left == 0 or left > 0.8 * before:
+            return edges if left else None
+        before = left
+
+
+def _reach_labels(work: Workspace, edges: DataFrame) -> DataFrame:
+    """Per ``node``, the lowest node ``upstream`` and the lowest ``downstream``, itself included."""
+    nodes = edges.selectExpr("explode(array(src, dst)) AS node").distinct()
+    labels = nodes.selectExpr("node", "node AS upstream", "node AS downstream", "node AS home")
+    while True:
+        labels = work.store(_spread(edges, labels), replacing=labels)
+        if labels.where("changed").isEmpty():
+            return labels
 
-    # Two pairs of labels with one hash would only leave their pieces together for another pass.
-    places = labels.where("label != reached").select("node", F.xxhash64("label", "reached"))
-    tails = lookup(edges.drop("piece"), places.toDF("src", "piece"), "src", "inner")
-    inside = lookup(tails, places.toDF("dst", "piece"), ["dst", "piece"], "left_semi")
-    return settled, materialize(inside)
 
+def _spread(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pass the labels along every edge, and along two kinds of shortcut.
 
-def _lowest_reaching(arcs: DataFrame) -> DataFrame:
-    """Per ``forward`` value and ``node``, as ``label``, the lowest node with a path to it."""
-    states = Snapshots(arcs.sparkSession)
-    offers = arcs.selectExpr("forward", "stack(3, src, src, dst, dst, dst, src) AS (node, label)")
-    offers = offers.withColumn("held", F.col("node"))
-    while True:
-        labels = states.save(
-            offers.groupBy("forward", "node")
-            .agg(_lowest_label(), F.min("held").alias("held"))
-            .selectExpr("forward", "node", "label", "label != held AS changed")
+    A node takes over the label of its label, which doubles the distance covered on a one-way path.
+    And once both labels of a node have named the same node, its ``home``, the two are known to
+    reach each other, so it hands that node all it learns. That does the same for two-way paths.
+    """
+    columns = "(giver, node, gives_upstream, gives_downstream)"
+    along = f"stack(2, src, dst, true, false, dst, src, false, true) AS {columns}"
+    across = (
+        "stack(3, upstream, node, true, false, downstream, node, false, true,"
+        f" node, home, true, true) AS {columns}"
+    )
+    routes = edges.selectExpr(along).union(labels.selectExpr(across).where("giver != node"))
+    givers = labels.selectExpr("node AS giver", "upstream", "downstream")
+    offers = lookup(routes, givers, "giver", "inner").selectExpr(
+        "node",
+        "IF(gives_upstream, upstream, node) AS upstream",
+        "IF(gives_downstream, downstream, node) AS downstream",
+    )
+    held = labels.selectExpr(
+        "node", "upstream", "downstream", "home", "upstream AS was_up", "downstream AS was_down"
+    )
+    return (
+        stack(held, offers)
+        .groupBy("node")
+        .agg(
+            _lowest("upstream"),
+            _lowest("downstream"),
+            *(F.min(name).alias(name) for name in ("home", "was_up", "was_down")),
         )
-        news = labels.where("changed").selectExpr("forward", "node AS src", "label")
-        if news.isEmpty():
-            return labels.drop("changed")
-        passed_on = lookup(arcs, news, ["forward", "src"], "inner")
-        offers = stack(
-            labels.selectExpr("forward", "node", "label", "label AS held"),
-            passed_on.selectExpr("forward", "dst AS node", "label"),
+        .selectExpr(
+            "node",
+            "upstream",
+            "downstream",
+            "IF(upstream = downstream, upstream, home) AS home",
+            "upstream != was_up OR downstream != was_down AS changed",
         )
+    )
 
 
-def _lowest_label() -> Column:
-    """No two 64-bit values share an xxhash64, so there are no ties."""
-    return F.min_by("label", F.xxhash64("label")).alias("label")
-
-
-def _finish_pieces(arcs: DataFrame) -> DataFrame:
-    """``node`` and ``label`` of the cycles in each ``piece``, which must fit into a task."""
-
-    # Kosaraju's two searches. Nested, so that executors need not have this package installed.
-    def cycles(piece: pa.Table) -> pa.Table:
-        ahead, behind = defaultdict(list), defaultdict(list)
-        for src, dst in zip(piece["src"].to_pylist(), piece["dst"].to_pylist()):
-            ahead[src].append(dst)
-            behind[dst].append(src)
-
-        finished, seen, path = [], set(), [(None, list(ahead))]
-        while path:
-            _, untried = path[-1]
-            if not untried:
-                finished.append(path.pop()[0])
-            elif (node := untried.pop()) not in seen:
-                seen.add(node)
-                path.append((node, ahead[node]))
-
-        nodes, labels = [], []
-        for root in reversed(finished):
-            group, waiting = [], [root]
-            while waiting:
-                if (node := waiting.pop()) in seen:
-                    seen.remove(node)
-                    group.append(node)
-                    waiting += behind[node]
-            if len(group) > 1:
-                nodes += group
-                labels += [root] * len(group)
-        return pa.table([nodes, labels], pa.schema({"node": pa.int64(), "label": pa.int64()}))
-
-    return arcs.groupBy("piece").applyInArrow(cycles, "node bigint, label bigint")
+def _lowest(column: str, seed: int = 0) -> Column:
+    return F.min_by(column, F.xxhash64(F.lit(seed), column)).alias(column)
 
 
 def _describe(labels: DataFrame) -> DataFrame:

@@ -3,14 +3,12 @@
 import random
 from collections import Counter, defaultdict
 from itertools import pairwise
+from unittest.mock import Mock
 
 import pytest
 
-from callmetrics.operators.graph.components import (
-    TASK_EDGES,
-    connected_components,
-    cyclic_components,
-)
+from callmetrics.operators.graph import components
+from callmetrics.operators.graph.components import connected_components, cyclic_components
 from callmetrics.operators.graph.pagerank import pagerank
 from callmetrics.operators.graph.paths import nearest_sources
 from callmetrics.plans.risk import payment_influence_rank
@@ -74,27 +72,37 @@ def random_edges(count: int, nodes: range) -> list[tuple]:
     return [(dice.choice(nodes), dice.choice(nodes)) for _ in range(count)]
 
 
-@pytest.mark.parametrize("task_edges", [0, TASK_EDGES])
-def test_components_of_a_long_chain_a_hub_and_a_random_graph(spread, task_edges):
-    chain = list(pairwise(range(1000, 1400)))
+def test_components_of_a_long_chain_a_hub_and_a_random_graph(spread):
+    chain = list(pairwise(range(1000, 2000)))
     hub = [(2**40, leaf) for leaf in range(-60, 0)]
     edges = chain + hub + random_edges(70, range(120))
-    found = connected_components(frame(spread, EDGES, edges), task_edges)
+    found = connected_components(frame(spread, EDGES, edges))
     assert_same_rows(found, mutual_groups(both_ways(edges)))
 
 
-@pytest.mark.parametrize("task_edges", [3, TASK_EDGES])
-def test_cycles_are_told_apart_from_the_paths_between_them(spread, task_edges):
+def test_cycles_are_told_apart_from_the_paths_between_them(spread):
     ring = list(pairwise([*range(1000, 1060), 1000]))
     bridge = list(pairwise([1005, 2000, 2001, 2002, 3000]))
     edges = ring + bridge + [(3000, 3001), (3001, 3000), (2001, 2001), (1010, 1010)]
     edges += random_edges(70, range(50))
-    found = cyclic_components(frame(spread, EDGES, edges), task_edges)
+    found = cyclic_components(frame(spread, EDGES, edges))
     assert_same_rows(found, mutual_groups(edges))
 
 
-def test_a_graph_without_cycles_has_no_rings(spark):
-    assert cyclic_components(frame(spark, EDGES, pairwise(range(6)))).isEmpty()
+@pytest.mark.parametrize(
+    ("edges", "members", "most_passes"),
+    [
+        pytest.param(list(pairwise([*range(1000), 0])), 1000, 40, id="ring"),
+        pytest.param(both_ways(list(pairwise(range(1000)))), 1000, 40, id="two-way chain"),
+        pytest.param(list(pairwise(range(1000))), 0, 150, id="chain"),
+    ],
+)
+def test_a_thousand_hops_take_far_fewer_passes(spark, monkeypatch, edges, members, most_passes):
+    spread_once = Mock(wraps=components._spread)
+    monkeypatch.setattr(components, "_spread", spread_once)
+    found = cyclic_components(frame(spark, EDGES, edges))
+    assert_same_rows(found, [(node, 0, 1000) for node in range(members)])
+    assert spread_once.call_count <= most_passes
 
 
 def test_the_nearest_source_with_the_lowest_id_wins(spread):
