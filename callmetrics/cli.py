@@ -2,14 +2,16 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from typing import get_args
 
-from callmetrics.catalog import JOBS, SUBJECTS, Job, purpose
+from callmetrics.catalog import SUBJECTS, Job, purpose
 from callmetrics.session import build_session
 from callmetrics.streaming.runner import Pace
 
+Subjects = Mapping[str, Mapping[str, Job]]
+
 
 def time_or_now(text: str) -> datetime:
     return datetime.now() if text == "now" else datetime.fromisoformat(text)
@@ -19,14 +21,15 @@ _PARSERS = {date: date.fromisoformat, datetime: time_or_now}
 
 _HELP = {
     "output_dir": "folder for the job's tables; without it they are discarded at the end",
-    "load_time": "what omitted timestamps become, or 'now' (default: %(default)s)",
+    "load_time": "what omitted timestamps become (default: %(default)s)",
+    "run_time": "the time to record for the change (default: %(default)s)",
 }
 
 
-def _listing() -> str:
+def _listing(subjects: Subjects) -> str:
     return "\n\n".join(
         "\n".join([f"{subject}:", *(f"  {name:<31} {purpose(job)}" for name, job in jobs.items())])
-        for subject, jobs in SUBJECTS.items()
+        for subject, jobs in subjects.items()
     )
 
 
@@ -44,26 +47,29 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
         parser.add_argument(
             f"--{name.replace('_', '-')}",
             type=_PARSERS.get(kind, kind),
-            default=parameter.default,
+            default="now" if parameter.annotation is datetime else parameter.default,
             help=_HELP.get(name, "default: %(default)s"),
         )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(subjects: Subjects = SUBJECTS) -> argparse.ArgumentParser:
     layout = {"formatter_class": argparse.RawDescriptionHelpFormatter}
-    parser = argparse.ArgumentParser(prog="callmetrics", epilog=_listing(), **layout)
+    parser = argparse.ArgumentParser(prog="callmetrics", epilog=_listing(subjects), **layout)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB", help="see below")
-    for name, job in JOBS.items():
-        _add_job_options(commands.add_parser(name, description=inspect.getdoc(job), **layout), job)
+    for jobs in subjects.values():
+        for name, job in jobs.items():
+            command = commands.add_parser(name, description=inspect.getdoc(job), **layout)
+            command.set_defaults(run=job)
+            _add_job_options(command, job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, subjects: Subjects = SUBJECTS) -> None:
+    options = vars(build_parser(subjects).parse_args(arguments))
     name, save, file_format, rows = (options.pop(key) for key in ("job", "save", "format", "rows"))
     if "every" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("every"))
-    result = JOBS[name](build_session(f"callmetrics {name}"), **options)
+    result = options.pop("run")(build_session(f"callmetrics {name}"), **options)
     if save:
         result.write.save(save, format=file_format, header=True)
     else:

@@ -31,6 +31,7 @@ def test_options_take_the_types_of_the_jobs_parameters():
     load = ["bulk_append", "in", "--load-time"]
     assert parse([*load, "2026-08-01"]).load_time == datetime(2026, 8, 1)
     assert datetime.now() <= parse([*load, "now"]).load_time <= datetime.now()
+    assert datetime.now() <= parse(load[:-1]).load_time <= datetime.now()
     assert parse(["approx_similar_rooms", "in", "--threshold", "0.7"]).threshold == Fraction(7, 10)
 
 
