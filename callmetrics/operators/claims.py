@@ -1,8 +1,5 @@
 """First come, first served among claimants that each need several keys at once."""
 
-from collections import defaultdict
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,30 +7,27 @@ from callmetrics.operators.frames import stack
 from callmetrics.operators.joins import lookup
 from callmetrics.sources.scratch import Snapshots
 
-# About a second's work for one task.
-TASK_CLAIMS = 200_000
-
 
-def losing_claimants(claims: DataFrame, task_claims: int = TASK_CLAIMS) -> DataFrame:
+def losing_claimants(claims: DataFrame) -> DataFrame:
     """The ``queue`` and ``claimant`` of the losers when each queue is served in ascending order.
 
     ``claims`` has distinct rows of ``queue``, ``claimant`` and ``key``. A claimant takes all its
     keys, or loses and takes none if an earlier winner in its queue holds one of them.
 
     Only contested keys take part. Each pass lets everyone win who is first in line for all their
-    keys and strikes out their rivals; see Blelloch, Fineman and Shun, "Greedy Sequential Maximal
-    Independent Set and Matching are Parallel on Average" (2012). A long chain of rivals would take
-    many passes, so once at most ``task_claims`` claims are open they are served one by one.
+    keys and strikes out their rivals, until nobody waits; see Blelloch, Fineman and Shun, "Greedy
+    Sequential Maximal Independent Set and Matching are Parallel on Average" (2012). Any number of
+    rivals for one key take one pass. A chain, in which each waits for the one before, takes a pass
+    for every second link.
     """
     states = Snapshots(claims.sparkSession)
     contested = claims.groupBy("queue", "key").count().where("count > 1")
     state = states.save(
         lookup(claims, contested, ["queue", "key"], "left_semi").withColumn("lost", F.lit(False))
     )
-    while (waiting := state.where("NOT lost")).count() > task_claims:
+    while not (waiting := state.where("NOT lost")).isEmpty():
         state = states.save(stack(_after_one_pass(waiting), state.where("lost")))
-    struck_out = state.where("lost").select("queue", "claimant").distinct()
-    return states.save(stack(struck_out, _serve_in_order(waiting)))
+    return state.select("queue", "claimant").distinct()
 
 
 def _after_one_pass(waiting: DataFrame) -> DataFrame:
@@ -49,21 +43,3 @@ def _after_one_pass(waiting: DataFrame) -> DataFrame:
         .agg(F.bool_or("lost").alias("lost"))
     )
     return lookup(waiting.drop("lost"), outcomes, who, "inner")
-
-
-def _serve_in_order(waiting: DataFrame) -> DataFrame:
-    # Nested, so that executors need not have this package installed.
-    def losers(queue: pa.Table) -> pa.Table:
-        keys, rows_of = queue["key"].to_pylist(), defaultdict(list)
-        for row, claimant in enumerate(queue["claimant"].to_pylist()):
-            rows_of[claimant].append(row)
-        taken, lost = set(), []
-        for _, rows in sorted(rows_of.items()):
-            if taken.isdisjoint(keys[row] for row in rows):
-                taken.update(keys[row] for row in rows)
-            else:
-                lost.append(rows[0])
-        return queue.select(["queue", "claimant"]).take(pa.array(lost, pa.int64()))
-
-    schema = waiting.select("queue", "claimant").schema
-    return waiting.groupBy("queue").applyInArrow(losers, schema)

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from callmetrics.operators.frames import stack
 from callmetrics.operators.joins import lookup
-from callmetrics.sources.scratch import materialize, new_folder
+from callmetrics.sources.scratch import Snapshots, new_folder
+
+_LEVELS_PER_PRUNING = 4
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -13,14 +15,16 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
     ``edges`` are undirected and ``sources`` has distinct values of ``node``. The search goes level
     by level until one is empty. A neighbour of one level lies in the level before, the same one or
-    the next, so a step looks back at two levels and not at everything visited.
+    the next, so a step looks back at two levels and not at everything visited. Every few levels
+    the edges of the nodes that are done with are dropped, so a long tail of levels scans little.
     """
     spark = edges.sparkSession
-    arcs = materialize(
+    unused = Snapshots(spark)
+    edges = unused.save(
         edges.where("src != dst")
         .selectExpr("least(src, dst) AS low", "greatest(src, dst) AS high")
         .distinct()
-    ).selectExpr("stack(2, low, high, high, low) AS (node, neighbour)")
+    )
     folder = new_folder(spark)
     schema = "node bigint, source bigint"
 
@@ -30,6 +34,11 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
     levels = [store(sources.selectExpr("node", "node AS source"), 0)]
     while not levels[-1].isEmpty():
+        if len(levels) % _LEVELS_PER_PRUNING == 0:
+            done = stack(*levels[-_LEVELS_PER_PRUNING - 1 : -1]).select("node")
+            kept = lookup(edges, done.toDF("low"), "low", "left_anti")
+            edges = unused.save(lookup(kept, done.toDF("high"), "high", "left_anti"))
+        arcs = edges.selectExpr("stack(2, low, high, high, low) AS (node, neighbour)")
         reached = lookup(arcs, levels[-1], "node", "inner")
         visited = stack(*levels[-2:]).selectExpr("node", "true AS visited")
         fresh = (

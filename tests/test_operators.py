@@ -8,7 +8,7 @@ from math import ceil
 
 import pytest
 
-from callmetrics.operators.claims import TASK_CLAIMS, losing_claimants
+from callmetrics.operators.claims import losing_claimants
 from callmetrics.operators.frames import repeat_rows
 from callmetrics.operators.intervals import count_within, occupancy
 from callmetrics.operators.joins import flag_present
@@ -147,10 +147,9 @@ def test_presence_is_flagged_without_multiplying_rows(spread):
     assert_same_rows(flag_present(rows, held=held), expected)
 
 
-@pytest.mark.parametrize("task_claims", [0, 40, TASK_CLAIMS])
-def test_a_losing_claimant_blocks_nobody(spread, dice, task_claims):
-    chain = {n: {n, n + 1} for n in range(7)}
-    wants = chain | {n: set(dice.sample(range(100, 160), 2)) for n in range(7, 60)}
+def test_a_losing_claimant_blocks_nobody(spread, dice):
+    chain = {n: {n, n + 1} for n in range(15)}
+    wants = chain | {n: set(dice.sample(range(100, 160), 2)) for n in range(15, 60)}
     taken, losers = set(), []
     for claimant, keys in wants.items():
         if keys & taken:
@@ -160,7 +159,7 @@ def test_a_losing_claimant_blocks_nobody(spread, dice, task_claims):
     claims = [("a", claimant, key) for claimant, keys in wants.items() for key in keys]
     data = frame(spread, "queue string, claimant int, key int", [*claims, ("b", 1, 1)])
     assert losers[:3] == [("a", 1), ("a", 3), ("a", 5)]
-    assert_same_rows(losing_claimants(data, task_claims), losers)
+    assert_same_rows(losing_claimants(data), losers)
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(3, 10), Fraction(1)])
