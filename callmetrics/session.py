@@ -23,3 +23,12 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def blank_session(spark: SparkSession) -> SparkSession:
+    """A new session with the SQL settings of ``spark`` but none of its views."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session

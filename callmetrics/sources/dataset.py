@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from callmetrics.model import TABLES
 from callmetrics.model.tables import PROVIDER_TAG_CATALOG
 from callmetrics.sources import folders
+from callmetrics.sources.footers import one_file_per_layout
 
 # Tables by name: a ``Dataset``, or a plain dict of DataFrames from any other source.
 Tables = Mapping[str, DataFrame]
@@ -48,6 +49,9 @@ _COMPATIBLE = {
     "timestamp_ntz": ("timestamp",),
 }
 
+# Totals that exports hold in 32 bits and this library in 64. They are read as they are stored.
+_COUNTERS = {"providers": ("total_minutes",)}
+
 
 @dataclass(frozen=True)
 class _Stacked:
@@ -75,7 +79,11 @@ def table_path(folder: str, name: str) -> str:
 
 
 def declared_schema(name: str) -> str:
-    return ", ".join(f"{column} {kind}" for column, kind in STORED_TYPES[name].items())
+    return _as_schema(STORED_TYPES[name])
+
+
+def _as_schema(types: Mapping[str, str]) -> str:
+    return ", ".join(f"{column} {kind}" for column, kind in types.items())
 
 
 class Dataset(Tables):
@@ -118,21 +126,34 @@ class Dataset(Tables):
         version = folders.last_change(self._spark, path)
         if version is None:
             return None
-        _verify_once(self._spark, path, name, version)
-        return self._spark.read.schema(declared_schema(name)).parquet(path)
+        schema = _verified_schema(self._spark, path, name, version)
+        return self._spark.read.schema(schema).parquet(path)
 
 
 @lru_cache(maxsize=256)
-def _verify_once(spark: SparkSession, path: str, name: str, version: tuple[int, int]) -> None:
-    """Verify a table's schema, unless this ``version`` of it has passed before."""
+def _verified_schema(spark: SparkSession, path: str, name: str, version: tuple[int, int]) -> str:
+    """The schema to read a table with, once every file of this ``version`` of it has passed."""
+    types = dict(STORED_TYPES[name])
+    for file, found in _layouts(spark, path):
+        types.update((c, "bigint") for c in _COUNTERS.get(name, ()) if found.get(c) == "bigint")
+        verify_types(file, found, types)
+    return _as_schema(types)
+
+
+def _layouts(spark: SparkSession, path: str) -> Iterator[tuple[str, dict[str, str]]]:
+    """A file and its column types for each layout that the table's files have."""
     try:
-        found = dict(spark.read.parquet(path).dtypes)
+        stored = spark.read.parquet(path)
     except AnalysisException as error:
         # A folder in which no file has arrived yet is an empty table.
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
+        return
+    if len(files := stored._jdf.inputFiles()) == 1:
+        yield files[0], dict(stored.dtypes)
     else:
-        verify_types(path, found, STORED_TYPES[name])
+        for (file,) in one_file_per_layout(spark, path).toLocalIterator():
+            yield file, dict(spark.read.parquet(file).dtypes)
 
 
 def verify_types(path: str, found: Mapping[str, str], declared: Mapping[str, str]) -> None:

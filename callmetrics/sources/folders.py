@@ -36,14 +36,15 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in files.listStatus(location)]
 
 
-def same_place(spark: SparkSession, first: str, second: str) -> bool:
-    """Whether two paths, however they are spelled, name one folder."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its file system."""
+    files, location = locate(spark, path)
+    return files.makeQualified(location).toString()
 
-    def qualified(path: str) -> str:
-        files, location = locate(spark, path)
-        return files.makeQualified(location).toString()
 
-    return qualified(first) == qualified(second)
+def same_place(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two paths, however they are spelled, name one folder."""
+    return qualified(spark, first) == qualified(spark, second)
 
 
 def move(spark: SparkSession, path: str, unused_path: str) -> None:

@@ -36,7 +36,8 @@ def replace_folder(rows: DataFrame, path: str, partition_by: str | None = None)
     target = _beside(path, "_incoming") if folders.exists(spark, path) else path
     rows.write.option(_MARK_SUCCESS, True).parquet(target, partitionBy=partition_by)
     if target != path:
-        _swap_in(spark, target, path)
+        retire(spark, path)
+        folders.move(spark, target, path)
 
 
 def replace_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
@@ -46,16 +47,20 @@ def replace_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def replace_partitions(rows: DataFrame, folder: str, name: str, partition_by: str) -> DataFrame:
-    """Replace the partitions of a table that occur in ``rows``, and return the whole table."""
-    spark, path = rows.sparkSession, table_path(folder, name)
-    target = _beside(f"{path}/partitions", "_incoming") if folders.exists(spark, path) else path
-    rows.write.parquet(target, partitionBy=partition_by)
-    if target != path:
-        for partition in folders.child_names(spark, target):
-            if partition.startswith(f"{partition_by}="):
-                _swap_in(spark, f"{target}/{partition}", f"{path}/{partition}")
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+def replace_partition(rows: DataFrame, path: str, column: str, value: object) -> None:
+    """Make ``rows`` the table's partition for that value. Without rows the partition goes."""
+    spark, partition = rows.sparkSession, f"{column}={value}"
+    incoming = _beside(f"{path}/partitions", "_incoming")
+    rows.write.parquet(incoming, partitionBy=column)
+    retire(spark, f"{path}/{partition}")
+    if folders.exists(spark, f"{incoming}/{partition}"):
+        folders.move(spark, f"{incoming}/{partition}", f"{path}/{partition}")
+
+
+def retire(spark: SparkSession, path: str) -> None:
+    """Put aside what an earlier run has written to ``path``, if anything."""
+    if folders.exists(spark, path):
+        folders.move(spark, path, _beside(path, "_replaced"))
 
 
 def append_to_table(rows: DataFrame, folder: str, name: str) -> None:
@@ -82,9 +87,3 @@ def _beside(path: str, shelf: str) -> str:
     parent, _, name = path.rpartition("/")
     stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     return f"{parent}/{shelf}/{stamp}-{name}"
-
-
-def _swap_in(spark: SparkSession, incoming: str, path: str) -> None:
-    if folders.exists(spark, path):
-        folders.move(spark, path, _beside(path, "_replaced"))
-    folders.move(spark, incoming, path)

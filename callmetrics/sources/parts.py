@@ -1,12 +1,13 @@
 """Parquet tables that grow by numbered parts, so that repeating a step repeats no rows.
 
 Each step of a job (a micro-batch or a load) owns one ``part=<number>`` folder. A step that is run
-again replaces its own part, and a part whose write did not finish is not read.
+again replaces its own part, and a part whose write did not finish is not read. A part can be
+divided into ``zone`` folders, so that a step reads only the zones that it touches.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callmetrics.sources import folders
@@ -14,6 +15,18 @@ from callmetrics.sources.output import replace_folder
 
 PART = "part"
 REMOVED = "removed"
+ZONE = "zone"
+
+
+def id_zone(column: str) -> Column:
+    """Ranges of a million ids, dealt in turn to 256 zones, however sparse or large the ids are."""
+    return F.expr(f"int(shiftright({column}, 20) & 255)")
+
+
+def in_zones_of(rows: DataFrame, id_column: str) -> Column:
+    """A filter that skips the zones without any of these ids, and the files below the lowest."""
+    zones, lowest = rows.agg(F.collect_set(id_zone(id_column)), F.min(id_column)).first()
+    return F.col(ZONE).isin(zones) & (F.col(id_column) >= F.lit(lowest))
 
 
 class AppendTable:
@@ -52,7 +65,8 @@ class UpsertTable:
 
     A step writes only the rows it changes, and readers take each key's row from the highest part.
     Every ``snapshot_every`` steps the current rows are written out whole, so a read never merges
-    more parts than that. Parts older than the last two snapshots are no longer needed.
+    more parts than that. Parts older than the last two snapshots are no longer needed. ``zone`` is an
+    integer expression that lays the rows out in folders, which a read can then filter by.
     """
 
     def __init__(
@@ -62,7 +76,10 @@ class UpsertTable:
         schema: str,
         key: Sequence[str],
         snapshot_every: int = 50,
+        zone: Column | None = None,
     ) -> None:
+        schema = schema if zone is None else f"{schema}, {ZONE} int"
+        self._zone = zone
         self._key = list(key)
         self._snapshot_every = snapshot_every
         self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
@@ -71,13 +88,13 @@ class UpsertTable:
     def start_from(self, rows: DataFrame) -> None:
         """Give the table its rows before step 0, unless an earlier run already has."""
         if not self._snapshots.parts():
-            self._snapshots.write(rows, -1)
+            self._write(self._snapshots, rows, -1)
 
     def upsert(self, rows: DataFrame, part: int) -> None:
         """Store one step's rows, at most one per key. A true ``removed`` column deletes the key."""
-        self._changes.write(rows, part)
+        self._write(self._changes, rows, part)
         if (part + 1) % self._snapshot_every == 0 and part not in self._snapshots.parts():
-            self._snapshots.write(self.read(), part)
+            self._write(self._snapshots, self.read(), part)
 
     def read(
         self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
@@ -91,7 +108,7 @@ class UpsertTable:
         since = [part for part in self._changes.parts(before) if part > max(snapshot, default=-1)]
         base = self._snapshots.read(snapshot)
         versions = base.unionByName(self._changes.read(since), allowMissingColumns=True)
-        columns = base.drop(PART).columns
+        columns = base.drop(PART, ZONE).columns
         values = F.struct(*(name for name in columns if name not in self._key), REMOVED)
         return (
             (narrow(versions) if narrow else versions)
@@ -101,3 +118,9 @@ class UpsertTable:
             .where(f"{REMOVED} IS NOT TRUE")
             .select(*columns)
         )
+
+    def _write(self, table: AppendTable, rows: DataFrame, part: int) -> None:
+        if self._zone is None:
+            table.write(rows, part)
+        else:
+            table.write(rows.withColumn(ZONE, self._zone).hint("rebalance", ZONE), part, ZONE)

@@ -11,10 +11,10 @@ import pytest
 from callmetrics.plans.reports import typed_scan
 from callmetrics.sources import Dataset, SchemaError
 from callmetrics.sources.output import append_to_table, replace_table
-from callmetrics.sources.parts import AppendTable, UpsertTable
+from callmetrics.sources.parts import AppendTable, UpsertTable, id_zone, in_zones_of
 from callmetrics.sources.scratch import Snapshots, materialize, shared_root, workspace
 from tests.support.compare import assert_same_rows, frame, tuples
-from tests.support.exports import NOON, read_table
+from tests.support.exports import NOON, add_file, read_table
 
 MEMBER = {"id": 1, "user_id": 2, "token_balance": 3}
 
@@ -36,10 +36,13 @@ def retyped(column: str, kind: pa.DataType):
         (retyped("token_balance", pa.int64()), "token_balance is bigint, expected int"),
     ],
 )
-def test_a_table_that_does_not_fit_its_declaration_is_refused(spark, export, change, complaint):
-    folder = export(members=[MEMBER])
-    rewrite_members(folder, change)
-    with pytest.raises(SchemaError, match=complaint):
+@pytest.mark.parametrize("files", [1, 5])
+def test_a_file_that_does_not_fit_is_refused_by_name(spark, export, change, complaint, files):
+    folder, culprit = export(members=[MEMBER]), f"file00{files // 2}.parquet"
+    for _ in range(files - 1):
+        add_file(folder, "members", [MEMBER])
+    rewrite_members(folder, change, culprit)
+    with pytest.raises(SchemaError, match=f"{culprit}: {complaint}"):
         typed_scan(spark, folder)
 
 
@@ -123,6 +126,19 @@ def test_upserts_and_removals_survive_snapshots(spark, out):
     assert snapshots == {"part=-1", "part=1", "part=3"}
 
 
+def test_a_step_opens_only_the_zones_of_its_ids(spark, out):
+    table = UpsertTable(spark, out, "id bigint", ["id"], snapshot_every=2, zone=id_zone("id"))
+    for part in range(3):
+        table.upsert(spark.range(part, 3 * 2**20, 2**20), part)
+    # Spoiling the other zones and the compacted parts shows that nothing reads them.
+    for file in Path(out).rglob("*.parquet"):
+        if "zone=1" not in file.parts or "part=0" in file.parts:
+            file.write_bytes(b"spoiled")
+    nearby = in_zones_of(spark.range(2**20, 2**20 + 1), "id")
+    found = table.read(narrow=lambda versions: versions.where(nearby))
+    assert_same_rows(found, [(2**20 + part,) for part in range(3)])
+
+
 def test_replacing_a_table_keeps_the_old_rows_aside_and_a_failure_changes_nothing(spark, out):
     replace_table(spark.range(2), out, "numbers")
     failing = spark.range(9).where("assert_true(id < 8, 'no luck') IS NULL")
