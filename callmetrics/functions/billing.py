@@ -35,9 +35,9 @@ def flat_payout() -> Column:
 
 
 def after_fee(tokens: Column) -> Column:
-    """Whole ``tokens`` less the provider's own fee, unrounded; 0 if either is null."""
+    """Whole ``tokens`` less the provider's own fee, unrounded; null if either is null."""
     kept = F.expr(f"CAST((100 - platform_fee_percentage) * 0.01 AS {_SHARE})")
-    return F.coalesce(tokens.cast(_WHOLE_TOKENS) * kept, F.lit(0))
+    return tokens.cast(_WHOLE_TOKENS) * kept
 
 
 def whole_minutes(seconds: Column) -> Column:

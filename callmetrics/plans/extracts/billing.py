@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callmetrics.functions.aggregates import or_zero
 from callmetrics.functions.billing import (
     MONEY,
     after_fee,
@@ -74,7 +75,7 @@ def provider_call_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def provider_net_call_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per known provider with legs: their fee and the sum of their legs' earnings after it."""
     data = Dataset(spark, data_dir)
-    earned = after_fee(F.col("gross_tokens")).cast(MONEY).alias("net_tokens")
+    earned = or_zero(after_fee(F.col("gross_tokens"))).cast(MONEY).alias("net_tokens")
     return (
         leg_totals(data["audio_call_providers"])
         .join(_fees(data), "provider_id")

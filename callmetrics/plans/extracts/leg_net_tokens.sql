@@ -1,5 +1,4 @@
 SELECT audio_call_id, provider_id, price_tokens::BIGINT * duration_seconds // 60 AS gross_tokens,
-       coalesce(gross_tokens * (100 - platform_fee_percentage) * 0.01, 0)::DECIMAL(38, 4)
-           AS net_tokens
+       (gross_tokens * (100 - platform_fee_percentage) * 0.01)::DECIMAL(38, 4) AS net_tokens
 FROM (SELECT DISTINCT * FROM audio_call_providers)
 JOIN providers ON id = provider_id

@@ -11,9 +11,8 @@ from callmetrics.functions.text import matches
 from callmetrics.model.tables import TIPS
 from callmetrics.operators.frames import stack
 from callmetrics.operators.joins import lookup
-from callmetrics.plans.facts import call_acts, once, tip_acts
+from callmetrics.plans.facts import DEFAULT_LOAD_TIME, call_acts, once, tip_acts
 from callmetrics.plans.loading.submissions import (
-    DEFAULT_LOAD_TIME,
     inserts,
     names,
     parse,

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from callmetrics.functions.aggregates import totals
+from callmetrics.functions.aggregates import or_zero, totals
 from callmetrics.functions.billing import MONEY, after_fee, gross_tokens
 from callmetrics.functions.clock import month_start
 from callmetrics.operators.frames import stack
@@ -13,7 +13,8 @@ from callmetrics.operators.joins import lookup
 from callmetrics.operators.running import running
 from callmetrics.plans.facts import once, provider_accounts
 from callmetrics.sources import Dataset
-from callmetrics.sources.output import output_folder, replace_partitions
+from callmetrics.sources.dataset import table_path
+from callmetrics.sources.output import output_folder, replace_folder, replace_partition
 
 
 def monthly_statements(providers: DataFrame, legs: DataFrame, tips: DataFrame) -> DataFrame:
@@ -29,8 +30,8 @@ def monthly_statements(providers: DataFrame, legs: DataFrame, tips: DataFrame) -
 
     # The window holds one row per month. The fee is exact, so it can be taken from a running gross.
     to_date = Window.partitionBy("provider_id").orderBy("month")
-    earned_to_date = after_fee(F.sum("gross_tokens").over(to_date))
-    earned = after_fee(F.col("gross_tokens"))
+    earned_to_date = or_zero(after_fee(F.sum("gross_tokens").over(to_date)))
+    earned = or_zero(after_fee(F.col("gross_tokens")))
     return monthly.join(fees, "provider_id").select(
         "provider_id",
         "month",
@@ -50,14 +51,17 @@ def provider_monthly_statements(
     """Monthly payout statements per provider, with gross, fee, tips and earnings to date.
 
     Writes ``statements`` with one folder per month and returns all that it holds. A run replaces
-    only the months that it produces: all of them, or just the one that ``month`` falls in.
+    all months, or just the one that ``month`` falls in. A month that has become empty goes.
     """
-    folder = output_folder(spark, data_dir, output_dir)
+    path = table_path(output_folder(spark, data_dir, output_dir), "statements")
     data = Dataset(spark, data_dir)
     statements = monthly_statements(data["providers"], data["audio_call_providers"], data["tips"])
-    if month is not None:
-        statements = statements.where(F.col("month") == month.replace(day=1))
-    return replace_partitions(statements, folder, "statements", "month")
+    if month is None:
+        replace_folder(statements, path, partition_by="month")
+    else:
+        first_day = month.replace(day=1)
+        replace_partition(statements.where(F.col("month") == first_day), path, "month", first_day)
+    return spark.read.schema(statements.schema).parquet(path).select(*statements.columns)
 
 
 def ledger_entries(calls: DataFrame, tips: DataFrame, providers: DataFrame) -> DataFrame:

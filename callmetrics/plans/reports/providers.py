@@ -51,12 +51,12 @@ def named_providers(providers: DataFrame, users: DataFrame) -> DataFrame:
 
 def call_earnings(*, fanout: bool) -> Column:
     """Net call earnings, over the columns of ``with_takings``."""
-    return after_fee(wide("gross_tokens") * repeats("tips", fanout))
+    return or_zero(after_fee(wide("gross_tokens") * repeats("tips", fanout)))
 
 
 def grand_total(*, fanout: bool) -> Column:
     """Net call earnings plus tips, which carry no fee, over the columns of ``with_takings``."""
-    return call_earnings(fanout=fanout) + _tips_received(fanout)
+    return call_earnings(fanout=fanout) + wide("tip_tokens") * repeats("legs", fanout)
 
 
 def earnings_columns(*, fanout: bool) -> list[Column]:
@@ -65,15 +65,11 @@ def earnings_columns(*, fanout: bool) -> list[Column]:
         F.col("calls").alias("total_calls"),
         whole_minutes(wide("seconds") * repeats("tips", fanout)).alias("total_call_minutes"),
         call_earnings(fanout=fanout).cast(MONEY).alias("total_call_earnings"),
-        _tips_received(fanout).alias("total_tips_received"),
+        (F.col("tip_tokens") * repeats("legs", fanout)).alias("total_tips_received"),
         grand_total(fanout=fanout).cast(MONEY).alias("grand_total_earnings"),
     ]
 
 
-def _tips_received(fanout: bool) -> Column:
-    return F.col("tip_tokens") * repeats("legs", fanout)
-
-
 def earnings_report(tables: Tables, *, fanout: bool) -> DataFrame:
     """Calls, minutes, net call earnings and tips for every provider whose user exists.
 

@@ -26,15 +26,15 @@ CELL_TYPES = ["int", "bigint", "boolean", "decimal(5,2)", "decimal(3,2)", "times
         (30, 60, "12.55", 24, "26.235"),
         (100_000, 30_000, "0", 40_000_000, "50000000"),
         (2**31 - 1, 2**31 - 1, "0.01", 61489146855098941, "76853747425516788.6324"),
-        (5, None, "20", None, "0"),
-        (5, 60, None, 4, "0"),
+        (5, None, "20", None, None),
+        (5, 60, None, 4, None),
     ],
 )
 def test_the_two_payout_formulas(spark, price, seconds, fee, flat, own):
     schema = "price_tokens int, duration_seconds int, platform_fee_percentage decimal(5,2)"
     leg = frame(spark, schema, [(price, seconds, fee and Decimal(fee))])
     payouts = leg.select(billing.flat_payout(), billing.after_fee(billing.gross_tokens()))
-    assert tuples(payouts) == [(flat, Decimal(own))]
+    assert tuples(payouts) == [(flat, own and Decimal(own))]
 
 
 @pytest.mark.parametrize(
