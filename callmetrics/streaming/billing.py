@@ -1,8 +1,9 @@
 """Billing lines from the streams of calls and legs, whichever side arrives first.
 
-A new leg is billed at once if its call is in ``known_calls``. Otherwise it goes to ``early_legs``
-and is billed when that call is new, which happens only once. A stream-stream join would instead
-keep every call and leg in its state for good, and could not split a busy key.
+A new leg is billed at once if its call is in ``known_calls``. Otherwise it waits in ``early_legs``
+until that call arrives. Both tables are laid out by ranges of call ids and compacted from time to
+time, so a micro-batch reads a bounded number of parts, and only their zones that it touches. A
+stream-stream join would keep every call and leg in its state, and could not split a busy key.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +12,17 @@ from pyspark.sql import functions as F
 from callmetrics.functions.billing import flat_payout, gross_tokens
 from callmetrics.operators.frames import stack
 from callmetrics.operators.joins import lookup
-from callmetrics.sources.parts import PART, AppendTable
+from callmetrics.sources.parts import PART, REMOVED, AppendTable, UpsertTable, id_zone, in_zones_of
 from callmetrics.sources.scratch import Snapshots
 from callmetrics.streaming.runner import Pace, StreamRun, first_arrivals
 
 _CALL_COLUMNS = ["audio_call_id", "room_id", "owner_user_id"]
 _CALL_SCHEMA = "audio_call_id bigint, room_id bigint, owner_user_id bigint"
-_LEG_COLUMNS = ["audio_call_id", "provider_id", "price_tokens", "duration_seconds"]
-_LEG_SCHEMA = "audio_call_id bigint, provider_id bigint, price_tokens int, duration_seconds int"
+_LEG_COLUMNS = ["audio_call_id", "provider_id", "price_tokens", "duration_seconds", "leg_no"]
+_LEG_SCHEMA = (
+    "audio_call_id bigint, provider_id bigint, price_tokens int, duration_seconds int,"
+    " leg_no array<bigint>"
+)
 
 
 def billing_lines(spark: SparkSession, folder: str) -> AppendTable:
@@ -47,30 +51,37 @@ class _Matcher:
     """Turns each micro-batch of new calls and legs into billing lines."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        def by_call(name: str, schema: str, *key: str) -> UpsertTable:
+            path, zone = f"{folder}/{name}", id_zone("audio_call_id")
+            return UpsertTable(spark, path, schema, ["audio_call_id", *key], zone=zone)
+
         self._lines = billing_lines(spark, folder)
-        self._known_calls = AppendTable(spark, f"{folder}/known_calls", _CALL_SCHEMA)
-        self._early_legs = AppendTable(spark, f"{folder}/early_legs", _LEG_SCHEMA)
+        self._known_calls = by_call("known_calls", _CALL_SCHEMA)
+        self._early_legs = by_call("early_legs", _LEG_SCHEMA, "leg_no")
         self._arrivals = Snapshots(spark)
-        self._lookups = Snapshots(spark)
+        self._outcomes = Snapshots(spark)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        new = self._arrivals.save(batch)
+        leg_no = F.array(F.lit(number), F.monotonically_increasing_id())
+        new = self._arrivals.save(batch.withColumn("leg_no", leg_no))
         calls = new.where("is_call").select(*_CALL_COLUMNS)
         legs = new.where("NOT is_call").select(*_LEG_COLUMNS)
-        self._known_calls.write(calls, number)
-
-        # Where ids rise over time, this lets both scans skip nearly all of the older files.
-        in_reach = F.col("audio_call_id") >= F.lit(new.agg(F.min("audio_call_id")).first()[0])
-        wanted = legs.select("audio_call_id").distinct()
-        found = self._known_calls.read().where(in_reach).join(wanted, "audio_call_id", "left_semi")
-        placed = self._lookups.save(
-            lookup(legs, found.withColumn("has_call", F.lit(True)), "audio_call_id")
-        )
-        waiting = self._early_legs.read(self._early_legs.parts(before=number)).where(in_reach)
-        released = lookup(waiting, calls, "audio_call_id", "inner")
-
-        self._lines.write(bill(stack(placed.where("has_call"), released)), number)
-        self._early_legs.write(placed.where("has_call IS NULL").select(*_LEG_COLUMNS), number)
+        nearby = in_zones_of(new, "audio_call_id")
+
+        def stored(table: UpsertTable, partners: DataFrame) -> DataFrame:
+            ids = partners.select("audio_call_id").distinct()
+            return table.read(
+                number, lambda rows: lookup(rows.where(nearby), ids, "audio_call_id", "left_semi")
+            )
+
+        known = stack(calls, stored(self._known_calls, legs)).withColumn("billed", F.lit(True))
+        released = stored(self._early_legs, calls).withColumn(REMOVED, F.lit(True))
+        placed = self._outcomes.save(lookup(stack(legs, released), known, "audio_call_id"))
+
+        self._known_calls.upsert(calls, number)
+        self._lines.write(bill(placed.where("billed")), number)
+        waiting_or_released = placed.where(f"billed IS NULL OR {REMOVED}")
+        self._early_legs.upsert(waiting_or_released.select(*_LEG_COLUMNS, REMOVED), number)
 
 
 def stream_call_billing(

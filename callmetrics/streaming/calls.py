@@ -10,7 +10,7 @@ from callmetrics.plans.facts import once
 from callmetrics.plans.loading.merges import parse_changes
 from callmetrics.plans.loading.submissions import changes_to, last_setting
 from callmetrics.sources.dataset import STORED_TYPES, declared_schema
-from callmetrics.sources.parts import AppendTable, UpsertTable
+from callmetrics.sources.parts import AppendTable, UpsertTable, id_zone, in_zones_of
 from callmetrics.sources.scratch import Snapshots
 from callmetrics.streaming.runner import Pace, StreamRun, first_arrivals
 
@@ -24,7 +24,7 @@ def current_calls(spark: SparkSession, folder: str) -> UpsertTable:
     """
     versions = ", ".join(f"{name}_seq_no bigint" for name in _CHANGEABLE)
     schema = f"{declared_schema('audio_calls')}, changes bigint, {versions}"
-    return UpsertTable(spark, f"{folder}/calls", schema, ["id"])
+    return UpsertTable(spark, f"{folder}/calls", schema, ["id"], zone=id_zone("id"))
 
 
 def unusable_changes(spark: SparkSession, folder: str) -> AppendTable:
@@ -68,9 +68,9 @@ def stream_call_changes(
     def store(batch: DataFrame, number: int) -> None:
         changes = arrivals.save(parse_changes(batch, AUDIO_CALLS))
         usable = changes.where("fault IS NULL")
-        ids = usable.select("id").distinct()
+        ids, nearby = usable.select("id").distinct(), in_zones_of(usable, "id")
         touched = originals.save(
-            calls.read(before=number, narrow=lambda versions: versions.join(ids, "id", "left_semi"))
+            calls.read(number, lambda versions: versions.where(nearby).join(ids, "id", "left_semi"))
         )
         calls.upsert(apply_changes(touched, usable), number)
         fault = "coalesce(fault, IF(known, NULL, 'unknown_call')) AS fault"

@@ -4,8 +4,6 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from callmetrics.session import is_local
@@ -89,16 +87,6 @@ def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator
 def first_arrivals(rows: DataFrame, *key: str) -> DataFrame:
     """Each row of a stream once, however late its copies come.
 
-    Copies agree in ``key``, or without one in every column. On a stream Spark sends them all to the
-    one task that holds the key's state. Dropping the copies within each Arrow batch first keeps a
-    row that is repeated endlessly from flooding that task.
+    Copies agree in ``key``, or without one in every column.
     """
-    columns = list(key or rows.columns)
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = pa.table(batch.select(columns)).append_column("_row", [np.arange(len(batch))])
-            firsts = keys.group_by(columns, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
-
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(columns)
+    return rows.dropDuplicates(list(key or rows.columns))

@@ -5,14 +5,14 @@ micro-batch is merged into the stored visits instead, so an act of any age can e
 join two into one.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callmetrics.functions.aggregates import totals
 from callmetrics.operators.frames import stack
 from callmetrics.operators.sessions import number_sessions, slot_spans
 from callmetrics.plans.facts import SESSION_GAP_SECONDS, acts
-from callmetrics.sources.parts import REMOVED, UpsertTable
+from callmetrics.sources.parts import REMOVED, ZONE, UpsertTable
 from callmetrics.sources.scratch import Snapshots
 from callmetrics.streaming.runner import Pace, StreamRun, first_arrivals
 
@@ -26,10 +26,15 @@ _MEASURES = {
 
 
 def visit_table(spark: SparkSession, folder: str) -> UpsertTable:
-    """Every visit so far, open ones included."""
+    """Every visit so far, open ones included, in a folder for the week in which it ends."""
     measures = ", ".join(f"{name} bigint" for name in _MEASURES)
     schema = f"user_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, {measures}"
-    return UpsertTable(spark, f"{folder}/sessions", schema, ["user_id", "started_at"])
+    key = ["user_id", "started_at"]
+    return UpsertTable(spark, f"{folder}/sessions", schema, key, zone=_week("ended_at"))
+
+
+def _week(time: str) -> Column:
+    return F.expr(f"int(floor(unix_date(date({time})) / 7))")
 
 
 def summarize_acts(new_acts: DataFrame) -> DataFrame:
@@ -44,8 +49,8 @@ def within_reach(visits: DataFrame, spans: DataFrame) -> DataFrame:
 
     A visit's end only moves later, so this can be applied to its stored versions one by one.
     """
-    earliest = spans.selectExpr(f"min(started_at) - INTERVAL {SESSION_GAP_SECONDS} SECONDS")
-    recent = visits.where(F.col("ended_at") >= earliest.scalar())
+    earliest = _week(f"min(started_at) - INTERVAL {SESSION_GAP_SECONDS} SECONDS")
+    recent = visits.where(F.col(ZONE) >= F.lit(spans.select(earliest).first()[0]))
     return recent.join(spans.select("user_id").distinct(), "user_id", "left_semi")
 
 
