@@ -2,12 +2,11 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callmetrics.operators.intervals import count_within
 from callmetrics.operators.joins import lookup
-from callmetrics.operators.ranking import top_per_group
 from callmetrics.operators.sessions import sessionize
 from callmetrics.operators.similarity import similar_sets
 from callmetrics.plans.facts import SESSION_GAP_SECONDS, live, once, user_names
@@ -15,9 +14,13 @@ from callmetrics.sources import Dataset
 
 
 def latest_messages(messages: DataFrame, users: DataFrame, limit: int) -> DataFrame:
-    """Each room's last ``limit`` messages. Ids define the order; unknown authors have no name."""
-    posts = once(live(messages), "message_id", "room_id", "user_id", "message", "created_at")
-    latest = top_per_group(posts, "room_id", [F.desc("message_id")], limit)
+    """Each room's last ``limit`` messages. Ids define the order; unknown authors have no name.
+
+    Copies share a dense rank, so every task can cut its rows down before anything is shuffled.
+    """
+    place = F.dense_rank().over(Window.partitionBy("room_id").orderBy(F.desc("message_id")))
+    ranked = live(messages).withColumn("place", place).where(f"place <= {limit}")
+    latest = once(ranked, "message_id", "room_id", "place", "user_id", "message", "created_at")
     return lookup(latest, user_names(users, "user_id", "author_name"), "user_id").select(
         "room_id", "place", "message_id", "user_id", "author_name", "message", "created_at"
     )
