@@ -4,6 +4,8 @@ Exports redeliver rows. Messages, calls and tips that share an id are copies of
 room links have no id: only identical rows are copies, and differing rows with one key all count.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,10 @@ from callmetrics.sources import Tables
 # A longer pause ends a conversation in a room, or a user's visit.
 SESSION_GAP_SECONDS = 30 * 60
 
+# The time that a job records unless it is given another. A fixed time, rather than the clock, makes
+# a repeated run write the same rows. The command line passes the clock.
+DEFAULT_LOAD_TIME = datetime(2026, 7, 8)
+
 
 def once(rows: DataFrame, row_id: Column | str, *columns: Column | str) -> DataFrame:
     """One row per ``row_id`` with just ``columns``, so that nothing else is read or shuffled."""

@@ -1,5 +1,6 @@
 """Finding rows that break the model's rules, and deleting rows without breaking them."""
 
+from callmetrics.plans.integrity.anonymization import anonymize_deleted_users
 from callmetrics.plans.integrity.checks import (
     check_domains,
     check_foreign_keys,
@@ -14,6 +15,7 @@ from callmetrics.plans.integrity.checks import (
 )
 from callmetrics.plans.integrity.deletion import (
     cascade_delete,
+    purge_parents,
     restrict_delete,
     restrict_delete_parents,
 )
@@ -32,4 +34,6 @@ __all__ = [
     "restrict_delete",
     "restrict_delete_parents",
     "cascade_delete",
+    "purge_parents",
+    "anonymize_deleted_users",
 ]

@@ -68,8 +68,7 @@ def screen_call_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that share a primary key, each with the number of rows that hold it."""
-    data = Dataset(spark, data_dir)
-    return stack(*(repeated_primary_keys(data[name], table) for name, table in TABLES.items()))
+    return repeated_primary_keys(Dataset(spark, data_dir))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,14 +85,7 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Child rows whose parent does not exist, across all foreign keys."""
-    data = Dataset(spark, data_dir)
-    return stack(
-        *(
-            orphans(data[name], table, key, data[key.parent])
-            for name, table in TABLES.items()
-            for key in table.foreign_keys
-        )
-    )
+    return orphans(Dataset(spark, data_dir))
 
 
 def summarize_violations(tables: Tables, violations: DataFrame) -> DataFrame:
@@ -121,6 +113,6 @@ def integrity_audit(spark: SparkSession, data_dir: str, output_dir: str | None =
     Writes the table ``violations``.
     """
     data = Dataset(spark, data_dir)
-    found = stack(*(broken_constraints(data, table) for table in TABLES.values()))
+    found = broken_constraints(data)
     stored = replace_table(found, output_folder(spark, data_dir, output_dir), "violations")
     return summarize_violations(data, stored)

@@ -71,38 +71,71 @@ def restrict_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     return blockers.withColumnRenamed("parent_id", "user_id")
 
 
+def _clean_up_candidates(tables: Tables) -> dict[str, DataFrame]:
+    return {
+        "rooms": tables["rooms"].where(matches("status", "dissolved")),
+        "audio_calls": tables["audio_calls"].where(matches("status", "cancelled")),
+        "provider_tag_catalog": tables["provider_tag_catalog"],
+        "room_tag_catalog": tables["room_tag_catalog"],
+    }
+
+
 def restrict_delete_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     """What blocks a clean-up of dissolved rooms, cancelled calls and catalog tags."""
     data = Dataset(spark, data_dir)
-    candidates = {
-        "rooms": data["rooms"].where(matches("status", "dissolved")),
-        "audio_calls": data["audio_calls"].where(matches("status", "cancelled")),
-        "provider_tag_catalog": data["provider_tag_catalog"],
-        "room_tag_catalog": data["room_tag_catalog"],
-    }
     return stack(
         *(
             delete_blockers(data, TABLES[name], rows).selectExpr(f"'{name}' AS table_name", "*")
-            for name, rows in candidates.items()
+            for name, rows in _clean_up_candidates(data).items()
         )
     )
 
 
+def decide_deletions(tables: Tables, parent: Table, candidates: DataFrame) -> DataFrame:
+    """Per ``parent_id`` among the candidate rows, its ``outcome`` and how many rows would go."""
+    references = (
+        rows.selectExpr("parent_id", "true AS blocks")
+        for _, _, rows in _referring_rows(tables, parent, _requests(candidates))
+    )
+    return materialize(
+        stack(candidates.selectExpr("id AS parent_id", "false AS blocks"), *references)
+        .groupBy("parent_id")
+        .agg(
+            F.expr("IF(bool_or(blocks), 'blocked', 'deleted') AS outcome"),
+            F.expr("IF(bool_or(blocks), 0, count(*)) AS rows_removed"),
+        )
+    )
+
+
+def purge_parents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Remove the dissolved rooms, cancelled calls and catalog tags that no row refers to.
+
+    Writes ``rooms``, ``audio_calls`` and both tag catalogs. Everything is decided on the tables as
+    given, so a room whose last call goes in this run stays until the next.
+    """
+    folder = output_folder(spark, data_dir, output_dir)
+    data = Dataset(spark, data_dir)
+    asked = _clean_up_candidates(data)
+    decided = concurrently(spark, lambda t: (t, decide_deletions(data, TABLES[t], asked[t])), asked)
+
+    def purge(decision: tuple[str, DataFrame]) -> DataFrame:
+        name, outcomes = decision
+        gone = outcomes.where("outcome = 'deleted'").selectExpr("parent_id AS id")
+        replace_table(lookup(data[name], gone, "id", "left_anti"), folder, name)
+        return outcomes.selectExpr(f"'{name}' AS table_name", "*")
+
+    outcomes = concurrently(spark, purge, decided)
+    refresh_views(spark, folder)
+    return stack(*outcomes)
+
+
 def delete_users(tables: Tables, candidates: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Decide each candidate's erasure on its own; a blocked user loses nothing.
 
     Returns the outcome per ``user_id``, and the tables that lose rows as they are afterwards.
     """
-    requests = _requests(candidates)
-    references = (
-        rows.selectExpr("parent_id", "true AS blocked")
-        for _, _, rows in _referring_rows(tables, USERS, requests)
-    )
-    decisions = materialize(
-        stack(requests.selectExpr("parent_id", "false AS blocked"), *references)
-        .groupBy(F.col("parent_id").alias("user_id"))
-        .agg(F.expr("IF(bool_or(blocked), 'blocked', 'deleted') AS outcome"))
-    )
+    decisions = decide_deletions(tables, USERS, candidates)
+    decisions = decisions.selectExpr("parent_id AS user_id", "outcome")
     erased = decisions.where("outcome = 'deleted'").select("user_id")
 
     outcomes = decisions
@@ -130,5 +163,5 @@ def cascade_delete(spark: SparkSession, data_dir: str, output_dir: str | None =
     data = Dataset(spark, data_dir)
     outcomes, remaining = delete_users(data, _marked_deleted(data["users"]))
     concurrently(spark, lambda name: replace_table(remaining[name], folder, name), remaining)
-    refresh_views(spark)
+    refresh_views(spark, folder)
     return outcomes

@@ -7,12 +7,14 @@ Every function returns one row per offending raw row and rule, copies included,
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from callmetrics.functions.rules import any_broken, key_parts
-from callmetrics.model import ForeignKey, Key, RowRule, Table
+from callmetrics.model import TABLES, Key, RowRule, Table
 from callmetrics.operators.frames import repeat_rows, stack
 from callmetrics.operators.joins import lookup
 from callmetrics.sources import Tables
+from callmetrics.sources.scratch import materialize
 
 
 def broken_row_rules(rows: DataFrame, table: Table, rules: Sequence[RowRule]) -> DataFrame:
@@ -28,14 +30,18 @@ def broken_row_rules(rows: DataFrame, table: Table, rules: Sequence[RowRule]) ->
     return _report(broken, table, "rule_name", "value")
 
 
-def repeated_primary_keys(rows: DataFrame, table: Table) -> DataFrame:
+def repeated_primary_keys(tables: Tables) -> DataFrame:
     """Every row whose primary key occurs more than once, with the number of holders as the value.
 
     The report needs nothing from a row but its key, so the counts are not joined back to the rows.
     """
-    key = table.primary_key
-    repeated = rows.select(*key.columns).dropna().groupBy(*key.columns).count().where("count > 1")
-    return _report(repeat_rows(repeated, "count"), table, f"'{key.name}'", "count")
+
+    def repeated(table: Table) -> DataFrame:
+        key = table.primary_key
+        counted = tables[table.name].select(*key.columns).dropna().groupBy(*key.columns).count()
+        return _report(counted.where("count > 1"), table, f"'{key.name}'", "count", "count")
+
+    return repeat_rows(stack(*map(repeated, TABLES.values())), "count").drop("count")
 
 
 def repeated_unique_keys(rows: DataFrame, table: Table, key: Key) -> DataFrame:
@@ -47,25 +53,57 @@ def repeated_unique_keys(rows: DataFrame, table: Table, key: Key) -> DataFrame:
     return _report(holders, table, f"'{key.name}'", f"concat_ws('|', {', '.join(key.columns)})")
 
 
-def orphans(rows: DataFrame, table: Table, key: ForeignKey, parents: DataFrame) -> DataFrame:
-    """Rows whose non-null reference is no id in ``parents``."""
-    ids = parents.selectExpr(f"id AS {key.column}").distinct()
-    missing = lookup(rows.where(f"{key.column} IS NOT NULL"), ids, key.column, "left_anti")
-    return _report(missing, table, f"'{key.name}'", key.column)
+def missing_parents(children: Tables, parents: Tables) -> DataFrame:
+    """The ``parent`` table and ``parent_id`` of every reference of ``children`` that finds no row.
+
+    Each table is scanned once. Only distinct ids are shuffled, all of them in one aggregation.
+    """
+    referring = [name for name in children if TABLES[name].foreign_keys]
+    wanted = sorted({key.parent for name in referring for key in TABLES[name].foreign_keys})
+    pair = ["parent", "parent_id"]
+    asked = (_references(children[name], TABLES[name]).select(*pair) for name in referring)
+    held = (parents[name].selectExpr(f"'{name}'", "id", "1").toDF(*pair, "held") for name in wanted)
+    return (
+        stack(*asked, *held)
+        .groupBy(*pair)
+        .agg(F.count("held").alias("holders"))
+        .where("holders = 0")
+        .select(*pair)
+    )
+
+
+def orphans(tables: Tables) -> DataFrame:
+    """The rows whose non-null reference is no id of the parent table, for all foreign keys.
+
+    The missing ids are stored first. While they are few, finding their rows needs no shuffle.
+    """
+    references = (
+        _report(_references(tables[name], table), table, "rule", "parent_id", "parent", "parent_id")
+        for name, table in TABLES.items()
+        if table.foreign_keys
+    )
+    missing = materialize(missing_parents(tables, tables))
+    return lookup(stack(*references), missing, missing.columns, "inner").drop(*missing.columns)
 
 
-def broken_constraints(tables: Tables, table: Table) -> DataFrame:
-    """The violations of all of a table's named keys and checks, each judged on its own."""
-    rows = tables[table.name]
-    found = [repeated_primary_keys(rows, table)]
-    found += [repeated_unique_keys(rows, table, key) for key in table.unique_keys]
-    found += [orphans(rows, table, key, tables[key.parent]) for key in table.foreign_keys]
-    if table.checks:
-        found.append(broken_row_rules(rows, table, table.checks))
+def broken_constraints(tables: Tables) -> DataFrame:
+    """The violations of all named keys and checks, each judged on its own."""
+    found = [orphans(tables), repeated_primary_keys(tables)]
+    for name, table in TABLES.items():
+        found += [repeated_unique_keys(tables[name], table, key) for key in table.unique_keys]
+        if table.checks:
+            found.append(broken_row_rules(tables[name], table, table.checks))
     return stack(*found)
 
 
-def _report(rows: DataFrame, table: Table, rule_name: str, value: str) -> DataFrame:
+def _references(rows: DataFrame, table: Table) -> DataFrame:
+    """Each row once per foreign key that it sets, with ``rule``, ``parent`` and ``parent_id``."""
+    keys = [f"'{key.name}', '{key.parent}', {key.column}" for key in table.foreign_keys]
+    each = f"stack({len(keys)}, {', '.join(keys)}) AS (rule, parent, parent_id)"
+    return rows.selectExpr("*", each).where("parent_id IS NOT NULL")
+
+
+def _report(rows: DataFrame, table: Table, rule_name: str, value: str, *more: str) -> DataFrame:
     """The four report columns, given SQL for the rule's name and for the offending value.
 
     A row is named by its primary key, joined by ``|``, with a null as empty text.
@@ -76,4 +114,5 @@ def _report(rows: DataFrame, table: Table, rule_name: str, value: str) -> DataFr
         f"{rule_name} AS rule_name",
         f"concat_ws('|', {key}) AS row_key",
         f"CAST({value} AS STRING) AS value",
+        *more,
     )
