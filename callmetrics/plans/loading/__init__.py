@@ -1,6 +1,8 @@
 """Getting rows into the tables: full rebuilds, insert batches and changes."""
 
 from callmetrics.plans.loading.append import append_tip_batches, bulk_append
+from callmetrics.plans.loading.deployment import deploy_reports
+from callmetrics.plans.loading.initial import initial_load
 from callmetrics.plans.loading.merges import refresh_provider_minutes, upsert_room_providers
 from callmetrics.plans.loading.previews import assign_ids, conform_types, fill_defaults
 from callmetrics.plans.loading.rebuild import build_and_report, rebuild_dataset
@@ -8,6 +10,8 @@ from callmetrics.plans.loading.rebuild import build_and_report, rebuild_dataset
 __all__ = [
     "build_and_report",
     "rebuild_dataset",
+    "initial_load",
+    "deploy_reports",
     "bulk_append",
     "append_tip_batches",
     "upsert_room_providers",

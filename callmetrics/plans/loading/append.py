@@ -7,6 +7,9 @@ A load takes three steps, each of which can be repeated after a stop:
 2. Append the accepted rows to their tables.
 3. Store one row per batch in ``receipts``.
 
+A batch with a receipt is closed. A row of it that arrives afterwards is a copy if its ``seq_no`` is
+in ``intake``. Otherwise it is kept there as ``late``, to be submitted again in a new batch.
+
 One writer at a time may use an output folder.
 """
 
@@ -19,15 +22,25 @@ from pyspark.sql import functions as F
 from callmetrics.functions.clock import instant
 from callmetrics.model import TABLES, Table
 from callmetrics.model.tables import TIPS
-from callmetrics.operators.frames import concurrently
-from callmetrics.operators.joins import lookup
+from callmetrics.operators.frames import concurrently, stack
+from callmetrics.operators.joins import flag_present, lookup
+from callmetrics.plans.facts import DEFAULT_LOAD_TIME
 from callmetrics.plans.loading.batches import ACCEPTED, BATCH, judge_batches
-from callmetrics.plans.loading.submissions import DEFAULT_LOAD_TIME, inserts, parse, with_defaults
+from callmetrics.plans.loading.submissions import inserts, parse, with_defaults
 from callmetrics.plans.reports.publish import refresh_views
 from callmetrics.sources import Dataset
 from callmetrics.sources.dataset import declared_schema
-from callmetrics.sources.output import append_to_table, copy_table_once, output_folder
+from callmetrics.sources.output import (
+    append_to_table,
+    copy_table_once,
+    output_folder,
+    replace_table,
+    retire,
+)
 from callmetrics.sources.parts import PART, AppendTable
+from callmetrics.sources.scratch import materialize
+
+LATE = "late"
 
 _INTAKE = (
     f"{declared_schema('inbound_rows')},"
@@ -53,10 +66,17 @@ class BatchLoader:
         return Dataset(self._spark, self._folder, self._data_dir)
 
     def rejected(self) -> DataFrame:
-        """The rows of all rejected batches as they were submitted, with the batch's verdict."""
+        """Every row that was not appended, as submitted, with its batch's verdict or ``late``."""
         refused = self.intake.read().where("destination = 'rejected'")
         return refused.drop("new_id", "destination")
 
+    def start_over(self) -> None:
+        """Replace all tables by those in ``data_dir``, and put earlier loads' records aside."""
+        for records in ("intake", "receipts"):
+            retire(self._spark, f"{self._folder}/{records}")
+        given = Dataset(self._spark, self._data_dir)
+        concurrently(self._spark, lambda t: replace_table(given[t], self._folder, t), given)
+
     def load(self, submitted: DataFrame, targets: Sequence[Table], load_time: datetime) -> None:
         """Finish an interrupted load if there is one, then apply the batches that are new."""
         given = Dataset(self._spark, self._data_dir)
@@ -66,10 +86,13 @@ class BatchLoader:
         earlier_loads = self.intake.parts()
         if earlier_loads != self.receipts.parts():
             self._apply(earlier_loads[-1], resuming=True)
-        submitted = lookup(submitted, self.receipts.read().select(*BATCH), BATCH, "left_anti")
+        late = submitted.limit(0)
+        if earlier_loads:
+            submitted, late = self._unseen(submitted)
 
         number = max(earlier_loads, default=-1) + 1
-        judged = judge_batches(submitted, self.tables(), targets, load_time).withColumns(
+        judged = judge_batches(submitted, self.tables(), targets, load_time)
+        judged = stack(judged, late.withColumn("verdict", F.lit(LATE))).withColumns(
             {
                 "load_time": instant(load_time),
                 "destination": F.expr(f"IF(verdict = '{ACCEPTED}', target_table, 'rejected')"),
@@ -77,7 +100,14 @@ class BatchLoader:
         )
         self.intake.write(judged, number, partition_by="destination")
         self._apply(number, resuming=False)
-        refresh_views(self._spark)
+        refresh_views(self._spark, self._folder)
+
+    def _unseen(self, submitted: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that no load has recorded: those of new batches, and those of closed ones."""
+        recorded = self.intake.read().select("seq_no")
+        unseen = materialize(lookup(submitted, recorded, "seq_no", "left_anti").distinct())
+        rows = flag_present(unseen, closed=self.receipts.read().select(*BATCH))
+        return rows.where("NOT closed").drop("closed"), rows.where("closed").drop("closed")
 
     def _apply(self, number: int, *, resuming: bool) -> None:
         judged = self.intake.read([number])
@@ -95,7 +125,8 @@ class BatchLoader:
         # At most one row per model table.
         destinations = judged.where("destination != 'rejected'").select("destination", "load_time")
         concurrently(self._spark, append, destinations.distinct().collect())
-        receipts = judged.groupBy(*BATCH, "verdict").agg(
+        in_time = judged.where(f"verdict != '{LATE}'")
+        receipts = in_time.groupBy(*BATCH, "verdict").agg(
             F.count("*").alias("row_count"), F.min("new_id").alias("first_id")
         )
         self.receipts.write(receipts, number)

@@ -93,7 +93,7 @@ def upsert_room_providers(
         (unusable, f"{folder}/quarantine", "room_provider_changes"),
     ]
     concurrently(spark, lambda write: replace_table(*write), writes)
-    refresh_views(spark)
+    refresh_views(spark, folder)
     return merged.drop("tip_received", "joined_at", "selected_at", "created_at")
 
 
@@ -104,7 +104,7 @@ def recount_minutes(providers: DataFrame, legs: DataFrame) -> DataFrame:
     """
     billed = leg_totals(legs).selectExpr("provider_id AS id", "seconds")
     return (
-        providers.withColumn("stored_minutes", F.col("total_minutes"))
+        providers.withColumn("stored_minutes", F.col("total_minutes").cast("bigint"))
         .join(billed, "id", "left")
         .withColumn("total_minutes", whole_minutes(or_zero("seconds")))
         .drop("seconds")
@@ -116,16 +116,13 @@ def refresh_provider_minutes(
 ) -> DataFrame:
     """Recompute each provider's stale minutes counter from the call legs, and show what changed.
 
-    Writes ``providers``, with every other column as it was. The stored counter has 32 bits: a total
-    beyond that is reported here, and keeps showing as changed, but is not stored.
+    Writes ``providers``, with the counter in 64 bits and every other column as it was.
     """
     folder = output_folder(spark, data_dir, output_dir)
     data = Dataset(spark, data_dir)
     recounted = materialize(recount_minutes(data["providers"], data["audio_call_providers"]))
-    counter = F.coalesce(F.col("total_minutes").try_cast("int"), "stored_minutes")
-    refreshed = recounted.withColumn("total_minutes", counter).select(*PROVIDERS.columns)
-    replace_table(refreshed, folder, "providers")
-    refresh_views(spark)
+    replace_table(recounted.select(*PROVIDERS.columns), folder, "providers")
+    refresh_views(spark, folder)
     return recounted.selectExpr(
         "id AS provider_id",
         "stored_minutes",

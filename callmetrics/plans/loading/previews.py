@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from callmetrics.functions.cells import converted
 from callmetrics.model import TABLES
+from callmetrics.plans.facts import DEFAULT_LOAD_TIME
 from callmetrics.plans.loading.submissions import (
-    DEFAULT_LOAD_TIME,
     default_text,
     inserts,
     well_formed,

@@ -7,19 +7,18 @@ from callmetrics.functions.rules import first_broken, key_parts
 from callmetrics.model import Key, Table, load_order
 from callmetrics.operators.frames import concurrently, stack
 from callmetrics.operators.joins import lookup
+from callmetrics.plans.integrity.violations import missing_parents
 from callmetrics.plans.reports.publish import REPORTS, publish_views, refresh_views
 from callmetrics.plans.reports.tables import count_rows
 from callmetrics.sources import Dataset, Tables
 from callmetrics.sources.output import output_folder, replace_table
-from callmetrics.sources.scratch import materialize
+from callmetrics.sources.scratch import Workspace, materialize, workspace
 
 
-def validate(raw: DataFrame, table: Table, parents: Tables) -> DataFrame:
-    """The distinct rows of ``raw`` with their number of ``deliveries`` and their ``broken_rule``.
+def judge_alone(raw: DataFrame, table: Table, missing: DataFrame | None) -> DataFrame:
+    """The distinct rows with their ``deliveries`` and the first ``broken_rule``, keys aside.
 
-    That rule is null for a row that may load. ``parents`` holds the loaded parent tables, so a
-    rejection spreads to the children. Of the sound rows that share a key, the lowest id loads, or
-    the earliest row where there are no ids.
+    ``missing`` lists the parents that do not exist. While they are few, this is one shuffle.
     """
     rows = (
         raw.groupBy(*table.columns)
@@ -27,40 +26,73 @@ def validate(raw: DataFrame, table: Table, parents: Tables) -> DataFrame:
         .withColumn("broken_rule", first_broken(table.row_rules))
     )
     for key in table.foreign_keys:
-        ids = parents[key.parent].selectExpr(f"id AS {key.column}", "true AS has_parent")
-        rows = _reject(lookup(rows, ids, key.column), key.name, "has_parent IS NULL")
-        rows = rows.drop("has_parent")
+        ids = missing.where(f"parent = '{key.parent}'").selectExpr(f"parent_id AS {key.column}")
+        rows = _reject(rows, ids, key.name)
+    return rows
+
+
+def validate(work: Workspace, raw: DataFrame, table: Table, parents: Tables) -> DataFrame:
+    """The distinct rows of ``raw`` with their number of ``deliveries`` and their ``broken_rule``.
 
+    That rule is null for a row that may load. ``parents`` holds the loaded parent tables, so a
+    rejection spreads to the children. Of the sound rows that share a key, the lowest id loads, or
+    the earliest row where there are no ids.
+    """
+    missing = None
+    if table.foreign_keys:
+        missing = work.store(missing_parents({table.name: raw}, parents))
     # Stored once, so that the key contests below read only the few columns they need.
-    rows = materialize(rows)
+    judged = judge_alone(raw, table, missing)
+    rows = work.store(judged.withColumn("row_no", F.monotonically_increasing_id()))
     for key in table.keys:
-        rows = _reject_runners_up(rows, table, key)
+        rows = _reject_runners_up(work, rows, table, key)
     return rows.select(*table.columns, "deliveries", "broken_rule")
 
 
-def _reject(rows: DataFrame, rule_name: str, condition: str) -> DataFrame:
-    verdict = f"coalesce(broken_rule, IF({condition}, '{rule_name}', NULL))"
-    return rows.withColumn("broken_rule", F.expr(verdict))
+def validate_all(spark: SparkSession, work: Workspace, raw: Tables) -> dict[str, DataFrame]:
+    """``validate`` every table, parents first."""
+    judged: dict[str, DataFrame] = {}
+    for generation in load_order():
+        parents = {name: sound_rows(rows) for name, rows in judged.items()}
+        results = concurrently(spark, lambda t: validate(work, raw[t.name], t, parents), generation)
+        judged.update(zip((table.name for table in generation), results))
+    return judged
+
+
+def sound_rows(judged: DataFrame) -> DataFrame:
+    return judged.where("broken_rule IS NULL").drop("deliveries", "broken_rule")
+
+
+def quarantine(spark: SparkSession, judged: Tables, folder: str) -> None:
+    """Write each table's rejected rows, with the rule they break, to ``folder/quarantine``."""
+
+    def write(name: str) -> None:
+        replace_table(judged[name].where("broken_rule IS NOT NULL"), f"{folder}/quarantine", name)
+
+    concurrently(spark, write, judged)
+
 
+def _reject(rows: DataFrame, offenders: DataFrame, rule_name: str) -> DataFrame:
+    """Blame the rule for the rows, so far sound, that match one of the distinct ``offenders``."""
+    marked = lookup(rows, offenders.withColumn("blame", F.lit(rule_name)), offenders.columns)
+    return marked.withColumn("broken_rule", F.coalesce("broken_rule", "blame")).drop("blame")
 
-def _reject_runners_up(rows: DataFrame, table: Table, key: Key) -> DataFrame:
+
+def _reject_runners_up(work: Workspace, rows: DataFrame, table: Table, key: Key) -> DataFrame:
     """Reject all but one of the sound rows that share a value of ``key``."""
     parts = key_parts(table, key)
     sound = rows.where("broken_rule IS NULL").withColumns(parts)
-    shared = materialize(sound.groupBy(*parts).count().where("count > 1").drop("count"))
+    shared = work.store(sound.groupBy(*parts).count().where("count > 1").drop("count"))
     if shared.isEmpty():
         return rows
 
     # The rows are distinct, so comparing them whole settles every tie the same way in every run.
     seniority = table.assigned_id or ("created_at" if "created_at" in table.columns else "0")
     standing = f"struct({seniority} AS seniority, {', '.join(table.columns)})"
-    winners = (
-        lookup(sound, shared, list(parts), "left_semi")
-        .groupBy(*parts)
-        .agg(F.expr(f"min({standing}) AS winner"))
-    )
-    contested = lookup(rows.withColumns(parts), winners, list(parts))
-    return materialize(_reject(contested, key.name, f"{standing} != winner").select(*rows.columns))
+    rivals = lookup(sound, shared, list(parts), "left_semi")
+    winners = rivals.groupBy(*parts).agg(F.expr(f"min_by(row_no, {standing}) AS row_no"))
+    losers = rivals.select("row_no").join(winners, "row_no", "left_anti")
+    return _reject(rows, work.store(losers), key.name)
 
 
 def rebuild(spark: SparkSession, raw: Tables, folder: str) -> DataFrame:
@@ -69,22 +101,12 @@ def rebuild(spark: SparkSession, raw: Tables, folder: str) -> DataFrame:
     Returns, per table, how many raw rows were read, collapsed as copies, rejected and loaded.
     Every table is validated before the first is replaced, and a rerun replaces them all again.
     """
-    judged: dict[str, DataFrame] = {}
-    sound: dict[str, DataFrame] = {}
-    for generation in load_order():
-        results = concurrently(spark, lambda t: validate(raw[t.name], t, sound), generation)
-        for table, rows in zip(generation, results):
-            judged[table.name] = rows
-            sound[table.name] = rows.where("broken_rule IS NULL").select(*table.columns)
-
-    writes = [(rows, folder, name) for name, rows in sound.items()] + [
-        (rows.where("broken_rule IS NOT NULL"), f"{folder}/quarantine", name)
-        for name, rows in judged.items()
-    ]
-    concurrently(spark, lambda write: replace_table(*write), writes)
-    refresh_views(spark)
-    return stack(
-        *(
+    with workspace(spark) as work:
+        judged = validate_all(spark, work, raw)
+        concurrently(spark, lambda t: replace_table(sound_rows(judged[t]), folder, t), judged)
+        quarantine(spark, judged, folder)
+        refresh_views(spark, folder)
+        accounts = (
             rows.selectExpr(
                 f"'{name}' AS table_name",
                 "coalesce(sum(deliveries), 0) AS rows_read",
@@ -94,7 +116,7 @@ def rebuild(spark: SparkSession, raw: Tables, folder: str) -> DataFrame:
             )
             for name, rows in judged.items()
         )
-    )
+        return materialize(stack(*accounts))
 
 
 def rebuild_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -116,7 +138,7 @@ def build_and_report(
     folder = output_folder(spark, data_dir, output_dir)
     rebuild(spark, Dataset(spark, data_dir), folder)
     loaded = Dataset(spark, folder)
-    publish_views(loaded)
+    publish_views(spark, [folder])
     published = {name: spark.table(name) for name in REPORTS}
     return stack(
         count_rows(loaded).selectExpr("name", "'table' AS kind", "row_count"),

@@ -16,10 +16,6 @@ from callmetrics.operators.frames import stack
 from callmetrics.operators.running import numbered
 from callmetrics.sources import Tables
 
-# What omitted timestamps become unless a job is given another time. A fixed time, rather than the
-# clock, makes a repeated load write the same rows.
-DEFAULT_LOAD_TIME = datetime(2026, 7, 8)
-
 
 def inserts(inbound: DataFrame) -> DataFrame:
     return inbound.where("batch_kind = 'insert'")

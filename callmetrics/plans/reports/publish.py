@@ -1,6 +1,7 @@
 """The reports as named views for SQL users."""
 
-from collections.abc import Callable, Iterable
+import json
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,10 @@ from callmetrics.plans.reports.calls import finished_calls_report
 from callmetrics.plans.reports.members import member_activity_report
 from callmetrics.plans.reports.providers import earnings_report
 from callmetrics.plans.reports.rooms import room_overview_report
-from callmetrics.sources import Dataset, Tables
+from callmetrics.sources import Dataset, Tables, folders
+
+# Under this setting a session remembers the folders that each of its views reads.
+_ORIGIN_SETTING = "callmetrics.viewOrigin"
 
 REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
     "provider_earnings": partial(earnings_report, fanout=True),
@@ -35,22 +39,32 @@ _ACTIVITY = {
 }
 
 
-def publish_views(tables: Tables, names: Iterable[str] = tuple(VIEWS)) -> None:
-    """Create or replace the named views in the tables' session. Nothing is computed yet."""
+def publish_views(
+    spark: SparkSession, data_dirs: Sequence[str], names: Iterable[str] = tuple(VIEWS)
+) -> None:
+    """Create or replace the named views over the folders, as a ``Dataset`` reads them."""
+    tables = Dataset(spark, *data_dirs)
+    origin = json.dumps([folders.qualified(spark, str(folder)) for folder in data_dirs])
     for name in names:
         VIEWS[name](tables).createOrReplaceTempView(name)
+        spark.conf.set(f"{_ORIGIN_SETTING}.{name}", origin)
 
 
-def refresh_views(spark: SparkSession) -> None:
-    """Make the published views see the files of a new load. Every loading job ends with this."""
+def refresh_views(spark: SparkSession, folder: str) -> None:
+    """Make the views over ``folder`` see its new tables and files. Every load ends with this."""
     for name in VIEWS:
-        if spark.catalog.tableExists(name):
-            spark.catalog.refreshTable(name)
+        origin = json.loads(spark.conf.get(f"{_ORIGIN_SETTING}.{name}", "[]"))
+        if origin and folders.qualified(spark, folder) in origin:
+            publish_views(spark, origin, [name])
+
 
+def publish_reports(spark: SparkSession, data_dir: str, loads_dir: str | None = None) -> DataFrame:
+    """Publish the three standing reports as SQL views, and count their rows and activity.
 
-def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the three standing reports as SQL views, and count their rows and activity."""
-    publish_views(Dataset(spark, data_dir), _ACTIVITY)
+    Tables in ``loads_dir``, the output folder of loads, take the place of those in ``data_dir``,
+    also if this session writes them later. ``deploy_reports`` makes reports that outlast a session.
+    """
+    publish_views(spark, [loads_dir, data_dir] if loads_dir else [data_dir], _ACTIVITY)
     return stack(
         *(
             spark.table(name).selectExpr(

@@ -9,7 +9,7 @@ from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 from math import inf
 
-from callmetrics.model import NOW, TABLES, Field, Key, Table
+from callmetrics.model import TABLES, Field, Key, Table
 from tests.support.exports import Rows
 
 Export = dict[str, Rows]
@@ -26,6 +26,27 @@ _BOUNDS = {
     "CK_Tip_Amount": (1, 9999),
 }
 
+# The columns that default to the load time, and the other defaults as a submitter would write them.
+_STAMPED = {"created_at", "updated_at", "joined_at", "start_time"}
+_DEFAULTS = {
+    table: dict(setting.split("=") for setting in settings.split())
+    for table, settings in {
+        "users": "email_verify_status=0 status=active type=user phone_verify_status=0",
+        "members": "token_balance=0 vip_level=0",
+        "providers": "level=1 price=0 platform_fee_percentage=20.00 total_minutes=0"
+        " is_available=1 is_verified=0",
+        "rooms": "is_group=1 service_fee=0 default_tip_amount=0 max_provider_count=5"
+        " status=active service_type=public",
+        "room_providers": "status=active tip_received=0 tip_amount=0",
+        "room_messages": "message_type=text access=1",
+        "provider_tag_catalog": "sort_order=0 is_active=1",
+        "audio_calls": "status=active total_cost_tokens=0 artist_earnings_total=0"
+        " platform_earnings_total=0",
+        "audio_call_providers": "price_tokens=0",
+        "tips": "tip_type=coins",
+    }.items()
+}
+
 
 def model_rows(export: Export) -> Export:
     """The 13 model tables, with the tag tables taken out of their stacks."""
@@ -120,8 +141,8 @@ def _values(row: dict) -> dict | str:
     return "unconvertible" if UNCONVERTIBLE in values.values() else values
 
 
-def _default(field: Field) -> str | None:
-    return LOAD_TIME if field.default == NOW else field.default
+def _default(table: str, field: Field) -> str | None:
+    return LOAD_TIME if field.name in _STAMPED else _DEFAULTS.get(table, {}).get(field.name)
 
 
 def typed_scan(export: Export):
@@ -152,6 +173,7 @@ def loaded_tables(export: Export) -> Export:
     for name, rows in model_rows(export).items():
         table, ids, taken = TABLES[name], _ids(loaded), set()
         loaded[name] = []
+        rows = sorted(rows, key=lambda row: row.get("user_id") or 0)
         for row in sorted(rows, key=lambda row: row.get(table.assigned_id or "created_at", 0)):
             keys = {_key(row, key) for key in table.keys}
             orphan = any(row[key.column] not in ids[key.parent] for key in table.foreign_keys)
@@ -168,6 +190,20 @@ def rebuild_dataset(export: Export):
         yield name, len(rows), len(rows) - distinct, distinct - len(loaded[name]), len(loaded[name])
 
 
+def initial_load(export: Export):
+    new_ids = {}
+    for name, rows in loaded_tables(export).items():
+        table = TABLES[name]
+        owners = {key.column: key.parent for key in table.foreign_keys}
+        if own_id := table.assigned_id:
+            new_ids[name] = {row[own_id]: number for number, row in enumerate(rows, start=1)}
+        for row in rows:
+            key = table.primary_key.columns
+            new = {c: str(new_ids[owners.get(c, name)][row[c]]) for c in (*key, *owners)}
+            parents = "|".join(new[column] for column in owners) or None
+            yield name, "|".join(str(row[c]) for c in key), "|".join(new[c] for c in key), parents
+
+
 def build_and_report(export: Export):
     loaded = loaded_tables(export)
     reports = {
@@ -197,8 +233,9 @@ def fill_defaults(export: Export):
         if (cells := _cells(row)) is None:
             continue
         for field in TABLES[row["target_table"]].submitted_fields:
-            origin = "named" if field.name in cells else "default" if field.default else "absent"
-            value = cells.get(field.name, _default(field))
+            default = _default(row["target_table"], field)
+            origin = "named" if field.name in cells else "default" if default else "absent"
+            value = cells.get(field.name, default)
             yield row["seq_no"], field.name, row["target_table"], value, origin
 
 
@@ -213,7 +250,7 @@ def _verdict(parsed: list, table: Table | None, ids: dict, taken: set) -> tuple[
     for fault in ("malformed", "unconvertible"):
         if fault in parsed:
             return fault, []
-    defaults = {field.name: convert(_default(field), field.type) for field in table.fields}
+    defaults = {f.name: convert(_default(table.name, f), f.type) for f in table.fields}
     rows = [{**defaults, **values} for values in parsed]
     if any(_breaks_row_rule(row, table, table.submitted_fields) for row in rows):
         return "rule", []

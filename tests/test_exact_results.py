@@ -36,6 +36,9 @@ INEXACT = {
     "forecast_call_demand",
 }
 
+# Compared with the SQL of the reports that it stores, among the loading tests.
+COMPOSED = {"deploy_reports"}
+
 WITH_SQL = [name for name, job in JOBS.items() if equivalent_sql(job)]
 ROW_BY_ROW = [name for name in JOBS if hasattr(row_by_row, name)]
 DATA_SETS = ["sample", "awkward", "empty"]
@@ -62,7 +65,7 @@ def results(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
 
 
 def test_no_job_goes_unchecked():
-    assert {*WITH_SQL, *ROW_BY_ROW, *INEXACT} == set(JOBS)
+    assert {*WITH_SQL, *ROW_BY_ROW, *INEXACT, *COMPOSED} == set(JOBS)
 
 
 @pytest.mark.parametrize("data", DATA_SETS)

@@ -6,15 +6,31 @@ from pathlib import Path
 
 import pytest
 
+from callmetrics.catalog import JOBS, equivalent_sql
 from callmetrics.model import TABLES
 from callmetrics.plans import finance, integrity, loading, reports
 from callmetrics.plans.loading import append
-from callmetrics.sources import Dataset
+from callmetrics.plans.loading.deployment import attach_reports
 from tests.support import row_by_row
 from tests.support.compare import assert_same_rows, tuples
-from tests.support.exports import accounts, add_file, at, read_export, read_table, submission
+from tests.support.exports import (
+    accounts,
+    add_file,
+    at,
+    read_export,
+    read_table,
+    run_sql,
+    submission,
+)
 from tests.support.sessions import variant
 
+TIPS_RECEIVED = "SELECT total_tips_received FROM provider_earnings"
+HEADLINES = {
+    "provider_earnings": ["provider_id", "grand_total_earnings"],
+    "active_room_overview": ["room_id", "total_messages"],
+    "member_room_activity": ["user_id", "total_tokens_spent"],
+}
+
 
 class Stopped(Exception):
     """Stands for a job that is killed midway."""
@@ -100,20 +116,80 @@ def test_an_interrupted_append_stores_every_accepted_row_once(spark, awkward_dir
 
 def test_later_loads_continue_the_ledger_and_reach_published_reports(spark, small_service, out):
     session = variant(spark, {})
+    reports.publish_reports(session, small_service, loads_dir=out)
+    assert tuples(session.sql(TIPS_RECEIVED)) == [(1,)]
+
     loading.append_tip_batches(session, small_service, out)
     assert ledger(out) == [(40, 1), (41, 10), (42, 20)]
     refused = append.BatchLoader(session, small_service, out).rejected()
     assert_same_rows(refused.select("seq_no", "verdict"), [(20, "rule"), (21, "rule")])
-
-    reports.publish.publish_views(Dataset(session, out, small_service))
-    tips_received = "SELECT total_tips_received FROM provider_earnings"
-    assert tuples(session.sql(tips_received)) == [(31,)]
+    assert tuples(session.sql(TIPS_RECEIVED)) == [(31,)]
 
     add_file(small_service, "inbound_rows", tip_batch(1, 10, 20) + tip_batch(3, 50))
     appended = loading.append_tip_batches(session, small_service, out)
     assert_same_rows(appended.select("id"), [(41,), (42,), (43,)])
     assert ledger(out) == [(40, 1), (41, 10), (42, 20), (43, 50)]
-    assert tuples(session.sql(tips_received)) == [(81,)]
+    assert tuples(session.sql(TIPS_RECEIVED)) == [(81,)]
+
+
+@pytest.mark.parametrize("job", [loading.append_tip_batches, loading.bulk_append])
+def test_a_late_row_of_a_closed_batch_is_recorded_once(spark, small_service, out, job):
+    first = job(spark, small_service, out).toArrow()
+    grown = tip_batch(1, 10, 20, 10) * 2 + tip_batch(2, 30, 10_000, 5)
+    add_file(small_service, "inbound_rows", grown)
+    assert_same_rows(job(spark, small_service, out), first)
+    loading.append_tip_batches(spark, small_service, out)
+
+    assert ledger(out) == [(40, 1), (41, 10), (42, 20)]
+    refused = append.BatchLoader(spark, small_service, out).rejected().select("seq_no", "verdict")
+    assert_same_rows(refused, [(12, "late"), (20, "rule"), (21, "rule"), (22, "late")])
+
+
+def test_a_deployment_shows_what_the_load_changed(spark, awkward_dir, export, out):
+    raw = read_export(awkward_dir)
+    _, added = row_by_row.apply_batches(raw)
+    loaded = export(**{name: rows + added.get(name, []) for name, rows in raw.items()})
+    changes = loading.deploy_reports(spark, awkward_dir, out)
+
+    session, expected = variant(spark, {}), []
+    attach_reports(session, out)
+    for name, columns in HEADLINES.items():
+        sql = equivalent_sql(JOBS[name])
+        before, after = (tuples(run_sql(f, sql).select(columns)) for f in (awkward_dir, loaded))
+        expected += [(name, row_id, dict(before).get(row_id), value) for row_id, value in after]
+        stored, computed = session.table(name), JOBS[name](spark, out)
+        assert stored.dtypes == computed.dtypes
+        assert_same_rows(stored, computed)
+    assert_same_rows(changes, expected)
+
+
+def test_deployed_reports_follow_later_loads_until_they_are_replaced(spark, small_service, out):
+    loading.append_tip_batches(spark, small_service, out)
+    changes = loading.deploy_reports(spark, small_service, out, database="deployed")
+    assert tuples(changes) == [("provider_earnings", 1, 1, 31)]
+
+    attached, by_catalog = variant(spark, {}), variant(spark, {})
+    attach_reports(attached, out)
+    by_catalog.catalog.setCurrentDatabase("deployed")
+    assert tuples(attached.sql(TIPS_RECEIVED)) == [(31,)]
+    add_file(small_service, "inbound_rows", tip_batch(3, 50))
+    loading.append_tip_batches(spark, small_service, out)
+    assert tuples(attached.sql(TIPS_RECEIVED)) == tuples(by_catalog.sql(TIPS_RECEIVED)) == [(81,)]
+
+
+def test_a_first_load_gives_children_the_new_ids_of_their_parents(spark, export, out):
+    tips = [{"id": 70 - n, "provider_id": 500, "sender_user_id": n} for n in (9, 30, 31)]
+    folder = export(users=accounts(30, 9), providers=[{"id": 500, "user_id": 30}], tips=tips * 2)
+    add_file(out, "tips", [{"id": 123456}])
+    loading.initial_load(spark, folder, out)
+
+    users = sorted(read_table(folder, "users"), key=lambda user: user["id"])
+    assert_same_rows(read_table(out, "users"), [{**u, "id": n + 1} for n, u in enumerate(users)])
+    references = only(read_table(out, "tips"), ["id", "provider_id", "sender_user_id"])
+    assert_same_rows(references, [(1, 1, 2), (2, 1, 1)])
+    assert_same_rows(read_table(f"{out}/id_map", "tips"), [(40, 1), (61, 2)])
+    (rejected,) = read_table(f"{out}/quarantine", "tips")
+    assert (rejected["id"], rejected["broken_rule"]) == (39, "FK_Tip_Sender")
 
 
 def test_publishing_again_replaces_the_reports(spark, small_service, awkward_dir):
@@ -146,13 +222,78 @@ def test_refreshed_minutes_are_stored_and_stay(spark, awkward_dir, export, out):
     assert loading.refresh_provider_minutes(spark, again).where("changed").isEmpty()
 
 
-def test_minutes_beyond_the_stored_counter_are_still_reported(spark, export, out):
+def test_minutes_beyond_32_bits_are_stored_and_read_again(spark, export, out):
     longest = 2**31 - 1
     legs = [{"audio_call_id": n, "provider_id": 1, "duration_seconds": longest} for n in range(120)]
     folder = export(providers=[{"id": 1, "total_minutes": 7}], audio_call_providers=legs)
     result = loading.refresh_provider_minutes(spark, folder, out)
     assert tuples(result) == [(1, 7, 2 * longest, True)]
-    assert read_table(out, "providers")[0]["total_minutes"] == 7
+    assert read_table(out, "providers")[0]["total_minutes"] == 2 * longest
+
+    add_file(out, "audio_call_providers", legs)
+    again = loading.refresh_provider_minutes(spark, out)
+    assert tuples(again) == [(1, 2 * longest, 2 * longest, False)]
+
+
+def test_an_overstated_total_may_exceed_64_bits(spark, export):
+    leg = {"provider_id": 1, "duration_seconds": 60}
+    tip = {"provider_id": 1, "tip_amount_tokens": 2**31 - 1}
+    folder = export(
+        users=accounts(1),
+        providers=[{"id": 1, "user_id": 1}],
+        audio_call_providers=[{**leg, "audio_call_id": n} for n in range(70_000)],
+        tips=[{**tip, "id": n} for n in range(70_000)],
+    )
+    totals = finance.fanout_overstatement(spark, folder).select("reported_total", "true_total")
+    assert tuples(totals) == [(10_522_669_909_500_000_000, 150_323_855_850_000)]
+
+
+def test_a_purge_removes_only_what_nothing_refers_to(spark, export, out):
+    folder = export(
+        rooms=[{"id": 1, "status": "Dissolved "}, {"id": 2, "status": "dissolved"}, {"id": 3}],
+        audio_calls=[{"id": n, "room_id": 2, "status": "cancelled"} for n in (1, 1, 2)],
+        audio_call_providers=[{"audio_call_id": 2, "provider_id": 1}],
+        tag_catalog=[{"id": 1, "tag_kind": kind} for kind in ("provider", "room")],
+        tag_assignments=[{"tag_id": 1, "tag_kind": "room", "room_id": 3}],
+    )
+    outcomes = integrity.purge_parents(spark, folder, out).collect()
+    assert sum(row.rows_removed for row in outcomes) == 4
+    left = dict(rooms=[2, 3], audio_calls=[2], provider_tag_catalog=[], room_tag_catalog=[1])
+    given = row_by_row.model_rows(read_export(folder))
+    for name, ids in left.items():
+        assert_same_rows(read_table(out, name), [row for row in given[name] if row["id"] in ids])
+
+
+def test_anonymizing_erases_the_details_once_and_nothing_else(spark, export, out, tmp_path):
+    # Made-up details. The second account already holds the first placeholder.
+    users = [{**accounts(1)[0], "status": "DELETED ", "phone": "555"}]
+    users += [{"id": 2, "email": "User1@erased0.invalid ", "status": None}]
+    message = {"media": "a.png", "gift_data": "{}"}
+    folder = export(
+        users=users,
+        members=[{"id": n, "user_id": n, "nickname": "nick"} for n in (1, 2)],
+        providers=[{"id": 1, "user_id": 1, "display_name": "d", "bio": "b", "avatar_url": "a"}],
+        room_messages=[
+            {**message, "message_id": n, "user_id": user, "deleted_at": gone}
+            for n, user, gone in [(1, 1, None), (1, 1, None), (2, 1, at()), (3, None, None)]
+        ],
+    )
+    summary = integrity.anonymize_deleted_users(spark, folder, out, run_time=at())
+    assert tuples(summary) == [(1, "user1@erased1.invalid", 1, 1, 2, 1)]
+
+    again = str(tmp_path / "again")
+    integrity.anonymize_deleted_users(spark, out, again, run_time=at(days=9))
+    erased = dict.fromkeys([*message, *"name phone nickname display_name bio avatar_url".split()])
+    erased |= {"email": "user1@erased1.invalid", "deleted_at": at()}
+    erased |= {"password": "[erased]", "message": "[erased]"}
+    for name in ("users", "members", "providers", "room_messages"):
+        user = "id" if name == "users" else "user_id"
+        expected = [
+            {column: erased.get(column, row[column]) for column in row} if row[user] == 1 else row
+            for row in read_table(folder, name)
+        ]
+        assert_same_rows(read_table(out, name), expected)
+        assert_same_rows(read_table(again, name), expected)
 
 
 def test_erasure_takes_the_roles_along_unless_anything_refers_to_them(spark, export, out):
@@ -206,6 +347,15 @@ def test_rerunning_a_month_replaces_only_its_statements(spark, small_service, ou
     )
 
 
+@pytest.mark.parametrize("month", [date(2026, 3, 9), None])
+def test_a_month_that_has_become_empty_loses_its_statements(spark, export, out, month):
+    tips = [{"id": days, "provider_id": 1, "created_at": at(days=days)} for days in (0, 30)]
+    finance.provider_monthly_statements(spark, export(providers=[{"id": 1}], tips=tips), out)
+    corrected = export(providers=[{"id": 1}], tips=tips[:1])
+    stored = finance.provider_monthly_statements(spark, corrected, out, month)
+    assert tuples(stored.select("month", "payout")) == [(date(2026, 2, 1), 10)]
+
+
 def test_a_job_refuses_to_write_over_its_input(spark, small_service):
     with pytest.raises(ValueError, match="must differ"):
         loading.rebuild_dataset(spark, small_service, f"file://{small_service}/")

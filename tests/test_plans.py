@@ -6,8 +6,13 @@ import pytest
 from pyspark.sql import DataFrame
 
 from callmetrics.catalog import JOBS, SUBJECTS
+from callmetrics.model.tables import ROOM_MESSAGES
 from callmetrics.operators.joins import lookup
 from callmetrics.operators.running import numbered
+from callmetrics.plans.integrity.violations import missing_parents, orphans
+from callmetrics.plans.loading.rebuild import judge_alone
+from callmetrics.sources import Dataset
+from callmetrics.sources.scratch import materialize
 from tests.support.exports import sample_dir
 from tests.support.sessions import SPREAD, variant
 
@@ -45,6 +50,28 @@ def test_top_lists_are_cut_before_the_shuffle(planned, name):
     assert re.search(r"WindowGroupLimit .* Partial", planned(name))
 
 
+def test_no_message_is_shuffled_before_the_latest_are_picked(planned):
+    below_limit = planned("room_recent_messages").split(", Partial")[1].split("FileScan")[0]
+    assert "Exchange" not in below_limit
+
+
+def test_all_foreign_keys_share_one_shuffle_of_distinct_ids(spark):
+    tables = Dataset(spark, sample_dir("sf0.001"))
+    searching, listing = plan_of(missing_parents(tables, tables)), plan_of(orphans(tables))
+    assert searching.count("Exchange") == 1 and "partial_count" in searching
+    assert "Exchange hashpartitioning" not in listing
+    assert searching.count("FileScan") == 10 + 6 and listing.count("FileScan") == 10 + 1
+
+
+def test_a_rebuild_scans_and_shuffles_the_message_texts_once(spark):
+    tables = Dataset(spark, sample_dir("sf0.001"))
+    missing = missing_parents({"room_messages": tables["room_messages"]}, tables)
+    assert "message#" not in plan_of(missing)
+    plan = plan_of(judge_alone(tables["room_messages"], ROOM_MESSAGES, materialize(missing)))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("FileScan parquet [message_id") == 1
+
+
 def test_a_lookup_between_two_aggregations_still_splits_a_busy_key(spark):
     small_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
