@@ -53,26 +53,29 @@ class DigestIndex:
         different texts under one id are different documents. No rows give no rows.
         """
         named = id_and_text(docs).dropna(subset="doc_id")
+        keep_id = F.max("doc_id").alias("keep_id")
         with workspace(self._spark) as work, self.opened() as index:
             digests = work.store(named.select("doc_id", text_digest(F.col("text")).alias("digest")))
             for instalment in _by_descending_id(digests, instalments):
+                # Stored, or Spark would join before it aggregates and shuffle every copy.
+                entries = work.store(instalment.groupBy("digest").agg(keep_id))
                 shelve_unfinished_write(self._spark, self._path)
-                self.unseen(instalment, index).write.insertInto(index)
+                self.unseen(entries, index).write.insertInto(index)
+                work.discard(entries)
 
             members = digests.distinct()
             sizes = members.groupBy("digest").agg(F.count("*").alias("group_size"))
-            groups = self._in_buckets(sizes).join(self._spark.table(index).hint("merge"), "digest")
+            groups = sizes.join(self._spark.table(index).hint("merge"), "digest")
             return materialize(
                 lookup(members, groups, "digest", "inner").selectExpr(
                     "doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept", "digest"
                 )
             )
 
-    def unseen(self, digests: DataFrame, index: str) -> DataFrame:
-        """The entries that the opened ``index`` lacks, in one sorted partition per bucket."""
-        entries = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))
+    def unseen(self, entries: DataFrame, index: str) -> DataFrame:
+        """The ``entries`` that the opened ``index`` lacks, in one sorted partition per bucket."""
         known = self._spark.table(index).select("digest").hint("merge")
-        return self._in_buckets(entries).join(known, "digest", "left_anti")
+        return entries.join(known, "digest", "left_anti")
 
     @contextmanager
     def opened(self) -> Iterator[str]:
@@ -92,9 +95,6 @@ class DigestIndex:
             # The table is external, so this forgets the name and leaves the files.
             self._spark.sql(f"DROP TABLE {name}")
 
-    def _in_buckets(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition(self.buckets, "digest")
-
 
 def _by_descending_id(digests: DataFrame, parts: int) -> list[DataFrame]:
     if parts == 1:
