@@ -9,15 +9,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+_STRIPE_ROWS = 5
+
 
 def sample_per_group(rows: DataFrame, group: str, size: int) -> DataFrame:
     """At most ``size`` rows per value of ``group``, chosen by a hash of the row.
 
-    Each task cuts its own rows down first, so a large group is never shuffled whole.
+    A group is dealt into many stripes that give a few rows each, so it never meets in one task.
+    Spark cuts every stripe down before the shuffle as well.
     """
-    by_hash = Window.partitionBy(group).orderBy(F.xxhash64(*rows.columns))
-    drawn = rows.withColumn("_turn", F.row_number().over(by_hash))
-    return drawn.where(f"_turn <= {size}").drop("_turn")
+    draw, each = F.xxhash64(*rows.columns), min(size, _STRIPE_ROWS)
+    in_stripe = Window.partitionBy(group, F.pmod(draw, F.lit(size // each))).orderBy(draw)
+    drawn = rows.withColumn("_turn", F.row_number().over(in_stripe))
+    return drawn.where(f"_turn <= {each}").drop("_turn")
 
 
 class SparseRows(NamedTuple):

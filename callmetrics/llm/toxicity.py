@@ -74,16 +74,15 @@ def learn_severity(
     """
     labels = grades.selectExpr("doc_id", "int(grade) AS grade").where("grade BETWEEN 0 AND 100")
     totals = dict(labels.groupBy("grade").count().collect())
-    stands_for = F.lit([max(1.0, totals.get(grade, 0) / texts_per_grade) for grade in range(101)])
     drawn = F.broadcast(sample_per_group(labels, "grade", texts_per_grade))
     with workspace(docs.sparkSession) as work:
         texts = work.store(id_and_text(docs).join(drawn, "doc_id").drop("doc_id").distinct())
         features = _telling_words(texts, max_features)
-        examples = _examples(texts, features).withColumn("importance", stands_for[F.col("grade")])
-        sample = _within_memory(work.store(examples))
+        sample = _within_memory(work.store(_examples(texts, features)))
 
     rows = SparseRows.of(sample["features"], len(features))
-    given, importance = sample["grade"].to_numpy(), sample["importance"].to_numpy()
+    given = sample["grade"].to_numpy()
+    importance = [totals[grade] for grade in given.tolist()] / np.bincount(given)[given]
     model = _fit(features, rows, given, importance, penalty)
     if not marker_steps:
         return model

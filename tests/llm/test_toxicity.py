@@ -25,13 +25,14 @@ def test_known_weights_and_thresholds_are_recovered():
 
 
 def test_held_out_toxic_documents_are_flagged(spark):
-    docs, labels = (read_table(spark, sample_dir(), name) for name in ("documents", "labels"))
+    # Smaller samples have too few toxic documents to show the words of all four languages.
+    docs, labels = (read_table(spark, sample_dir("sf0.1"), t) for t in ("documents", "labels"))
     taught = labels.where("doc_id % 4 != 0").selectExpr("doc_id", "toxic AS grade")
     model = learn_severity(docs, taught, marker_steps=(4, 8))
     assert len(model.grades) > 2 and all(np.diff(model.thresholds) > 0)
-    judged = score_severity(docs, model).join(labels.where("doc_id % 4 = 0"), "doc_id")
+    judged = score_severity(docs.where("doc_id % 4 = 0"), model).join(labels, "doc_id")
     outcomes = tuples(judged.selectExpr("toxic = 1", "grade > 0"))
-    assert outcomes.count((False, True)) <= 1
+    assert outcomes.count((False, True)) <= 0.01 * len(outcomes)
     assert outcomes.count((True, True)) >= 0.8 * sum(toxic for toxic, _ in outcomes) > 0
 
 
