@@ -3,7 +3,8 @@ WITH billed AS (
     FROM (SELECT DISTINCT * FROM audio_call_providers)
     GROUP BY ALL
 )
-SELECT id AS provider_id, p.total_minutes AS stored_minutes, coalesce(minutes, 0) AS total_minutes,
+SELECT id AS provider_id, p.total_minutes::BIGINT AS stored_minutes,
+       coalesce(minutes, 0) AS total_minutes,
        p.total_minutes IS DISTINCT FROM coalesce(minutes, 0) AS changed
 FROM providers p
 LEFT JOIN billed USING (id)
