@@ -80,7 +80,7 @@ def test_random_strings_are_found_unless_they_are_allowed(spark):
         "usr/local/lib/python3/quickBrownFoxJumps",
         "sha256-" + key,
         key + "EXAMPLE",
-        "ab12" * 20,
+        "xY12" * 20,
     ]
     expected = [[("entropy", 2, 2 + len(secret))] for secret in secrets] + [[]] * len(harmless)
     assert spans_of(spark, [f"🙂 {text}." for text in secrets + harmless]) == expected
