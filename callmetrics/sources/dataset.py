@@ -152,7 +152,8 @@ def _layouts(spark: SparkSession, path: str) -> Iterator[tuple[str, dict[str, st
     if len(files := stored._jdf.inputFiles()) == 1:
         yield files[0], dict(stored.dtypes)
     else:
-        for (file,) in one_file_per_layout(spark, path).toLocalIterator():
+        # As a rule one row, and never more than the files that Spark has listed here anyway.
+        for (file,) in one_file_per_layout(spark, path).collect():
             yield file, dict(spark.read.parquet(file).dtypes)
 
 

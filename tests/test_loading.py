@@ -88,7 +88,9 @@ def test_a_rebuild_replaces_the_tables_and_quarantines_the_rest(spark, awkward_d
 
 def test_rows_that_share_an_id_but_differ_are_rejected_not_lost(spark, export, out):
     rivals = [{"id": 1, "email": "b@example.test"}, {"id": 1, "email": "a@example.test"}]
-    counts = loading.rebuild_dataset(spark, export(users=rivals * 2), out)
+    folder = export(users=rivals)
+    add_file(folder, "users", rivals)
+    counts = loading.rebuild_dataset(spark, folder, out)
     assert tuples(counts.where("table_name = 'users'")) == [("users", 4, 2, 1, 1)]
     assert [row["broken_rule"] for row in read_table(f"{out}/quarantine", "users")] == ["PK_User"]
 
