@@ -59,7 +59,7 @@ def cyclic_components(edges: DataFrame) -> DataFrame:
         rest = edges.where("src != dst").select("src", "dst")
         while (rest := _trimmed(work, rest)) is not None:
             labels = _reach_labels(work, rest)
-            followers = labels.where("upstream = downstream AND home != node")
+            followers = labels.where("upstream = downstream AND upstream != node")
             found.append(followers.selectExpr("explode(array(node, home)) AS node", "home"))
             both = ["upstream", "downstream"]
             unsettled = labels.where("upstream != downstream").select("node", *both)
@@ -108,7 +108,7 @@ def _spread(edges: DataFrame, labels: DataFrame) -> DataFrame:
 
     A node takes over the label of its label, which doubles the distance covered on a one-way path.
     And once both labels of a node have named the same node, its ``home``, the two are known to
-    reach each other, so it hands that node all it learns. That does the same for two-way paths.
+    reach each other, so it hands that node what it learns next, which shortens two-way paths.
     """
     columns = "(giver, node, gives_upstream, gives_downstream)"
     along = f"stack(2, src, dst, true, false, dst, src, false, true) AS {columns}"
@@ -138,7 +138,7 @@ def _spread(edges: DataFrame, labels: DataFrame) -> DataFrame:
             "node",
             "upstream",
             "downstream",
-            "IF(upstream = downstream, upstream, home) AS home",
+            "IF(was_up = was_down, was_up, home) AS home",
             "upstream != was_up OR downstream != was_down AS changed",
         )
     )
