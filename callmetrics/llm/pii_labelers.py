@@ -144,8 +144,8 @@ class Gazetteer(NamedTuple):
 
     given_names: frozenset[str] = _words_of(
         "ahmed alice ana andreas anna antonio barbara camille carlos carmen daniel david elizabeth"
-        " emily emma fatima hans isabel jacques james jane javier jean jennifer john josé juan julia"
-        " klaus laura linda luis manuel maria maría marie mary michael mohammed nathalie olivia"
+        " emily emma fatima hans isabel jacques james jane javier jean jennifer john josé juan"
+        " julia klaus laura linda luis manuel maria maría marie mary michael mohammed nathalie olivia"
         " patricia paul peter pierre priya richard robert sarah sophie stefan susan thomas william"
     )
     family_names: frozenset[str] = _words_of(

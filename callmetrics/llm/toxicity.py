@@ -23,7 +23,6 @@ from callmetrics.llm.texts import (
     lists,
     map_chunks,
     split_words,
-    whole_text,
 )
 from callmetrics.sources.scratch import workspace
 

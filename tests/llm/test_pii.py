@@ -14,7 +14,8 @@ from callmetrics.llm.pii_labelers import candidates
 from tests.llm.support import ODD_TEXTS, documents, invented_words, sample_dir, sample_rows
 from tests.support.compare import assert_same_rows
 
-FRAGMENTS = [*"@@..+- ()_é01a", "255", "256", "b.c", "4111 1111 ", "1111-1111", "+1 (555) ", "1.2.3"]
+FRAGMENTS = [*"@@..+- ()_é01a", "255", "256", "b.c", "1.2.3"]
+FRAGMENTS += ["4111 1111 ", "1111-1111", "+1 (555) "]
 
 
 def digits_of(text: str) -> list[int]:
