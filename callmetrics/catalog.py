@@ -2,7 +2,7 @@
 
 import inspect
 from collections.abc import Callable
-from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -41,5 +41,5 @@ def equivalent_sql(job: Job) -> str | None:
     It is written for clarity, not for size, and exists to check the job. Estimates and learned
     models have none.
     """
-    statement = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    statement = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return statement.read_text(encoding="utf-8") if statement.is_file() else None

@@ -65,8 +65,8 @@ class UpsertTable:
 
     A step writes only the rows it changes, and readers take each key's row from the highest part.
     Every ``snapshot_every`` steps the current rows are written out whole, so a read never merges
-    more parts than that. Parts older than the last two snapshots are no longer needed. ``zone`` is an
-    integer expression that lays the rows out in folders, which a read can then filter by.
+    more parts than that. Parts older than the last two snapshots are no longer needed. ``zone`` is
+    an integer expression that lays the rows out in folders, which a read can then filter by.
     """
 
     def __init__(
