@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callmetrics.llm.texts import id_and_text
@@ -96,6 +96,25 @@ class DigestIndex:
             self._spark.sql(f"DROP TABLE {name}")
 
 
+def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One whole row of ``docs`` for each document that ``DigestIndex.admit`` has kept.
+
+    Nearly all ids are unique and settle their row. Only where an id repeats is the text digested
+    again, to tell its rows apart. The ids are stored first, so no text moves while they are few.
+    """
+    rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row")).dropna()
+    repeated = materialize(rows.groupBy("doc_id").count().where("count > 1").drop("count"))
+    dropped = materialize(verdicts.where("NOT kept").select("doc_id").union(repeated))
+    settled = lookup(rows, dropped, "doc_id", "left_anti")
+
+    keys, text = ["doc_id", "digest"], F.coalesce("row.text", F.lit(""))
+    rivals = lookup(rows, repeated, "doc_id", "left_semi").withColumn("digest", text_digest(text))
+    turn = F.row_number().over(Window.partitionBy(*keys).orderBy("row.text"))
+    firsts = rivals.withColumn("turn", turn).where("turn = 1")
+    chosen = firsts.join(verdicts.where("kept").select(*keys), keys)
+    return settled.select("row.*").union(chosen.select("row.*"))
+
+
 def _by_descending_id(digests: DataFrame, parts: int) -> list[DataFrame]:
     if parts == 1:
         return [digests]

@@ -6,11 +6,10 @@ without a ``doc_id`` cannot be tracked and go in the first stage that they meet.
 passes through every stage as an empty table.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from callmetrics.llm.decontamination import find_benchmark_passages
-from callmetrics.llm.digest_index import DigestIndex
+from callmetrics.llm.digest_index import DigestIndex, kept_rows
 from callmetrics.llm.jaccard_join import similarity_classes
 from callmetrics.llm.jobs import packing_plan, read_table
 from callmetrics.llm.language import identify_languages, learn_languages
@@ -36,11 +35,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ at most in the case of A-Z, keep the largest id, and one row of it."""
-    kept = DigestIndex(spark, new_folder(spark)).admit(docs).where("kept").select("doc_id")
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(kept, "doc_id", "left_semi")
-    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
-    return rows.withColumn("turn", turn).where("turn = 1").select("row.*")
+    """Of texts that differ at most in the case of A-Z, keep one row, which has the largest id.
+
+    Different texts under one id are judged apart, so every text stays exactly once.
+    """
+    return kept_rows(docs, DigestIndex(spark, new_folder(spark)).admit(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 import corpus_pipeline
 from callmetrics.sources.scratch import materialize
 from tests.llm.support import documents, invented_words
+from tests.support.compare import assert_same_rows
 
 DICE = random.Random(14)
 ESSAY, QUESTION = invented_words(DICE, 200), invented_words(DICE, 15)
@@ -47,6 +48,14 @@ def test_each_stage_drops_what_it_is_there_for(spark, folder):
     assert {row.doc_id for row in pack(spark, docs, folder).collect()} == set(left)
 
 
+def test_every_text_stays_once_although_ids_repeat(spread, folder):
+    rows = [(1, "a"), (1, "b"), (2, "a"), (3, "c"), (3, "d"), (4, "d"), (5, "e"), (6, "e")]
+    rows += [(6, "f"), (7, None), (7, ""), (8, "G"), (None, "h"), *[(8, "g")] * 50]
+    kept = corpus_pipeline.drop_exact_copies(spread, documents(spread, rows), folder)
+    expected = [(1, "b"), (2, "a"), (3, "c"), (4, "d"), (6, "e"), (6, "f"), (7, None), (8, "G")]
+    assert_same_rows(kept.select("doc_id", "text"), expected)
+
+
 def test_an_empty_corpus_gives_an_empty_plan(spark, folder):
     documents(spark, [], ", lang string").write.parquet(f"{folder}/documents.parquet")
     plan = corpus_pipeline.run(spark, folder)
