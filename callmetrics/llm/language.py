@@ -25,6 +25,7 @@ from callmetrics.llm.texts import (
     Shared,
     Words,
     bounds_of,
+    chunks,
     id_and_text,
     map_batches,
     map_chunks,
@@ -44,6 +45,11 @@ _SMOOTHING = 1e-3
 # How many forward sums, one per byte and language, a task holds at once.
 _LATTICE_CELLS = 1 << 19
 
+# A word is scored once for so much text.
+_CHUNK_BYTES = 8 << 20
+
+_LETTER = r"\pL"
+
 
 class PieceTrie:
     """The pieces of a byte-level vocabulary that can occur in a word or begin one with a space."""
@@ -132,6 +138,16 @@ class LanguageModel(NamedTuple):
             by_word[:, block] = Lattice(self.trie, distinct[block]).log_likelihoods(self.weights).T
         return np.array([np.bincount(owners, own[words.codes], len(texts)) for own in by_word]).T
 
+    def identify(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """Per text, the likeliest language and its probability."""
+        if not self.languages:
+            return pa.repeat(UNDETERMINED, len(texts)), pa.repeat(0.0, len(texts))
+        scores = self.log_likelihoods(texts)
+        best = pa.array(self.languages).take(scores.argmax(1))
+        certainty = 1 / np.exp(scores - scores.max(1, keepdims=True)).sum(1)
+        has_letter = pc.match_substring_regex(texts, _LETTER)
+        return pc.if_else(has_letter, best, UNDETERMINED), pc.if_else(has_letter, certainty, 0.0)
+
 
 def learn_languages(
     labelled: DataFrame,
@@ -178,17 +194,28 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = Shared(docs.sparkSession, model)
 
     def identify(chunk: pa.RecordBatch) -> Columns:
-        languages = shared.value.languages
-        if not languages:
-            return chunk["doc_id"], [UNDETERMINED] * len(chunk), np.zeros(len(chunk))
-        scores = shared.value.log_likelihoods(chunk["text"])
-        certainty = 1 / np.exp(scores - scores.max(1, keepdims=True)).sum(1)
-        has_letter = pc.match_substring_regex(chunk["text"], r"\pL")
-        best = pc.if_else(has_letter, pa.array(languages).take(scores.argmax(1)), UNDETERMINED)
-        return chunk["doc_id"], best, pc.if_else(has_letter, certainty, 0.0)
+        return chunk["doc_id"], *shared.value.identify(chunk["text"])
 
     schema = "doc_id long, lang_pred string, score double"
-    return map_chunks(id_and_text(docs), identify, schema, chunk_bytes=8 << 20)
+    return map_chunks(id_and_text(docs), identify, schema, _CHUNK_BYTES)
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+    """The whole rows to which ``identify_languages`` gives at least ``min_score``.
+
+    Each row is judged where it lies, so nothing is shuffled however many go. A model that knows no
+    language cannot judge, and rejects only the texts that are null or have no letter.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(_LETTER))
+    shared = Shared(docs.sparkSession, model)
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        parts = chunks([pa.record_batch({"text": texts})], _CHUNK_BYTES)
+        return pa.concat_arrays([shared.value.identify(part["text"])[1] for part in parts])
+
+    return docs.where(score(whole_text()) >= min_score)
 
 
 def _letter_words(texts: pa.Array) -> Words:

@@ -2,8 +2,9 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input
 tables. All but the last return those documents that pass, with all their columns unchanged. Rows
-without a ``doc_id`` cannot be tracked and go in the first stage that they meet. An empty table
-passes through every stage as an empty table.
+without a ``doc_id`` cannot be tracked and go in the first stage that they meet. Near copies and
+contaminated texts are dropped by id, together with any other row of that id. An empty table passes
+through every stage as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from callmetrics.llm.decontamination import find_benchmark_passages
 from callmetrics.llm.digest_index import DigestIndex, kept_rows
 from callmetrics.llm.jaccard_join import similarity_classes
 from callmetrics.llm.jobs import packing_plan, read_table
-from callmetrics.llm.language import identify_languages, learn_languages
+from callmetrics.llm.language import keep_identified, learn_languages
 from callmetrics.llm.vocabularies import (
     MULTILINGUAL_PIECES,
     WORD_TOKENIZER,
@@ -28,10 +29,11 @@ SEQUENCE_TOKENS = 2048
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that have no letter, or no language that is more likely than not.
 
-    The languages are learned from the documents' own labels, so without any label none is known.
+    The languages are learned from the documents' own labels. Without any, all texts with a letter
+    stay.
     """
     model = learn_languages(docs, read_pieces(tokenizer_path(MULTILINGUAL_PIECES)))
-    return _without(docs, identify_languages(docs, model).where(f"score < {MIN_LANGUAGE_SCORE}"))
+    return keep_identified(docs.dropna(subset="doc_id"), model, MIN_LANGUAGE_SCORE)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

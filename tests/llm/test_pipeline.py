@@ -8,9 +8,10 @@ import pytest
 
 import corpus_pipeline
 from callmetrics.sources.scratch import materialize
-from tests.llm.support import documents, invented_words
+from tests.llm.support import ODD_TEXTS, documents, invented_words
 from tests.support.compare import assert_same_rows
 
+LABEL = ", lang string"
 DICE = random.Random(14)
 ESSAY, QUESTION = invented_words(DICE, 200), invented_words(DICE, 15)
 
@@ -36,7 +37,7 @@ def test_each_stage_drops_what_it_is_there_for(spark, folder):
     }
     rows = [(doc_id, text, "ap") for doc_id, text in texts.items()]
     rows += [(40, "xyz zyx", "xz"), (40, "xyz zyx", "xz"), (41, "zyx", None), (None, "xy", "xz")]
-    docs = documents(spark, rows, ", lang string")
+    docs = documents(spark, rows, LABEL)
     columns, left = docs.dtypes, [row[0] for row in rows]
 
     *filters, (_, pack) = corpus_pipeline.STAGES
@@ -56,7 +57,25 @@ def test_every_text_stays_once_although_ids_repeat(spread, folder):
     assert_same_rows(kept.select("doc_id", "text"), expected)
 
 
+@pytest.mark.parametrize("lang", ["ap", None])
+def test_languages_are_judged_row_by_row_without_a_shuffle(spread, folder, lang):
+    clean = [(1, " ".join(ESSAY)), (2, "é")]
+    rows = [(*row, lang) for row in [*clean, (1, None), (2, "123"), (3, ""), (None, "abc")]]
+    docs = materialize(documents(spread, rows, LABEL))
+    kept = corpus_pipeline.keep_known_languages(spread, docs, folder)
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(kept.select("doc_id", "text"), clean)
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_a_stage_takes_odd_rows_that_no_earlier_one_has_removed(spark, folder, name, stage):
+    rows = [(n, text, None) for n, text in enumerate(ODD_TEXTS * 2)]
+    rows += [*rows[:4], (None, None, None), (99, " ".join(ESSAY), "ap")]
+    ids = {row.doc_id for row in stage(spark, documents(spark, rows, LABEL), folder).collect()}
+    assert 99 in ids and None not in ids
+
+
 def test_an_empty_corpus_gives_an_empty_plan(spark, folder):
-    documents(spark, [], ", lang string").write.parquet(f"{folder}/documents.parquet")
+    documents(spark, [], LABEL).write.parquet(f"{folder}/documents.parquet")
     plan = corpus_pipeline.run(spark, folder)
     assert plan.isEmpty() and {"doc_id", "sequence_id", "offset"} <= set(plan.columns)
