@@ -4,7 +4,7 @@ Each language is a probability for every piece of one fixed vocabulary. A word c
 pieces in many ways, and its probability is the sum over all of them, found by the forward
 algorithm. No piece reaches across two words, so a text's probability is the product over its words.
 The piece probabilities are learned by expectation-maximisation; see Kudo, "Subword Regularization"
-(2018).
+(2018). One more model, to which all pieces are equally likely, stands for whatever was not learned.
 """
 
 from collections.abc import Iterator, Sequence
@@ -42,6 +42,9 @@ MAX_LANGUAGES = 1000
 # The share of every language's probability that is spread evenly over all pieces.
 _SMOOTHING = 1e-3
 
+# The odds beforehand that a text is in none of the learned languages rather than in a given one.
+_UNKNOWN_ODDS = 1e-3
+
 # How many forward sums, one per byte and language, a task holds at once.
 _LATTICE_CELLS = 1 << 19
 
@@ -130,21 +133,24 @@ class LanguageModel(NamedTuple):
     weights: np.ndarray  # log probabilities: a row per piece and a column per language
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """Per text and language."""
+        """Per text and language, and in a last column under an even choice of pieces."""
         words = _letter_words(texts)
         distinct, owners = words.distinct.to_pylist(), words.owners()
-        by_word = np.zeros((len(self.languages), len(distinct)), np.float32)
-        for block in _blocks(distinct, len(self.languages)):
-            by_word[:, block] = Lattice(self.trie, distinct[block]).log_likelihoods(self.weights).T
+        weights = np.pad(self.weights, [(0, 0), (0, 1)], constant_values=-np.log(len(self.weights)))
+        by_word = np.zeros((weights.shape[1], len(distinct)), np.float32)
+        for block in _blocks(distinct, len(by_word)):
+            by_word[:, block] = Lattice(self.trie, distinct[block]).log_likelihoods(weights).T
         return np.array([np.bincount(owners, own[words.codes], len(texts)) for own in by_word]).T
 
     def identify(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
         """Per text, the likeliest language and its probability."""
         if not self.languages:
             return pa.repeat(UNDETERMINED, len(texts)), pa.repeat(0.0, len(texts))
-        scores = self.log_likelihoods(texts)
-        best = pa.array(self.languages).take(scores.argmax(1))
-        certainty = 1 / np.exp(scores - scores.max(1, keepdims=True)).sum(1)
+        scores = self.log_likelihoods(texts).astype(np.float64)
+        scores[:, -1] += np.log(_UNKNOWN_ODDS)
+        learned = scores[:, :-1]
+        best = pa.array(self.languages).take(learned.argmax(1))
+        certainty = np.exp(-np.logaddexp.reduce(scores - learned.max(1, keepdims=True), axis=1))
         has_letter = pc.match_substring_regex(texts, _LETTER)
         return pc.if_else(has_letter, best, UNDETERMINED), pc.if_else(has_letter, certainty, 0.0)
 
@@ -188,8 +194,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per row, ``doc_id``, the likeliest language ``lang_pred`` and its probability ``score``.
 
     All languages are equally likely beforehand, and the first in the alphabet wins a tie. A text
-    that is null or has no letter is ``und`` with score 0, as is every text if the model knows no
-    language. Each row is judged on its own, so null and repeated ids come back as they are.
+    that none of them explains better than chance does, such as one in another script, gets the
+    nearest of them and a score near 0.
+
+    A text that is null or has no letter is ``und`` with score 0, as is every text if the model
+    knows no language. Each row is judged on its own, so null and repeated ids come back unchanged.
     """
     shared = Shared(docs.sparkSession, model)
 

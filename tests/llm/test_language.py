@@ -1,5 +1,6 @@
 """Language identification."""
 
+import base64
 import math
 import random
 from collections import Counter
@@ -7,8 +8,15 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from callmetrics.llm.jobs import document_languages
-from callmetrics.llm.language import Lattice, PieceTrie, identify_languages, learn_languages
+from callmetrics.llm.jobs import document_languages, read_table
+from callmetrics.llm.language import (
+    Lattice,
+    PieceTrie,
+    identify_languages,
+    keep_identified,
+    learn_languages,
+)
+from callmetrics.llm.vocabularies import MULTILINGUAL_PIECES, read_pieces, tokenizer_path
 from tests.llm.support import ODD_TEXTS, documents, invented_words, sample_dir, sample_rows
 from tests.support.compare import tuples
 
@@ -47,6 +55,24 @@ def test_held_out_documents_are_identified(spark):
     assert all(0 <= score <= 1 for *_, score in found)
 
 
+def test_texts_in_no_learned_language_are_rejected_and_all_others_kept(spark):
+    docs = read_table(spark, sample_dir("sf0.1"))
+    vocabulary = read_pieces(tokenizer_path(MULTILINGUAL_PIECES))
+    model = learn_languages(docs.where("doc_id % 4 != 0"), vocabulary)
+    # These sentences and the encoded noise are made up for the test.
+    foreign = [
+        "Вечером мы долго гуляли по берегу реки и говорили о книгах.",
+        "今天早上我们在河边散步，然后一起去图书馆看书。",
+        "Το πρωί περπατήσαμε δίπλα στο ποτάμι.",
+        "Wieczorem długo spacerowaliśmy brzegiem rzeki i rozmawialiśmy o książkach.",
+        base64.b64encode(random.Random(3).randbytes(600)).decode(),
+    ]
+    asked = documents(spark, [(-1, text) for text in foreign]).select("doc_id", "text")
+    assert all(lang in model.languages for _, lang, _ in tuples(identify_languages(asked, model)))
+    kept = keep_identified(asked.union(docs.select("doc_id", "text")), model).select("doc_id")
+    assert sorted(tuples(kept)) == sorted(sample_rows("doc_id", scale="sf0.1"))
+
+
 def test_odd_rows_have_defined_results(spread):
     dice = random.Random(2)
     alphabets = {"ab": "ab", "xy": "xyé"}
