@@ -1,20 +1,24 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
-import re
 import struct
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from callmetrics.llm.texts import Columns, Memo, chunks, id_and_text, map_batches
+from callmetrics.llm.texts import Columns, chunks, id_and_text, map_batches
 from callmetrics.llm.vocabularies import LATIN_LETTERS, byte_level
 
 ID_BYTES = 4
 
-_PLAIN_WORD = re.compile(f"([{LATIN_LETTERS}]+)([.,;:!?]*)")
+# A word is encoded once for so much text.
+_CHUNK_BYTES = 20 << 20
+
+_PLAIN_WORD = f"^(?P<letters>[{LATIN_LETTERS}]+)(?P<marks>[.,;:!?]*)$"
+_NO_SEPARATOR = pa.scalar(b"", pa.large_binary())
 
 # A tokenizer that keeps case or white space, or splits words otherwise, shows it on this text.
 _PROBE = "The  GRÖSSTE café,\nisn't\tit?! McCoy's 1984 e-mail; unquestionably. "
@@ -24,7 +28,7 @@ class Encoder:
     """A tokenizer's ids for a UTF-8 text, as little-endian unsigned 32-bit integers.
 
     A byte-level tokenizer that lower-cases and drops white space encodes every word on its own, so
-    the ids of a word can be remembered. Any other tokenizer is given whole texts.
+    each distinct word is encoded once. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -32,25 +36,35 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._merge = self._tokenizer.model.tokenize
-        self._known = Memo(self._word, capacity=600_000)
-        self.by_word = self._word_by_word(_PROBE.encode()) == self._whole(_PROBE)
+        self.by_word = self._word_by_word(pa.array([_PROBE])) == [self._whole(_PROBE)]
 
     def encode(self, text: bytes) -> bytes:
-        return self._word_by_word(text) if self.by_word else self._whole(text.decode())
+        return self.encode_all(pa.array([text], pa.string()))[0]
+
+    def encode_all(self, texts: pa.Array) -> list[bytes]:
+        if self.by_word:
+            return self._word_by_word(texts)
+        return list(map(self._whole, texts.to_pylist()))
 
     def _whole(self, text: str) -> bytes:
         return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _word_by_word(self, text: bytes) -> bytes:
-        return b"".join(map(self._known.__getitem__, text.split()))
+    def _letters(self, text: str) -> bytes:
+        spelled = text if text.isascii() else byte_level(text)
+        return _packed([token.id for token in self._merge(spelled)])
+
+    def _word_by_word(self, texts: pa.Array) -> list[bytes]:
+        words = pc.ascii_split_whitespace(texts)
+        bounds, words = words.offsets, words.flatten().dictionary_encode()
+        ids = self._words(words.dictionary).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(bounds, ids), _NO_SEPARATOR).to_pylist()
 
-    def _word(self, word: bytes) -> bytes:
-        text = word.decode()
-        if not (plain := _PLAIN_WORD.fullmatch(text)):
-            return self._whole(text)
-        if (letters := plain[1].lower()) != text:
-            return self._known[letters.encode()] + self._known[plain[2].encode()]
-        return _packed([token.id for token in self._merge(byte_level(text))])
+    def _words(self, words: pa.Array) -> pa.Array:
+        """The letters of plain words need only be merged; the rest takes the whole tokenizer."""
+        letters, marks = pc.extract_regex(words, _PLAIN_WORD).flatten()
+        merged = _once_each(self._letters, pc.utf8_lower(letters.fill_null("")))
+        rest = _once_each(self._whole, pc.coalesce(marks, words))
+        return pc.binary_join_element_wise(merged, rest, _NO_SEPARATOR)
 
 
 def cut_into_pieces(
@@ -67,11 +81,10 @@ def cut_into_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         encoder = None
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, _CHUNK_BYTES):
             encoder, pieces = encoder or Encoder(shared.value), []
-            texts = chunk["text"].cast(pa.large_binary()).to_pylist()
-            for doc_id, text in zip(chunk["doc_id"].to_pylist(), texts):
-                ids = encoder.encode(text) + _packed([end_id])
+            for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encoder.encode_all(chunk["text"])):
+                ids += _packed([end_id])
                 for piece, start in enumerate(range(0, len(ids) // ID_BYTES, capacity)):
                     own = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
                     pieces.append((doc_id, piece, start, len(own) // ID_BYTES, own))
@@ -81,5 +94,11 @@ def cut_into_pieces(
     return map_batches(id_and_text(docs).dropna(subset="doc_id"), cut, schema)
 
 
+def _once_each(encode: Callable[[str], bytes], texts: pa.Array) -> pa.Array:
+    coded = texts.dictionary_encode()
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+    return pa.array(map(encode, distinct), pa.large_binary()).take(coded.indices)
+
+
 def _packed(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
