@@ -1,10 +1,11 @@
-"""Each operator as a job over the whole ``documents`` table of a folder.
+"""Each operator as a job over the whole ``documents``, ``pages`` or ``embeddings`` of a folder.
 
 The results are compact reports for auditing a corpus: long outputs, such as token ids or remaining
 texts, appear as checksums. Call the operators themselves to keep those outputs.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from callmetrics.llm.decontamination import find_benchmark_passages
 from callmetrics.llm.digest_index import DigestIndex
+from callmetrics.llm.infilling import fill_in_middle, restored_text
 from callmetrics.llm.jaccard_join import similarity_classes
 from callmetrics.llm.language import identify_languages, learn_languages
 from callmetrics.llm.packing import pack_pieces
@@ -29,8 +31,12 @@ from callmetrics.llm.vocabularies import (
     read_pieces,
     tokenizer_path,
 )
+from callmetrics.llm.web_archive import WebArchive, resolve_revisits
+from callmetrics.llm.whitening import exact_deviation, fit_whitening, quantized, whiten
+from callmetrics.plans.facts import DEFAULT_LOAD_TIME
 from callmetrics.sources.dataset import table_path
 from callmetrics.sources.output import output_folder
+from callmetrics.sources.scratch import materialize
 
 
 def exact_duplicates(
@@ -127,6 +133,62 @@ def token_counts(
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
+def archived_pages(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    captured_at: datetime = DEFAULT_LOAD_TIME,
+    revisit_from_bytes: int = 0,
+) -> DataFrame:
+    """Store every page in WARC bundles, equal payloads only once, and list what reads back."""
+    archive = WebArchive(spark, f"{output_folder(spark, data_dir, output_dir)}/web_archive")
+    archive.write(read_table(spark, data_dir, "pages"), captured_at, revisit_from_bytes)
+    sized = archive.records().withColumn("payload_bytes", F.length("payload").cast("long"))
+    records = materialize(sized.drop("payload", "url", "date"))
+    return resolve_revisits(records, "payload_bytes", "payload_digest").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def whitened_embeddings(
+    spark: SparkSession,
+    data_dir: str,
+    components: int = 16,
+    scale: int = 64,
+    offset: int = 1_000_000,
+) -> DataFrame:
+    """Whiten every embedding along the leading components, after rounding it down to integers."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    levels = embeddings.select("vec_id", quantized(scale, offset).alias("embedding"))
+    model = fit_whitening(levels, components)
+    return (
+        whiten(levels, model, deviation=exact_deviation(model))
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            F.lit(model.count).cast("long").alias("n"),
+            "deviation",
+            "whitened",
+            F.get(F.lit(model.explained).cast("array<double>"), "place").alias("explained"),
+            F.lit(model.identity_error).alias("identity_error"),
+        )
+    )
+
+
+def infilling_examples(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
+    """Rearrange most documents for fill-in-the-middle training, and show that each reads back."""
+    return fill_in_middle(read_table(spark, data_dir), seed).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(), 256).alias("restored_sha256"),
+    )
+
+
 JOBS = (
     exact_duplicates,
     near_duplicates,
@@ -138,6 +200,9 @@ JOBS = (
     leaked_secrets,
     token_counts,
     packed_sequences,
+    infilling_examples,
+    archived_pages,
+    whitened_embeddings,
 )
 
 
