@@ -8,6 +8,7 @@ library writes hold the four separately. Both layouts read alike.
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import product
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +51,7 @@ _COMPATIBLE = {
 }
 
 # Totals that exports hold in 32 bits and this library in 64. They are read as they are stored.
-_COUNTERS = {"providers": ("total_minutes",)}
+COUNTERS = {"providers": ("total_minutes",), "members": ("token_balance",)}
 
 
 @dataclass(frozen=True)
@@ -111,31 +112,35 @@ class Dataset(Tables):
     def __len__(self) -> int:
         return len(TABLES)
 
-    def _open(self, name: str) -> DataFrame:
-        stacked = _STACKED.get(name)
-        for folder in self._data_dirs:
-            if (rows := self._read(folder, name)) is not None:
-                return rows
-            if stacked and (rows := self._read(folder, stacked.export)) is not None:
-                own = rows.where(f"tag_kind = '{stacked.tag_kind}'")
-                return own.withColumnsRenamed(stacked.renamed).selectExpr(*TABLES[name].columns)
+    def files(self, name: str) -> DataFrame:
+        """One row for each file that the table is read from, with Spark's ``_metadata`` of it."""
+        path, _ = self._place(name)
+        return self._spark.read.format("binaryFile").load(path)
+
+    def _place(self, name: str) -> tuple[str, str]:
+        """The table's path, and the name of what is stored there."""
+        names = [name, _STACKED[name].export] if name in _STACKED else [name]
+        for folder, stored in product(self._data_dirs, names):
+            if folders.exists(self._spark, path := table_path(folder, stored)):
+                return path, stored
         raise FileNotFoundError(f"no table {name} in {', '.join(map(str, self._data_dirs))}")
 
-    def _read(self, folder: str, name: str) -> DataFrame | None:
-        path = table_path(folder, name)
-        version = folders.last_change(self._spark, path)
-        if version is None:
-            return None
-        schema = _verified_schema(self._spark, path, name, version)
-        return self._spark.read.schema(schema).parquet(path)
+    def _open(self, name: str) -> DataFrame:
+        path, stored = self._place(name)
+        schema = _verified_schema(self._spark, path, stored, folders.fingerprint(self._spark, path))
+        rows = self._spark.read.schema(schema).parquet(path)
+        if stored == name:
+            return rows
+        own = rows.where(f"tag_kind = '{_STACKED[name].tag_kind}'")
+        return own.withColumnsRenamed(_STACKED[name].renamed).selectExpr(*TABLES[name].columns)
 
 
 @lru_cache(maxsize=256)
-def _verified_schema(spark: SparkSession, path: str, name: str, version: tuple[int, int]) -> str:
+def _verified_schema(spark: SparkSession, path: str, name: str, version: int) -> str:
     """The schema to read a table with, once every file of this ``version`` of it has passed."""
     types = dict(STORED_TYPES[name])
     for file, found in _layouts(spark, path):
-        types.update((c, "bigint") for c in _COUNTERS.get(name, ()) if found.get(c) == "bigint")
+        types.update((c, "bigint") for c in COUNTERS.get(name, ()) if found.get(c) == "bigint")
         verify_types(file, found, types)
     return _as_schema(types)
 

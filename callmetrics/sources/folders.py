@@ -1,5 +1,10 @@
 """Paths and folders, on the same Hadoop file system that Spark reads through."""
 
+import uuid
+from urllib.parse import quote
+
+import pyarrow as pa
+import pyarrow.fs
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -20,13 +25,19 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
-def last_change(spark: SparkSession, path: str) -> tuple[int, int] | None:
-    """The modification time and size of ``path``, or None if there is nothing there."""
-    files, location = locate(spark, path)
-    if not files.exists(location):
-        return None
-    status = files.getFileStatus(location)
-    return status.getModificationTime(), status.getLen()
+def fingerprint(spark: SparkSession, path: str) -> int:
+    """A number that changes with the name, size or time of any file at or below ``path``.
+
+    Where Arrow cannot list the files, it is new every time.
+    """
+    try:
+        files, location = pyarrow.fs.FileSystem.from_uri(quote(qualified(spark, path), safe=":/@"))
+        found = [files.get_file_info(location)]
+        if not found[0].is_file:
+            found = files.get_file_info(pyarrow.fs.FileSelector(location, recursive=True))
+    except (OSError, pa.ArrowException):
+        return uuid.uuid4().int
+    return hash(frozenset((file.path, file.size, file.mtime_ns) for file in found))
 
 
 def child_names(spark: SparkSession, path: str) -> list[str]:

@@ -6,6 +6,7 @@ folder, which Parquet readers skip; how long to keep them is up to whoever runs
 """
 
 import uuid
+from collections.abc import Iterable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,11 +31,24 @@ def output_folder(spark: SparkSession, data_dir: str, output_dir: str | None) ->
     return str(output_dir).rstrip("/")
 
 
-def replace_folder(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Make ``rows`` the Parquet contents of ``path``."""
+def refuse_earlier_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> None:
+    """For jobs that erase: what they replaced would stay readable in ``_replaced``."""
+    if held := [name for name in names if folders.exists(spark, table_path(folder, name))]:
+        raise FileExistsError(f"{folder} already holds {', '.join(held)}; erase into a new folder")
+
+
+def replace_folder(
+    rows: DataFrame,
+    path: str,
+    partition_by: str | None = None,
+    file_format: str = "parquet",
+    **options: object,
+) -> None:
+    """Make ``rows`` the contents of ``path``, written with Spark's ``options`` for the format."""
     spark = rows.sparkSession
     target = _beside(path, "_incoming") if folders.exists(spark, path) else path
-    rows.write.option(_MARK_SUCCESS, True).parquet(target, partitionBy=partition_by)
+    writer = rows.write.option(_MARK_SUCCESS, True).options(**options)
+    writer.save(target, file_format, partitionBy=partition_by)
     if target != path:
         retire(spark, path)
         folders.move(spark, target, path)

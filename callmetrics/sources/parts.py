@@ -5,16 +5,17 @@ again replaces its own part, and a part whose write did not finish is not read.
 divided into ``zone`` folders, so that a step reads only the zones that it touches.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callmetrics.sources import folders
-from callmetrics.sources.output import replace_folder
+from callmetrics.sources.output import replace_folder, retire
 
 PART = "part"
 REMOVED = "removed"
+WEIGHT = "weight"
 ZONE = "zone"
 
 
@@ -29,6 +30,12 @@ def in_zones_of(rows: DataFrame, id_column: str) -> Column:
     return F.col(ZONE).isin(zones) & (F.col(id_column) >= F.lit(lowest))
 
 
+def with_ids_of(rows: DataFrame, id_column: str) -> Callable[[DataFrame], DataFrame]:
+    """Narrows a table in ``id_zone`` folders to the ids of the stored ``rows``."""
+    ids, nearby = rows.select(id_column).distinct(), in_zones_of(rows, id_column)
+    return lambda stored: stored.where(nearby).join(ids, id_column, "left_semi")
+
+
 class AppendTable:
     """A table to which each step adds rows. ``schema`` is in DDL form."""
 
@@ -37,8 +44,14 @@ class AppendTable:
         self._path = path
         self._schema = f"{schema}, {PART} bigint"
 
-    def write(self, rows: DataFrame, part: int, partition_by: str | None = None) -> None:
-        replace_folder(rows, self._folder(part), partition_by)
+    def write(
+        self, rows: DataFrame, part: int, partition_by: str | None = None, **options: object
+    ) -> None:
+        replace_folder(rows, self._folder(part), partition_by, **options)
+
+    def retire(self, parts: Iterable[int]) -> None:
+        for part in parts:
+            retire(self._spark, self._folder(part))
 
     def parts(self, before: int | None = None) -> list[int]:
         """The finished parts in order. Steps run one by one, so only the last can be unfinished."""
@@ -124,3 +137,46 @@ class UpsertTable:
             table.write(rows, part)
         else:
             table.write(rows.withColumn(ZONE, self._zone).hint("rebalance", ZONE), part, ZONE)
+
+
+class CountedTable:
+    """A multiset: distinct rows with a ``weight``, to which each step adds signed weights.
+
+    A step writes only its own changes and readers add them up, from the last of the snapshots that
+    are taken every ``snapshot_every`` steps. Rows lie in zones by ``id_column``; those in which it
+    is null are not kept.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, id_column: str, snapshot_every: int = 50
+    ) -> None:
+        schema = f"{schema}, {WEIGHT} bigint, {ZONE} int"
+        self._id_column = id_column
+        self._snapshot_every = snapshot_every
+        self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
+        self._changes = AppendTable(spark, f"{path}/changes", schema)
+
+    def add(self, rows: DataFrame, part: int) -> DataFrame:
+        """Store one step's signed rows, and return them as stored."""
+        self._write(self._changes, rows.dropna(subset=self._id_column), part)
+        if (part + 1) % self._snapshot_every == 0 and part not in self._snapshots.parts():
+            self._write(self._snapshots, self.read(part + 1), part)
+        return self._changes.read([part]).drop(PART, ZONE)
+
+    def read(
+        self, before: int, narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The rows whose weight was not zero when step ``before`` began."""
+        snapshot = self._snapshots.parts(before)[-1:]
+        since = [part for part in self._changes.parts(before) if part > max(snapshot, default=-1)]
+        signed = self._snapshots.read(snapshot).unionByName(self._changes.read(since))
+        return (
+            (narrow(signed) if narrow else signed)
+            .groupBy(*signed.drop(PART, ZONE, WEIGHT).columns)
+            .agg(F.sum(WEIGHT).alias(WEIGHT))
+            .where(f"{WEIGHT} != 0")
+        )
+
+    def _write(self, table: AppendTable, rows: DataFrame, part: int) -> None:
+        zoned = rows.withColumn(ZONE, id_zone(self._id_column))
+        table.write(zoned.hint("rebalance", ZONE), part, ZONE)

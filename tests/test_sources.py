@@ -11,7 +11,7 @@ import pytest
 from callmetrics.plans.reports import typed_scan
 from callmetrics.sources import Dataset, SchemaError
 from callmetrics.sources.output import append_to_table, replace_table
-from callmetrics.sources.parts import AppendTable, UpsertTable, id_zone, in_zones_of
+from callmetrics.sources.parts import AppendTable, CountedTable, UpsertTable, id_zone, in_zones_of
 from callmetrics.sources.scratch import Snapshots, materialize, shared_root, workspace
 from tests.support.compare import assert_same_rows, frame, tuples
 from tests.support.exports import NOON, add_file, read_table
@@ -46,6 +46,15 @@ def test_a_file_that_does_not_fit_is_refused_by_name(spark, export, change, comp
         typed_scan(spark, folder)
 
 
+def test_a_file_that_is_rewritten_in_place_is_checked_again(spark, export):
+    folder = export(members=[MEMBER])
+    add_file(folder, "members", [MEMBER])
+    assert Dataset(spark, folder)["members"].count() == 2
+    rewrite_members(folder, lambda rows: rows.drop(["token_balance"]), "file001.parquet")
+    with pytest.raises(SchemaError, match="file001.parquet: token_balance is missing"):
+        Dataset(spark, folder)["members"]
+
+
 def test_narrower_integers_and_extra_columns_are_accepted(spark, export):
     folder = export(members=[MEMBER])
     rewrite_members(folder, lambda rows: retyped("id", pa.int32())(rows).append_column("x", [[0]]))
@@ -126,6 +135,15 @@ def test_upserts_and_removals_survive_snapshots(spark, out):
     assert snapshots == {"part=-1", "part=1", "part=3"}
 
 
+def test_signed_weights_add_up_across_snapshots_and_repeated_steps(spark, out):
+    table = CountedTable(spark, out, "id bigint, word string", "id", snapshot_every=2)
+    steps = [[(1, "a", 2), (1, None, 1)], [(1, "a", -1), (2**40, "b", 1)], [(1, None, -1)]]
+    for number in (0, 1, 1, 2):
+        table.add(frame(spark, "id bigint, word string, weight bigint", steps[number]), number)
+    assert_same_rows(table.read(before=1), steps[0])
+    assert_same_rows(table.read(before=3), [(1, "a", 1), (2**40, "b", 1)])
+
+
 def test_a_step_opens_only_the_zones_of_its_ids(spark, out):
     table = UpsertTable(spark, out, "id bigint", ["id"], snapshot_every=2, zone=id_zone("id"))
     for part in range(3):
