@@ -1,11 +1,14 @@
 """First come, first served among claimants that each need several keys at once."""
 
+from functools import partial
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callmetrics.operators.frames import stack
 from callmetrics.operators.joins import lookup
-from callmetrics.sources.scratch import Snapshots
+from callmetrics.sources.scratch import Snapshots, Workspace, workspace
 
 
 def losing_claimants(claims: DataFrame) -> DataFrame:
@@ -17,16 +20,19 @@ def losing_claimants(claims: DataFrame) -> DataFrame:
     Only contested keys take part. Each pass lets everyone win who is first in line for all their
     keys and strikes out their rivals, until nobody waits; see Blelloch, Fineman and Shun, "Greedy
     Sequential Maximal Independent Set and Matching are Parallel on Average" (2012). Any number of
-    rivals for one key take one pass. A chain, in which each waits for the one before, takes a pass
-    for every second link.
+    rivals for one key take one pass. A chain, in which each waits for the one before, is followed
+    by pointer jumping, in logarithmically many passes.
     """
     states = Snapshots(claims.sparkSession)
     contested = claims.groupBy("queue", "key").count().where("count > 1")
     state = states.save(
         lookup(claims, contested, ["queue", "key"], "left_semi").withColumn("lost", F.lit(False))
     )
-    while not (waiting := state.where("NOT lost")).isEmpty():
-        state = states.save(stack(_after_one_pass(waiting), state.where("lost")))
+    with workspace(claims.sparkSession) as work:
+        for step in cycle([_after_one_pass, partial(_after_following_chains, work)]):
+            if (waiting := state.where("NOT lost")).isEmpty():
+                break
+            state = states.save(stack(step(waiting), state.where("lost")))
     return state.select("queue", "claimant").distinct()
 
 
@@ -43,3 +49,34 @@ def _after_one_pass(waiting: DataFrame) -> DataFrame:
         .agg(F.bool_or("lost").alias("lost"))
     )
     return lookup(waiting.drop("lost"), outcomes, who, "inner")
+
+
+def _after_following_chains(work: Workspace, waiting: DataFrame) -> DataFrame:
+    """The same claims, marked ``lost`` if they are an odd number of links behind a sure winner.
+
+    A claimant with a single rival ``ahead`` wins exactly if that rival loses. Each pass makes it
+    look twice as far, until it sees the start of its chain, which is ``sure`` to win if nobody is
+    ahead of it and undecided if several are.
+    """
+    who, line = ["queue", "claimant"], ["queue", "key"]
+    heads = waiting.groupBy(*line).agg(F.min("claimant").alias("head"))
+    placed = lookup(waiting, heads, line, "inner")
+    behind = placed.where("claimant != head")
+    seconds = behind.groupBy(*line).agg(F.min("claimant").alias("second"))
+    rival = "nullif(head, claimant)"
+    several = f"bool_or(claimant > second) OR min({rival}) != max({rival})"
+    sure = f"CASE WHEN count({rival}) = 0 THEN true WHEN {several} THEN false END AS sure"
+    links = work.store(
+        lookup(placed, seconds, line)
+        .groupBy(*who)
+        .agg(F.expr(f"min({rival}) AS ahead"), F.expr(sure))
+        .selectExpr("*", "sure IS NULL AS odd")
+    )
+    while not (looking := links.where("sure IS NULL")).isEmpty():
+        targets = links.selectExpr("queue", "claimant AS ahead", "struct(ahead, sure, odd) AS its")
+        further = lookup(looking, targets, ["queue", "ahead"], "inner").selectExpr(
+            *who, "its.ahead", "its.sure", "odd != its.odd AS odd"
+        )
+        links = work.store(stack(further, links.where("sure IS NOT NULL")), replacing=links)
+    outcomes = links.selectExpr(*who, "sure AND odd AS lost")
+    return lookup(waiting.drop("lost"), outcomes, who, "inner")

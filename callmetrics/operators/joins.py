@@ -8,6 +8,10 @@ from pyspark.sql.types import IntegralType
 
 _ROUTE = "_route"
 
+# A Bloom filter that keeps the three bits of a key in one of at most so many 64-bit cells.
+_FILTER_CELLS = 1 << 19
+_FILTER_SHIFTS = (40, 46, 52)
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
@@ -33,6 +37,21 @@ def lookup(
     return rows.withColumn(_ROUTE, route).join(routed, compared, how).drop(_ROUTE)
 
 
+def possibly_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` whose values of the columns of ``keys`` occur there, and by chance a few others.
+
+    ``rows`` is only scanned, however many keys there are: they are folded into a Bloom filter of
+    bounded size, which is broadcast. Beyond a few million keys it lets ever more rows through, but
+    it never loses one. Null equals null, and the columns must have the same types on both sides.
+    """
+    code = f"xxhash64({', '.join(keys.columns)})"
+    cell = F.expr(f"{code} & {_FILTER_CELLS - 1}")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(({code} >> {n}) & 63))" for n in _FILTER_SHIFTS))
+    cells = keys.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits"))
+    tested = rows.withColumn("_cell", cell).join(F.broadcast(cells), "_cell")
+    return tested.where(bits.bitwiseAND(F.col("_bits")) == bits).drop("_cell", "_bits")
+
+
 def flag_present(rows: DataFrame, **held: DataFrame) -> DataFrame:
     """Add a flag per keyword: whether the row's values of that table's columns occur in it.
 

@@ -11,13 +11,14 @@ import pytest
 from callmetrics.operators.claims import losing_claimants
 from callmetrics.operators.frames import repeat_rows
 from callmetrics.operators.intervals import count_within, occupancy
-from callmetrics.operators.joins import flag_present
+from callmetrics.operators.joins import flag_present, possibly_in
 from callmetrics.operators.kmeans import fit_kmeans
 from callmetrics.operators.outliers import tail_scores
 from callmetrics.operators.ranking import quantile, with_cumulative_counts, with_ranks
 from callmetrics.operators.running import as_of, numbered, running
 from callmetrics.operators.sessions import sessionize
 from callmetrics.operators.similarity import similar_sets
+from callmetrics.sources.scratch import Workspace
 from tests.support.compare import assert_same_rows, frame, tuples
 from tests.support.exports import at
 
@@ -162,6 +163,24 @@ def test_a_losing_claimant_blocks_nobody(spread, dice):
     assert_same_rows(losing_claimants(data), losers)
 
 
+def test_a_chain_of_a_thousand_rivals_takes_few_passes(spark, monkeypatch):
+    passes, store = [], Workspace.store
+    monkeypatch.setattr(Workspace, "store", lambda *a, **k: passes.append(1) or store(*a, **k))
+    claims = [("a", n, key) for n in range(1000) for key in (n, n + 1)]
+    losers = losing_claimants(frame(spark, "queue string, claimant int, key int", claims))
+    assert_same_rows(losers, [("a", n) for n in range(1, 1000, 2)])
+    assert len(passes) <= 20
+
+
+def test_a_bloom_filter_loses_no_row_lets_few_others_through_and_moves_none(spread):
+    rows = spread.range(300_000).selectExpr("nullif(id, 30) AS k")
+    keys = rows.where("k % 3 = 0 OR k IS NULL")
+    passed = possibly_in(rows, keys)
+    assert keys.exceptAll(passed).isEmpty() and passed.count() < 101_000
+    plan = passed._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.partition("BroadcastExchange")[0]
+
+
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(3, 10), Fraction(1)])
 def test_no_similar_pair_is_lost(spread, dice, threshold):
     circles = [range(first, first + 8) for first in range(0, 30, 6)]
