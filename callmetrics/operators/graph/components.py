@@ -65,7 +65,7 @@ def cyclic_components(edges: DataFrame) -> DataFrame:
             unsettled = labels.where("upstream != downstream").select("node", *both)
             tails = lookup(rest, unsettled.toDF("src", *both), "src", "inner")
             inside = lookup(tails, unsettled.toDF("dst", *both), ["dst", *both], "left_semi")
-            rest = work.store(inside.select("src", "dst"), replacing=rest)
+            rest = _without_dead_ends(work, work.store(inside.select("src", "dst"), replacing=rest))
         label = F.expr("coalesce(min(home), min(alone)) AS label")
         return _describe(materialize(stack(*found).groupBy("node").agg(label)))
 
@@ -74,7 +74,7 @@ def _trimmed(work: Workspace, edges: DataFrame) -> DataFrame | None:
     """Drop the edges of nodes that lack a way in or a way out; None if no edge is left.
 
     This is repeated while it pays. A long chain would lose only its ends each time, and is left to
-    the labels, which cut it in the middle.
+    ``_without_dead_ends``.
     """
     before = float("inf")
     while True:
@@ -93,6 +93,32 @@ def _trimmed(work: Workspace, edges: DataFrame) -> DataFrame | None:
         before = left
 
 
+def _without_dead_ends(work: Workspace, edges: DataFrame) -> DataFrame:
+    """Drop the nodes whose only way onwards, or only way back, runs into a dead end.
+
+    Each pass makes a node look twice as far. Once a pass settles none, the rest go round a cycle.
+    """
+    if edges.isEmpty():
+        return edges
+    ways = "stack(4, src, true, dst, dst, true, NULL, dst, false, src, src, false, NULL)"
+    dead = "CASE WHEN count(next) = 0 THEN true WHEN min(next) != max(next) THEN false END AS dead"
+    paths = work.store(
+        edges.selectExpr(f"{ways} AS (node, onwards, next)")
+        .groupBy("node", "onwards")
+        .agg(F.min("next").alias("next"), F.expr(dead))
+    )
+    before = float("inf")
+    while 0 < (left := (unsettled := paths.where("dead IS NULL")).count()) < before:
+        targets = paths.selectExpr("node AS next", "onwards", "next AS beyond", "dead")
+        jumped = lookup(unsettled.drop("dead"), targets, ["next", "onwards"], "inner")
+        further = jumped.selectExpr("node", "onwards", "beyond AS next", "dead")
+        paths, before = work.store(stack(further, paths.dropna(subset="dead")), paths), left
+    gone = paths.where("dead").select("node")
+    for end in ("src", "dst"):
+        edges = lookup(edges, gone.toDF(end), end, "left_anti")
+    return work.store(edges)
+
+
 def _reach_labels(work: Workspace, edges: DataFrame) -> DataFrame:
     """Per ``node``, the lowest node ``upstream`` and the lowest ``downstream``, itself included."""
     nodes = edges.selectExpr("explode(array(src, dst)) AS node").distinct()

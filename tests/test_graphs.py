@@ -94,7 +94,7 @@ def test_cycles_are_told_apart_from_the_paths_between_them(spread):
     [
         pytest.param(list(pairwise([*range(1000), 0])), 1000, 40, id="ring"),
         pytest.param(both_ways(list(pairwise(range(1000)))), 1000, 40, id="two-way chain"),
-        pytest.param(list(pairwise(range(1000))), 0, 150, id="chain"),
+        pytest.param(list(pairwise(range(1000))), 0, 40, id="chain"),
     ],
 )
 def test_a_thousand_hops_take_far_fewer_passes(spark, monkeypatch, edges, members, most_passes):
