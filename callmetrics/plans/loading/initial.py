@@ -25,11 +25,18 @@ def assign_new_ids(tables: Tables) -> DataFrame:
 
 
 def renumber(rows: DataFrame, table: Table, id_maps: Tables) -> DataFrame:
-    """``rows`` with their own new id and those of their parents."""
-    for column, owner in _id_columns(table).items():
+    """``rows`` with their own new id and those of their parents.
+
+    The ids are exchanged apart from the other columns, so those are shuffled only once.
+    """
+    owners = _id_columns(table)
+    exported = {f"exported_{column}": F.col(column) for column in table.primary_key.columns}
+    keys = rows.select(*owners).withColumns(exported)
+    for column, owner in owners.items():
         ids = id_maps[owner].selectExpr(f"exported_id AS {column}", "new_id")
-        rows = lookup(rows, ids, column, "inner").withColumn(column, F.col("new_id")).drop("new_id")
-    return rows.select(*table.columns)
+        keys = lookup(keys, ids, column, "inner").withColumn(column, F.col("new_id")).drop("new_id")
+    rest = rows.withColumns(exported).drop(*owners)
+    return rest.join(keys, list(exported)).select(*table.columns)
 
 
 def initial_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from callmetrics.model.tables import ROOM_MESSAGES
 from callmetrics.operators.joins import lookup
 from callmetrics.operators.running import numbered
 from callmetrics.plans.integrity.violations import missing_parents, orphans
+from callmetrics.plans.loading.initial import renumber
 from callmetrics.plans.loading.rebuild import judge_alone
 from callmetrics.sources import Dataset
 from callmetrics.sources.scratch import materialize
@@ -72,6 +73,16 @@ def test_a_rebuild_scans_and_shuffles_the_message_texts_once(spark):
     assert plan.count("FileScan parquet [message_id") == 1
 
 
+def test_renumbering_shuffles_the_message_texts_once(spread):
+    messages = Dataset(spread, sample_dir("sf0.001"))["room_messages"]
+    ids = materialize(spread.range(3).selectExpr("id AS exported_id", "id AS new_id"))
+    id_maps = dict.fromkeys(["users", "rooms", "room_messages"], ids)
+    plan = plan_of(renumber(messages, ROOM_MESSAGES, id_maps))
+    above_texts, text_scan, *other_scans = plan.split("FileScan")
+    assert "message#" in text_scan and not any("message#" in scan for scan in other_scans)
+    assert above_texts.count("Exchange") == 1
+
+
 def test_a_lookup_between_two_aggregations_still_splits_a_busy_key(spark):
     small_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
