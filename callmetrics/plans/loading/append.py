@@ -10,7 +10,8 @@ A load takes three steps, each of which can be repeated after a stop:
 A batch with a receipt is closed. A row of it that arrives afterwards is a copy if its ``seq_no`` is
 in ``intake``. Otherwise it is kept there as ``late``, to be submitted again in a new batch.
 
-One writer at a time may use an output folder.
+Keys are looked up in ``key_index``, so a load reads only those stored files that are new since the
+one before. One writer at a time may use an output folder.
 """
 
 from collections.abc import Sequence
@@ -25,7 +26,14 @@ from callmetrics.model.tables import TIPS
 from callmetrics.operators.frames import concurrently, stack
 from callmetrics.operators.joins import flag_present, lookup
 from callmetrics.plans.facts import DEFAULT_LOAD_TIME
-from callmetrics.plans.loading.batches import ACCEPTED, BATCH, judge_batches
+from callmetrics.plans.loading.batches import (
+    ACCEPTED,
+    BATCH,
+    inspect_rows,
+    judge_batches,
+    key_conflicts,
+)
+from callmetrics.plans.loading.key_index import KeyIndex
 from callmetrics.plans.loading.submissions import inserts, parse, with_defaults
 from callmetrics.plans.reports.publish import refresh_views
 from callmetrics.sources import Dataset
@@ -65,6 +73,12 @@ class BatchLoader:
         """The data set with everything appended so far."""
         return Dataset(self._spark, self._folder, self._data_dir)
 
+    def key_index(self, targets: Sequence[Table]) -> KeyIndex:
+        """The keys that rows for ``targets`` may need or claim, as the tables hold them now."""
+        index = KeyIndex(self._spark, f"{self._folder}/key_index")
+        index.refresh(self.tables(), targets)
+        return index
+
     def rejected(self) -> DataFrame:
         """Every row that was not appended, as submitted, with its batch's verdict or ``late``."""
         refused = self.intake.read().where("destination = 'rejected'")
@@ -91,7 +105,7 @@ class BatchLoader:
             submitted, late = self._unseen(submitted)
 
         number = max(earlier_loads, default=-1) + 1
-        judged = judge_batches(submitted, self.tables(), targets, load_time)
+        judged = judge_batches(submitted, self.key_index(targets), targets, load_time)
         judged = stack(judged, late.withColumn("verdict", F.lit(LATE))).withColumns(
             {
                 "load_time": instant(load_time),
@@ -171,3 +185,20 @@ def append_tip_batches(
     loader.load(submitted.where(for_tips), [TIPS], load_time)
     first_new = loader.receipts.read().where(for_tips).agg(F.min("first_id")).first()[0]
     return loader.tables()[TIPS.name].where(F.col("id") >= F.lit(first_new))
+
+
+def submitted_key_conflicts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Tell submitters which of their rows name a missing parent or a key that is already taken.
+
+    One row per insert and broken rule, with the ``value`` as it is compared; rows with a fault of
+    their own are not looked up. Nothing is appended. Given the output folder of earlier loads, it
+    answers for the tables there, from their ``key_index``.
+    """
+    loader = BatchLoader(spark, data_dir, output_folder(spark, data_dir, output_dir))
+    submitted, targets = inserts(Dataset(spark, data_dir)["inbound_rows"]), list(TABLES.values())
+    _, findings = inspect_rows(submitted, targets, DEFAULT_LOAD_TIME)
+    return key_conflicts(findings, loader.key_index(targets)).selectExpr(
+        "seq_no", *BATCH, "rule_name", "fault", "substr(key, instr(key, ':') + 1) AS value"
+    )

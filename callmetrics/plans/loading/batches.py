@@ -7,16 +7,16 @@ together. Only batches that want the same key depend on each other.
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callmetrics.functions.rules import any_broken, key_text
-from callmetrics.model import TABLES, Key, RowRule, Table
+from callmetrics.functions.rules import any_broken
+from callmetrics.model import RowRule, Table
 from callmetrics.operators.claims import losing_claimants
 from callmetrics.operators.frames import stack
-from callmetrics.operators.joins import flag_present, lookup
+from callmetrics.operators.joins import lookup
+from callmetrics.plans.loading.key_index import KeyIndex, claimed_keys, own_key, parent_key
 from callmetrics.plans.loading.submissions import parse, with_defaults, with_new_ids
-from callmetrics.sources import Tables
 from callmetrics.sources.scratch import materialize
 
 BATCH = ["batch_id", "target_table"]
@@ -27,53 +27,63 @@ VERDICTS = ["malformed", "unconvertible", "rule", "orphan", "duplicate", ACCEPTE
 
 
 def judge_batches(
-    submitted: DataFrame, tables: Tables, targets: Sequence[Table], load_time: datetime
+    submitted: DataFrame, index: KeyIndex, targets: Sequence[Table], load_time: datetime
 ) -> DataFrame:
     """The distinct ``submitted`` inserts, each with its batch's ``verdict`` and its ``new_id``.
 
-    Parents must exist in ``tables``; rows accepted in the same load do not count as parents. Rows
+    Parents must be in the ``index``; rows accepted in the same load do not count as parents. Rows
     for a table that is not among ``targets`` are malformed.
     """
-    is_target = F.col("target_table").isin([table.name for table in targets])
-    staged = materialize(
-        submitted.distinct().withColumn("target", F.when(is_target, F.col("target_table"))),
-        partition_by="target",
-    )
-    findings = materialize(
-        stack(
-            staged.where("target IS NULL").selectExpr(*BATCH, "'malformed' AS fault"),
-            *(_inspect(staged.where(f"target = '{t.name}'"), t, load_time) for t in targets),
-        )
-    )
-    verdicts = materialize(_verdicts_alone(findings, _held_keys(tables, targets)))
-    if any(_claimed_keys(table) for table in targets):
+    staged, findings = inspect_rows(submitted, targets, load_time)
+    verdicts = materialize(_verdicts_alone(findings, index))
+    if any(claimed_keys(table) for table in targets):
         verdicts = _settle_rivals(verdicts, findings)
 
     judged = lookup(staged.drop("target"), verdicts, BATCH, "inner")
     accepted = judged.where(f"verdict = '{ACCEPTED}'").select(*BATCH, "seq_no")
-    ids = with_new_ids(accepted, tables, targets, ["batch_id", "seq_no"])
+    ids = with_new_ids(accepted, index.highest_ids(), targets, ["batch_id", "seq_no"])
     return judged.join(ids.select("seq_no", "new_id"), "seq_no", "left")
 
 
-def _claimed_keys(table: Table) -> Sequence[Key]:
-    """The keys that a submitter chooses. An assigned id cannot collide."""
-    return table.unique_keys if table.assigned_id else table.keys
+def inspect_rows(
+    submitted: DataFrame, targets: Sequence[Table], load_time: datetime
+) -> tuple[DataFrame, DataFrame]:
+    """The distinct rows, and for each its own ``fault`` and the ``keys`` it needs or claims."""
+    is_target = F.col("target_table").isin([table.name for table in targets])
+    staged = materialize(
+        submitted.distinct().withColumn("target", F.when(is_target, F.col("target_table"))),
+        partition_by="target",
+    )
+    findings = stack(
+        staged.where("target IS NULL").selectExpr(*BATCH, "seq_no", "'malformed' AS fault"),
+        *(_inspect(staged.where(f"target = '{t.name}'"), t, load_time) for t in targets),
+    )
+    return staged, materialize(findings)
 
 
-def _tagged(key: Key, value: Column) -> Column:
-    """A key's value marked with the key's name, so that all tables' keys can share one join."""
-    return F.concat(F.lit(f"{key.name}:"), value)
+def key_conflicts(findings: DataFrame, index: KeyIndex) -> DataFrame:
+    """Each ``key`` that makes an otherwise sound row an ``orphan`` or a stored row's duplicate."""
+    sound = findings.where("fault IS NULL")
+    wanted = sound.select(*BATCH, "seq_no", F.inline("keys"))
+    return (
+        lookup(wanted, index.held(wanted).withColumn("held", F.lit(True)), "key")
+        .where("claimed = (held IS TRUE)")
+        .withColumn("fault", F.expr("IF(claimed, 'duplicate', 'orphan')"))
+    )
 
 
 def _inspect(rows: DataFrame, table: Table, load_time: datetime) -> DataFrame:
-    """Per row: its own ``fault``, the parents it ``needs`` and the keys it ``claims``."""
-    needs = [_tagged(TABLES[k.parent].primary_key, F.expr(k.column)) for k in table.foreign_keys]
-    claims = [_tagged(key, key_text(table, key)) for key in _claimed_keys(table)]
+    needs = [(key.name, parent_key(key), False) for key in table.foreign_keys]
+    claims = [(key.name, own_key(table, key), True) for key in claimed_keys(table)]
+    keys = (
+        F.struct(F.lit(name).alias("rule_name"), key.alias("key"), F.lit(claimed).alias("claimed"))
+        for name, key, claimed in needs + claims
+    )
     return with_defaults(parse(rows, table), table, load_time).select(
         *BATCH,
+        "seq_no",
         F.coalesce("fault", F.when(any_broken(_submitter_rules(table)), "rule")).alias("fault"),
-        F.array(*needs).cast("array<string>").alias("needs"),
-        F.array(*claims).cast("array<string>").alias("claims"),
+        F.array(*keys).alias("keys"),
     )
 
 
@@ -81,31 +91,9 @@ def _submitter_rules(table: Table) -> list[RowRule]:
     return [rule for rule in table.row_rules if rule.column != table.assigned_id]
 
 
-def _held_keys(tables: Tables, targets: Sequence[Table]) -> DataFrame:
-    """Every stored ``key`` that a row for one of the targets could need or claim."""
-    holders = {key: table for table in targets for key in _claimed_keys(table)}
-    parents = (TABLES[key.parent] for table in targets for key in table.foreign_keys)
-    holders.update((parent.primary_key, parent) for parent in parents)
-    return stack(
-        *(
-            tables[table.name].select(_tagged(key, key_text(table, key)).alias("key"))
-            for key, table in holders.items()
-        )
-    )
-
-
-def _verdicts_alone(findings: DataFrame, held: DataFrame) -> DataFrame:
+def _verdicts_alone(findings: DataFrame, index: KeyIndex) -> DataFrame:
     """The ``verdict`` that each batch would get if it were the only one."""
-    wanted = (
-        findings.where("fault IS NULL")
-        .selectExpr(*BATCH, "stack(2, needs, false, claims, true) AS (keys, claimed)")
-        .selectExpr(*BATCH, "explode(keys) AS key", "claimed")
-    )
-    against_tables = (
-        flag_present(wanted, held=held)
-        .where("claimed = held")
-        .selectExpr(*BATCH, "IF(claimed, 'duplicate', 'orphan') AS fault")
-    )
+    against_tables = key_conflicts(findings, index).select(*BATCH, "fault")
     within_batch = (
         _claims(findings)
         .groupBy(*BATCH, "key")
@@ -123,7 +111,7 @@ def _verdicts_alone(findings: DataFrame, held: DataFrame) -> DataFrame:
 
 
 def _claims(findings: DataFrame) -> DataFrame:
-    return findings.where("fault IS NULL").selectExpr(*BATCH, "explode(claims) AS key")
+    return findings.where("fault IS NULL").select(*BATCH, F.inline("keys")).where("claimed")
 
 
 def _settle_rivals(verdicts: DataFrame, findings: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from callmetrics.model import TABLES
 from callmetrics.plans.facts import DEFAULT_LOAD_TIME
 from callmetrics.plans.loading.submissions import (
     default_text,
+    highest_ids,
     inserts,
     well_formed,
     with_new_ids,
@@ -110,4 +111,4 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive new ids for all submitted inserts, valid or not, in order of submission."""
     data = Dataset(spark, data_dir)
     submitted = inserts(data["inbound_rows"]).select("seq_no", "target_table").distinct()
-    return with_new_ids(submitted, data, TABLES.values(), ["seq_no"])
+    return with_new_ids(submitted, highest_ids(data), TABLES.values(), ["seq_no"])

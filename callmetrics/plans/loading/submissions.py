@@ -95,27 +95,32 @@ def with_defaults(parsed: DataFrame, table: Table, load_time: datetime) -> DataF
     )
 
 
+def highest_ids(tables: Tables) -> DataFrame:
+    """The ``highest`` assigned id of each ``target_table``."""
+    return stack(
+        *(
+            rows.selectExpr(f"'{name}' AS target_table", f"max({column}) AS highest")
+            for name, rows in tables.items()
+            if (column := TABLES[name].assigned_id)
+        )
+    )
+
+
 def with_new_ids(
-    rows: DataFrame, tables: Tables, targets: Iterable[Table], order: list[str]
+    rows: DataFrame, highest: DataFrame, targets: Iterable[Table], order: list[str]
 ) -> DataFrame:
-    """The rows whose target table assigns ids, with ``new_id`` continuing that table's numbering.
+    """The rows whose target table assigns ids, with ``new_id`` going on from its ``highest``.
 
     Ids follow ``order`` without gaps, however the rows are partitioned.
     """
-    id_columns = {table.name: table.assigned_id for table in targets if table.assigned_id}
-    if not id_columns:
+    numbering = [table.name for table in targets if table.assigned_id]
+    if not numbering:
         return rows.limit(0).withColumn("new_id", F.lit(None).cast("bigint"))
-    highest = stack(
-        *(
-            tables[name].selectExpr(f"'{name}' AS target_table", f"max({column}) AS highest")
-            for name, column in id_columns.items()
-        )
-    )
-    wanting = rows.where(F.col("target_table").isin(*id_columns))
+    wanting = rows.where(F.col("target_table").isin(numbering))
     # One row per model table, so the broadcast is bounded by the model.
     return (
         numbered(wanting, ["target_table"], order, "place")
-        .join(F.broadcast(highest), "target_table")
+        .join(F.broadcast(highest), "target_table", "left")
         .selectExpr(*rows.columns, "coalesce(highest, 0) + place AS new_id")
     )
 
