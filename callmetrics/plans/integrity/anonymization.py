@@ -12,11 +12,19 @@ from callmetrics.operators.joins import lookup
 from callmetrics.plans.facts import DEFAULT_LOAD_TIME, once
 from callmetrics.plans.reports.publish import refresh_views
 from callmetrics.sources import Dataset, Tables
-from callmetrics.sources.output import output_folder, replace_table
+from callmetrics.sources.output import output_folder, refuse_earlier_tables, replace_table
 from callmetrics.sources.scratch import materialize
 
 ERASED = "[erased]"
 
+# The columns to erase. They become null, or a placeholder where they are required.
+PERSONAL = {
+    "users": ("name", "email", "password", "phone"),
+    "members": ("nickname",),
+    "providers": ("display_name", "bio", "avatar_url"),
+    "room_messages": ("message", "media", "gift_data"),
+}
+
 
 def anonymize(tables: Tables, run_time: datetime) -> tuple[DataFrame, dict[str, DataFrame]]:
     """A summary per account marked deleted, and the four tables with that account's details erased.
@@ -28,22 +36,22 @@ def anonymize(tables: Tables, run_time: datetime) -> tuple[DataFrame, dict[str,
     accounts = materialize(users.where(marked).select("id", email).toDF("user_id", "email"))
     flags = accounts.selectExpr("user_id", "true AS marked")
 
-    def erased(name: str, *nulled: str, **replaced: Column) -> DataFrame:
+    def erased(name: str, **replaced: Column) -> DataFrame:
         rows = tables[name]
         if name == "users":
             flagged = rows.withColumn("marked", marked)
         else:
             flagged = lookup(rows, flags, "user_id")
-        values = dict.fromkeys(nulled, F.lit(None)) | replaced
+        values = dict.fromkeys(PERSONAL[name], F.lit(None)) | replaced
         changes = {c: F.when(F.col("marked"), new).otherwise(F.col(c)) for c, new in values.items()}
         return flagged.withColumns(changes).select(*rows.columns)
 
     hidden = {"message": F.lit(ERASED), "deleted_at": F.coalesce("deleted_at", instant(run_time))}
     rewritten = {
-        "users": erased("users", "name", "phone", email=email, password=F.lit(ERASED)),
-        "members": erased("members", "nickname"),
-        "providers": erased("providers", "display_name", "bio", "avatar_url"),
-        "room_messages": erased("room_messages", "media", "gift_data", **hidden),
+        "users": erased("users", email=email, password=F.lit(ERASED)),
+        "members": erased("members"),
+        "providers": erased("providers"),
+        "room_messages": erased("room_messages", **hidden),
     }
     return _summary(tables, accounts), rewritten
 
@@ -57,9 +65,11 @@ def anonymize_deleted_users(
     """Erase the personal details and chat texts of accounts marked deleted, removing no row.
 
     Writes ``users``, ``members``, ``providers`` and ``room_messages``. Running the job on those
-    changes nothing further.
+    changes nothing further. A folder that already holds one of the four is refused, since the
+    erased details would stay readable in it.
     """
     folder = output_folder(spark, data_dir, output_dir)
+    refuse_earlier_tables(spark, folder, PERSONAL)
     summary, rewritten = anonymize(Dataset(spark, data_dir), run_time)
     concurrently(spark, lambda name: replace_table(rewritten[name], folder, name), rewritten)
     refresh_views(spark, folder)

@@ -16,7 +16,7 @@ from callmetrics.operators.frames import concurrently, stack
 from callmetrics.operators.joins import lookup
 from callmetrics.plans.reports.publish import refresh_views
 from callmetrics.sources import Dataset, Tables
-from callmetrics.sources.output import output_folder, replace_table
+from callmetrics.sources.output import output_folder, refuse_earlier_tables, replace_table
 from callmetrics.sources.scratch import materialize
 
 
@@ -60,14 +60,14 @@ def delete_blockers(tables: Tables, parent: Table, candidates: DataFrame) -> Dat
     )
 
 
-def _marked_deleted(users: DataFrame) -> DataFrame:
+def marked_deleted(users: DataFrame) -> DataFrame:
     return users.where(matches("status", "deleted"))
 
 
 def restrict_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """What blocks erasing each account marked deleted, directly or through its provider role."""
     data = Dataset(spark, data_dir)
-    blockers = delete_blockers(data, USERS, _marked_deleted(data["users"]))
+    blockers = delete_blockers(data, USERS, marked_deleted(data["users"]))
     return blockers.withColumnRenamed("parent_id", "user_id")
 
 
@@ -107,6 +107,18 @@ def decide_deletions(tables: Tables, parent: Table, candidates: DataFrame) -> Da
     )
 
 
+def purge(spark: SparkSession, tables: Tables) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The outcome for each candidate of a clean-up, and the four tables as they are afterwards."""
+    asked = _clean_up_candidates(tables)
+    decided = concurrently(spark, lambda t: decide_deletions(tables, TABLES[t], asked[t]), asked)
+    outcomes, remaining = [], {}
+    for name, decisions in zip(asked, decided):
+        gone = decisions.where("outcome = 'deleted'").selectExpr("parent_id AS id")
+        remaining[name] = lookup(tables[name], gone, "id", "left_anti")
+        outcomes.append(decisions.selectExpr(f"'{name}' AS table_name", "*"))
+    return stack(*outcomes), remaining
+
+
 def purge_parents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Remove the dissolved rooms, cancelled calls and catalog tags that no row refers to.
 
@@ -114,19 +126,10 @@ def purge_parents(spark: SparkSession, data_dir: str, output_dir: str | None = N
     given, so a room whose last call goes in this run stays until the next.
     """
     folder = output_folder(spark, data_dir, output_dir)
-    data = Dataset(spark, data_dir)
-    asked = _clean_up_candidates(data)
-    decided = concurrently(spark, lambda t: (t, decide_deletions(data, TABLES[t], asked[t])), asked)
-
-    def purge(decision: tuple[str, DataFrame]) -> DataFrame:
-        name, outcomes = decision
-        gone = outcomes.where("outcome = 'deleted'").selectExpr("parent_id AS id")
-        replace_table(lookup(data[name], gone, "id", "left_anti"), folder, name)
-        return outcomes.selectExpr(f"'{name}' AS table_name", "*")
-
-    outcomes = concurrently(spark, purge, decided)
+    outcomes, remaining = purge(spark, Dataset(spark, data_dir))
+    concurrently(spark, lambda name: replace_table(remaining[name], folder, name), remaining)
     refresh_views(spark, folder)
-    return stack(*outcomes)
+    return outcomes
 
 
 def delete_users(tables: Tables, candidates: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
@@ -157,11 +160,13 @@ def cascade_delete(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Erase the accounts marked deleted, with their roles, unless other rows still refer to them.
 
     Writes ``users``, ``members`` and ``providers``. No other table changes, so
-    ``Dataset(spark, output_dir, data_dir)`` is the whole data set after the erasure.
+    ``Dataset(spark, output_dir, data_dir)`` is the whole data set after the erasure. A folder that
+    already holds one of the three is refused, since the erased rows would stay readable in it.
     """
     folder = output_folder(spark, data_dir, output_dir)
+    refuse_earlier_tables(spark, folder, ["users", "members", "providers"])
     data = Dataset(spark, data_dir)
-    outcomes, remaining = delete_users(data, _marked_deleted(data["users"]))
+    outcomes, remaining = delete_users(data, marked_deleted(data["users"]))
     concurrently(spark, lambda name: replace_table(remaining[name], folder, name), remaining)
     refresh_views(spark, folder)
     return outcomes

@@ -12,7 +12,7 @@ from callmetrics.operators.frames import concurrently
 from callmetrics.plans.loading.submissions import changes_to, default_value, last_setting, parse
 from callmetrics.plans.reports.providers import leg_totals
 from callmetrics.plans.reports.publish import refresh_views
-from callmetrics.sources import Dataset
+from callmetrics.sources import Dataset, Tables
 from callmetrics.sources.output import output_folder, replace_table
 from callmetrics.sources.scratch import materialize
 
@@ -72,6 +72,13 @@ def merge_changes(stored: DataFrame, changes: DataFrame, table: Table) -> DataFr
     )
 
 
+def merged_rosters(tables: Tables) -> DataFrame:
+    """One row per room and provider after all usable submitted changes, with its ``outcome``."""
+    changes = parse_changes(changes_to(tables["inbound_rows"], ROOM_PROVIDERS), ROOM_PROVIDERS)
+    stored = current_links(tables["room_providers"])
+    return merge_changes(stored, changes.where("fault IS NULL"), ROOM_PROVIDERS)
+
+
 def upsert_room_providers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -84,8 +91,7 @@ def upsert_room_providers(
     data = Dataset(spark, data_dir)
     submitted = changes_to(data["inbound_rows"], ROOM_PROVIDERS)
     changes = parse_changes(submitted, ROOM_PROVIDERS)
-    stored = current_links(data["room_providers"])
-    merged = materialize(merge_changes(stored, changes.where("fault IS NULL"), ROOM_PROVIDERS))
+    merged = materialize(merged_rosters(data))
 
     unusable = changes.where("fault IS NOT NULL").select(*submitted.columns, "fault").distinct()
     writes = [
