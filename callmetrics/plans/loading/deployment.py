@@ -1,10 +1,12 @@
-"""Tables and reports that outlast the job that made them.
+"""Tables, calculations and reports that outlast the job that made them.
 
-A deployment is a folder with the 13 tables and a table ``reports`` of SQL definitions. It needs no
-metastore: any session that knows the folder can attach it, and then sees every later load.
+A deployment is a folder with the 13 tables and a table of SQL ``definitions``. It needs no
+metastore: any session that knows the folder can attach it, and then sees every later load. Computed
+columns belong to the tables' views, so no load supplies them and they cover every row.
 """
 
 import re
+from collections.abc import Iterable
 from datetime import datetime
 
 import pyarrow as pa
@@ -16,7 +18,7 @@ from callmetrics.operators.frames import concurrently, stack
 from callmetrics.plans.facts import DEFAULT_LOAD_TIME
 from callmetrics.plans.loading.append import BatchLoader
 from callmetrics.plans.loading.submissions import inserts
-from callmetrics.plans.reports.definitions import DEFINITIONS
+from callmetrics.plans.reports.definitions import COMPUTED_COLUMNS, DEFINITIONS, FUNCTIONS
 from callmetrics.session import blank_session
 from callmetrics.sources import Dataset, folders
 from callmetrics.sources.dataset import table_path
@@ -29,25 +31,90 @@ _HEADLINES = {
     "member_room_activity": ("user_id", "total_tokens_spent"),
 }
 
+# Every call, leg and tip as SQL users see it, through each computed column and function.
+BILLING_CHECK = """
+SELECT 'audio_calls' AS table_name, string(id) AS row_key, duration_seconds AS computed,
+       validate_call_duration(duration_seconds) AS valid, bigint(NULL) AS clock_earn
+FROM audio_calls
+UNION ALL
+SELECT 'audio_call_providers', concat_ws('|', audio_call_id, provider_id), artist_earn,
+       validate_call_duration(duration_seconds),
+       compute_artist_earn(price_tokens, compute_call_duration(joined_at, left_at))
+FROM audio_call_providers
+UNION ALL
+SELECT 'tips', string(id), NULL, validate_tip_amount(tip_amount_tokens), NULL
+FROM tips
+"""
+
+# Each kind of definition may use those before it.
+_KINDS = ("function", "table", "report")
+
+
+def deploy(spark: SparkSession, data_dir: str, folder: str, database: str | None) -> BatchLoader:
+    """Replace the tables and definitions in ``folder``, and return the loader that adds to them."""
+    loader = BatchLoader(spark, data_dir, folder)
+    loader.start_over()
+    columns = {n: ", ".join(t.columns + COMPUTED_COLUMNS.get(n, [])) for n, t in TABLES.items()}
+    definitions = [
+        {"kind": kind, "name": name, "definition": text}
+        for kind, texts in zip(_KINDS, (FUNCTIONS, columns, DEFINITIONS))
+        for name, text in texts.items()
+    ]
+    stored = spark.createDataFrame(pa.Table.from_pylist(definitions)).coalesce(1)
+    replace_table(stored, folder, "definitions")
+    if database:
+        attach(spark, folder, database)
+    return loader
+
 
-def attach_reports(spark: SparkSession, folder: str, database: str | None = None) -> None:
-    """Make the reports that are deployed in ``folder`` queryable by name.
+def attach(
+    spark: SparkSession,
+    folder: str,
+    database: str | None = None,
+    names: Iterable[str] | None = None,
+) -> None:
+    """Make the functions, tables and reports that are deployed in ``folder`` usable by name.
 
-    They become views of this session, or of a ``database`` in Spark's catalog, where every session
-    that shares the catalog finds them.
+    They belong to this session, or to a ``database`` in Spark's catalog, where every session that
+    shares the catalog finds them. ``names`` picks some of them, along with whatever those use.
     """
     root = folders.qualified(spark, folder).replace("`", "``")
+    definitions = spark.read.parquet(table_path(folder, "definitions")).collect()
+    wanted = set(names or (name for _, name, _ in definitions))
+    for _, name, text in sorted(definitions, key=lambda row: -_KINDS.index(row.kind)):
+        if name in wanted:
+            wanted.update(re.findall(r"\w+", text))
+
+    session, create = spark, "CREATE OR REPLACE TEMPORARY"
     if database:
-        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+        session, create = blank_session(spark), "CREATE OR REPLACE"
+        session.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+        session.catalog.setCurrentDatabase(database)
+
+    def statement(kind: str, name: str, text: str) -> str:
+        if kind == "table":
+            text = f"SELECT {text} FROM parquet.`{table_path(root, name)}`"
+        return f"FUNCTION {name} {text}" if kind == "function" else f"VIEW {name} AS {text}"
 
-    def attach(report: tuple[str, str]) -> None:
-        name, definition = report
-        read = (table for table in TABLES if re.search(rf"\b{table}\b", definition))
-        sources = (f"{t} AS (SELECT * FROM parquet.`{table_path(root, t)}`)" for t in read)
-        view = f"VIEW {database}.{name}" if database else f"TEMPORARY VIEW {name}"
-        spark.sql(f"CREATE OR REPLACE {view} AS WITH {', '.join(sources)} {definition}")
+    for kind in _KINDS:
+        own = [row for row in definitions if row.kind == kind and row.name in wanted]
+        concurrently(session, lambda row: session.sql(f"{create} {statement(*row)}"), own)
 
-    concurrently(spark, attach, spark.read.parquet(table_path(folder, "reports")).collect())
+
+def deploy_sql_schema(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Give SQL users the 13 tables, both computed columns and the four calculations by name.
+
+    Replaces an earlier deployment in the folder. As proof, a new session that knows only the folder
+    lists every call, leg and tip with its computed column and whether its length or amount is
+    ``valid``. A leg also gets ``clock_earn``, the payout that its own two times would give.
+    """
+    folder = output_folder(spark, data_dir, output_dir)
+    deploy(spark, data_dir, folder, database)
+    reader = blank_session(spark)
+    attach(reader, folder, names=re.findall(r"\w+", BILLING_CHECK))
+    return _handed_over(reader.sql(BILLING_CHECK), spark, folder, "billing_check")
 
 
 def deploy_reports(
@@ -63,13 +130,7 @@ def deploy_reports(
     result has each report row's main figure before and after the load, read in new sessions.
     """
     folder = output_folder(spark, data_dir, output_dir)
-    loader = BatchLoader(spark, data_dir, folder)
-    loader.start_over()
-    definitions = pa.table({"name": list(DEFINITIONS), "definition": list(DEFINITIONS.values())})
-    replace_table(spark.createDataFrame(definitions), folder, "reports")
-    if database:
-        attach_reports(spark, folder, database)
-
+    loader = deploy(spark, data_dir, folder, database)
     before = _headlines(spark, folder, "value_before")
     loader.load(inserts(Dataset(spark, data_dir)["inbound_rows"]), list(TABLES.values()), load_time)
     after = _headlines(spark, folder, "value_after")
@@ -79,12 +140,17 @@ def deploy_reports(
 def _headlines(spark: SparkSession, folder: str, value: str) -> DataFrame:
     """Store what a session that knows only the folder reads in the reports just now."""
     reader = blank_session(spark)
-    attach_reports(reader, folder)
+    attach(reader, folder, names=_HEADLINES)
 
     def read(name: str) -> DataFrame:
         key, figure = _HEADLINES[name]
         shown = f"'{name}' AS report, {key} AS row_id, CAST({figure} AS {MONEY}) AS {value}"
         return reader.sql(f"SELECT {shown} FROM {name}")
 
-    figures = replace_table(stack(*concurrently(reader, read, _HEADLINES)), folder, value)
-    return spark.read.schema(figures.schema).parquet(table_path(folder, value))
+    return _handed_over(stack(*concurrently(reader, read, _HEADLINES)), spark, folder, value)
+
+
+def _handed_over(rows: DataFrame, spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Another session's ``rows``, stored as a table and read in this one."""
+    stored = replace_table(rows, folder, name)
+    return spark.read.schema(stored.schema).parquet(table_path(folder, name))

@@ -1,7 +1,46 @@
-"""The standing reports as Spark SQL over the model tables.
+"""The calculations, computed columns and standing reports as Spark SQL over the model tables.
 
 Unlike a DataFrame, a statement can be stored, and a view made from it looks for its tables' files
-anew at every query. Each gives the rows of the job of the same name.
+anew at every query. Each report gives the rows of the job of the same name.
+"""
+
+from callmetrics.model.tables import MAX_TIP_TOKENS, TABLES
+
+# What follows the name in CREATE FUNCTION. Spark inlines such a function into the calling query.
+FUNCTIONS = {
+    "compute_call_duration": """
+        (start_time TIMESTAMP_NTZ, end_time TIMESTAMP_NTZ) RETURNS BIGINT
+        COMMENT 'The signed number of second boundaries between two times'
+        RETURN CAST(end_time - TIMESTAMP_NTZ '0001-01-01 00:00:00' AS BIGINT)
+             - CAST(start_time - TIMESTAMP_NTZ '0001-01-01 00:00:00' AS BIGINT)""",
+    "compute_artist_earn": """
+        (price BIGINT, seconds BIGINT) RETURNS BIGINT
+        COMMENT 'Whole tokens earned at a price per minute, after the flat 20% fee'
+        RETURN coalesce(try_multiply(price, seconds) div 75,
+                        CAST(price AS decimal(19,0)) * seconds div 75)""",
+    "validate_tip_amount": f"""
+        (amount BIGINT) RETURNS INT
+        COMMENT '1 for an allowed tip, otherwise 0'
+        RETURN IF(amount >= 1 AND amount <= {MAX_TIP_TOKENS}, 1, 0)""",
+    "validate_call_duration": """
+        (seconds BIGINT) RETURNS INT
+        COMMENT '1 for a positive duration, otherwise 0'
+        RETURN IF(seconds > 0, 1, 0)""",
+}
+
+COMPUTED_COLUMNS = {
+    "audio_calls": ["compute_call_duration(start_time, end_time) AS duration_seconds"],
+    "audio_call_providers": ["compute_artist_earn(price_tokens, duration_seconds) AS artist_earn"],
+}
+
+TABLE_ROW_COUNTS = "\nUNION ALL\n".join(
+    f"SELECT '{table.label}' AS tbl, count(*) AS rows FROM {name}" for name, table in TABLES.items()
+)
+
+FINISHED_CALLS = """
+SELECT DISTINCT id, start_time, end_time, duration_seconds
+FROM audio_calls
+WHERE end_time IS NOT NULL
 """
 
 PROVIDER_EARNINGS = """
@@ -104,4 +143,6 @@ DEFINITIONS = {
     "provider_earnings": PROVIDER_EARNINGS,
     "active_room_overview": ACTIVE_ROOM_OVERVIEW,
     "member_room_activity": MEMBER_ROOM_ACTIVITY,
+    "table_row_counts": TABLE_ROW_COUNTS,
+    "finished_calls": FINISHED_CALLS,
 }
