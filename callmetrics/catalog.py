@@ -16,6 +16,7 @@ from callmetrics.plans import (
     loading,
     reports,
     risk,
+    transfer,
 )
 
 # Takes a session and a folder of tables, and perhaps options that all have defaults.
@@ -30,6 +31,9 @@ SUBJECTS: dict[str, dict[str, Job]] = {
 
 JOBS: dict[str, Job] = {name: job for jobs in SUBJECTS.values() for name, job in jobs.items()}
 
+# The command line also offers the tasks that need more than one folder of tables.
+COMMANDS = SUBJECTS | {"transfer": {name: getattr(transfer, name) for name in transfer.__all__}}
+
 
 def purpose(job: Job) -> str:
     return inspect.getdoc(job).partition("\n")[0]

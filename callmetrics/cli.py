@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from typing import get_args
 
-from callmetrics.catalog import SUBJECTS, Job, purpose
+from callmetrics.catalog import COMMANDS, Job, purpose
 from callmetrics.session import build_session
 from callmetrics.streaming.runner import Pace
 
@@ -21,6 +21,8 @@ _PARSERS = {date: date.fromisoformat, datetime: time_or_now}
 
 _HELP = {
     "output_dir": "folder for the job's tables; without it they are discarded at the end",
+    "later_dir": "folder of the tables to compare with",
+    "text_format": "csv or json (default: %(default)s)",
     "load_time": "what omitted timestamps become (default: %(default)s)",
     "run_time": "the time to record for the change (default: %(default)s)",
 }
@@ -48,11 +50,12 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
             f"--{name.replace('_', '-')}",
             type=_PARSERS.get(kind, kind),
             default="now" if parameter.annotation is datetime else parameter.default,
+            required=parameter.default is parameter.empty,
             help=_HELP.get(name, "default: %(default)s"),
         )
 
 
-def build_parser(subjects: Subjects = SUBJECTS) -> argparse.ArgumentParser:
+def build_parser(subjects: Subjects = COMMANDS) -> argparse.ArgumentParser:
     layout = {"formatter_class": argparse.RawDescriptionHelpFormatter}
     parser = argparse.ArgumentParser(prog="callmetrics", epilog=_listing(subjects), **layout)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB", help="see below")
@@ -64,7 +67,7 @@ def build_parser(subjects: Subjects = SUBJECTS) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, subjects: Subjects = SUBJECTS) -> None:
+def main(arguments: Sequence[str] | None = None, subjects: Subjects = COMMANDS) -> None:
     options = vars(build_parser(subjects).parse_args(arguments))
     name, save, file_format, rows = (options.pop(key) for key in ("job", "save", "format", "rows"))
     if "every" in options:

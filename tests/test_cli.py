@@ -35,6 +35,14 @@ def test_options_take_the_types_of_the_jobs_parameters():
     assert parse(["approx_similar_rooms", "in", "--threshold", "0.7"]).threshold == Fraction(7, 10)
 
 
+def test_a_comparison_needs_its_second_folder(capsys):
+    parse = build_parser().parse_args
+    assert parse(["compare_loads", "monday", "--later-dir", "friday"]).later_dir == "friday"
+    with pytest.raises(SystemExit):
+        parse(["compare_loads", "monday"])
+    assert "--later-dir" in capsys.readouterr().err
+
+
 def test_a_result_is_shown_or_saved(spark, awkward_dir, out, capsys):
     main(["table_row_counts", awkward_dir])
     assert "AudioCallProvider" in capsys.readouterr().out
