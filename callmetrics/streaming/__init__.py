@@ -12,6 +12,7 @@ keeps running.
 from callmetrics.streaming.billing import stream_call_billing
 from callmetrics.streaming.calls import stream_call_changes
 from callmetrics.streaming.earnings import stream_provider_earnings
+from callmetrics.streaming.overdue import stream_overdue_calls
 from callmetrics.streaming.rooms import stream_message_windows, stream_room_overview
 from callmetrics.streaming.tips import stream_tip_bursts, stream_tip_ingest
 from callmetrics.streaming.visits import stream_user_sessions
@@ -24,5 +25,6 @@ __all__ = [
     "stream_message_windows",
     "stream_call_changes",
     "stream_call_billing",
+    "stream_overdue_calls",
     "stream_user_sessions",
 ]

@@ -1,12 +1,13 @@
-"""The loading jobs in plain Python, one row after another, as a single database would do them.
+"""The jobs without SQL in plain Python, one row after another, as a single database would do them.
 
 Each public function takes the export tables and returns the rows of the job of the same name.
 """
 
 import re
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import combinations
 from math import inf
 
 from callmetrics.model import TABLES, Field, Key, Table
@@ -333,3 +334,204 @@ def stream_call_changes(export: Export):
             seconds = int(length.total_seconds())
         cost = call["total_cost_tokens"]
         yield call["id"], call["status"], start, end, cost, seconds, call["changes"]
+
+
+def submitted_key_conflicts(export: Export):
+    tables = model_rows(export)
+    ids = _ids(tables)
+    taken = {_key(row, key) for n, t in TABLES.items() for row in tables[n] for key in t.keys}
+    for submitted in _submissions(export, "insert"):
+        if isinstance(values := _values(submitted), str):
+            continue
+        table = TABLES[submitted["target_table"]]
+        row = {f.name: convert(_default(table.name, f), f.type) for f in table.fields} | values
+        if _breaks_row_rule(row, table, table.submitted_fields):
+            continue
+        whose = submitted["seq_no"], submitted["batch_id"], table.name
+        for reference in table.foreign_keys:
+            if row[reference.column] not in ids[reference.parent]:
+                yield *whose, reference.name, "orphan", str(row[reference.column])
+        for name, *parts in taken.intersection(filter(None, (_key(row, k) for k in table.keys))):
+            yield *whose, name, "duplicate", "|".join(map(str, parts))
+
+
+def stream_overdue_calls(export: Export):
+    times = [call["created_at"] for call in export["audio_calls"]]
+    times += [row["received_at"] for row in export["inbound_rows"]]
+    clock, ends = max(times, default=None), defaultdict(list)
+    for row in _submissions(export, "change", "audio_calls"):
+        if isinstance(values := _values(row), dict):
+            ends[values.get("id")].append(values.get("end_time"))
+    for call_id, call in {call["id"]: call for call in export["audio_calls"]}.items():
+        if call["start_time"] and _fold(call["status"]) in ("active", "ended"):
+            due = call["start_time"] + timedelta(hours=4)
+            end = min(filter(None, [call["end_time"], *ends[call_id]]), default=None)
+            if due < clock and (end is None or end > due):
+                yield call_id, call["owner_user_id"], due, end, "ended_late" if end else "open"
+
+
+def _references(tables: Export) -> Counter:
+    """How many rows name each table and id."""
+    keys = [(name, key) for name, table in TABLES.items() for key in table.foreign_keys]
+    return Counter((key.parent, row[key.column]) for name, key in keys for row in tables[name])
+
+
+def merged_tables(export: Export) -> tuple[Export, dict[tuple, int]]:
+    """The tables after the merge, and the survivor for each table and id in a group."""
+    tables, survivors = model_rows(export), {}
+    for name, table in TABLES.items():
+        groups = defaultdict(list)
+        for row in tables[name]:
+            for key in table.foreign_keys:
+                row[key.column] = survivors.get((key.parent, row[key.column]), row[key.column])
+            for key in table.unique_keys:
+                groups[_fold(row[key.columns[0]])].append(row)
+        for value, rows in groups.items():
+            if value not in (None, "") and len(rows) > 1:
+                kept = min(rows, key=lambda row: row["id"])
+                survivors.update({(name, row["id"]): kept["id"] for row in rows})
+                if held := [r["token_balance"] for r in rows if r.get("token_balance") is not None]:
+                    kept["token_balance"] = sum(held)
+                gone = {row["id"] for row in rows} - {kept["id"]}
+                tables[name] = [row for row in tables[name] if row["id"] not in gone]
+    return tables, survivors
+
+
+def merge_duplicates(export: Export):
+    tables, survivors = merged_tables(export)
+    before, after = _references(model_rows(export)), _references(tables)
+    balances = {("members", row["id"]): row["token_balance"] for row in tables["members"]}
+    for row, kept in survivors.items():
+        yield *row, kept, before[row], after[row], balances.get(row)
+
+
+def edit_distance(a: str, b: str, most: int) -> float:
+    """The distance by trying every edit at the first difference; infinite beyond ``most``."""
+    if abs(len(a) - len(b)) > most:
+        return inf
+    at = next((n for n, (x, y) in enumerate(zip(a, b)) if x != y), None)
+    if at is None:
+        return abs(len(a) - len(b))
+    edits = ((1, 1), (1, 0), (0, 1))
+    return 1 + min(edit_distance(a[at + x :], b[at + y :], most - 1) for x, y in edits)
+
+
+def mistyped_unique_values(export: Export):
+    tables = model_rows(export)
+    for name in ("users", "provider_tag_catalog", "room_tag_catalog"):
+        texts = ((row["id"], _fold(row.get("email", row["name"]))) for row in tables[name])
+        values = [(row_id, text, set(text)) for row_id, text in texts if text]
+        near, groups = defaultdict(list), {row_id: {row_id} for row_id, *_ in values}
+        for (a, first, letters), (b, second, others) in combinations(values, 2):
+            if len(letters - others) <= 2 and (distance := edit_distance(first, second, 2)) <= 2:
+                near[a].append((distance, b))
+                near[b].append((distance, a))
+                groups.update(dict.fromkeys(joined := groups[a] | groups[b], joined))
+        for row_id, links in near.items():
+            yield name, row_id, min(groups[row_id]), len(groups[row_id]), *reversed(min(links))
+
+
+def dependencies(rows: Rows, columns: list[str], widest: int = 2):
+    """The narrowest rules that at most a fiftieth of the rows break, by counting each."""
+    holding = set()
+    for width in range(1, widest + 1):
+        for left in combinations(columns, width):
+            parts = {part for size in range(width) for part in combinations(left, size + 1)}
+            checked = [(key, r) for r in rows if None not in (key := tuple(r[c] for c in left))]
+            for target in ["", *(column for column in columns if column not in left)]:
+                if not checked or any({(part, ""), (part, target)} & holding for part in parts):
+                    continue
+                counts = Counter((key, row.get(target)) for key, row in checked)
+                best = {key: n if target else 1 for (key, _), n in counts.most_common()[::-1]}
+                if 50 * (broken := len(checked) - sum(best.values())) <= len(checked):
+                    holding.add((left, target))
+                    kind = "functional" if target else "key"
+                    yield kind, ",".join(left), target, len(checked), broken
+
+
+def discover_rules(export: Export):
+    tables = {
+        name: [{c: _fold(value) for c, value in row} for row in {tuple(r.items()) for r in rows}]
+        for name, rows in model_rows(export).items()
+    }
+    numbered = {name: table.assigned_id for name, table in TABLES.items() if table.assigned_id}
+    ids = {name: {row[column] for row in tables[name]} for name, column in numbered.items()}
+    for name, table in TABLES.items():
+        yield from ((name, *rule) for rule in dependencies(tables[name], table.columns))
+        for column in (field.name for field in table.fields if field.type == "bigint"):
+            values = [row[column] for row in tables[name] if row[column] is not None]
+            for other in numbered.keys() - {name}:
+                target = f"{other}.{numbered[other]}"
+                absent = sum(value not in ids[other] for value in values)
+                if values and 50 * absent <= len(values):
+                    yield name, "inclusion", column, target, len(values), absent
+
+
+def member_report(tables: Export) -> dict[int, tuple]:
+    """The figures of ``member_room_activity`` by user."""
+    calls, tips, rooms, messages, hosts = (defaultdict(dict) for _ in range(5))
+    for row in tables["audio_calls"]:
+        calls[row["owner_user_id"]][row["id"]] = row["total_cost_tokens"] or 0
+    for row in tables["tips"]:
+        tips[row["sender_user_id"]][row["id"]] = row["tip_amount_tokens"] or 0
+    for row in tables["rooms"]:
+        rooms[row["owner_user_id"]][row["id"]] = _fold(row["status"]) == "active"
+    for row in tables["room_messages"]:
+        if row["deleted_at"] is None:
+            messages[row["room_id"]][row["message_id"]] = True
+    for row in tables["room_providers"]:
+        if _fold(row["status"]) == "active":
+            hosts[row["room_id"]][row["provider_id"]] = True
+
+    names, report = {row["id"]: row["name"] for row in tables["users"]}, {}
+    for member in sorted(tables["members"], key=lambda row: -row["id"]):
+        if (user := member["user_id"]) in names:
+            on_calls = sum(calls[user].values()) * max(len(tips[user]), 1)
+            on_tips = sum(tips[user].values()) * max(len(calls[user]), 1)
+            report[user] = (
+                *(names[user], member["vip_level"], member["token_balance"], len(calls[user])),
+                *(on_calls, on_tips, on_calls + on_tips, len(rooms[user])),
+                sum(rooms[user].values()),
+                sum(len(messages[room]) for room in rooms[user]),
+                len({provider for room in rooms[user] for provider in hosts[room]}),
+            )
+    return report
+
+
+def _housekeeping(export: Export):
+    """The tables before and after each step, as far as the member report reads them."""
+    yield (tables := model_rows(export))
+
+    columns = ["room_id", "provider_id", "user_id", "status"]
+    tables["room_providers"] = [dict(zip(columns, row)) for row in upsert_room_providers(export)]
+    yield tables
+
+    marked = {user["id"]: user for user in tables["users"] if _fold(user["status"]) == "deleted"}
+    for user in marked.values():
+        user["name"] = None
+    for message in tables["room_messages"]:
+        if message["user_id"] in marked:
+            message["deleted_at"] = LOAD_TIME
+    yield tables
+
+    held = _references(tables)
+    for name, status in {"rooms": "dissolved", "audio_calls": "cancelled"}.items():
+        rows = tables[name]
+        tables[name] = [r for r in rows if _fold(r["status"]) != status or held[name, r["id"]]]
+    yield tables
+
+    held = _references(tables | {"members": [], "providers": []})
+    selling = {row["user_id"] for row in tables["providers"] if held["providers", row["id"]]}
+    gone = {user for user in marked.keys() - selling if not held["users", user]}
+    tables["users"] = [user for user in tables["users"] if user["id"] not in gone]
+    yield tables
+
+
+def maintain_member_report(export: Export):
+    reports = list(map(member_report, _housekeeping(export)))
+    for step, (before, after) in enumerate(zip(reports, reports[1:]), start=1):
+        for user, figures in before.items():
+            if user not in after:
+                yield step, user, "removed", *[None] * len(figures)
+            elif after[user] != figures:
+                yield step, user, "updated", *after[user]

@@ -11,6 +11,7 @@ import pytest
 from callmetrics import streaming
 from callmetrics.catalog import JOBS, equivalent_sql
 from callmetrics.streaming.calls import unusable_changes
+from callmetrics.streaming.overdue import OverdueCalls
 from callmetrics.streaming.runner import Pace
 from callmetrics.streaming.tips import tip_ledger, tip_quarantine
 from tests.support import row_by_row
@@ -35,7 +36,7 @@ def run_in_pieces(spark, name: str, root: Path):
     """Deliver every streamed table as three shuffled files, with a crash before the third."""
     tables, dice = awkward_tables(seed=2), random.Random(name)
     # For the change stream, the call table is the starting state and does not arrive over time.
-    streamed = ["inbound_rows"] if name == "stream_call_changes" else FACT_TABLES
+    streamed = ["inbound_rows"] if name == "stream_call_changes" else [*FACT_TABLES, "inbound_rows"]
     shuffled = {table: dice.sample(tables[table], len(tables[table])) for table in streamed}
     folder = write_export(root / "in", tables | {t: rows[0::3] for t, rows in shuffled.items()})
     out, session = str(root / "out"), variant(spark, FEW_PARTITIONS)
@@ -107,6 +108,36 @@ def test_an_older_change_arriving_late_sets_only_what_newer_ones_left(session, e
     assert_same_rows(refused, [(8, "unknown_call"), (7, "unconvertible")])
 
 
+def test_alerts_are_raised_by_the_clock_settled_and_withdrawn_once(session, export, out):
+    def end(call: int, minutes: int) -> dict:
+        row = submission(call, call, "audio_calls", "change", id=call, end_time=at(minutes))
+        return {**row, "received_at": at(minutes)}
+
+    def deliver(table: str, rows: list[dict]) -> list[int]:
+        add_file(folder, table, rows)
+        streaming.stream_overdue_calls(session, folder, out)
+        return sorted(timer.call_id for timer in stored.timers.read().collect())
+
+    # Call 4 ends before its own row comes, and call 9 moves the clock to the very due time.
+    folder, stored = export(inbound_rows=[end(4, 5)]), OverdueCalls(session, out)
+    calls = [{"id": n, "status": "active"} for n in (1, 2, 3, 4)]
+    finished = [{"id": n, "end_time": at(240), "created_at": at(240)} for n in range(9, 200)]
+    assert deliver("audio_calls", calls[:3] + finished) == [1, 2, 3]
+    assert stored.alerts.read().isEmpty()
+
+    tick = {"id": 5, "status": "missed", "created_at": at(240, seconds=1e-6)}
+    assert deliver("audio_calls", [calls[3], tick]) == []
+    forget_last_commit(out)
+    deliver("inbound_rows", [end(2, 300), end(3, 240)])
+    assert deliver("audio_calls", calls) == []
+
+    alerts = stored.alerts.read().select("call_id", "ended_at", "state")
+    assert_same_rows(alerts, [(1, None, "open"), (2, at(300), "ended_late")])
+    notices = [(1, "raised"), (2, "raised"), (3, "raised"), (2, "settled"), (3, "withdrawn")]
+    assert_same_rows(stored.notices.read().select("call_id", "notice"), notices)
+    assert {row.call_id for row in stored.late_rows.read().collect()} == {1, 2, 3, 4}
+
+
 def test_a_job_with_an_interval_waits_for_files_until_it_is_stopped(session, tmp_path, out):
     folder = tmp_path / "landing"
     (folder / "room_messages.parquet").mkdir(parents=True)
