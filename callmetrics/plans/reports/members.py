@@ -1,6 +1,6 @@
 """What members spent, alone and next to the activity in the rooms they own."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callmetrics.functions.aggregates import total
@@ -31,11 +31,11 @@ def member_outgoings(tables: Tables) -> DataFrame:
     )
 
 
-def spend_report(tables: Tables, *, fanout: bool) -> DataFrame:
-    """Calls made and tokens spent per member. A call costs its stored total, not its legs' sum."""
+def spend_columns(*, fanout: bool) -> list[Column | str]:
+    """The spend report's columns, from those of ``member_outgoings``."""
     on_calls = F.col("call_tokens") * repeats("tips", fanout)
     on_tips = F.col("tip_tokens") * repeats("calls", fanout)
-    return member_outgoings(tables).select(
+    return [
         "user_id",
         "member_name",
         "vip_level",
@@ -44,7 +44,12 @@ def spend_report(tables: Tables, *, fanout: bool) -> DataFrame:
         on_calls.alias("total_tokens_spent_on_calls"),
         on_tips.alias("total_tokens_spent_on_tips"),
         (on_calls + on_tips).alias("total_tokens_spent"),
-    )
+    ]
+
+
+def spend_report(tables: Tables, *, fanout: bool) -> DataFrame:
+    """Calls made and tokens spent per member. A call costs its stored total, not its legs' sum."""
+    return member_outgoings(tables).select(*spend_columns(fanout=fanout))
 
 
 def member_spend(spark: SparkSession, data_dir: str) -> DataFrame:
