@@ -1,4 +1,4 @@
-"""Finding rows that break the model's rules, and deleting rows without breaking them."""
+"""Finding rows that break the model's rules, and merging or deleting rows without breaking them."""
 
 from callmetrics.plans.integrity.anonymization import anonymize_deleted_users
 from callmetrics.plans.integrity.checks import (
@@ -19,6 +19,9 @@ from callmetrics.plans.integrity.deletion import (
     restrict_delete,
     restrict_delete_parents,
 )
+from callmetrics.plans.integrity.discovery import discover_rules
+from callmetrics.plans.integrity.merging import merge_duplicates
+from callmetrics.plans.integrity.typos import mistyped_unique_values
 
 __all__ = [
     "integrity_audit",
@@ -31,6 +34,9 @@ __all__ = [
     "check_ranges",
     "screen_tip_amounts",
     "screen_call_durations",
+    "mistyped_unique_values",
+    "discover_rules",
+    "merge_duplicates",
     "restrict_delete",
     "restrict_delete_parents",
     "cascade_delete",

@@ -10,7 +10,7 @@ from callmetrics.catalog import JOBS, equivalent_sql
 from callmetrics.model import TABLES
 from callmetrics.plans import finance, integrity, loading, reports
 from callmetrics.plans.loading import append
-from callmetrics.plans.loading.deployment import attach_reports
+from callmetrics.plans.loading.deployment import attach
 from tests.support import row_by_row
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.exports import (
@@ -154,7 +154,7 @@ def test_a_deployment_shows_what_the_load_changed(spark, awkward_dir, export, ou
     changes = loading.deploy_reports(spark, awkward_dir, out)
 
     session, expected = variant(spark, {}), []
-    attach_reports(session, out)
+    attach(session, out)
     for name, columns in HEADLINES.items():
         sql = equivalent_sql(JOBS[name])
         before, after = (tuples(run_sql(f, sql).select(columns)) for f in (awkward_dir, loaded))
@@ -171,7 +171,7 @@ def test_deployed_reports_follow_later_loads_until_they_are_replaced(spark, smal
     assert tuples(changes) == [("provider_earnings", 1, 1, 31)]
 
     attached, by_catalog = variant(spark, {}), variant(spark, {})
-    attach_reports(attached, out)
+    attach(attached, out)
     by_catalog.catalog.setCurrentDatabase("deployed")
     assert tuples(attached.sql(TIPS_RECEIVED)) == [(31,)]
     add_file(small_service, "inbound_rows", tip_batch(3, 50))
@@ -312,6 +312,30 @@ def test_erasure_takes_the_roles_along_unless_anything_refers_to_them(spark, exp
         assert_same_rows(read_table(out, name), others)
 
 
+@pytest.mark.parametrize("job", [integrity.anonymize_deleted_users, integrity.cascade_delete])
+def test_an_erasure_refuses_a_folder_in_which_the_details_would_stay(spark, export, out, job):
+    job(spark, export(users=accounts(1)), out)
+    with pytest.raises(FileExistsError, match="users, members, providers"):
+        job(spark, export(users=[{**accounts(1)[0], "status": "deleted"}]), out)
+    assert not Path(out, "_replaced").exists()
+
+
+def test_a_merge_moves_every_reference_and_leaves_nothing_to_merge(spark, awkward_dir, export, out):
+    raw, most = read_export(awkward_dir), 2**31 - 1
+    raw["users"] += [{"id": 900 + n, "email": e} for n, e in enumerate(["Z@x.test", "z@x.test "])]
+    raw["members"] += [{"id": 999 - n, "user_id": 900 + n, "token_balance": most} for n in (0, 1)]
+    folder = export(**raw)
+    integrity.merge_duplicates(spark, folder, out)
+
+    expected, survivors = row_by_row.merged_tables(read_export(folder))
+    for name, rows in expected.items():
+        assert_same_rows(read_table(out, name), rows)
+    assert (998, 900, None, 2 * most, 0) in tuples(read_table(out, "members"))
+    moves = [(name, old, new) for (name, old), new in survivors.items() if old != new]
+    assert_same_rows(read_table(out, "merged_ids"), moves)
+    assert integrity.merge_duplicates(spark, out).isEmpty()
+
+
 def test_the_audit_stores_every_violation_that_it_counts(spark, awkward_dir, export, out):
     doubled = export(**{name: rows * 2 for name, rows in read_export(awkward_dir).items()})
     # Made-up rows that break the few rules which the awkward tables happen to keep.
