@@ -1,9 +1,10 @@
 """Senders whose tipping is unlike everyone else's.
 
-There are no fraud labels, so normal tipping is learned as the distribution of each signal over all
-senders. A sender's score adds up how unlikely it is to be at least as high as they are on each; see
-Li et al., "ECOD: Unsupervised Outlier Detection Using Empirical Cumulative Distribution Functions"
-(2022). The score orders a queue for people to look at. It is no proof of anything.
+Normal tipping is learned, without labels, as the distribution of each signal over all senders. A
+sender's score adds up how unlikely it is to be at least as high as they are on each; see Li et al.,
+"ECOD: Unsupervised Outlier Detection Using Empirical Cumulative Distribution Functions" (2022). The
+score orders a queue for people to look at. It is no proof of anything. Moderators review mostly the
+heavy tippers, so their findings serve to test the order rather than to teach it.
 """
 
 from pyspark.sql import DataFrame, SparkSession

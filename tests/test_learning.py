@@ -199,6 +199,16 @@ def test_planted_abusers_head_the_review_queue(run, sample, export):
     assert set(planted) <= set(queue["sender_user_id"].head(len(queue) // 40))
 
 
+def test_senders_whom_moderators_found_abusive_come_early_in_the_queue(run):
+    folder = sample_dir("sf0.1")
+    reviews = pd.read_parquet(f"{folder}/sender_reviews.parquet").sort_values("id")
+    reviews["finding"] = reviews["finding"].str.strip().str.lower()
+    valid = reviews[reviews["finding"].isin(["cleared", "spree", "ring", "split"])]
+    latest = valid.groupby("user_id")["finding"].last()
+    judged = run("detect_tip_abuse", folder).join(latest, on="sender_user_id", how="inner")
+    assert scoring.area_under_roc(judged["abuse_score"], judged["finding"] != "cleared") > 0.9
+
+
 def test_every_sender_has_one_place_in_the_review_queue(run, awkward_dir):
     queue = run("detect_tip_abuse", awkward_dir).sort_values("place")
     senders = {tip["sender_user_id"] for tip in read_export(awkward_dir)["tips"]} - {None}
