@@ -29,9 +29,6 @@ from callmetrics.sources.scratch import workspace
 # A word becomes a feature if its texts' grades exceed the mean by this many standard errors.
 _MIN_EVIDENCE = 3.0
 
-# Bounds the features of the sample that the model is fitted to, however long its texts are.
-_MAX_ENTRIES = 5_000_000
-
 # A word marks a text as toxic if it multiplies the odds by more than e.
 _MARKER_WEIGHT = 1.0
 
@@ -52,16 +49,17 @@ def learn_severity(
     docs: DataFrame,
     grades: DataFrame,
     texts_per_grade: int = 20_000,
-    max_features: int = 4096,
+    max_features: int | None = 4096,
     penalty: float = 0.3,
     marker_steps: Sequence[int] = (),
 ) -> SeverityModel:
     """Fit the model to the ``docs`` that ``grades`` gives a ``grade`` from 0, harmless, to 100.
 
     It learns from at most ``texts_per_grade`` documents of each grade, chosen by a hash, which
-    stand in for the rest of it. The features say whether a text has a word, for the
-    ``max_features`` words that point most clearly to higher grades. The L1 ``penalty`` leaves
-    little weight to words that merely accompany the telling ones.
+    stand in for the rest of it. All of those take part, whole. The features say whether a text has
+    a word, for the ``max_features`` words that point most clearly to higher grades, or with None
+    for all that do. The two bounds together limit what is collected for the fit. The L1 ``penalty``
+    leaves little weight to words that merely accompany the telling ones.
 
     Where the labels only say 0 or 1, ``marker_steps`` derives finer grades. A first fit finds the
     words that mark a text as toxic, a toxic text gains a grade for each step that its number of
@@ -77,8 +75,9 @@ def learn_severity(
     with workspace(docs.sparkSession) as work:
         texts = work.store(id_and_text(docs).join(drawn, "doc_id").drop("doc_id").distinct())
         features = _telling_words(texts, max_features)
-        sample = _within_memory(work.store(_examples(texts, features)))
+        sample = _examples(texts, features).toArrow()
 
+    sample = sample.sort_by([("draw", "ascending"), ("grade", "ascending")])
     rows = SparseRows.of(sample["features"], len(features))
     given = sample["grade"].to_numpy()
     importance = [totals[grade] for grade in given.tolist()] / np.bincount(given)[given]
@@ -94,7 +93,8 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """Per row, ``doc_id``, the expected grade ``severity``, the median ``grade`` and ``p_toxic``.
 
     ``p_toxic`` is the probability of a grade above 0. A null text is scored as an empty one. Each
-    row is judged on its own, so null and repeated ids come back as they are.
+    row is judged on its own, so null and repeated ids come back as they are and no rows give no
+    rows. Where the median lies exactly between two grades, it is the lower.
     """
 
     def score(chunk: pa.RecordBatch) -> Columns:
@@ -157,7 +157,7 @@ def _present(texts: pa.Array, features: np.ndarray) -> SparseRows:
     return SparseRows(*places, (len(texts), len(features)))
 
 
-def _telling_words(texts: DataFrame, limit: int) -> np.ndarray:
+def _telling_words(texts: DataFrame, limit: int | None) -> np.ndarray:
     def count(chunk: pa.RecordBatch) -> Columns:
         words = _words(chunk["text"])
         owners, codes = _distinct_pairs(words.owners(), words.codes)
@@ -174,8 +174,8 @@ def _telling_words(texts: DataFrame, limit: int) -> np.ndarray:
         .agg(evidence.alias("evidence"))
         .where(F.col("evidence") >= _MIN_EVIDENCE)
         .orderBy(F.desc("evidence"), "word")
-        .limit(limit)
     )
+    best = best if limit is None else best.limit(limit)
     return np.array([row.word for row in best.collect()], np.int64)
 
 
@@ -189,14 +189,6 @@ def _examples(texts: DataFrame, features: np.ndarray) -> DataFrame:
     return map_chunks(drawn, encode, "draw long, grade int, features array<int>")
 
 
-def _within_memory(examples: DataFrame) -> pa.Table:
-    """The examples in the order of their hashes, as far as their features fit the bound."""
-    sizes = examples.select("draw", F.size("features").alias("size")).toArrow().sort_by("draw")
-    beyond = sizes["draw"].filter(np.cumsum(sizes["size"].to_numpy()) > _MAX_ENTRIES)
-    fitting = examples.where(F.col("draw") < beyond[0].as_py()) if len(beyond) else examples
-    return fitting.toArrow().sort_by([("draw", "ascending"), ("grade", "ascending")])
-
-
 def _fit(
     features: np.ndarray,
     rows: SparseRows,

@@ -1,10 +1,14 @@
 """Ordinal regression on words. The insults here are made up for the test."""
 
+import math
 import random
+from itertools import pairwise
 
 import numpy as np
 import pytest
+import xxhash
 
+from callmetrics.llm import toxicity
 from callmetrics.llm.fitting import SparseRows
 from callmetrics.llm.jobs import read_table, toxicity_grades
 from callmetrics.llm.toxicity import fit_cumulative_link, learn_severity, score_severity
@@ -14,6 +18,45 @@ from tests.support.compare import frame, tuples
 GRADES = "doc_id bigint, grade int"
 
 
+def chances(score: float, thresholds) -> list[float]:
+    at_most = [0, *(1 / (1 + math.exp(score - threshold)) for threshold in thresholds), 1]
+    return [upper - lower for lower, upper in pairwise(at_most)]
+
+
+def test_no_nearby_model_is_likelier_than_the_fitted_one():
+    dice = np.random.default_rng(7)
+    present, levels = dice.random((200, 3)) < 0.5, dice.integers(0, 3, 200)
+
+    def likelihood(point: np.ndarray) -> float:
+        scores = present @ point[:3]
+        return sum(math.log(chances(s, point[3:])[level]) for s, level in zip(scores, levels))
+
+    rows = SparseRows(*np.nonzero(present), present.shape)
+    best = np.concatenate(fit_cumulative_link(rows, levels, np.ones(200), penalty=0))
+    steps = np.vstack([np.eye(5), -np.eye(5)]) * 0.01
+    assert likelihood(best) > max(likelihood(best + step) for step in steps)
+
+
+def test_severity_is_the_mean_grade_under_the_cumulative_link(spark):
+    weights, thresholds, grades = {"oaf": 1.5, "lout": 3.0}, [1.0, 4.0], [0, 2, 5]
+    hashes = np.array(list(map(xxhash.xxh3_64_intdigest, map(str.encode, weights))), np.uint64)
+    parts = map(np.array, (list(weights.values()), thresholds, grades))
+    model = toxicity.SeverityModel(hashes.view(np.int64), *parts)
+    texts = ["", "oaf oaf", "lout oaf"]
+    for n, severity, _, toxic in tuples(score_severity(documents(spark, enumerate(texts)), model)):
+        own = chances(sum(weights[word] for word in set(texts[n].split())), thresholds)
+        assert (severity, toxic) == pytest.approx((np.dot(own, grades), 1 - own[0]))
+
+
+def test_every_drawn_text_is_fitted_however_many_features_they_have(spark, monkeypatch):
+    insults = " ".join(f"oaf{n}" for n in range(5100))
+    grades = [(n, n % 2) for n in range(2000)]
+    docs = documents(spark, [(n, f"text{n} {insults * grade}") for n, grade in grades])
+    monkeypatch.setattr(toxicity, "_fit", lambda features, rows, *rest: rows)
+    fitted = learn_severity(docs, frame(spark, GRADES, grades), max_features=None)
+    assert fitted.shape == (2000, 5100) and len(fitted.rows) == 5_100_000
+
+
 def test_known_weights_and_thresholds_are_recovered():
     dice = np.random.default_rng(8)
     present = dice.random((20_000, 4)) < 0.4
