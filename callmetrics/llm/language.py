@@ -51,6 +51,10 @@ _LATTICE_CELLS = 1 << 19
 # A word is scored once for so much text.
 _CHUNK_BYTES = 8 << 20
 
+# The lattice takes a turn for each byte of its longest word, so longer words go in stretches.
+_LONG_WORD = 1024
+_STRETCH = 4096
+
 _LETTER = r"\pL"
 
 
@@ -61,6 +65,7 @@ class PieceTrie:
         absent = set(ASCII_NON_LETTERS) | set(range(ord("A"), ord("Z") + 1))
         spellings = {*vocabulary, *(bytes([code]) for code in range(256))}
         self.pieces = sorted(p for p in spellings if absent.isdisjoint(p.removeprefix(b" ")))
+        self.longest = max(map(len, self.pieces))
         nodes, edges = {b"": 0}, []
         for piece in self.pieces:
             for end in range(1, len(piece) + 1):
@@ -127,6 +132,36 @@ class Lattice:
         return sums
 
 
+def long_word_log_likelihoods(trie: PieceTrie, word: bytes, weights: np.ndarray) -> np.ndarray:
+    """What a ``Lattice`` gives for one word, in memory that does not grow with the word.
+
+    The forward sums of the last few nodes are carried from stretch to stretch. Each byte maps them
+    linearly to the next ones, so a stretch is a product of small matrices, taken in pairs.
+    """
+    spelled, logs = b" " + word, np.zeros(weights.shape[1])
+    recent = np.zeros((len(logs), trie.longest))
+    recent[:, 0] = 1
+    for first in range(0, len(spelled), _STRETCH):
+        lead = min(first, trie.longest)
+        around = spelled[first - lead : first + _STRETCH + trie.longest] + b"\n"
+        starts, ends, pieces = trie.occurrences(np.frombuffer(around, np.uint8))
+        width, own = (ends - starts).max(), (ends > lead) & (ends <= lead + _STRETCH)
+        steps = np.tile(np.eye(width, k=-1), (_STRETCH, 1, 1))
+        steps[len(spelled) - first :] = np.eye(width)
+        for language, chances in enumerate(np.exp(weights[pieces[own]].T, dtype=np.float64)):
+            steps[ends[own] - lead - 1, 0, (ends - starts)[own] - 1] = chances
+            product = steps
+            while len(product) > 1:
+                product = product[1::2] @ product[::2]
+                scales = product.max((1, 2), keepdims=True)
+                product /= scales
+                logs[language] += np.log(scales).sum()
+            reached = product[0] @ recent[language, :width]
+            recent[language, :width] = reached / reached[0]
+            logs[language] += np.log(reached[0])
+    return logs
+
+
 class LanguageModel(NamedTuple):
     languages: list[str]
     trie: PieceTrie
@@ -138,8 +173,11 @@ class LanguageModel(NamedTuple):
         distinct, owners = words.distinct.to_pylist(), words.owners()
         weights = np.pad(self.weights, [(0, 0), (0, 1)], constant_values=-np.log(len(self.weights)))
         by_word = np.zeros((weights.shape[1], len(distinct)), np.float32)
-        for block in _blocks(distinct, len(by_word)):
-            by_word[:, block] = Lattice(self.trie, distinct[block]).log_likelihoods(weights).T
+        short = [word if len(word) <= _LONG_WORD else b"" for word in distinct]
+        for block in _blocks(short, len(by_word)):
+            by_word[:, block] = Lattice(self.trie, short[block]).log_likelihoods(weights).T
+        for code in np.flatnonzero(pc.binary_length(words.distinct).to_numpy() > _LONG_WORD):
+            by_word[:, code] = long_word_log_likelihoods(self.trie, distinct[code], weights)
         return np.array([np.bincount(owners, own[words.codes], len(texts)) for own in by_word]).T
 
     def identify(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
@@ -165,7 +203,11 @@ def learn_languages(
 
     The sample has at most ``documents_per_language`` ids per language, chosen by a hash. Its texts
     are reduced to word counts, and every iteration is a pass over those. Rows without an id or a
-    language teach nothing, and a language whose texts have no word is not learned.
+    language teach nothing, and a language whose texts have no word is not learned. A word of over
+    1,024 bytes teaches as so many words of that length.
+
+    The model is broadcast and takes about 100 KB per language. More than ``MAX_LANGUAGES`` labels
+    raise ``ValueError``, since no label is ever left out.
     """
     spark, trie = labelled.sparkSession, PieceTrie(vocabulary)
     rows = labelled.select("doc_id", "lang", whole_text()).dropna()
@@ -198,7 +240,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     nearest of them and a score near 0.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model
-    knows no language. Each row is judged on its own, so null and repeated ids come back unchanged.
+    knows no language. Each row is judged on its own, so null and repeated ids come back unchanged
+    and no rows give no rows. Texts and words of any length are scored whole.
     """
     shared = Shared(docs.sparkSession, model)
 
@@ -260,8 +303,11 @@ def _expected_counts(words: DataFrame, shared: Shared) -> np.ndarray:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for language, rows in _by_language(batch):
-                column, spelled = languages.index(language), rows["word"].to_pylist()
-                own, frequencies = weights[:, column].copy(), rows["frequency"].to_numpy()
+                column, whole = languages.index(language), rows["word"].to_pylist()
+                cuts = [range(0, len(word), _LONG_WORD) for word in whole]
+                spelled = [w[at : at + _LONG_WORD] for w, own in zip(whole, cuts) for at in own]
+                frequencies = np.repeat(rows["frequency"].to_numpy(), list(map(len, cuts)))
+                own = weights[:, column].copy()
                 for block in _blocks(spelled, 1):
                     counts = Lattice(trie, spelled[block]).expected_counts(own, frequencies[block])
                     totals[column] = totals.get(column, 0) + counts

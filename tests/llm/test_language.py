@@ -3,18 +3,22 @@
 import base64
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from callmetrics.llm.jobs import document_languages, read_table
 from callmetrics.llm.language import (
+    LanguageModel,
     Lattice,
     PieceTrie,
     identify_languages,
     keep_identified,
     learn_languages,
+    long_word_log_likelihoods,
 )
 from callmetrics.llm.vocabularies import MULTILINGUAL_PIECES, read_pieces, tokenizer_path
 from tests.llm.support import ODD_TEXTS, documents, invented_words, sample_dir, sample_rows
@@ -46,6 +50,46 @@ def test_the_lattice_sums_over_every_segmentation():
     assert np.allclose(lattice.expected_counts(np.log(chances[:, 0]), frequencies), uses)
 
 
+def test_a_text_is_scored_as_the_product_of_its_words_segmentations():
+    trie = PieceTrie(VOCABULARY)
+    chances = np.random.default_rng(2).dirichlet(np.ones(len(trie.pieces)), size=2).T
+    with_even = np.column_stack([chances, np.full(len(chances), 1 / len(chances))])
+    odds = np.array([1, 1, 1e-3])
+    for word in [b"ab", b"ab", "béa".encode()]:
+        odds *= sum(with_even[cut].prod(0) for cut in segmentations(b" " + word, trie.pieces))
+    model = LanguageModel(["one", "two"], trie, np.log(chances))
+    (language,), (score,) = (part.to_pylist() for part in model.identify(pa.array(["Ab, ab BÉA!"])))
+    assert language == model.languages[odds[:2].argmax()]
+    assert score == pytest.approx(odds[:2].max() / odds.sum(), rel=1e-4)
+
+
+@pytest.mark.parametrize("size", [1, 4094, 4095, 4096, 9000])
+def test_stretches_give_a_word_the_score_of_its_whole_lattice(size):
+    trie = PieceTrie(read_pieces(tokenizer_path(MULTILINGUAL_PIECES)))
+    weights = np.log(np.random.default_rng(3).dirichlet(np.ones(len(trie.pieces)), size=2).T)
+    inner = [piece for piece in trie.pieces if b" " not in piece]
+    word = b"".join(random.Random(size).choices(inner, k=size))[:size]
+    (whole,) = Lattice(trie, [word]).log_likelihoods(weights)
+    np.testing.assert_allclose(long_word_log_likelihoods(trie, word, weights), whole, rtol=1e-12)
+
+
+def test_an_unbroken_word_needs_little_more_memory_than_its_bytes():
+    trie = PieceTrie(VOCABULARY)
+    model = LanguageModel(["ab"], trie, np.full((len(trie.pieces), 1), -1.0))
+    text = pa.array(["ab" * 1_000_000])
+    tracemalloc.start()
+    assert model.identify(text)[0].to_pylist() == ["ab"]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 8 * text.nbytes
+
+
+def test_more_languages_than_can_be_broadcast_are_refused(spark):
+    docs = documents(spark, [(n, "ab", str(n)) for n in range(1001)], ", lang string")
+    with pytest.raises(ValueError, match="more than 1000"):
+        learn_languages(docs, VOCABULARY)
+
+
 def test_held_out_documents_are_identified(spark):
     labels = dict(sample_rows("doc_id", "lang"))
     found = tuples(document_languages(spark, sample_dir()))
