@@ -8,7 +8,7 @@ verified on the words themselves.
 A group of near copies has quadratically many links, of which a tree is enough to make it a class.
 So every set first tries the leader of its buckets, which joins most of such a group at once. After
 that only pairs from different classes matter. They are tried a few per set at a time, most
-promising first, until none is left.
+promising first, until none is left. No text is shuffled unless a pair of it has passed all filters.
 """
 
 from collections.abc import Iterator
@@ -31,7 +31,7 @@ from callmetrics.llm.shingle_orders import (
 )
 from callmetrics.llm.texts import Columns, id_and_text, map_batches, map_chunks
 from callmetrics.operators.graph.components import connected_components
-from callmetrics.operators.joins import lookup
+from callmetrics.operators.joins import lookup, possibly_in
 from callmetrics.sources.scratch import Workspace, materialize, workspace
 
 # A bucket is compared in blocks of about this many sets, which may go to different tasks.
@@ -64,20 +64,21 @@ def similarity_classes(
     with workspace(docs.sparkSession) as work:
         heads = work.store(_heads(docs, shingle_words, overlaps))
         copies = work.store(heads.select("doc_id", "digest", "size").distinct())
-        kept = (F.first(name).alias(name) for name in ("head", "prefix", "needed"))
+        kept = (F.first(name).alias(name) for name in ("head", "size", "prefix", "needed"))
         sets = work.store(heads.groupBy("digest").agg(F.min("doc_id").alias("node"), *kept), heads)
 
-        postings = work.store(_shared_postings(sets))
+        postings = work.store(_shared_postings(work, sets))
+        sets = work.store(sets.select("digest", "node"), replacing=sets)
         state = work.store(
             postings.groupBy("node")
             .agg(F.min("priority").alias("priority"))
             .selectExpr("*", "node AS component", "array(-1L, 0L) AS tried")
         )
         records = work.store(_records(docs, state, shingle_words, overlaps, orders))
-        verify = _Verifier(records, shingle_words, overlaps.threshold, orders)
+        verify = _Verifier(work, records, shingle_words, overlaps.threshold, orders)
         classes = _linked(work, postings, state, verify).select("node", "component")
 
-        named = sets.select("digest", "node").join(classes, "node", "left")
+        named = sets.join(classes, "node", "left")
         return materialize(
             lookup(copies, named, "digest", "inner").selectExpr(
                 "doc_id",
@@ -102,22 +103,23 @@ def _heads(docs: DataFrame, width: int, overlaps: Overlaps) -> DataFrame:
     return map_chunks(docs.withColumn("digest", F.unhex(F.sha2("text", 256))), describe, schema)
 
 
-def _shared_postings(sets: DataFrame) -> DataFrame:
+def _shared_postings(work: Workspace, sets: DataFrame) -> DataFrame:
     """The prefix tokens that other sets have too, of the sets that have enough of those.
 
     The lowest ``priority`` leads a bucket. It goes to the set with the fewest tokens of its own,
     which in a group of edited copies is the original.
     """
     tokens = sets.select("node", F.posexplode("head").alias("place", "token"))
-    shared = tokens.groupBy("token").count().where("count > 1").select("token")
+    shared = work.store(tokens.groupBy("token").count().where("count > 1").select("token"))
     return (
         lookup(tokens, shared, "token", "left_semi")
         .groupBy("node")
         .agg(F.collect_list(F.struct("token", "place")).alias("shared"))
-        .join(sets.select("node", "prefix", "needed"), "node")
+        .join(sets.select("node", "size", "prefix", "needed"), "node")
         .where("size(shared) >= needed")
         .selectExpr(
             "node",
+            "size",
             "hash(node) - shiftleft(1000L * size(shared) div prefix, 32) AS priority",
             "inline(filter(shared, posting -> posting.place < prefix))",
         )
@@ -127,7 +129,10 @@ def _shared_postings(sets: DataFrame) -> DataFrame:
 def _records(
     docs: DataFrame, nodes: DataFrame, width: int, overlaps: Overlaps, orders: int
 ) -> DataFrame:
-    """What filtering and verification need to know of the sets that may have a partner."""
+    """What filtering and verification need to know of the sets that may have a partner.
+
+    The texts are picked out where they lie. Those that come along by chance are in no pair.
+    """
 
     def describe(chunk: pa.RecordBatch) -> Columns:
         sets = sets_by_hash(chunk["text"], width)
@@ -138,7 +143,7 @@ def _records(
         sizes, parities = list(map(len, sets)), list(map(parity_bits, sets))
         return chunk["node"], chunk["text"], sizes, parities, *prefixes
 
-    texts = docs.toDF("node", "text").join(nodes, "node", "left_semi").distinct()
+    texts = possibly_in(docs.toDF("node", "text"), nodes.select("node"))
     prefixes = "".join(f", prefix{order} array<int>" for order in range(1, orders))
     schema = f"node long, text binary, size long, parity array<long>{prefixes}"
     return map_chunks(texts, describe, schema)
@@ -147,9 +152,12 @@ def _records(
 class _Verifier:
     """Decides which pairs of ``node`` and ``partner`` are links."""
 
-    def __init__(self, records: DataFrame, width: int, threshold: Fraction, orders: int) -> None:
-        self.records = records
-        self._width, self._threshold, self._orders = width, threshold, orders
+    def __init__(
+        self, work: Workspace, records: DataFrame, width: int, threshold: Fraction, orders: int
+    ) -> None:
+        self.records = work.store(records.drop("text").distinct())
+        self._work, self._texts = work, records.select("node", "text")
+        self._width, self.threshold, self._orders = width, threshold, orders
 
     def distance(self, a: str, b: str) -> str:
         """SQL for a lower bound on the tokens that only one of two sets has."""
@@ -158,15 +166,23 @@ class _Verifier:
 
     def suffices(self, overlap: str, a: str, b: str) -> str:
         """SQL for whether so many common tokens would link two sets."""
-        above, below = self._threshold.as_integer_ratio()
+        above, below = self.threshold.as_integer_ratio()
         return f"({overlap}) * {above + below} >= {above} * ({a}.size + {b}.size)"
 
     def near_enough(self, a: str, b: str) -> str:
         most = f"least({a}.size, {b}.size, ({a}.size + {b}.size - ({self.distance(a, b)})) div 2)"
         return self.suffices(most, a, b)
 
+    def candidates(self, pairs: DataFrame) -> DataFrame:
+        """The pairs, as ``src`` and ``dst``, that pass the bounds and every order's filter."""
+        ends = pairs.selectExpr("least(node, partner) AS src", "greatest(node, partner) AS dst")
+        both = _with_both(ends.distinct(), self.records.select("node", F.struct("*")))
+        for order in range(1, self._orders):
+            both = both.where(f"arrays_overlap(a.prefix{order}, b.prefix{order})")
+        return both.where(self.near_enough("a", "b")).select("src", "dst")
+
     def links(self, pairs: DataFrame) -> DataFrame:
-        width, threshold = self._width, self._threshold
+        width, threshold = self._width, self.threshold
 
         def similar(first: pa.Scalar, second: pa.Scalar) -> bool:
             a, b = exact_shingles(first.as_py(), width), exact_shingles(second.as_py(), width)
@@ -175,17 +191,18 @@ class _Verifier:
 
         def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for batch in batches:
-                linked = pa.array(map(similar, batch["first"], batch["second"]), pa.bool_())
+                linked = pa.array(map(similar, batch["a"], batch["b"]), pa.bool_())
                 yield batch["src"].filter(linked), batch["dst"].filter(linked)
 
-        sets = self.records.select("node", F.struct("*"))
-        ends = pairs.selectExpr("least(node, partner) AS src", "greatest(node, partner) AS dst")
-        both = lookup(ends.distinct(), sets.toDF("dst", "b"), "dst", "inner")
-        both = lookup(both, sets.toDF("src", "a"), "src", "inner").where(self.near_enough("a", "b"))
-        for order in range(1, self._orders):
-            both = both.where(f"arrays_overlap(a.prefix{order}, b.prefix{order})")
-        candidates = both.selectExpr("src", "dst", "a.text AS first", "b.text AS second")
-        return map_batches(candidates, verify, "src long, dst long")
+        passed = self._work.store(self.candidates(pairs))
+        texts = possibly_in(self._texts, passed.selectExpr("explode(array(src, dst)) AS node"))
+        return map_batches(_with_both(passed, texts.distinct()), verify, "src long, dst long")
+
+
+def _with_both(ends: DataFrame, by_node: DataFrame) -> DataFrame:
+    """Add what ``by_node`` holds for ``src`` as ``a``, and for ``dst`` as ``b``."""
+    with_b = lookup(ends, by_node.toDF("dst", "b"), "dst", "inner")
+    return lookup(with_b, by_node.toDF("src", "a"), "src", "inner")
 
 
 def _linked(work: Workspace, postings: DataFrame, state: DataFrame, verify: _Verifier) -> DataFrame:
@@ -199,7 +216,7 @@ def _linked(work: Workspace, postings: DataFrame, state: DataFrame, verify: _Ver
     pairs = followers.groupBy("node").agg(F.mode("leader", True).alias("partner"))
     state = work.store(_merged(state, verify.links(pairs)), replacing=state)
 
-    tries = _TRIES
+    postings, tries = work.store(_within_reach(postings, verify.threshold), postings), _TRIES
     while True:
         postings = work.store(_in_mixed_buckets(postings, state), replacing=postings)
         pairs = work.store(_next_candidates(postings, verify, tries))
@@ -225,6 +242,22 @@ def _merged(state: DataFrame, links: DataFrame) -> DataFrame:
     return renamed.withColumn("component", F.coalesce("lowest", "component")).drop("lowest")
 
 
+def _within_reach(postings: DataFrame, threshold: Fraction) -> DataFrame:
+    """The postings whose token could be the first that their set shares with a partner.
+
+    The later a token stands in a set, the smaller such a partner must be. Holding that bound to a
+    bucket's extremes rejects whole groups without pairing them, such as pages that share a template
+    but have too much of their own.
+    """
+    above, below = threshold.as_integer_ratio()
+    reach = f"(size - place) * {above + below} div {above} - size"
+    extremes = postings.groupBy("token").agg(
+        F.min("size").alias("smallest"), F.expr(f"max({reach}) AS furthest")
+    )
+    bounded = lookup(postings, extremes, "token", "inner")
+    return bounded.where(f"{reach} >= smallest AND size <= furthest").select(*postings.columns)
+
+
 def _in_mixed_buckets(postings: DataFrame, state: DataFrame) -> DataFrame:
     """The postings of the buckets that hold several components, with the leader's as ``main``."""
     members = lookup(postings.select("token", "place", "node"), state, "node", "inner")

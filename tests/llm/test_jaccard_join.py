@@ -8,11 +8,13 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from callmetrics.llm import jaccard_join
 from callmetrics.llm.jaccard_join import similarity_classes
 from callmetrics.llm.jobs import near_duplicates
 from callmetrics.llm.shingle_orders import Overlaps, parity_bits, random_prefix
+from callmetrics.sources.scratch import workspace
 from tests.llm.support import ODD_TEXTS, documents, edited, invented_words, sample_dir, sample_rows
 from tests.support.compare import assert_same_rows
 
@@ -66,6 +68,45 @@ def test_a_loose_group_chains_and_odd_rows(spread, monkeypatch):
     assert_same_rows(similarity_classes(docs), all_pairs(rows, 5, Fraction(4, 5)))
 
 
+def test_groups_that_just_miss_each_other_are_not_compared_pair_by_pair(spark, monkeypatch):
+    propose, comparisons = jaccard_join._next_candidates, []
+
+    def counting(members, *rest):
+        pairs = F.expr("count(*) * count_if(component != main)")
+        comparisons.extend(count for _, count in members.groupBy("token").agg(pairs).collect())
+        return propose(members, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_next_candidates", counting)
+    dice = random.Random(3)
+    template = invented_words(dice, 300)
+    originals = [template + invented_words(dice, 40) for _ in range(2)]
+    rows = [(n, " ".join(edited(dice, originals[n % 2], 1))) for n in range(600)]
+    expected = all_pairs(rows, 5, Fraction(4, 5))
+    assert {component for _, _, component in expected} == {0, 1}
+    assert_same_rows(similarity_classes(documents(spark, rows)), expected)
+    assert sum(comparisons) < len(rows)
+
+
+def test_no_text_is_shuffled_before_the_filters(spread):
+    def plan_of(rows) -> str:
+        return rows._jdf.queryExecution().executedPlan().toString()
+
+    with workspace(spread) as work:
+        docs = work.store(documents(spread, enumerate(ODD_TEXTS[1:])).select("doc_id", "text"))
+        pairs = docs.selectExpr("doc_id AS node", "doc_id + 1 AS partner")
+        records = jaccard_join._records(docs, pairs, 5, Overlaps(Fraction(4, 5)), 3)
+        verify = jaccard_join._Verifier(work, work.store(records), 5, Fraction(4, 5), 3)
+        assert "Exchange" not in plan_of(records).partition("BroadcastExchange")[0]
+        assert "text#" not in plan_of(verify.candidates(pairs))
+
+
+def test_an_id_with_several_texts_gets_a_row_for_each(spark):
+    first, second = (invented_words(random.Random(seed), 100) for seed in (1, 2))
+    texts = [(1, first), (5, first[:-1]), (5, second[:50]), (7, second)]
+    classes = similarity_classes(documents(spark, [(n, " ".join(words)) for n, words in texts]))
+    assert_same_rows(classes, [(1, 96, 1), (5, 95, 1), (5, 46, 1), (7, 96, 7)])
+
+
 def test_no_documents_give_no_classes(spark):
     assert similarity_classes(documents(spark, [])).isEmpty()
 
