@@ -112,7 +112,7 @@ def _shared_postings(work: Workspace, sets: DataFrame) -> DataFrame:
     tokens = sets.select("node", F.posexplode("head").alias("place", "token"))
     shared = work.store(tokens.groupBy("token").count().where("count > 1").select("token"))
     return (
-        lookup(tokens, shared, "token", "left_semi")
+        tokens.join(shared, "token", "left_semi")
         .groupBy("node")
         .agg(F.collect_list(F.struct("token", "place")).alias("shared"))
         .join(sets.select("node", "size", "prefix", "needed"), "node")
