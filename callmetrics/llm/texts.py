@@ -1,6 +1,5 @@
 """Working through texts inside tasks, a few megabytes at a time, with array operations."""
 
-import ctypes
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
@@ -15,10 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-CHUNK_BYTES = 4 << 20
+from callmetrics.llm.memory import bound_batches, release_worker_memory
 
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 7 << 20
+CHUNK_BYTES = 4 << 20
 
 WHITE_SPACE = b" \t\n\v\f\r"
 ASCII_NON_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha())
@@ -40,22 +38,6 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), whole_text())
 
 
-def bound_batches(spark: SparkSession) -> None:
-    """Have Spark send texts to Python a few megabytes at a time, unless the session says otherwise.
-
-    A batch is held several times over on its way, outside the heap, where Spark sets no limit.
-    """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-
-
-def release_memory() -> None:
-    """Hand freed memory back to the system. A worker outlives its task and would keep it."""
-    pa.default_memory_pool().release_unused()
-    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
-        trim(0)
-
-
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
@@ -68,7 +50,7 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.record_batch(list(map(typed, columns, fields.types)), fields)
-        release_memory()
+        release_worker_memory()
 
     bound_batches(rows.sparkSession)
     return rows.mapInArrow(run, schema)
