@@ -4,7 +4,9 @@ Each stage takes the session, the documents that the stage before it kept, and t
 tables. All but the last return those documents that pass, with all their columns unchanged. Rows
 without a ``doc_id`` cannot be tracked and go in the first stage that they meet. Near copies and
 contaminated texts are dropped by id, together with any other row of that id. An empty table passes
-through every stage as an empty table.
+through every stage as an empty table. Texts of any length are judged whole.
+
+A stage that works in Python first has the executors give back the heap that the last one needed.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,7 @@ from callmetrics.llm.digest_index import DigestIndex, kept_rows
 from callmetrics.llm.jaccard_join import similarity_classes
 from callmetrics.llm.jobs import packing_plan, read_table
 from callmetrics.llm.language import keep_identified, learn_languages
+from callmetrics.llm.memory import shrink_executor_heaps
 from callmetrics.llm.vocabularies import (
     MULTILINGUAL_PIECES,
     WORD_TOKENIZER,
@@ -30,8 +33,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the texts that have no letter, or no language that is more likely than not.
 
     The languages are learned from the documents' own labels. Without any, all texts with a letter
-    stay.
+    stay. Null and empty texts have none.
     """
+    shrink_executor_heaps(spark)
     model = learn_languages(docs, read_pieces(tokenizer_path(MULTILINGUAL_PIECES)))
     return keep_identified(docs.dropna(subset="doc_id"), model, MIN_LANGUAGE_SCORE)
 
@@ -39,25 +43,38 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ at most in the case of A-Z, keep one row, which has the largest id.
 
-    Different texts under one id are judged apart, so every text stays exactly once.
+    Different texts under one id are judged apart, so every text stays exactly once. Null and empty
+    texts are equal, so one of them stays.
     """
     return kept_rows(docs, DigestIndex(spark, new_folder(spark)).admit(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked by a similarity of 0.8 in their five-word shingles, keep the lowest id."""
+    """Of texts linked by a similarity of 0.8 in their five-word shingles, keep the lowest id.
+
+    Null and empty texts link with nothing and stay, as do the repeated rows of an id that stays.
+    """
+    shrink_executor_heaps(spark)
     classes = similarity_classes(docs, shingle_words=5, threshold=0.8)
     return _without(docs, classes.where("doc_id != component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts with ten consecutive words of a benchmark item, or a whole shorter one."""
+    """Drop the texts with ten consecutive words of a benchmark item, or a whole shorter one.
+
+    Null and empty texts have no words and stay, as do repeated clean rows.
+    """
+    shrink_executor_heaps(spark)
     found = find_benchmark_passages(docs, read_table(spark, sf_dir, "benchmark"))
     return _without(docs, found.where("n_hit > 0"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its sequence and its offset there."""
+    """Give every piece of every document its sequence and its offset there.
+
+    A null or empty text is one piece that holds only the end token.
+    """
+    shrink_executor_heaps(spark)
     return packing_plan(docs, tokenizer_path(WORD_TOKENIZER), SEQUENCE_TOKENS)
 
 
