@@ -1,12 +1,16 @@
 """The five stages, one after the other."""
 
 import random
+import zlib
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from callmetrics.llm.vocabularies import WORD_TOKENIZER, tokenizer_path
 from callmetrics.sources.scratch import materialize
 from tests.llm.support import ODD_TEXTS, documents, invented_words
 from tests.support.compare import assert_same_rows
@@ -75,6 +79,24 @@ def test_a_stage_takes_odd_rows_that_no_earlier_one_has_removed(spark, folder, n
     assert 99 in ids and None not in ids
 
 
+def test_the_whole_run_packs_exactly_the_tokens_of_the_clean_documents(spark, folder):
+    clean = {2: ESSAY, 5: invented_words(DICE, 1500), 6: QUESTION[:9]}
+    dirty = {0: [], 1: ESSAY, 3: ESSAY[2:], 4: QUESTION[3:], 7: ["12345"]}
+    rows = [(doc_id, " ".join(words), "ap") for doc_id, words in (clean | dirty).items()]
+    documents(spark, rows, LABEL).write.parquet(f"{folder}/documents.parquet")
+
+    tokenizer, expected = Tokenizer.from_file(tokenizer_path(WORD_TOKENIZER)), []
+    for doc_id, words in clean.items():
+        ids = np.array([*tokenizer.encode(" ".join(words), add_special_tokens=False).ids, 0], "<u4")
+        for piece, start in enumerate(range(0, len(ids), 2048)):
+            own = ids[start : start + 2048]
+            expected.append((doc_id, piece, start, len(own), zlib.crc32(own)))
+    plan = corpus_pipeline.run(spark, folder).toPandas()
+    pieces = plan[["doc_id", "piece", "start", "length", "ids_crc32"]]
+    assert_same_rows(pieces.itertuples(index=False), expected)
+    assert plan["sequence_id"].nunique() == -(-plan["length"].sum() // 2048)
+
+
 def test_an_empty_corpus_gives_an_empty_plan(spark, folder):
     documents(spark, [], LABEL).write.parquet(f"{folder}/documents.parquet")
     plan = corpus_pipeline.run(spark, folder)
