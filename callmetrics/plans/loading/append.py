@@ -16,6 +16,7 @@ one before. One writer at a time may use an output folder.
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,11 +74,17 @@ class BatchLoader:
         """The data set with everything appended so far."""
         return Dataset(self._spark, self._folder, self._data_dir)
 
-    def key_index(self, targets: Sequence[Table]) -> KeyIndex:
-        """The keys that rows for ``targets`` may need or claim, as the tables hold them now."""
+    def inspect(
+        self, submitted: DataFrame, targets: Sequence[Table], load_time: datetime
+    ) -> tuple[DataFrame, DataFrame, KeyIndex]:
+        """What ``inspect_rows`` returns, and the key index, which catches up in the meantime."""
         index = KeyIndex(self._spark, f"{self._folder}/key_index")
-        index.refresh(self.tables(), targets)
-        return index
+        steps = [
+            partial(inspect_rows, submitted, targets, load_time),
+            partial(index.refresh, self.tables(), targets),
+        ]
+        inspected, _ = concurrently(self._spark, lambda step: step(), steps)
+        return *inspected, index
 
     def rejected(self) -> DataFrame:
         """Every row that was not appended, as submitted, with its batch's verdict or ``late``."""
@@ -105,7 +112,7 @@ class BatchLoader:
             submitted, late = self._unseen(submitted)
 
         number = max(earlier_loads, default=-1) + 1
-        judged = judge_batches(submitted, self.key_index(targets), targets, load_time)
+        judged = judge_batches(*self.inspect(submitted, targets, load_time), targets)
         judged = stack(judged, late.withColumn("verdict", F.lit(LATE))).withColumns(
             {
                 "load_time": instant(load_time),
@@ -198,7 +205,7 @@ def submitted_key_conflicts(
     """
     loader = BatchLoader(spark, data_dir, output_folder(spark, data_dir, output_dir))
     submitted, targets = inserts(Dataset(spark, data_dir)["inbound_rows"]), list(TABLES.values())
-    _, findings = inspect_rows(submitted, targets, DEFAULT_LOAD_TIME)
-    return key_conflicts(findings, loader.key_index(targets)).selectExpr(
+    _, findings, index = loader.inspect(submitted, targets, DEFAULT_LOAD_TIME)
+    return key_conflicts(findings, index).selectExpr(
         "seq_no", *BATCH, "rule_name", "fault", "substr(key, instr(key, ':') + 1) AS value"
     )

@@ -27,14 +27,13 @@ VERDICTS = ["malformed", "unconvertible", "rule", "orphan", "duplicate", ACCEPTE
 
 
 def judge_batches(
-    submitted: DataFrame, index: KeyIndex, targets: Sequence[Table], load_time: datetime
+    staged: DataFrame, findings: DataFrame, index: KeyIndex, targets: Sequence[Table]
 ) -> DataFrame:
-    """The distinct ``submitted`` inserts, each with its batch's ``verdict`` and its ``new_id``.
+    """The rows from ``inspect_rows``, each with its batch's ``verdict`` and its ``new_id``.
 
     Parents must be in the ``index``; rows accepted in the same load do not count as parents. Rows
     for a table that is not among ``targets`` are malformed.
     """
-    staged, findings = inspect_rows(submitted, targets, load_time)
     verdicts = materialize(_verdicts_alone(findings, index))
     if any(claimed_keys(table) for table in targets):
         verdicts = _settle_rivals(verdicts, findings)

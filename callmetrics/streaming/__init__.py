@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep stored tables current as files of rows arrive.
 
 Rows arrive days late and are redelivered at any time, and none may be lost or counted twice. So no
-job uses a watermark: state is kept for good, in RocksDB, and the results do not depend on arrival
-order, batch sizes or restarts.
+job uses a watermark: what tells a copy from a new row is kept for good, in RocksDB or a table, and
+the results do not depend on arrival order, batch sizes or restarts.
 
 Each entry point catches up with the files that have arrived and returns its stored table. Called
 again with the same ``output_dir``, it resumes where it stopped. With ``Pace(every=...)`` it
