@@ -157,7 +157,8 @@ def _responses_and_revisits(work: Workspace, pages: DataFrame, from_bytes: int)
     """Responses with their ``payload``, and revisits with its digest, size and ``original``.
 
     Equal payloads are found on their digests, by SHA-256 since SHA-1 can be made to collide. The
-    ids concerned are stored first, so no other page moves while they are few.
+    ids of the revisits are stored first, so no page moves while they are few, and otherwise once.
+    Only where an id repeats is a payload digested again, to tell its rows apart.
     """
     sha256, key = F.unhex(F.sha2("payload", 256)), ["page_id", "url", "sha256"]
     described = {"sha1": F.unhex(F.sha1("payload")), "payload_bytes": F.length("payload")}
@@ -165,13 +166,14 @@ def _responses_and_revisits(work: Workspace, pages: DataFrame, from_bytes: int)
     own = F.struct("page_id", "url")
     groups = digests.groupBy("sha256").agg(F.max(own).alias("original"), F.count("*").alias("rows"))
     shared = groups.where("rows > 1").drop("rows")
-    copies = work.store(lookup(digests, shared, "sha256", "inner").distinct(), replacing=digests)
-    ids = work.store(copies.select("page_id").distinct())
-
-    revisits = copies.where((own != F.col("original")) & (F.col("payload_bytes") >= from_bytes))
-    rivals = lookup(pages, ids, "page_id", "left_semi").withColumn("sha256", sha256)
-    stored = work.store(lookup(rivals, revisits.select(*key), key, "left_anti").drop("sha256"))
-    return stack(lookup(pages, ids, "page_id", "left_anti"), stored.distinct(), revisits)
+    later = (own != F.col("original")) & (F.col("payload_bytes") >= from_bytes)
+    revisits = work.store(lookup(digests, shared, "sha256", "inner").where(later).distinct())
+
+    repeated = work.store(digests.groupBy("page_id").count().where("count > 1").drop("count"))
+    rivals = lookup(pages, repeated, "page_id", "left_semi").withColumn("sha256", sha256)
+    told_apart = work.store(lookup(rivals, revisits.select(*key), key, "left_anti").distinct())
+    settled = work.store(revisits.select("page_id").union(repeated), replacing=digests)
+    return stack(lookup(pages, settled, "page_id", "left_anti"), told_apart, revisits)
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
