@@ -159,7 +159,8 @@ def whitened_embeddings(
 ) -> DataFrame:
     """Whiten every embedding along the leading components, after rounding it down to integers."""
     embeddings = read_table(spark, data_dir, "embeddings")
-    levels = embeddings.select("vec_id", quantized(scale, offset).alias("embedding"))
+    # Stored, or Spark would round each vector again for every test that it has to pass.
+    levels = materialize(embeddings.select("vec_id", quantized(scale, offset).alias("embedding")))
     model = fit_whitening(levels, components)
     return (
         whiten(levels, model, deviation=exact_deviation(model))
