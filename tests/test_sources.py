@@ -33,7 +33,7 @@ def retyped(column: str, kind: pa.DataType):
     [
         (lambda rows: rows.drop(["nickname"]), "nickname is missing"),
         (retyped("user_id", pa.string()), "user_id is string, expected bigint"),
-        (retyped("token_balance", pa.int64()), "token_balance is bigint, expected int"),
+        (retyped("vip_level", pa.int64()), "vip_level is bigint, expected int"),
     ],
 )
 @pytest.mark.parametrize("files", [1, 5])
@@ -63,6 +63,12 @@ def test_narrower_integers_and_extra_columns_are_accepted(spark, export):
     assert tuples(members) == [(1, 2, None, 3, 0)]
 
 
+def test_balances_that_a_merge_has_widened_are_read_as_they_are(spark, export):
+    folder = export(members=[MEMBER])
+    rewrite_members(folder, retyped("token_balance", pa.int64()))
+    assert ("token_balance", "bigint") in Dataset(spark, folder)["members"].dtypes
+
+
 def test_zoned_times_are_read_as_their_utc_wall_clock(spark, export):
     folder = export(tips=[{"id": 1}])
     file = Path(folder, "tips.parquet", "file000.parquet")
