@@ -63,6 +63,32 @@ def test_the_sample_is_packed_close_to_the_lower_bound(spark):
     assert sequence_count(placed, 2048) <= sum(row[3] for row in expected) / 2048 + 3
 
 
+def fewest_bins(lengths: list[int], capacity: int, loads: tuple[int, ...] = ()) -> int:
+    """Try the first piece in every bin that has room for it, and in a new one."""
+    if not lengths:
+        return len(loads)
+    first, *rest = lengths
+    fitting = (n for n, load in enumerate(loads) if load + first <= capacity)
+    ways = [(*loads, first), *((*loads[:n], loads[n] + first, *loads[n + 1 :]) for n in fitting)]
+    return min(fewest_bins(rest, capacity, way) for way in ways)
+
+
+@pytest.mark.parametrize(
+    "lengths",
+    [
+        [44, 44, 34, 34, 33, 33, 32, 26, 24],
+        [34] * 7,
+        pytest.param(
+            [50, 40, 40, 30, 20, 20],
+            marks=pytest.mark.xfail(reason="pieces go back nearly longest first: 3 bins, not 2"),
+        ),
+    ],
+)
+def test_a_small_packing_is_as_good_as_the_best_of_all(spark, lengths):
+    placed = pack_pieces(frame(spark, "piece int, length int", enumerate(lengths)), 100)
+    assert sequence_count(placed, 100) == fewest_bins(lengths, 100)
+
+
 def test_odd_documents_can_be_read_back_from_their_sequences(spread):
     rows = list(enumerate([*ODD_TEXTS, "a " * 63, "a " * 64, "long text, " * 20_000]))
     pieces = cut_into_pieces(documents(spread, rows + rows[:3] + [(None, "x")]), FILE, 64)
