@@ -77,7 +77,8 @@ def test_equal_payloads_revisit_the_largest_id(spread, tmp_path, from_bytes):
 def test_every_page_reads_back_whole_whatever_else_lies_in_the_folder(archive, bundles):
     leftover = next(bundles.iterdir()).read_bytes()
     (bundles / "00000-lost-attempt.warc.zst").write_bytes(leftover)
-    encoded = {None: "about:blank", "": "about:blank", PAGES[-1][1]: "/%C3%BC%20x%0D%0APage-ID:%201"}
+    encoded = {None: "about:blank", "": "about:blank"}
+    encoded[PAGES[-1][1]] = "/%C3%BC%20x%0D%0APage-ID:%201"
     expected = [(n, encoded.get(url, url), (html or "").encode()) for n, url, html in PAGES]
     records = resolve_revisits(archive.records(), "payload")
     assert_same_rows(records.select("page_id", "url", "payload"), expected)
