@@ -3,8 +3,9 @@
 Regex, gazetteer and context labelers vote on every candidate span of the corpus. Expectation-
 maximisation estimates how reliable each labeler is from the counts of all patterns of votes, and so
 gives every candidate a probability. A classifier is trained on those probabilities and decides,
-seeing the span's words, shape and neighbours as well. See Ratner and others, "Data Programming"
-(2016).
+seeing the span's words and neighbours as well. It learns from every span once with its votes and
+once without, so it also finds names on which no labeler has an opinion. See Ratner and others,
+"Data Programming" (2016).
 """
 
 import zlib
@@ -12,7 +13,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,13 +23,14 @@ from callmetrics.sources.scratch import materialize
 
 KINDS = [finder.kind for finder in FINDERS]
 
-_FEATURES = 1 << 16
+_FEATURES = 1 << 18
 _RIDGE = 0.3
 
 # Before any data, a labeler counts as having been right in 8 of 10 votes.
 _PRIOR_VOTES, _PRIOR_ACCURACY = 10, 0.8
 
-_SYMBOL_RUNS = regex.compile(r"(?P<A>\p{Lu}+)|(?P<a>\p{Ll}+)|(?P<d>[0-9]+)")
+# The log odds of a span about which the classifier has learned nothing. Most are harmless.
+_UNKNOWN = -2.0
 
 
 class LabelModel(NamedTuple):
@@ -71,8 +72,9 @@ def find_personal_data(
     The texts are read once. The reliabilities come from all candidates; the classifier is fitted to
     at most ``training_spans`` of them, shared evenly among the patterns of votes.
 
-    A null or empty text has no spans. There is a result for each row, so null and repeated ids come
-    back as they are, and no rows give no rows.
+    A null or empty text has no spans, a long one is read whole, and other columns are ignored.
+    There is a result for each row, so null and repeated ids come back as they are, and no rows give
+    no rows.
     """
 
     def scan(chunk: pa.RecordBatch) -> Columns:
@@ -80,14 +82,15 @@ def find_personal_data(
         return chunk["doc_id"], [[_voted(c, gazetteer) for c in candidates(text)] for text in texts]
 
     span = "kind string, start int, end int"
-    voted = f"{span}, certain boolean, pattern array<tinyint>, features array<int>"
+    voted = f"{span}, certain boolean, pattern array<tinyint>, traits array<int>, votes array<int>"
     scanned = map_chunks(id_and_text(docs), scan, f"doc_id long, spans array<struct<{voted}>>")
     scanned = materialize(scanned)
     weights = _train(scanned.select(F.inline("spans")), training_spans)
 
     def decide(batch: pa.RecordBatch) -> Columns:
         spans = batch["spans"].flatten()
-        chances = sigmoid(SparseRows.of(spans.field("features"), _FEATURES).times(weights))
+        traits, votes = (SparseRows.of(spans.field(n), _FEATURES) for n in ("traits", "votes"))
+        chances = sigmoid(_UNKNOWN + traits.times(weights) + votes.times(weights))
         keep = (chances > 0.5) | spans.field("certain").to_numpy(zero_copy_only=False)
         names = ["kind", "start", "end", "probability"]
         scored = pa.StructArray.from_arrays([*map(spans.field, names[:-1]), chances], names)
@@ -101,35 +104,42 @@ def find_personal_data(
 def _voted(span: Candidate, gazetteer: Gazetteer) -> tuple:
     """The span with its ``pattern``, which is its kind's number and the votes, and its features."""
     kind, votes = span.finder.kind, [labeler(span, gazetteer) for labeler in LABELERS]
-    shape = _SYMBOL_RUNS.sub(lambda run: run.lastgroup, span.text)
-    described = [
-        f"shape {shape}",
-        *(f"vote {number} {vote}" for number, vote in enumerate(votes) if vote),
-        *(f"word {at} {word}" for at, word in enumerate(span.words[:4]) if word.isalpha()),
-        *(f"before {word}" for word in span.before[-2:]),
-        *(f"after {word}" for word in span.after[:1]),
+    traits = [
+        *(f"word {word}" for word in span.words[:4] if word.isalpha()),
+        f"whole {span.words}",
+        f"before {span.before[-2:]}",
+        f"between {span.before[-1:]} {span.after[:1]}",
+        f"after {span.after[:2]}",
     ]
-    features = [zlib.crc32(f"{kind} {feature}".encode()) % _FEATURES for feature in described]
-    return kind, span.start, span.end, span.finder.certain, [KINDS.index(kind), *votes], features
+    cast = [f"vote {number} {vote}" for number, vote in enumerate(votes) if vote]
+    features = (
+        [zlib.crc32(f"{kind} {feature}".encode()) % _FEATURES for feature in described]
+        for described in (traits, cast)
+    )
+    return kind, span.start, span.end, span.finder.certain, [KINDS.index(kind), *votes], *features
 
 
 def _train(spans: DataFrame, training_spans: int) -> np.ndarray:
-    """Logistic regression towards the label model's probabilities."""
+    """Logistic regression towards the label model's probabilities, on the spans that have votes."""
+    spans = spans.where("size(votes) > 0")
     # There are at most 3 ** len(LABELERS) patterns of each kind.
     tally = spans.groupBy("pattern").count().toArrow()
     if not len(tally):
         return np.zeros(_FEATURES)
     label_model = fit_label_model(*_kinds_and_votes(tally), tally["count"].to_numpy())
 
-    distinct = spans.select("pattern", "features").distinct()
+    distinct = spans.select("pattern", "traits", "votes").distinct()
     sample = sample_per_group(distinct, "pattern", max(1, training_spans // len(tally))).toArrow()
     targets = label_model.probabilities(*_kinds_and_votes(sample))
-    rows = SparseRows.of(sample["features"], _FEATURES)
+    traits, votes = (SparseRows.of(sample[name], _FEATURES) for name in ("traits", "votes"))
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        scores = rows.times(weights)
+        unaided = _UNKNOWN + traits.times(weights)
+        scores = np.stack([unaided, unaided + votes.times(weights)])
         loss = np.sum(np.logaddexp(0, scores) - targets * scores) + _RIDGE * weights @ weights / 2
-        return loss, rows.transposed_times(sigmoid(scores) - targets) + _RIDGE * weights
+        errors = sigmoid(scores) - targets
+        slope = traits.transposed_times(errors.sum(0)) + votes.transposed_times(errors[1])
+        return loss, slope + _RIDGE * weights
 
     return minimize(objective, np.zeros(_FEATURES), steps=100)
 

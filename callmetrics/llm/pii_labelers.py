@@ -10,12 +10,30 @@ from typing import NamedTuple
 import regex
 
 _LOCAL_PART = r"[A-Za-z0-9._%+-]"
-_CAPITALISED = r"\p{Lu}\p{Ll}++"
+# A capitalised word, also of two parts like McDonald, O'Brien or Jean-Luc.
+_CAPITALISED = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?+"
 _WORD = regex.compile(r"\w+")
 _NON_DIGITS = regex.compile(r"[^0-9]+")
 _CONTEXT_CHARACTERS = 48
 _CONTEXT_WORDS = 4
 
+# Forms of address, other words that are capitalised next to a name without belonging to it, and the
+# particles of family names.
+_TITLES = "mr mrs ms miss dr prof professor sir dear herr frau monsieur madame señor señora"
+_NOT_NAMES = (
+    "a an the this that our my his her their and but or if when then after before in on at by for"
+    " from to with hi hello thanks regards please ask call contact meet today yesterday"
+)
+_PARTICLES = "van|von|der|den|de|del|da|di|du|la|le|bin|al"
+
+_LEFT_OUT = "|".join(f"{_TITLES} {_NOT_NAMES}".title().split())
+_NAME_WORD = rf"(?!(?:{_LEFT_OUT})\b){_CAPITALISED}(?!\w)"
+_NAME_FORM = regex.compile(
+    rf" (?:\p{{Lu}}\.|{_PARTICLES}) |\b(?:Ma?c|O['’])\p{{Lu}}"
+    r"|\w\w(?:s[eo]n|sk[aiy]|[eo]va?|enko|escu|ez|i[cć]|mann|berg|stein|poulos|oğlu)$"
+)
+_ADDRESS_FORM = regex.compile(r"(?i)\D+ [0-9]|.*, [0-9]{4,5} ")
+
 
 def _words_of(listed: str) -> frozenset[str]:
     return frozenset(listed.split())
@@ -127,13 +145,18 @@ FINDERS = (
     ),
     _finder(
         "address",
-        rf"(?<![\w.-])[0-9]{{1,5}}(?: {_CAPITALISED}){{2,4}}\b",
-        "address lives live resides home ship adresse dirección",
+        rf"(?<![\w.-])(?:[0-9]{{1,5}}[A-Za-z]?(?:(?: {_CAPITALISED}){{2,4}}"
+        rf"|,? (?:rue|avenue|boulevard)(?: (?:des?|du|la)){{0,2}}(?: {_CAPITALISED}){{1,3}})"
+        rf"|(?:\p{{Lu}}\p{{Ll}}++(?<=straße|strasse|gasse|weg|platz|allee)"
+        rf"|(?:Calle|Avenida|Plaza)(?: (?:del?|la)){{0,2}}(?: {_CAPITALISED}){{1,3}},?)"
+        rf" [0-9]{{1,4}}[a-z]?)(?:, [0-9]{{4,5}} {_CAPITALISED})?\b",
+        "address lives live resides home ship deliver send moved adresse wohnt habite dirección vive",
     ),
     _finder(
         "name",
-        rf"(?<!\w){_CAPITALISED}(?= (?P<rest>{_CAPITALISED})(?!\w))",
-        "mr mrs ms dr prof dear name named signed herr frau monsieur madame señor señora",
+        rf"(?=\p{{Lu}})(?<![\w-]){_NAME_WORD}"
+        rf"(?:(?: \p{{Lu}}\.| (?:{_PARTICLES})\b){{0,2}} {_NAME_WORD})++",
+        f"{_TITLES} name named signed",
         triggers=(" ",),
     ),
 )
@@ -155,14 +178,24 @@ class Gazetteer(NamedTuple):
         " taylor thompson wagner wang weber williams wilson"
     )
     street_words: frozenset[str] = _words_of(
-        "allee avenida avenue boulevard calle court drive lane place plaza road rue square straße"
-        " street way weg"
+        "allee ave avenida avenue blvd boulevard calle court drive lane place plaza rd road rue"
+        " square st straße street way weg"
     )
     # Words that make a name or a number that of a thing.
     impersonal_words: frozenset[str] = _words_of(
         "build company corp foundation gmbh inc institute invoice isbn license ltd model order part"
         " public release serial sku university version"
     )
+    # The one or two words that bring a person up, and the words that say what a person does.
+    introductions: frozenset[str] = frozenset(
+        "according to,ask,attn,author,call me,colleague,contact,friend,hello,hi,i am,i m,"
+        "ich bin,m appelle,manager,me llamo,meet,met,name is,name ist,patient,regards,sincerely,"
+        "spoke to,spoke with,thank,thanks,thanks to,told,written by".split(",")
+    )
+    deeds: frozenset[str] = _words_of(
+        "aged agreed answered asked called died dijo explained lives replied said sagte says told"
+        " who works writes wrote"
+    )
 
 
 class Candidate(NamedTuple):
@@ -173,6 +206,7 @@ class Candidate(NamedTuple):
     words: list[str]  # in lower case, like the next two
     before: list[str]
     after: list[str]
+    by_contact: bool  # whether a certain span begins within a few characters after it
 
 
 def candidates(text: str) -> Iterator[Candidate]:
@@ -192,7 +226,8 @@ def candidates(text: str) -> Iterator[Candidate]:
             before = _WORD.findall(text[max(start - _CONTEXT_CHARACTERS, 0) : start].lower())
             after = _WORD.findall(text[end : end + _CONTEXT_CHARACTERS].lower())
             context = before[-_CONTEXT_WORDS:], after[:_CONTEXT_WORDS]
-            yield Candidate(finder, start, end, found, _WORD.findall(found.lower()), *context)
+            words, by_contact = _WORD.findall(found.lower()), any(taken[end : end + 4])
+            yield Candidate(finder, start, end, found, words, *context, by_contact)
 
 
 def well_formed(span: Candidate, known: Gazetteer) -> int:
@@ -215,25 +250,49 @@ def given_name(span: Candidate, known: Gazetteer) -> int:
 
 def family_name(span: Candidate, known: Gazetteer) -> int:
     """Gazetteer labeler: a family name follows."""
-    return int(not known.family_names.isdisjoint(span.words[1:2]))
+    return int(not known.family_names.isdisjoint(span.words[1:3]))
 
 
 def street_word(span: Candidate, known: Gazetteer) -> int:
     """Gazetteer labeler: an address names a kind of street, and a person's name does not."""
     has_one = not known.street_words.isdisjoint(span.words)
-    return {"address": 1 if has_one else -1, "name": -has_one}.get(span.finder.kind, 0)
+    return {"address": 1, "name": -1}.get(span.finder.kind, 0) * has_one
+
+
+def typical_form(span: Candidate, known: Gazetteer) -> int:
+    """Regex labeler: an initial, particle or ending of names, or a number after a street.
+
+    A long run of capitalised words is a heading.
+    """
+    if span.finder.kind == "name":
+        return -1 if len(span.words) > 5 else int(_NAME_FORM.search(span.text) is not None)
+    return int(span.finder.kind == "address" and _ADDRESS_FORM.match(span.text) is not None)
 
 
 def announced(span: Candidate, known: Gazetteer) -> int:
     """Context labeler: a cue shortly before the span, or for a name right before it.
 
-    Dates and unknown capitalised words are so common that they count as harmless without one.
+    Dates are so common that they count as harmless without one.
     """
-    nearby = span.before[-1:] if span.finder.kind == "name" else span.before
-    if not span.finder.cues.isdisjoint(nearby):
-        return 1
-    is_listed = given_name(span, known) or family_name(span, known)
-    return -int(span.finder.kind in ("name", "birth_date") and not is_listed)
+    if span.finder.kind == "name":
+        leads = {*span.before[-1:], " ".join(span.before[-2:])}
+        return int(bool(leads & span.finder.cues or leads & known.introductions))
+    if span.finder.cues.isdisjoint(span.before):
+        return -int(span.finder.kind == "birth_date")
+    return 1
+
+
+def acting(span: Candidate, known: Gazetteer) -> int:
+    """Context labeler: a name is followed by what people do, or by a way to reach them."""
+    acts = span.by_contact or not known.deeds.isdisjoint(span.after[:1])
+    return int(span.finder.kind == "name" and acts)
+
+
+def counted(span: Candidate, known: Gazetteer) -> int:
+    """Context labeler: things and streets follow an article or a small number, and people don't."""
+    last = "".join(span.before[-1:])
+    is_thing = last in ("a", "an", "the") or last[:1].isdigit() and len(last) < 4
+    return -int(span.finder.kind == "name" and is_thing)
 
 
 def impersonal(span: Candidate, known: Gazetteer) -> int:
@@ -242,4 +301,8 @@ def impersonal(span: Candidate, known: Gazetteer) -> int:
     return -int(not known.impersonal_words.isdisjoint([*span.before[-2:], *own, *span.after[:1]]))
 
 
-LABELERS = (well_formed, repetitive, given_name, family_name, street_word, announced, impersonal)
+LABELERS = (
+    *(well_formed, repetitive, typical_form),
+    *(given_name, family_name, street_word),
+    *(announced, acting, counted, impersonal),
+)

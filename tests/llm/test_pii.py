@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from callmetrics.llm.jobs import personal_data
 from callmetrics.llm.pii import find_personal_data, fit_label_model
-from callmetrics.llm.pii_labelers import candidates
+from callmetrics.llm.pii_labelers import LABELERS, Gazetteer, candidates
 from tests.llm.support import ODD_TEXTS, documents, invented_words, sample_dir, sample_rows
 from tests.support.compare import assert_same_rows
 
@@ -94,6 +94,60 @@ def test_the_classifier_adds_what_no_fixed_rule_finds(spread):
     assert_same_rows(spans, [*personal.values()] * 2)
 
 
+GIVEN = "Hiroshi Amara Siobhan Tariq Ingrid Kwame Mei Dmitri Noor Jean-Luc Oluwaseun Zoë".split()
+FAMILY = "Tanaka,McDonald,O'Brien,Okafor,van der Meer,Haddad,Q. Lindqvist,Ruiz-Vega".split(",")
+CUED = ["My name is {}.", "Dear {}, welcome.", "Yesterday {} said no.", "I spoke with {} twice."]
+UNCUED = ["The parcel went to {} last week.", "We had lunch with {} on Monday."]
+PLACES = ["She lives at {}.", "Please deliver it to {} today.", "The keys are at {} until noon."]
+THINGS = ["They flew to {} in May.", "We read the {} again.", "Install {} before use.", "{} Ltd grew."]
+
+
+def planted_corpus(dice: random.Random) -> tuple[list[tuple], set[tuple]]:
+    """Texts, and the spans in them. Only the texts with negative ids hold listed names."""
+
+    def word() -> str:
+        return "".join(dice.choices("bdgklmnprt", k=2)).title() + invented_words(dice, 1)[0]
+
+    def street() -> str:
+        forms = ["{} {} Road", "{} {} St", "{} {} Crescent", "{1}straße {0}", "{} rue des {}"]
+        return dice.choice(forms).format(dice.randint(1, 300), word())
+
+    listed = [sorted(names) for names in Gazetteer()[:2]]
+    rows, spans = [], set()
+    for doc_id in range(-100, 300):
+        name = f"{dice.choice([*GIVEN, word()])} {dice.choice([*FAMILY, word(), word()])}"
+        if doc_id % 2:
+            name = f"{word()} {word()}"
+        if doc_id < 0:
+            name = " ".join(dice.choice(names).title() for names in listed)
+        text, thing = "", dice.choice(["New York", "Thomas Tank", *[f"{word()} {word()}"] * 18])
+        parts = [("name", CUED + UNCUED, name), ("address", PLACES, street()), ("", THINGS, thing)]
+        for kind, sentences, value in dice.sample(parts, 3):
+            lead, rest = dice.choice(sentences).split("{}")
+            text += f"{' '.join(invented_words(dice, 6))}. {lead}"
+            spans |= {(doc_id, kind, len(text), len(text) + len(value))} if kind else set()
+            text += f"{value}{rest} "
+        rows.append((doc_id, text))
+    return rows, spans
+
+
+def test_recall_and_precision_on_names_and_streets_that_are_in_no_list(spark):
+    rows, planted = planted_corpus(random.Random(15))
+    report = find_personal_data(documents(spark, rows)).where("doc_id >= 0").collect()
+    found = {(doc_id, s.kind, s.start, s.end) for doc_id, spans in report for s in spans}
+    unvoted = {
+        (doc_id, span.finder.kind, span.start, span.end)
+        for doc_id, text in rows
+        for span in candidates(text)
+        if not any(labeler(span, Gazetteer()) for labeler in LABELERS)
+    }
+    for kind in ("name", "address"):
+        true, said = ({s for s in spans if s[0] >= 0 and s[1] == kind} for spans in (planted, found))
+        right, silent = true & said, true & unvoted
+        assert len(right) >= 0.9 * len(true) and len(right) >= 0.9 * len(said)
+        assert len(silent & said) >= 0.8 * len(silent) > 0
+
+
 def test_tables_without_candidates(spark):
     assert find_personal_data(documents(spark, [])).isEmpty()
     assert_same_rows(find_personal_data(documents(spark, [(1, None)])), [(1, [])])
