@@ -1,7 +1,9 @@
 """Exact deduplication of each new delivery against everything that was delivered before."""
 
+import re
 import string
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -11,9 +13,15 @@ from pyspark.sql import functions as F
 from callmetrics.llm.texts import id_and_text
 from callmetrics.operators.joins import lookup
 from callmetrics.sources import folders
-from callmetrics.sources.output import shelve_unfinished_write
+from callmetrics.sources.output import retire, shelve_unfinished_write
 from callmetrics.sources.scratch import materialize, workspace
 
+# The folder of an index names its number of buckets and how often it has been compacted.
+_VERSION = re.compile(r"buckets-(?P<buckets>\d+)(?:-(?P<generation>\d+))?")
+_BUCKET_FILE = re.compile(r"part-.*_(\d+)\.")
+
+_TRUST_STORED_ORDER = "spark.sql.legacy.bucketedTableScan.outputOrdering"
+
 
 def text_digest(text: Column) -> Column:
     """The SHA-256, as 32 bytes, of a text whose A-Z are in lower case."""
@@ -28,15 +36,24 @@ class DigestIndex:
     Its Parquet files are bucketed and sorted by digest, so a merge join reads them where they lie
     and only the new digests are shuffled. The number of ``buckets`` is fixed when the index is
     made, by default at the session's number of shuffle partitions. One job may write at a time.
+
+    Every append adds a file to each bucket, and Spark sorts a bucket of several files again for
+    each join. After ``compact`` it merges with the index in its stored order.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None) -> None:
-        names = folders.child_names(spark, folder)
-        made = [name.removeprefix("buckets-") for name in names if name.startswith("buckets-")]
-        chosen = made[0] if made else buckets or spark.conf.get("spark.sql.shuffle.partitions")
-        self.buckets = int(chosen)
-        self._spark = spark
-        self._path = f"{folder.rstrip('/')}/buckets-{self.buckets}"
+        versions = filter(None, map(_VERSION.fullmatch, folders.child_names(spark, folder)))
+        made = [(int(found["generation"] or 0), int(found["buckets"])) for found in versions]
+        new = 0, int(buckets or spark.conf.get("spark.sql.shuffle.partitions"))
+        self._generation, self.buckets = max(made, default=new)
+        self._spark, self._folder = spark, folder.rstrip("/")
+
+    @property
+    def _path(self) -> str:
+        return self._path_of(self._generation)
+
+    def _path_of(self, generation: int) -> str:
+        return f"{self._folder}/buckets-{self.buckets}" + (f"-{generation}" if generation else "")
 
     def admit(self, docs: DataFrame, instalments: int = 1) -> DataFrame:
         """Enter the texts that are new, and say for every document which one stays in its place.
@@ -77,10 +94,41 @@ class DigestIndex:
         known = self._spark.table(index).select("digest").hint("merge")
         return entries.join(known, "digest", "left_anti")
 
+    def compact(self, files_per_bucket: int = 1) -> bool:
+        """Merge each bucket into one sorted file if any has more files than given; say if so.
+
+        The merged index is written aside and takes over by one rename, so a failed run leaves a
+        whole index. The old files then move to ``_replaced``.
+        """
+        names = folders.child_names(self._spark, self._path)
+        held = Counter(found[1] for found in map(_BUCKET_FILE.match, names) if found)
+        if max(held.values(), default=0) <= files_per_bucket:
+            return False
+        former, incoming = self._path, f"{self._folder}/_incoming/{uuid.uuid4().hex}"
+        with self._table_at(former) as source, self._table_at(incoming) as target:
+            # Grouping by the bucket column has each bucket read by one task, without a shuffle.
+            entries = self._spark.table(source).groupBy("digest").agg(F.max("keep_id"))
+            entries.write.insertInto(target)
+        folders.move(self._spark, incoming, self._path_of(self._generation + 1))
+        self._generation += 1
+        retire(self._spark, former)
+        return True
+
     @contextmanager
     def opened(self) -> Iterator[str]:
-        """A table name for the index, since Spark learns of buckets only from its catalog."""
-        files, location = folders.locate(self._spark, self._path)
+        """A table name for the index. Meanwhile the session trusts the order of sorted buckets."""
+        former = self._spark.conf.get(_TRUST_STORED_ORDER)
+        self._spark.conf.set(_TRUST_STORED_ORDER, "true")
+        try:
+            with self._table_at(self._path) as name:
+                yield name
+        finally:
+            self._spark.conf.set(_TRUST_STORED_ORDER, former)
+
+    @contextmanager
+    def _table_at(self, path: str) -> Iterator[str]:
+        """Spark learns of buckets only from its catalog."""
+        files, location = folders.locate(self._spark, path)
         files.mkdirs(location)
         address = files.makeQualified(location).toString().replace("'", "\\'")
         name = f"digest_index_{uuid.uuid4().hex}"

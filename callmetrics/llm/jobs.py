@@ -40,10 +40,18 @@ from callmetrics.sources.scratch import materialize
 
 
 def exact_duplicates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    instalments: int = 2,
+    files_per_bucket: int = 4,
 ) -> DataFrame:
-    """Say which documents repeat another, or one that the index in the output folder has seen."""
+    """Say which documents repeat another, or one that the index in the output folder has seen.
+
+    An index that earlier runs have left with more than ``files_per_bucket`` is compacted first.
+    """
     index = DigestIndex(spark, f"{output_folder(spark, data_dir, output_dir)}/digest_index")
+    index.compact(files_per_bucket)
     verdicts = index.admit(read_table(spark, data_dir), instalments)
     return verdicts.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 

@@ -5,11 +5,14 @@ from collections import defaultdict
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from callmetrics.llm.digest_index import DigestIndex
 from tests.llm.support import ODD_TEXTS, documents
 from tests.support.compare import assert_same_rows, frame
 
+TRUST_STORED_ORDER = "spark.sql.legacy.bucketedTableScan.outputOrdering"
+
 
 def test_the_largest_id_of_equal_texts_stays(spread, out):
     texts = [*ODD_TEXTS, *ODD_TEXTS, "École", "école", "ÉCOLE", "Two Words", "ab" * 10**6]
@@ -46,5 +49,47 @@ def test_the_index_is_sorted_and_joined_where_it_lies(spark, out):
     assert "Bucketed: true" in plan[-1] and "Exchange" not in "".join(plan[-2:])
 
 
+def delivered_thrice(spark, folder: str) -> DigestIndex:
+    index = DigestIndex(spark, folder, buckets=4)
+    for first in (0, 50, 100):
+        index.admit(documents(spark, [(n, f"text {n}") for n in range(first, first + 50)]))
+    return index
+
+
+def assert_remembers_all(spark, folder: str) -> None:
+    again = documents(spark, [(1000 + n, f"TEXT {n}") for n in range(151)])
+    verdicts = DigestIndex(spark, folder).admit(again).select("doc_id", "keep_id")
+    assert_same_rows(verdicts, [(1000 + n, n) for n in range(150)] + [(1150, 1150)])
+
+
+def test_a_compacted_index_is_merged_without_being_sorted_again(spark, out):
+    def sorts(index: DigestIndex) -> int:
+        with index.opened() as name:
+            unseen = index.unseen(frame(spark, "doc_id bigint, digest binary", [(1, b"d")]), name)
+            return unseen._jdf.queryExecution().executedPlan().toString().count("Sort [")
+
+    settings, index = spark.conf.get(TRUST_STORED_ORDER), delivered_thrice(spark, out)
+    assert sorts(index) == 2 and not index.compact(files_per_bucket=3)
+    assert index.compact() and not index.compact()
+    assert sorts(index) == sorts(DigestIndex(spark, out)) == 1
+    files = Path(out).glob("buckets-*/*.parquet")
+    stored = [pq.read_table(file)["digest"].to_pylist() for file in files]
+    assert len(stored) == 4 and all(digests == sorted(digests) for digests in stored)
+    assert_remembers_all(spark, out)
+    assert spark.conf.get(TRUST_STORED_ORDER) == settings
+
+
+@pytest.mark.parametrize("step", ["folders.move", "retire"])
+def test_a_compaction_that_is_cut_short_loses_no_digest(spark, out, monkeypatch, step):
+    def fail(*_):
+        raise OSError("made-up failure")
+
+    index = delivered_thrice(spark, out)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(f"callmetrics.llm.digest_index.{step}", fail)
+        index.compact()
+    assert_remembers_all(spark, out)
+
+
 def test_no_documents_give_no_rows(spark, out):
     assert DigestIndex(spark, out).admit(documents(spark, []), instalments=2).isEmpty()
