@@ -7,7 +7,8 @@ the suffix array; see Lee and others, "Deduplicating Training Data Makes Languag
 * A window's anchor is its substring of a fixed length with the lowest hash. Equal windows have
   equal anchors, so the suffixes that need comparing can be sent to the same shard.
 * Consecutive windows with one anchor travel together as a segment. A segment whose anchor occurs
-  only once in the corpus stays at home, and of identical segments only the first travels.
+  only once in the corpus stays at home, and most others go straight to their shard. Where an
+  anchor is busy, identical segments are first folded into the earliest of them.
 * Each shard is suffix-sorted by the difference-cover algorithm, and adjacent prefixes are compared.
 * An anchor with more text than a shard holds is split by longer anchors, in the end by whole
   windows, so boilerplate in a third of the documents overloads no task.
@@ -48,6 +49,9 @@ _ANCHOR_SHARES = (0.32, 0.64, 0.88, 1.0)
 # Arrays of eight times this size still fit a processor's cache.
 _CACHED_BYTES = 1 << 17
 
+# An anchor of more segments than this is busy: folding them costs less than sorting them all.
+_QUIET_SEGMENTS = 32
+
 _MULTIPLIERS = scramble(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
@@ -61,7 +65,7 @@ class Segments(NamedTuple):
     anchors: np.ndarray
 
 
-def remove_repeats(docs: DataFrame, window: int = 100, shard_bytes: int = 1 << 20) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 100, shard_bytes: int = 1 << 17) -> DataFrame:
     """Cut out each byte that lies in ``window`` bytes which also start earlier in the corpus.
 
     Returns ``doc_id``, ``n_bytes``, ``removed`` (the maximal runs, by ``start`` and exclusive
@@ -70,28 +74,33 @@ def remove_repeats(docs: DataFrame, window: int = 100, shard_bytes: int = 1 << 2
     documents and are all judged on the input. Bytes are compared, so no hash decides a removal.
 
     A null text is empty. Rows without an id are left out, and of rows with the same id the one with
-    the greatest text counts. No rows give no rows.
+    the greatest text counts. Long texts are taken whole, other columns are ignored, and no rows
+    give no rows.
     """
     rows = id_and_text(docs).dropna(subset="doc_id").selectExpr("doc_id", "binary(text) AS text")
-    texts = rows.groupBy("doc_id").agg(F.max("text").alias("text"))
+    texts = _one_text_per_id(rows)
     lengths = sorted({max(1, round(share * window)) for share in _ANCHOR_SHARES})
     with workspace(docs.sparkSession) as work:
-        wanted = _with_shared_anchor(work, rows, window, lengths[0])
+        # A segment is shorter than two windows, so those of a quiet anchor fit into a shard.
+        quiet = min(_QUIET_SEGMENTS, shard_bytes // (2 * window))
+        wanted = _with_shared_anchor(work, texts, window, lengths[0], quiet)
         pieces, found = texts.join(wanted, "doc_id").withColumn("start", F.lit(0)), []
         for length in lengths:
             segments = work.store(_cut_segments(pieces, window, length))
+            busy = segments.where("busy")
             firsts = work.store(
-                segments.groupBy("anchor", "text")
+                busy.groupBy("anchor", "text")
                 .agg(F.min(F.struct("doc_id", "start", "end")).alias("first"))
                 .select("anchor", "text", "first.*")
             )
-            copies = segments.join(firsts, ["doc_id", "start"], "left_anti")
-            found.append(work.store(copies.select("doc_id", "start", "end"), replacing=segments))
+            copies = busy.join(firsts, ["doc_id", "start"], "left_anti")
+            found.append(work.store(copies.select("doc_id", "start", "end")))
 
             sizes = firsts.groupBy("anchor").agg(F.expr("sum(end - start) AS size"))
             crowded = work.store(sizes.where(f"size > {shard_bytes} AND {length < window}"))
             sortable = lookup(firsts, crowded, "anchor", "left_anti")
-            found.append(work.store(_repeats_by_shard(sortable, window)))
+            sortable = sortable.unionByName(segments.where("NOT busy").drop("busy"))
+            found.append(work.store(_repeats_by_shard(sortable, window), replacing=segments))
             if crowded.isEmpty():
                 break
             pieces = lookup(firsts, crowded, "anchor", "left_semi")
@@ -157,8 +166,23 @@ def _sliding(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
     return values
 
 
-def _with_shared_anchor(work: Workspace, docs: DataFrame, window: int, length: int) -> DataFrame:
-    """Per ``doc_id``, the numbers of the segments whose anchor occurs again, as ``wanted``."""
+def _one_text_per_id(rows: DataFrame) -> DataFrame:
+    """Repeated ids are found on the id column alone, and only their texts are compared."""
+    repeated = materialize(rows.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return rows
+    rivals = lookup(rows, repeated, "doc_id", "left_semi")
+    greatest = rivals.groupBy("doc_id").agg(F.max("text").alias("text"))
+    return lookup(rows, repeated, "doc_id", "left_anti").unionByName(greatest)
+
+
+def _with_shared_anchor(
+    work: Workspace, docs: DataFrame, window: int, length: int, quiet: int
+) -> DataFrame:
+    """Per ``doc_id``, the numbers of the segments whose anchor occurs again, as ``wanted``.
+
+    Those whose anchor occurs more than ``quiet`` times are listed in ``busy`` as well.
+    """
 
     def anchors(chunk: pa.RecordBatch) -> Columns:
         found = anchored_segments(chunk["text"], window, length)
@@ -168,30 +192,42 @@ def _with_shared_anchor(work: Workspace, docs: DataFrame, window: int, length: i
     schema = "doc_id long, anchors array<long>"
     listed = work.store(map_chunks(docs, anchors, schema, _CACHED_BYTES))
     each = listed.select("doc_id", F.posexplode("anchors").alias("number", "anchor"))
-    shared = each.groupBy("anchor").count().where("count > 1").select("anchor")
-    wanted = lookup(each, shared, "anchor", "left_semi").groupBy("doc_id")
-    return work.store(wanted.agg(F.collect_set("number").alias("wanted")), replacing=listed)
+    shared = each.groupBy("anchor").count().where("count > 1")
+    numbers = (
+        F.collect_list("number").alias("wanted"),
+        F.collect_list(F.when(F.col("count") > quiet, F.col("number"))).alias("busy"),
+    )
+    wanted = lookup(each, shared, "anchor", "inner").groupBy("doc_id").agg(*numbers)
+    return work.store(wanted, replacing=listed)
 
 
 def _cut_segments(pieces: DataFrame, window: int, length: int) -> DataFrame:
-    """The segments of texts that lie at ``start`` in their document: all, or those ``wanted``."""
+    """The segments of texts that lie at ``start`` in their document: all, or those ``wanted``.
+
+    Pieces without such a list come from a crowded anchor, so all their segments are ``busy``.
+    """
+
+    def is_listed(found: Segments, listed: pa.Array) -> np.ndarray:
+        rows = np.repeat(np.arange(len(listed)), listed.value_lengths().to_numpy())
+        marks = np.zeros(len(found.owners), bool)
+        marks[np.searchsorted(found.owners, rows) + listed.flatten().to_numpy()] = True
+        return marks
 
     def cut(chunk: pa.RecordBatch) -> Columns:
         found = anchored_segments(chunk["text"], window, length)
+        busy = np.ones(len(found.owners), bool)
         if "wanted" in chunk.column_names:
-            numbers = np.arange(len(found.owners)) - np.searchsorted(found.owners, found.owners)
-            rows = np.repeat(np.arange(len(chunk)), chunk["wanted"].value_lengths().to_numpy())
-            asked = rows << 32 | chunk["wanted"].flatten().to_numpy()
-            is_wanted = np.isin(found.owners << 32 | numbers, asked, assume_unique=True)
+            is_wanted = is_listed(found, chunk["wanted"])
+            busy = is_listed(found, chunk["busy"])[is_wanted]
             found = Segments(*(column[is_wanted] for column in found))
         raw, bounds = flat_bytes(chunk["text"])
         places = ranges(bounds[found.owners] + found.starts, found.sizes)
         data = np.frombuffer(raw, np.uint8)[places]
         starts = chunk["start"].to_numpy()[found.owners] + found.starts
         ids, texts = chunk["doc_id"].take(found.owners), cut_bytes(data, bounds_of(found.sizes))
-        return ids, starts, starts + found.sizes, found.anchors, texts
+        return ids, starts, starts + found.sizes, found.anchors, texts, busy
 
-    schema = "doc_id long, start int, end int, anchor long, text binary"
+    schema = "doc_id long, start int, end int, anchor long, text binary, busy boolean"
     return map_chunks(pieces, cut, schema, _CACHED_BYTES)
 
 

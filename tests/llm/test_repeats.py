@@ -10,9 +10,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from callmetrics.llm import repeats
 from callmetrics.llm.jobs import repeated_passages
 from callmetrics.llm.repeats import anchored_segments, remove_repeats
 from callmetrics.llm.suffix_array import suffix_array
+from callmetrics.sources.scratch import materialize
 from tests.llm.support import ODD_TEXTS, documents, edited, invented_words, sample_dir, sample_rows
 from tests.support.compare import assert_same_rows
 
@@ -74,5 +76,30 @@ def test_copies_boilerplate_periods_and_odd_rows(spread, window, shard_bytes):
     assert_same_rows(flat, window_by_window(rows, window))
 
 
+def test_texts_with_ids_of_their_own_stay_where_they_lie(spread):
+    rows = materialize(documents(spread, enumerate(ODD_TEXTS)).select("doc_id", "text"))
+    plan = repeats._one_text_per_id(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+
+
+def test_no_anchor_brings_more_to_a_shard_than_it_holds(spark, monkeypatch):
+    search, loads = repeats._repeats_by_shard, []
+
+    def weighing(segments, window):
+        sizes = segments.selectExpr("anchor", "length(text) AS size").groupBy("anchor").sum("size")
+        loads.extend(size for _, size in sizes.collect())
+        return search(segments, window)
+
+    monkeypatch.setattr(repeats, "_repeats_by_shard", weighing)
+    dice = random.Random(14)
+    line = invented_words(dice, 15)
+    texts = [" ".join(invented_words(dice, 9) + line + invented_words(dice, 9)) for _ in range(400)]
+    rows = list(enumerate(texts + texts[:3]))
+    found = remove_repeats(documents(spark, rows), shard_bytes=4000)
+    flat = found.select("doc_id", "n_bytes", "removed.start", "removed.end", "kept")
+    assert_same_rows(flat, window_by_window(rows, 100))
+    assert 0 < max(loads) <= 4000
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
