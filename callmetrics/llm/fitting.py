@@ -55,7 +55,7 @@ def minimize(
     point, (loss, slope) = start, objective(start)
     history: list[tuple[np.ndarray, np.ndarray]] = []
     for _ in range(steps):
-        move = _newton_step(slope, history[-10:])
+        move = _newton_step(slope, history)
         for _ in range(40):
             next_loss, next_slope = objective(point + move)
             if next_loss <= loss + 1e-4 * (slope @ move):
@@ -64,7 +64,7 @@ def minimize(
         if not loss - next_loss > 1e-9 * abs(loss):
             break
         if move @ (next_slope - slope) > 0:
-            history.append((move, next_slope - slope))
+            history = [*history[-9:], (move, next_slope - slope)]
         point, loss, slope = point + move, next_loss, next_slope
     return point
 

@@ -99,7 +99,8 @@ FAMILY = "Tanaka,McDonald,O'Brien,Okafor,van der Meer,Haddad,Q. Lindqvist,Ruiz-V
 CUED = ["My name is {}.", "Dear {}, welcome.", "Yesterday {} said no.", "I spoke with {} twice."]
 UNCUED = ["The parcel went to {} last week.", "We had lunch with {} on Monday."]
 PLACES = ["She lives at {}.", "Please deliver it to {} today.", "The keys are at {} until noon."]
-THINGS = ["They flew to {} in May.", "We read the {} again.", "Install {} before use.", "{} Ltd grew."]
+THINGS = ["They flew to {} in May.", "We read the {} again.", "Install {} before use."]
+THINGS += ["{} Ltd grew."]
 
 
 def planted_corpus(dice: random.Random) -> tuple[list[tuple], set[tuple]]:
@@ -142,7 +143,7 @@ def test_recall_and_precision_on_names_and_streets_that_are_in_no_list(spark):
         if not any(labeler(span, Gazetteer()) for labeler in LABELERS)
     }
     for kind in ("name", "address"):
-        true, said = ({s for s in spans if s[0] >= 0 and s[1] == kind} for spans in (planted, found))
+        true, said = ({s for s in own if s[0] >= 0 and s[1] == kind} for own in (planted, found))
         right, silent = true & said, true & unvoted
         assert len(right) >= 0.9 * len(true) and len(right) >= 0.9 * len(said)
         assert len(silent & said) >= 0.8 * len(silent) > 0
