@@ -1,8 +1,11 @@
 """First come, first served among claimants that each need several keys at once."""
 
+from collections.abc import Iterator
 from functools import partial
-from itertools import cycle
+from itertools import cycle, groupby
+from math import ceil
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +13,9 @@ from callmetrics.operators.frames import stack
 from callmetrics.operators.joins import lookup
 from callmetrics.sources.scratch import Snapshots, Workspace, workspace
 
+# A sweep gives each task about so many claims, and leaves out a claimant who alone has more.
+_STRETCH_CLAIMS = 200_000
+
 
 def losing_claimants(claims: DataFrame) -> DataFrame:
     """The ``queue`` and ``claimant`` of the losers when each queue is served in ascending order.
@@ -21,7 +27,8 @@ def losing_claimants(claims: DataFrame) -> DataFrame:
     keys and strikes out their rivals, until nobody waits; see Blelloch, Fineman and Shun, "Greedy
     Sequential Maximal Independent Set and Matching are Parallel on Average" (2012). Any number of
     rivals for one key take one pass. A chain, in which each waits for the one before, is followed
-    by pointer jumping, in logarithmically many passes.
+    by pointer jumping, in logarithmically many passes. Tangles, in which each waits for several,
+    are served in order, in stretches of bounded size.
     """
     states = Snapshots(claims.sparkSession)
     contested = claims.groupBy("queue", "key").count().where("count > 1")
@@ -29,7 +36,8 @@ def losing_claimants(claims: DataFrame) -> DataFrame:
         lookup(claims, contested, ["queue", "key"], "left_semi").withColumn("lost", F.lit(False))
     )
     with workspace(claims.sparkSession) as work:
-        for step in cycle([_after_one_pass, partial(_after_following_chains, work)]):
+        jump, sweep = (partial(step, work) for step in (_after_following_chains, _after_a_sweep))
+        for step in cycle([_after_one_pass, jump, _after_one_pass, sweep]):
             if (waiting := state.where("NOT lost")).isEmpty():
                 break
             state = states.save(stack(step(waiting), state.where("lost")))
@@ -80,3 +88,49 @@ def _after_following_chains(work: Workspace, waiting: DataFrame) -> DataFrame:
         links = work.store(stack(further, links.where("sure IS NOT NULL")), replacing=links)
     outcomes = links.selectExpr(*who, "sure AND odd AS lost")
     return lookup(waiting.drop("lost"), outcomes, who, "inner")
+
+
+def _after_a_sweep(work: Workspace, waiting: DataFrame) -> DataFrame:
+    """The same claims, marked ``lost`` where serving a stretch of the queue in order proves it.
+
+    All stretches are served at once. A key that somebody ahead in another stretch wants is in
+    doubt, and so is every key of a claimant who needs one in doubt. Where the stretches are cut
+    decides how much is settled now, but never how.
+    """
+    who, line = ["queue", "claimant"], ["queue", "key"]
+    sized = lookup(waiting, waiting.groupBy(*who).count(), who, "inner")
+    is_huge = F.col("count") > _STRETCH_CLAIMS
+    heads = sized.groupBy(*line).agg(
+        F.min("claimant").alias("head"), F.min(F.when(is_huge, F.col("claimant"))).alias("huge")
+    )
+    claims = work.store(
+        lookup(sized.where(~is_huge), heads, line, "inner").selectExpr(
+            *who, "key", "claimant = head AS is_head", "(huge < claimant) IS TRUE AS behind_huge"
+        )
+    )
+
+    def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (held := list(batches)):
+            return
+        stretch = pa.Table.from_batches(held)
+        rows = zip(*(column.to_pylist() for column in stretch.columns), range(len(stretch)))
+        free, taken, losers = set(), set(), []
+        for (queue, _), own in groupby(rows, lambda row: row[:2]):
+            keys, in_doubt = set(), False
+            for _, _, key, is_head, behind_huge, place in own:
+                keys.add((queue, key))
+                in_doubt |= behind_huge
+                if is_head:
+                    free.add((queue, key))
+            if keys & taken:
+                losers.append(place)
+                continue
+            if keys <= free and not in_doubt:
+                taken |= keys
+            free -= keys
+        yield from stretch.select(who).take(pa.array(losers, pa.int64())).to_batches()
+
+    stretches = claims.repartitionByRange(ceil(claims.count() / _STRETCH_CLAIMS) or 1, *who)
+    losers = stretches.sortWithinPartitions(*who).mapInArrow(serve, claims.select(*who).schema)
+    outcomes = work.store(losers.withColumn("lost", F.lit(True)), replacing=claims)
+    return lookup(waiting.drop("lost"), outcomes, who).fillna(False, ["lost"])
