@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callmetrics.operators.frames import repeat_rows, stack
-from callmetrics.operators.joins import possibly_in
+from callmetrics.operators.joins import FILTER_KEYS, possibly_in
 from callmetrics.sources import Tables
 from callmetrics.sources.parts import WEIGHT
 from callmetrics.sources.scratch import materialize
@@ -54,8 +54,11 @@ def suspect_rows(
         if not suspects:
             break
         differing = _differing([ranged(name, rows, bits) for name, rows in suspects.items()])
-        spans = differing.groupBy("_table").agg(F.min("_range"), F.max("_range")).collect()
-        near = {name: both[name].where(inside(name, *span, bits)) for name, *span in spans}
+        extent = F.count("*"), F.min("_range"), F.max("_range")
+        spans = differing.groupBy("_table").agg(*extent).collect()
+        # An overfull filter would let most rows through, so the coarser ones then stay on.
+        source = suspects if sum(span[1] for span in spans) > FILTER_KEYS else both
+        near = {name: source[name].where(inside(name, *span, bits)) for name, _, *span in spans}
         suspects = {
             name: possibly_in(ranged(name, rows, bits), differing).drop(*_RANGE)
             for name, rows in near.items()

@@ -12,6 +12,9 @@ _ROUTE = "_route"
 _FILTER_CELLS = 1 << 19
 _FILTER_SHIFTS = (40, 46, 52)
 
+# With so many keys it lets about one other row in a hundred through.
+FILTER_KEYS = 4 * _FILTER_CELLS
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
@@ -52,6 +55,16 @@ def possibly_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return tested.where(bits.bitwiseAND(F.col("_bits")) == bits).drop("_cell", "_bits")
 
 
+def within_span(rows: DataFrame, asked: DataFrame, column: str) -> DataFrame:
+    """The ``rows`` whose ``column`` lies between the lowest and highest value that is ``asked``.
+
+    The bounds reach the Parquet reader, so of a log that grows along that column only the stretch
+    in question is read. If nothing is asked, no row is.
+    """
+    span = asked.agg(F.min(column), F.max(column)).first()
+    return rows.where(F.col(column).between(*map(F.lit, span)))
+
+
 def flag_present(rows: DataFrame, **held: DataFrame) -> DataFrame:
     """Add a flag per keyword: whether the row's values of that table's columns occur in it.
 

@@ -11,7 +11,8 @@ A batch with a receipt is closed. A row of it that arrives afterwards is a copy
 in ``intake``. Otherwise it is kept there as ``late``, to be submitted again in a new batch.
 
 Keys are looked up in ``key_index``, so a load reads only those stored files that are new since the
-one before. One writer at a time may use an output folder.
+one before, and of ``intake`` and ``receipts`` only the span of the numbers that were submitted.
+One writer at a time may use an output folder.
 """
 
 from collections.abc import Sequence
@@ -25,7 +26,7 @@ from callmetrics.functions.clock import instant
 from callmetrics.model import TABLES, Table
 from callmetrics.model.tables import TIPS
 from callmetrics.operators.frames import concurrently, stack
-from callmetrics.operators.joins import flag_present, lookup
+from callmetrics.operators.joins import flag_present, lookup, possibly_in, within_span
 from callmetrics.plans.facts import DEFAULT_LOAD_TIME
 from callmetrics.plans.loading.batches import (
     ACCEPTED,
@@ -123,11 +124,18 @@ class BatchLoader:
         self._apply(number, resuming=False)
         refresh_views(self._spark, self._folder)
 
+    def recorded(self, submitted: DataFrame) -> DataFrame:
+        """Each ``seq_no`` of these rows that an earlier load saw, and by chance a few others."""
+        numbers = submitted.select("seq_no")
+        nearby = within_span(self.intake.read().select("seq_no"), numbers, "seq_no")
+        return possibly_in(nearby, numbers)
+
     def _unseen(self, submitted: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows that no load has recorded: those of new batches, and those of closed ones."""
-        recorded = self.intake.read().select("seq_no")
+        recorded = self.recorded(submitted)
         unseen = materialize(lookup(submitted, recorded, "seq_no", "left_anti").distinct())
-        rows = flag_present(unseen, closed=self.receipts.read().select(*BATCH))
+        receipts = within_span(self.receipts.read(), unseen, "batch_id")
+        rows = flag_present(unseen, closed=receipts.select(*BATCH))
         return rows.where("NOT closed").drop("closed"), rows.where("closed").drop("closed")
 
     def _apply(self, number: int, *, resuming: bool) -> None:
