@@ -1,6 +1,7 @@
 """Replacing the whole data set with validated tables, parents first."""
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from callmetrics.functions.rules import first_broken, key_parts
@@ -12,7 +13,15 @@ from callmetrics.plans.reports.publish import REPORTS, publish_views, refresh_vi
 from callmetrics.plans.reports.tables import count_rows
 from callmetrics.sources import Dataset, Tables
 from callmetrics.sources.output import output_folder, replace_table
-from callmetrics.sources.scratch import Workspace, materialize, workspace
+from callmetrics.sources.scratch import Workspace, workspace
+
+# What became of a table's raw rows, as SQL over its validated ones.
+_ACCOUNT = (
+    "coalesce(sum(deliveries), 0) AS rows_read",
+    "coalesce(sum(deliveries - 1), 0) AS copies",
+    "count(broken_rule) AS rejected",
+    "count(*) - count(broken_rule) AS loaded",
+)
 
 
 def judge_alone(raw: DataFrame, table: Table, missing: DataFrame | None) -> DataFrame:
@@ -101,22 +110,20 @@ def rebuild(spark: SparkSession, raw: Tables, folder: str) -> DataFrame:
     Returns, per table, how many raw rows were read, collapsed as copies, rejected and loaded.
     Every table is validated before the first is replaced, and a rerun replaces them all again.
     """
+
+    def load(name: str) -> dict[str, str | int]:
+        # Observed in the writing tasks themselves, of which Spark counts a repeated one only once.
+        account = Observation()
+        observed = judged[name].observe(account, *map(F.expr, _ACCOUNT))
+        replace_table(sound_rows(observed), folder, name)
+        return {"table_name": name, **account.get}
+
     with workspace(spark) as work:
         judged = validate_all(spark, work, raw)
-        concurrently(spark, lambda t: replace_table(sound_rows(judged[t]), folder, t), judged)
+        accounts = concurrently(spark, load, judged)
         quarantine(spark, judged, folder)
-        refresh_views(spark, folder)
-        accounts = (
-            rows.selectExpr(
-                f"'{name}' AS table_name",
-                "coalesce(sum(deliveries), 0) AS rows_read",
-                "coalesce(sum(deliveries - 1), 0) AS copies",
-                "count(broken_rule) AS rejected",
-                "count_if(broken_rule IS NULL) AS loaded",
-            )
-            for name, rows in judged.items()
-        )
-        return materialize(stack(*accounts))
+    refresh_views(spark, folder)
+    return spark.createDataFrame(pa.Table.from_pylist(accounts))
 
 
 def rebuild_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
