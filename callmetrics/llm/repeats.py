@@ -7,8 +7,8 @@ the suffix array; see Lee and others, "Deduplicating Training Data Makes Languag
 * A window's anchor is its substring of a fixed length with the lowest hash. Equal windows have
   equal anchors, so the suffixes that need comparing can be sent to the same shard.
 * Consecutive windows with one anchor travel together as a segment. A segment whose anchor occurs
-  only once in the corpus stays at home, and most others go straight to their shard. Where an
-  anchor is busy, identical segments are first folded into the earliest of them.
+  only once in the corpus stays at home, and most others go straight to their shard. Identical
+  segments are folded into the earliest there, or before they travel if their anchor is busy.
 * Each shard is suffix-sorted by the difference-cover algorithm, and adjacent prefixes are compared.
 * An anchor with more text than a shard holds is split by longer anchors, in the end by whole
   windows, so boilerplate in a third of the documents overloads no task.
@@ -49,7 +49,7 @@ _ANCHOR_SHARES = (0.32, 0.64, 0.88, 1.0)
 # Arrays of eight times this size still fit a processor's cache.
 _CACHED_BYTES = 1 << 17
 
-# An anchor of more segments than this is busy: folding them costs less than sorting them all.
+# An anchor of more segments than this is busy, which makes a shuffle for folding them worthwhile.
 _QUIET_SEGMENTS = 32
 
 _MULTIPLIERS = scramble(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
@@ -233,26 +233,34 @@ def _cut_segments(pieces: DataFrame, window: int, length: int) -> DataFrame:
 
 def _repeats_by_shard(segments: DataFrame, window: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for shard in _shards(batches):
-            shard = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-            owners, starts, ends = repeated_windows(shard["text"], window)
-            origins = shard["start"].to_numpy()[owners]
-            yield shard["doc_id"].take(owners), origins + starts, origins + ends
-
-    by_anchor = segments.repartition("anchor").sortWithinPartitions("anchor")
+        for rows in filter(len, _whole_anchors(batches)):
+            is_first = _first_of_equals(rows["text"])
+            yield rows.select(["doc_id", "start", "end"]).filter(~is_first).columns
+            for shard in _shards(rows.filter(is_first)):
+                shard = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+                owners, starts, ends = repeated_windows(shard["text"], window)
+                origins = shard["start"].to_numpy()[owners]
+                yield shard["doc_id"].take(owners), origins + starts, origins + ends
+
+    by_anchor = segments.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
     return map_batches(by_anchor, search, "doc_id long, start int, end int")
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _first_of_equals(texts: pa.Array) -> np.ndarray:
+    marks = np.zeros(len(texts), bool)
+    marks[np.unique(texts.dictionary_encode().indices.to_numpy(), return_index=True)[1]] = True
+    return marks
+
+
+def _shards(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Regroup segments that are sorted by anchor. One that is alone with its anchor is left out."""
-    for rows in _whole_anchors(batches):
-        _, counts = np.unique(rows["anchor"].to_numpy(), return_counts=True)
-        rows = rows.filter(np.repeat(counts > 1, counts))
-        groups = bounds_of(counts[counts > 1])
-        filled = bounds_of(rows["end"].to_numpy() - rows["start"].to_numpy())[groups]
-        cuts = groups[np.flatnonzero(np.diff(filled // _CACHED_BYTES)) + 1]
-        for first, end in pairwise(sorted({0, *cuts, len(rows)})):
-            yield rows[first:end]
+    _, counts = np.unique(rows["anchor"].to_numpy(), return_counts=True)
+    rows = rows.filter(np.repeat(counts > 1, counts))
+    groups = bounds_of(counts[counts > 1])
+    filled = bounds_of(rows["end"].to_numpy() - rows["start"].to_numpy())[groups]
+    cuts = groups[np.flatnonzero(np.diff(filled // _CACHED_BYTES)) + 1]
+    for first, end in pairwise(sorted({0, *cuts, len(rows)})):
+        yield rows[first:end]
 
 
 def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
