@@ -6,6 +6,8 @@ is shuffled.
 
 import math
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -66,6 +68,9 @@ ALLOW_LIST = (
 _UNIT = 1 << 30
 _BLOCK = 64
 
+# A long candidate is examined so many windows at a time, until one of them is random.
+_STRETCH = 256
+
 
 def find_secrets(
     docs: DataFrame,
@@ -81,7 +86,8 @@ def find_secrets(
     count code points, exclude their end, and are ordered by start and then by kind as listed.
 
     A null or empty text has no spans. Each row is scanned on its own, so null and repeated ids come
-    back as they are, and no rows give no rows.
+    back as they are, and no rows give no rows. A candidate of any length is read up to its first
+    random window and reported whole. Other columns are ignored.
     """
     text = F.col("text")
 
@@ -90,8 +96,8 @@ def find_secrets(
 
     def is_random(candidate: Column) -> Column:
         allowed = candidate.rlike("|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)")
-        random = F.array(*(_has_random_window(candidate, members) for members in classes))
-        return F.when(allowed, False).otherwise(F.array_contains(random, True))
+        random = (_has_random_window(candidate, members) for members in classes)
+        return F.when(allowed, False).otherwise(reduce(or_, random, F.lit(False)))
 
     finders = [(known.kind, known.pattern, long_enough(known)) for known in formats]
     finders.append((ENTROPY_KIND, CANDIDATE, is_random))
@@ -147,8 +153,11 @@ def peak_entropy(run: Column, window: int) -> Column:
 
 
 def _has_random_window(candidate: Column, members: CharacterClass) -> Column:
-    runs = F.regexp_extract_all(candidate, F.lit(f"[{members.characters}]{{{members.window},}}"), 0)
-    return F.exists(runs, lambda run: peak_entropy(run, members.window) >= members.bits)
+    """Stretches overlap by a window less one character, so each window lies in exactly one."""
+    member, window = f"[{members.characters}]", members.window
+    stretch = f"(?=({member}{{{window},{_STRETCH + window - 1}}})){member}{{1,{_STRETCH}}}"
+    stretches = F.regexp_extract_all(candidate, F.lit(stretch), 1)
+    return F.exists(stretches, lambda run: peak_entropy(run, window) >= members.bits)
 
 
 def _spans(

@@ -11,7 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from callmetrics.llm.jobs import leaked_secrets
-from callmetrics.llm.secret_scan import find_secrets, peak_entropy
+from callmetrics.llm.secret_scan import (
+    ALLOW_LIST,
+    CANDIDATE,
+    CHARACTER_CLASSES,
+    CharacterClass,
+    find_secrets,
+    peak_entropy,
+)
 from tests.llm.support import ODD_TEXTS, documents, sample_dir, sample_rows
 from tests.support.compare import assert_same_rows, frame, tuples
 
@@ -31,6 +38,25 @@ def known_formats(text: str | None) -> list[tuple]:
     return sorted(spans, key=lambda span: span[1])
 
 
+def entropy(window: str) -> float:
+    shares = [count / len(window) for count in Counter(window).values()]
+    return -sum(share * math.log2(share) for share in shares)
+
+
+def random_candidates(text: str) -> list[tuple]:
+    """Count the characters of every window afresh."""
+    return [
+        ("entropy", *match.span())
+        for match in re.finditer(CANDIDATE, text)
+        if not any(re.search(allowed, match[0]) for allowed in ALLOW_LIST)
+        and any(
+            entropy(window) >= bits
+            for characters, width, bits in CHARACTER_CLASSES
+            for window in re.findall(f"(?=([{characters}]{{{width}}}))", match[0])
+        )
+    ]
+
+
 def spans_of(spark, texts: list, **options) -> list[list[tuple]]:
     found = find_secrets(documents(spark, enumerate(texts)), **options).collect()
     return [list(map(tuple, spans)) for _, spans in sorted(found)]
@@ -61,10 +87,6 @@ def test_known_formats_are_placed_by_code_points(spark):
 def test_incremental_entropy_equals_entropy_counted_afresh(spark):
     dice = random.Random(6)
     runs = ["".join(dice.choices(string.printable[:size], k=12 + size)) for size in range(1, 60)]
-
-    def entropy(window: str) -> float:
-        return -sum(count / 12 * math.log2(count / 12) for count in Counter(window).values())
-
     expected = {run: max(entropy(run[at : at + 12]) for at in range(len(run) - 11)) for run in runs}
     found = frame(spark, "run string", zip(runs)).select("run", peak_entropy(F.col("run"), 12))
     assert dict(tuples(found)) == pytest.approx(expected, abs=1e-6)
@@ -87,6 +109,30 @@ def test_random_strings_are_found_unless_they_are_allowed(spark):
     assert spans_of(spark, [key], allow_list=["^q8Zr"]) == [[]]
 
 
+def test_entropy_spans_equal_a_count_of_every_window(spark):
+    dice = random.Random(7)
+    alphabets = ["0123456789abcdef", "ABCDEFGHJKLMN234", string.ascii_letters + "09+/", "aB3", " é"]
+    texts = [
+        "".join("".join(dice.choices(letters, k=dice.randint(1, 30))) for letters in mixed)
+        for mixed in (dice.choices(alphabets, k=12) for _ in range(200))
+    ]
+    expected = list(map(random_candidates, texts))
+    assert 100 < sum(map(len, expected)) < sum(len(re.findall(CANDIDATE, text)) for text in texts)
+    assert spans_of(spark, texts, formats=()) == expected
+
+
+def test_a_single_random_window_is_found_wherever_it_lies(spark):
+    all_different = [CharacterClass("a-z", window=8, bits=2.99)]
+    texts = ["a" * at + "abcdefgh" + "h" * rest for at in range(12, 530) for rest in (0, 3)]
+    found = spans_of(spark, texts, formats=(), classes=all_different, allow_list=())
+    assert found == [[("entropy", 0, len(text))] for text in texts]
+
+
+def test_a_very_long_encoded_blob_is_one_span(spark):
+    blob = "".join(random.Random(8).choices(string.ascii_letters + "0189+/", k=3_000_000))
+    assert spans_of(spark, [blob], formats=(), allow_list=()) == [[("entropy", 0, len(blob))]]
+
+
 def test_rows_come_back_as_they_are(spark):
     rows = [(None, None), (1, ""), (1, "")]
     assert_same_rows(find_secrets(documents(spark, rows)), [(doc_id, []) for doc_id, _ in rows])
