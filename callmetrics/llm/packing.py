@@ -56,6 +56,10 @@ _INDIVIDUAL = pa.schema(
 _INJECTED_BINS = 6
 _DISSOLVED_BINS = 3
 
+# Displaced pieces go back longest first, nearly so, or in almost any order. Only the last can part
+# two long pieces that fit together but belong into different bins.
+_ORDER_NOISES = (0.0, 0.1, 1.0)
+
 
 class Island:
     """The genetic operators for the pieces of one shard."""
@@ -89,7 +93,7 @@ class Island:
         dissolved[receiver.bins[injected]] = True
         bins = np.where(dissolved[receiver.bins], -1, receiver.bins)
         bins[injected] = len(receiver.loads) + donor.bins[injected]
-        return self._best_fit(bins, noise=self._dice.choice([0.0, 0.1]))
+        return self._best_fit(bins, noise=self._dice.choice(_ORDER_NOISES))
 
     def packing(self, bins: np.ndarray) -> Packing:
         return Packing(bins, np.bincount(bins, self._lengths).astype(np.int64))
@@ -134,7 +138,8 @@ def pack_pieces(
 
     ``pieces`` needs a ``length`` from 1 to ``capacity``; rows with any other, or none, are refused.
     Its other columns come back as they are, except those named like the two new ones. Repeated rows
-    are packed once, and no rows give no rows.
+    are packed once, and no rows give no rows. Ties between equally good packings are broken by
+    their bin numbers, so the same seed and partitions give the same result.
 
     A full piece is a sequence by itself. The emptiest bins of all shards are dissolved and packed
     together in another pass, so splitting the corpus costs next to no room.
