@@ -8,6 +8,10 @@ from pyspark.sql import SparkSession
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 7 << 20
 
+# The numbers of two options of the C library's allocator, and the free bytes that it may keep.
+_M_TRIM_THRESHOLD, _M_MMAP_THRESHOLD = -1, -3
+_REUSED_BYTES = 32 << 20
+
 
 def bound_batches(spark: SparkSession) -> None:
     """Have Spark send texts to Python a few megabytes at a time, unless the session says otherwise.
@@ -18,6 +22,17 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
+def reuse_worker_memory() -> None:
+    """Let this worker keep a few freed megabytes until ``release_worker_memory``.
+
+    A loop over short-lived arrays of about a megabyte otherwise returns each to the system, and
+    spends half of its time on page faults for the next.
+    """
+    if set_option := getattr(ctypes.pythonapi, "mallopt", None):
+        set_option(_M_TRIM_THRESHOLD, _REUSED_BYTES)
+        set_option(_M_MMAP_THRESHOLD, _REUSED_BYTES)
+
+
 def release_worker_memory() -> None:
     """Hand freed memory back to the system. A worker outlives its task and would keep it."""
     pa.default_memory_pool().release_unused()

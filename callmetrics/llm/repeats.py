@@ -24,6 +24,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callmetrics.llm.memory import reuse_worker_memory
 from callmetrics.llm.suffix_array import suffix_array
 from callmetrics.llm.texts import (
     GOLDEN,
@@ -185,6 +186,7 @@ def _with_shared_anchor(
     """
 
     def anchors(chunk: pa.RecordBatch) -> Columns:
+        reuse_worker_memory()
         found = anchored_segments(chunk["text"], window, length)
         bounds = np.searchsorted(found.owners, np.arange(len(chunk) + 1))
         return chunk["doc_id"], lists(bounds, found.anchors)
@@ -214,6 +216,7 @@ def _cut_segments(pieces: DataFrame, window: int, length: int) -> DataFrame:
         return marks
 
     def cut(chunk: pa.RecordBatch) -> Columns:
+        reuse_worker_memory()
         found = anchored_segments(chunk["text"], window, length)
         busy = np.ones(len(found.owners), bool)
         if "wanted" in chunk.column_names:
@@ -233,6 +236,7 @@ def _cut_segments(pieces: DataFrame, window: int, length: int) -> DataFrame:
 
 def _repeats_by_shard(segments: DataFrame, window: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        reuse_worker_memory()
         for rows in filter(len, _whole_anchors(batches)):
             is_first = _first_of_equals(rows["text"])
             yield rows.select(["doc_id", "start", "end"]).filter(~is_first).columns
