@@ -28,6 +28,12 @@ def key_parts(table: Table, key: Key) -> dict[str, Column]:
     }
 
 
+def row_key(table: Table) -> str:
+    """SQL that names a row in reports: its primary key, joined by ``|``, a null as empty text."""
+    key = ", ".join(f"coalesce(CAST({name} AS STRING), '')" for name in table.primary_key.columns)
+    return f"concat_ws('|', {key})"
+
+
 def key_text(table: Table, key: Key) -> Column:
     """A key as one comparable string, so that keys of any shape fit one column.
 

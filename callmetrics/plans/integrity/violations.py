@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callmetrics.functions.rules import any_broken, key_parts
+from callmetrics.functions.rules import any_broken, key_parts, row_key
 from callmetrics.model import TABLES, Key, RowRule, Table
 from callmetrics.operators.frames import repeat_rows, stack
 from callmetrics.operators.joins import lookup
@@ -104,15 +104,11 @@ def _references(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def _report(rows: DataFrame, table: Table, rule_name: str, value: str, *more: str) -> DataFrame:
-    """The four report columns, given SQL for the rule's name and for the offending value.
-
-    A row is named by its primary key, joined by ``|``, with a null as empty text.
-    """
-    key = ", ".join(f"coalesce(CAST({name} AS STRING), '')" for name in table.primary_key.columns)
+    """The four report columns, given SQL for the rule's name and for the offending value."""
     return rows.selectExpr(
         f"'{table.name}' AS table_name",
         f"{rule_name} AS rule_name",
-        f"concat_ws('|', {key}) AS row_key",
+        f"{row_key(table)} AS row_key",
         f"CAST({value} AS STRING) AS value",
         *more,
     )

@@ -11,10 +11,12 @@ from callmetrics.plans.loading.initial import initial_load
 from callmetrics.plans.loading.merges import refresh_provider_minutes, upsert_room_providers
 from callmetrics.plans.loading.previews import assign_ids, conform_types, fill_defaults
 from callmetrics.plans.loading.rebuild import build_and_report, rebuild_dataset
+from callmetrics.plans.loading.root_causes import rejection_root_causes
 
 __all__ = [
     "build_and_report",
     "rebuild_dataset",
+    "rejection_root_causes",
     "initial_load",
     "deploy_reports",
     "deploy_sql_schema",

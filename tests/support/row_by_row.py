@@ -191,6 +191,39 @@ def rebuild_dataset(export: Export):
         yield name, len(rows), len(rows) - distinct, distinct - len(loaded[name]), len(loaded[name])
 
 
+def _first_fault(row: dict, table: Table, ids: dict, taken: set) -> str:
+    wide = (f for f in table.fields if f.width and len((row[f.name] or "").rstrip(" ")) > f.width)
+    return [
+        *(f"NN_{f.name}" for f in table.fields if f.required and row[f.name] is None),
+        *(f"LEN_{f.name}" for f in wide),
+        *(check.name for check in table.checks if check.name in _failed_checks(row, table)),
+        *(key.name for key in table.foreign_keys if row[key.column] not in ids[key.parent]),
+        *(key.name for key in table.keys if _key(row, key) in taken),
+    ][0]
+
+
+def rejection_root_causes(export: Export):
+    loaded, roots, lost = loaded_tables(export), {}, {}
+    ids = _ids(loaded)
+    for name, rows in model_rows(export).items():
+        table, sound = TABLES[name], {tuple(row.items()) for row in loaded[name]}
+        taken = {_key(row, key) for row in loaded[name] for key in table.keys}
+        for row in map(dict, {tuple(row.items()) for row in rows} - sound):
+            rule = _first_fault(row, table, ids, taken)
+            own = "|".join("" if row[c] is None else str(row[c]) for c in table.primary_key.columns)
+            root, depth = (name, own, rule), -1
+            for key in table.foreign_keys:
+                if key.name == rule:
+                    parent = key.parent, str(row[key.column])
+                    root, depth = roots.get(parent, ((*parent, "absent"), 0))
+            roots[name, own] = root, depth + 1
+            tokens = row.get("total_cost_tokens") or 0, row.get("tip_amount_tokens") or 0
+            lost.setdefault(root, []).append((depth + 1, *tokens))
+    for root, rows in lost.items():
+        depths, calls, tips = zip(*rows)
+        yield *root, len(rows), sum(map(bool, depths)), max(depths), sum(calls), sum(tips)
+
+
 def initial_load(export: Export):
     new_ids = {}
     for name, rows in loaded_tables(export).items():
