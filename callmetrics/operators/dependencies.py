@@ -1,25 +1,45 @@
 """Keys, functional dependencies and inclusions that hold for nearly all rows.
 
 The search goes level by level, from single columns to wider determinants, and passes over whatever
-a narrower rule already implies; see Huhtala, Kärkkäinen, Porkka and Toivonen, "TANE" (1999). The
-counts of one level also bound the violations of the next from below, which refutes many candidates
-unseen. All other candidates of all tables are counted together, by aggregations that combine
-frequent values before the shuffle. Only a few numbers per candidate are collected.
+a narrower rule already implies; see Huhtala, Kärkkäinen, Porkka and Toivonen, "TANE" (1999).
+
+A table is shuffled once per column that is no key, not once per candidate. A determinant's pivot is
+its column with the most values. Rows that are brought together by a pivot hold the whole groups of
+all its determinants, so their rules are counted side by side. Rows with a frequent pivot value stay
+where they lie and give a lower bound, which refutes most candidates. For the others, those rows are
+brought together by the determinant's next column, and what is left at last is counted by
+aggregations that combine frequent values before the shuffle. Every reported count is exact, and
+only a few numbers per candidate and the hashes of the frequent values are collected.
 """
 
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
-from itertools import combinations
+from functools import partial
+from itertools import chain, combinations
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callmetrics.operators.frames import stack
+from callmetrics.operators.blocks import block_violations
+from callmetrics.operators.frames import concurrently, stack
 from callmetrics.sources import Tables
 from callmetrics.sources.scratch import Workspace
 
+# A frequent value has more rows than this, and so large a share that a column has at most so many.
+_FREQUENT_ROWS = 10_000
+_FREQUENT_VALUES = 10_000
+
+# Rows are not brought together by a further column with so few values, since their groups combine.
+_FEW_VALUES = 100
+
+# The types in which values are compared. All others are compared as text.
+_COMPARED_AS = {
+    **dict.fromkeys(("boolean", "tinyint", "smallint", "int", "bigint"), "bigint"),
+    "timestamp_ntz": "timestamp_ntz",
+}
+
 
 class Rule(NamedTuple):
     table_name: str
@@ -41,109 +61,232 @@ class _Candidate(NamedTuple):
     target: str = ""
 
 
+# Numbered candidates, grouped by their first pivots.
+_ByPivots = Mapping[tuple[str, ...], Mapping[int, _Candidate]]
+
+
 class _Counts(NamedTuple):
     rows: int = 0
-    groups: int = 0  # distinct values of the determinant
-    agreeing: int = 0  # rows with their group's most frequent value of the target
+    violations: int = 0
+
+    def plus(self, other: "_Counts") -> "_Counts":
+        return _Counts(self.rows + other.rows, self.violations + other.violations)
+
+
+class _Profile(NamedTuple):
+    """A column's values other than null."""
+
+    rows: int = 0
+    distinct: int = 0
+    frequent: Sequence[int] = ()  # their hashes
 
 
 class DependencySearch:
-    """The search over tables of distinct rows. Values compare exactly, and a null target is one."""
+    """The search over tables of distinct rows. Values compare exactly, and a null target is one.
+
+    The tables are computed once, and ``tables`` has them stored in the form that is compared.
+    """
 
     def __init__(self, work: Workspace, tables: Tables, tolerance: Fraction) -> None:
-        self._columns = {name: rows.columns for name, rows in tables.items()}
+        self._spark = next(iter(tables.values())).sparkSession
         self._tolerance = tolerance
-        self._rows = work.store(stack(*(_as_cells(name, rows) for name, rows in tables.items())))
-        self._sizes = dict(self._rows.groupBy("table").count().collect())
-        self._counted: dict[_Candidate, _Counts] = {}
+        store = partial(work.store, compression="zstd")
+        stored = concurrently(self._spark, store, map(_comparable, tables.values()))
+        self.tables = dict(zip(tables, stored))
         self.refuted: dict[_Candidate, int] = {}  # with a lower bound on their violations
 
     def minimal_rules(self, widest: int = 2) -> Iterator[Rule]:
         """The keys and dependencies that hold, unless a key or a narrower rule implies them."""
-        holding: set[_Candidate] = set()
+        searches = [_TableSearch(name, rows, self._tolerance) for name, rows in self.tables.items()]
+        found = concurrently(self._spark, lambda search: search.minimal_rules(widest), searches)
+        for search in searches:
+            self.refuted.update(search.refuted)
+        return chain.from_iterable(found)
 
-        def implied(candidate: _Candidate) -> bool:
-            table, determinant, target = candidate
-            narrower = (_Candidate(table, part) for part in _subsets(determinant))
-            return any(c in holding or c._replace(target=target) in holding for c in narrower)
 
-        def tested(candidates: list[_Candidate]) -> Iterator[Rule]:
-            self._count(candidates)
-            for candidate in candidates:
-                if (rule := self._rule(candidate)).holds(self._tolerance):
-                    holding.add(candidate)
-                    yield rule
+class _TableSearch:
+    def __init__(self, name: str, rows: DataFrame, tolerance: Fraction) -> None:
+        self._name = name
+        self._rows = rows
+        self._types = dict(rows.dtypes)
+        self._tolerance = tolerance
+        self._size = 0
+        self._profiles = dict.fromkeys(self._types, _Profile())
+        self._least: dict[_Candidate, _Counts] = {}  # all rows, and violations at the least
+        self._gathered: dict[_Candidate, _Counts] = defaultdict(_Counts)  # in whole groups
+        self._left: dict[_Candidate, str] = {}  # SQL for the rows of the other groups, if any
+        self._holding: dict[_Candidate, Rule] = {}
+        self.refuted: dict[_Candidate, int] = {}
 
+    def minimal_rules(self, widest: int) -> list[Rule]:
         for width in range(1, widest + 1):
-            keys = [
-                key
-                for table, columns in self._columns.items()
-                for determinant in combinations(columns, width)
-                if not implied(key := _Candidate(table, determinant))
-            ]
-            yield from tested(keys)
-            dependencies = (
-                key._replace(target=target)
-                for key in keys
-                for target in self._columns[key.table]
-                if target not in key.determinant and self._counted[key].rows
-            )
-            yield from tested([c for c in dependencies if not implied(c) and self._is_possible(c)])
+            if width == 1:
+                self._decide(self._profile())
+            # Two levels share a pass, which saves more than pruning between them would.
+            if width % 2:
+                self._bound(self._candidates(*range(width, min(width + 1, widest) + 1)), depth=1)
+            for depth in range(2, width + 1):
+                self._bound([c for c in self._candidates(width) if self._gains(c, depth)], depth)
+            self._decide([c for c in self._candidates(width) if not c.target])
+            self._decide(self._candidates(width))
+        return list(self._holding.values())
+
+    def _candidates(self, *widths: int) -> list[_Candidate]:
+        """Those of these widths that are neither decided nor implied so far."""
+
+        def implied(candidate: _Candidate) -> bool:
+            keys = [_Candidate(self._name, part) for part in _subsets(candidate.determinant)]
+            narrower = [key._replace(target=candidate.target) for key in keys]
+            return any(rule in self._holding for rule in keys + narrower)
+
+        candidates = (
+            _Candidate(self._name, determinant, target)
+            for width in widths
+            for determinant in combinations(self._types, width)
+            if all(self._profiles[column].rows for column in determinant)
+            for target in ("", *self._types)
+            if target not in determinant
+        )
+        return [c for c in candidates if c not in self.refuted and not implied(c)]
+
+    def _decide(self, candidates: Sequence[_Candidate]) -> None:
+        """Complete the counts of those ``candidates`` that may still hold, and judge them all."""
+        possible = [c for c in candidates if self._rule(c).holds(self._tolerance)]
+        for candidate in possible:
+            if candidate.target in self._blurred(self._pivots(candidate)[0]):
+                self._gathered[candidate], self._left[candidate] = _Counts(), "true"
+        if rest := {c: self._left[c] for c in possible if c in self._left}:
+            sums = self._groups(rest).groupBy("number").agg(F.sum("rows"), F.sum("violations"))
+            found = defaultdict(_Counts, {row[0]: _Counts(*row[1:]) for row in sums.collect()})
+            for number, candidate in enumerate(rest):
+                self._least[candidate] = self._gathered[candidate].plus(found[number])
+        for candidate in candidates:
+            if (rule := self._rule(candidate)).holds(self._tolerance):
+                self._holding[candidate] = rule
+            else:
+                self.refuted[candidate] = rule.violations
 
     def _rule(self, candidate: _Candidate) -> Rule:
         table, determinant, target = candidate
-        rows, groups, agreeing = self._counted[candidate]
-        kind, kept = ("functional", agreeing) if target else ("key", groups)
-        return Rule(table, kind, determinant, target, rows, rows - kept)
-
-    def _is_possible(self, candidate: _Candidate) -> bool:
-        own = self._counted[candidate._replace(target="")]
-        least = max(self._lower_bounds(candidate, own))
-        if least > self._tolerance * own.rows:
-            self.refuted[candidate] = least
-        return candidate not in self.refuted
-
-    def _lower_bounds(self, candidate: _Candidate, own: _Counts) -> Iterator[int]:
-        table, determinant, target = candidate
-        unchecked = self._sizes[table] - own.rows
-        # Each group keeps one value of the target, so every further combination costs a row.
-        together = [c for c in self._columns[table] if c in determinant or c == target]
-        for part in _subsets(together):
-            if counts := self._counted.get(_Candidate(table, part)):
-                yield counts.groups - unchecked - own.groups
-        # A column that the others nearly determine can mend few of their violations.
-        for column in determinant:
-            others = candidate._replace(determinant=tuple(c for c in determinant if c != column))
-            if (step := others._replace(target=column)) in self._counted:
-                alone = self.refuted.get(others) or self._rule(others).violations
-                yield alone - self._rule(step).violations - (self._counted[step].rows - own.rows)
-
-    def _count(self, candidates: Sequence[_Candidate]) -> None:
-        """One pass over the rows for ``candidates`` of equal width, all keys or all not."""
-        self._counted.update(dict.fromkeys(candidates, _Counts()))
+        kind = "functional" if target else "key"
+        return Rule(table, kind, determinant, target, *self._least[candidate])
+
+    def _profile(self) -> list[_Candidate]:
+        """Count the values of every column, and return the keys that this has counted."""
+        self._size = self._rows.count()
+        keys = [_Candidate(self._name, (column,)) for column in self._types]
+        groups = self._groups(dict.fromkeys(keys, "true"))
+        values = groups.drop("number", "rows", "violations").columns
+        is_frequent = F.col("rows") > max(_FREQUENT_ROWS, self._size // _FREQUENT_VALUES)
+        # Spark's hash passes over the nulls of the other types.
+        frequent = F.collect_list(F.when(is_frequent, F.xxhash64(*values)))
+        profiles = groups.groupBy("number").agg(F.sum("rows"), F.count("*"), frequent)
+        for number, *profile in profiles.collect():
+            self._profiles[keys[number].determinant[0]] = _Profile(*profile)
+        for key, (rows, distinct, _) in zip(keys, self._profiles.values()):
+            self._least[key] = _Counts(rows, rows - distinct)
+        return keys
+
+    def _pivots(self, candidate: _Candidate) -> tuple[str, ...]:
+        """The determinant's columns, from the most values to the fewest."""
+        return tuple(sorted(candidate.determinant, key=lambda c: -self._profiles[c].distinct))
+
+    def _gains(self, candidate: _Candidate, depth: int) -> bool:
+        """Whether it pays to gather the candidate's remaining rows by its pivot of this depth."""
+        varied = self._profiles[self._pivots(candidate)[depth - 1]].distinct > _FEW_VALUES
+        return varied and candidate in self._left and self._rule(candidate).holds(self._tolerance)
+
+    def _bound(self, candidates: Sequence[_Candidate], depth: int) -> None:
+        """Count the rows that are frequent in all earlier pivots, by the pivot of this depth."""
         if not candidates:
             return
-        places = [
-            [self._columns[table].index(column) for column in (*determinant, target) if column]
-            for table, determinant, target in candidates
+        by_pivots = defaultdict(dict)
+        for number, candidate in enumerate(candidates):
+            by_pivots[self._pivots(candidate)[:depth]][number] = candidate
+        counts = stack(*self._counts_gathered(by_pivots), *self._counts_in_place(by_pivots))
+        sums = counts.groupBy("number", "gathered").sum("rows", "violations")
+        found = defaultdict(_Counts, {row[:2]: _Counts(*row[2:]) for row in sums.collect()})
+        for number, candidate in enumerate(candidates):
+            self._gathered[candidate] = self._gathered[candidate].plus(found[number, True])
+            self._least[candidate] = self._gathered[candidate].plus(found[number, False])
+            self._left.pop(candidate, None)
+            if found[number, False].rows:
+                self._left[candidate] = self._all_frequent(self._pivots(candidate)[:depth])
+
+    def _counts_gathered(self, by_pivots: _ByPivots) -> Iterator[DataFrame]:
+        """For each last pivot, one shuffle of the rows in which it is not frequent."""
+        for pivots, candidates in by_pivots.items():
+            *earlier, pivot = pivots
+            if self._profiles[pivot].distinct == len(self._profiles[pivot].frequent):
+                continue
+            questions = defaultdict(list)
+            for number, (_, determinant, target) in candidates.items():
+                questions[determinant].append((number, target))
+            own = f"{self._all_frequent(earlier)} AND NOT {self._all_frequent([pivot])}"
+            rows = self._rows.dropna(subset=pivot).where(own)
+            counts = block_violations(rows, questions, pivot, self._blurred(pivots[0]))
+            yield counts.selectExpr("*", "true AS gathered")
+
+    def _counts_in_place(self, by_pivots: _ByPivots) -> Iterator[DataFrame]:
+        """One scan for all pivots. A flag joins each determinant and is null in the other rows."""
+        flags, questions = {}, defaultdict(list)
+        for pivots, candidates in by_pivots.items():
+            if self._profiles[pivots[-1]].frequent:
+                flag = f"_frequent{len(flags)}"
+                flags[flag] = F.expr(f"IF({self._all_frequent(pivots)}, 1Y, NULL)")
+                for number, (_, determinant, target) in candidates.items():
+                    questions[(*determinant, flag)].append((number, target))
+        if flags:
+            counts = block_violations(self._rows.withColumns(flags), questions)
+            yield counts.selectExpr("*", "false AS gathered")
+
+    def _blurred(self, pivot: str) -> list[str]:
+        """The well-filled columns with more values than ``pivot``: bulky, and unlikely targets."""
+        return [
+            column
+            for column, profile in self._profiles.items()
+            if profile.distinct > self._profiles[pivot].distinct and 4 * profile.rows > self._size
         ]
-        wanted = {"number": range(len(places)), "table": [c.table for c in candidates]}
-        listed = self._rows.sparkSession.createDataFrame(pa.table({**wanted, "places": places}))
-        values = [f"value{n}" for n in range(len(places[0]))]
-        determinant = values[: len(candidates[0].determinant)]
-        # The broadcast is bounded by the tables' columns.
+
+    def _all_frequent(self, columns: Sequence[str]) -> str:
+        """SQL for whether a row has a frequent value in each of ``columns``."""
+        hashes = {c: ", ".join(f"{code}L" for code in self._profiles[c].frequent) for c in columns}
+        tests = (f"xxhash64({c}) IN ({own})" if own else "false" for c, own in hashes.items())
+        return f"({' AND '.join(tests) or 'true'})"
+
+    def _groups(self, candidates: Mapping[_Candidate, str]) -> DataFrame:
+        """The ``rows`` and ``violations`` per candidate's ``number`` and value of its determinant.
+
+        ``candidates`` are of equal width, all keys or all not, each with SQL for the rows to count.
+        """
+        columns = [[name for name in (*c.determinant, c.target) if name] for c in candidates]
+        # Each place in a rule has a slot per type, since numbers and times are shorter than text.
+        slots = sorted({(n, self._types[c]) for own in columns for n, c in enumerate(own)})
+        flags = {sql: f"_counts{n}" for n, sql in enumerate(dict.fromkeys(candidates.values()))}
+
+        def entry(number: int, condition: str) -> str:
+            own = {(n, self._types[c]): c for n, c in enumerate(columns[number])}
+            cells = (f"CAST({own.get((n, t), 'NULL')} AS {t}) AS {t}{n}" for n, t in slots)
+            checked = " AND ".join(f"{c} IS NOT NULL" for c in columns[number][:width])
+            fields = ", ".join([f"{number} AS number", *cells])
+            return f"IF({flags[condition]} AND {checked}, struct({fields}), NULL)"
+
+        first = next(iter(candidates))
+        width = len(first.determinant)
+        entries = ", ".join(entry(*numbered) for numbered in enumerate(candidates.values()))
         counts = (
-            self._rows.join(F.broadcast(listed), "table")
-            .selectExpr("number", *(f"cells[places[{n}]] AS {v}" for n, v in enumerate(values)))
-            .dropna(subset=determinant)
-            .groupBy("number", *values)
-            .count()
-            .groupBy("number", *determinant)
-            .agg(F.sum("count").alias("rows"), F.max("count").alias("agreeing"))
-            .groupBy("number")
-            .agg(F.sum("rows"), F.count("*"), F.sum("agreeing"))
+            self._rows.where(" OR ".join(flags))
+            .selectExpr("*", *(f"{sql} AS {flag}" for sql, flag in flags.items()))
+            .selectExpr(f"inline(array({entries}))")
+            .dropna(subset="number")
+            .groupBy("number", *(f"{kind}{n}" for n, kind in slots))
+            .agg(F.count("*").alias("rows"))
+        )
+        if not first.target:
+            return counts.selectExpr("*", "rows - 1 AS violations")
+        return counts.groupBy("number", *(f"{kind}{n}" for n, kind in slots if n < width)).agg(
+            F.sum("rows").alias("rows"), (F.sum("rows") - F.max("rows")).alias("violations")
         )
-        self._counted.update((candidates[n], _Counts(*found)) for n, *found in counts.collect())
 
 
 def inclusions(
@@ -185,10 +328,12 @@ def _subsets(columns: Sequence[str]) -> Iterator[tuple[str, ...]]:
         yield from combinations(columns, size)
 
 
-def _as_cells(name: str, rows: DataFrame) -> DataFrame:
-    """Rows as lists of text, so that all tables fit one. A long text gives way to its SHA-256."""
-    cells = (
-        f"IF(octet_length({c}) < 64, {c}, sha2({c}, 256))" if kind == "string" else f"string({c})"
-        for c, kind in rows.dtypes
-    )
-    return rows.selectExpr(f"'{name}' AS table", f"array({', '.join(cells)}) AS cells")
+def _comparable(rows: DataFrame) -> DataFrame:
+    """A long text gives way to its SHA-256, doubled so that no text that stays can equal it."""
+
+    def compared(column: str, kind: str) -> str:
+        if kind == "string":
+            return f"IF(octet_length({column}) < 128, {column}, repeat(sha2({column}, 256), 2))"
+        return f"CAST({column} AS {_COMPARED_AS.get(kind, 'string')})"
+
+    return rows.selectExpr(*(f"{compared(c, kind)} AS {c}" for c, kind in rows.dtypes))

@@ -1,8 +1,8 @@
 """Joins in which one key may hold a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -47,12 +47,31 @@ def possibly_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
     bounded size, which is broadcast. Beyond a few million keys it lets ever more rows through, but
     it never loses one. Null equals null, and the columns must have the same types on both sides.
     """
+    tested, passes = _filtered(rows, keys, "inner")
+    return tested.where(passes).drop("_cell", "_bits")
+
+
+def without_copies(
+    rows: DataFrame, key: Sequence[str], store: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The distinct ``rows``, of which only those whose ``key`` may repeat are shuffled in full.
+
+    ``rows`` is read three times. ``store`` computes the repeated keys once and returns a scan.
+    """
+    repeated = store(rows.groupBy(*key).count().where("count > 1").drop("count"))
+    tested, passes = _filtered(rows, repeated, "left")
+    single = tested.where(~passes.eqNullSafe(True)).select(*rows.columns)
+    return single.unionByName(possibly_in(rows, repeated).distinct())
+
+
+def _filtered(rows: DataFrame, keys: DataFrame, how: str) -> tuple[DataFrame, Column]:
+    """``rows`` joined to their cells of the Bloom filter, and whether a row passes it."""
     code = f"xxhash64({', '.join(keys.columns)})"
     cell = F.expr(f"{code} & {_FILTER_CELLS - 1}")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(({code} >> {n}) & 63))" for n in _FILTER_SHIFTS))
     cells = keys.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits"))
-    tested = rows.withColumn("_cell", cell).join(F.broadcast(cells), "_cell")
-    return tested.where(bits.bitwiseAND(F.col("_bits")) == bits).drop("_cell", "_bits")
+    tested = rows.withColumn("_cell", cell).join(F.broadcast(cells), "_cell", how)
+    return tested, bits.bitwiseAND(F.col("_bits")) == bits
 
 
 def within_span(rows: DataFrame, asked: DataFrame, column: str) -> DataFrame:

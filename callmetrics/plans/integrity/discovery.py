@@ -8,6 +8,7 @@ from callmetrics.functions.text import folded
 from callmetrics.model import TABLES
 from callmetrics.operators.dependencies import DependencySearch, inclusions
 from callmetrics.operators.frames import concurrently
+from callmetrics.operators.joins import without_copies
 from callmetrics.sources import Dataset
 from callmetrics.sources.scratch import workspace
 
@@ -33,16 +34,18 @@ def discover_rules(
 
         def comparable(name: str) -> DataFrame:
             texts = {c: folded(c) for c, kind in data[name].dtypes if kind == "string"}
-            return work.store(data[name].distinct().withColumns(texts))
+            rows = without_copies(data[name], TABLES[name].primary_key.columns, work.store)
+            return rows.withColumns(texts)
 
         tables = dict(zip(data, concurrently(spark, comparable, data)))
+        search = DependencySearch(work, tables, tolerance)
         references = inclusions(
-            tables,
+            search.tables,
             [(name, field.name) for name, field in ids],
             [(name, field.name) for name, field in ids if field.assigned],
         )
         rules = [
-            *DependencySearch(work, tables, tolerance).minimal_rules(widest),
+            *search.minimal_rules(widest),
             *(rule for rule in references if rule.holds(tolerance)),
         ]
     rows = [tuple(rule._replace(determinant=",".join(rule.determinant))) for rule in sorted(rules)]

@@ -6,13 +6,15 @@ from itertools import combinations
 
 import pytest
 
-from callmetrics.operators import edit_distance
+from callmetrics.operators import blocks, dependencies, edit_distance
 from callmetrics.operators.dependencies import DependencySearch
 from callmetrics.operators.edit_distance import close_pairs
+from callmetrics.operators.joins import without_copies
 from callmetrics.plans.integrity import mistyped_unique_values
-from callmetrics.sources.scratch import workspace
+from callmetrics.sources.scratch import materialize, workspace
 from tests.support import row_by_row
 from tests.support.compare import assert_same_rows, frame
+from tests.support.costs import task_costs
 
 VALUES = "node bigint, scope string, value string"
 
@@ -81,3 +83,47 @@ def test_pruned_levels_find_what_an_exhaustive_search_finds(spread):
     named = {(determinant, target) for _, determinant, target, _, _ in found}
     assert {("nearly_key", ""), ("a", "just"), ("a,b", "pair"), ("a,b,c", "triple")} <= named
     assert ("a", "not_quite") not in named and len(search.refuted) > 50
+
+
+def test_rows_are_shuffled_per_column_and_not_per_candidate(spark):
+    columns = [f"pmod(hash(id, {n}), 150) AS c{n}" for n in range(6)]
+    table = spark.range(10_000).selectExpr("id", *columns)
+    with workspace(spark) as work, task_costs(spark) as costs:
+        rules = list(DependencySearch(work, {"t": table}, Fraction(1, 50)).minimal_rules())
+    assert rules == [("t", "key", ("id",), "", 10_000, 0)]
+    assert 0 < costs["shuffleRecordsWritten"] < 2 * 7 * 10_000
+
+
+def test_counts_stay_exact_with_frequent_values_and_many_blocks(spread, monkeypatch):
+    monkeypatch.setattr(dependencies, "_FREQUENT_ROWS", 40)
+    monkeypatch.setattr(dependencies, "_FEW_VALUES", 5)
+    monkeypatch.setattr(blocks, "_BLOCK_ROWS", 25)
+    spread.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
+    dice = random.Random(9)
+
+    def row(n: int) -> dict:
+        a, b = dice.choice([0, dice.randrange(60)]), dice.choice([0, None, dice.randrange(20)])
+        return {
+            "id": n,
+            "a": a,
+            "b": b,
+            "text": "x" * 200 + str(a // 2 if n % 99 else n),
+            "pair": 100 * a + (b or 0) if n % 80 else -1,
+            "sum": (a + (b or 0)) % 7 if n % 90 else None,
+            "flag": dice.choice([0, 1, None]),
+        }
+
+    rows = [row(n) for n in range(1500)]
+    schema = ", ".join(f"{name} {'string' if name == 'text' else 'int'}" for name in rows[0])
+    table = frame(spread, schema, [tuple(row.values()) for row in rows])
+    with workspace(spread) as work:
+        search = DependencySearch(work, {"t": table}, Fraction(1, 50))
+        found = [(r.kind, ",".join(r.determinant), *r[3:]) for r in search.minimal_rules()]
+    assert_same_rows(found, row_by_row.dependencies(rows, list(rows[0])))
+    assert {("a", "text"), ("a,b", "pair"), ("a,b", "sum")} <= {rule[1:3] for rule in found}
+
+
+def test_copies_go_and_other_rows_of_a_repeated_or_null_key_stay(spread):
+    rows = [(1, "a"), (1, "a"), (1, "b"), (2, None), (None, "a"), (None, "a"), (None, None)]
+    table = frame(spread, "id bigint, text string", rows)
+    assert_same_rows(without_copies(table, ["id"], materialize), list(set(rows)))
