@@ -1,14 +1,19 @@
 """Exporting the data set as text and loading it back, with control totals on either side."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from callmetrics.functions.aggregates import total
 from callmetrics.model import TABLES
 from callmetrics.operators.frames import concurrently, stack
 from callmetrics.sources import Dataset, SchemaError, Tables, folders
-from callmetrics.sources.dataset import COUNTERS
-from callmetrics.sources.output import output_folder, replace_folder, replace_table
+from callmetrics.sources.dataset import COUNTERS, table_path
+from callmetrics.sources.output import (
+    output_folder,
+    replace_folder,
+    replace_table,
+    stage_table,
+    swap_in,
+)
 from callmetrics.sources.scratch import workspace
 from callmetrics.sources.text_files import OTHER_HEADER, read_text, text_path, write_text
 
@@ -21,12 +26,24 @@ _AMOUNTS = {
     "timestamp_ntz": "CAST({} - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS decimal(18,6)) * 1000000",
 }
 
+# The types in which values are told apart. All others are told apart as text.
+_COUNTED_AS = {
+    **dict.fromkeys(("boolean", "int", "bigint"), "bigint"),
+    "timestamp_ntz": "timestamp_ntz",
+}
+
 
-def export_tables(spark: SparkSession, tables: Tables, folder: str, text_format: str) -> None:
+def export_tables(
+    spark: SparkSession,
+    tables: Tables,
+    folder: str,
+    text_format: str,
+    compression: str | None = None,
+) -> None:
     """Write every row as it is. ``wide_columns.txt`` names the counters held in 64 bits."""
 
     def write(name: str) -> None:
-        write_text(tables[name], text_path(folder, name, text_format), text_format)
+        write_text(tables[name], text_path(folder, name, text_format), text_format, compression)
 
     concurrently(spark, write, tables)
     wide = [
@@ -46,37 +63,83 @@ def column_totals(tables: Tables) -> DataFrame:
     since 1970. Columns of empty tables get zeros.
     """
 
-    def cells(name: str) -> DataFrame:
-        described = ", ".join(
-            f"'{c}', string({c}), CAST({_AMOUNTS.get(kind, '{}').format(c)} AS {_TOTAL})"
+    def sums(name: str) -> DataFrame:
+        figures = ", ".join(
+            f"struct('{c}' AS column_name, count(*) AS loaded, count(*) - count({c}) AS null_count,"
+            f" nvl(sum(CAST({_AMOUNTS.get(kind, '{}').format(c)} AS {_TOTAL})), 0) AS total)"
             for c, kind in tables[name].dtypes
         )
-        unpivoted = f"stack({len(tables[name].columns)}, {described})"
-        rows = tables[name].selectExpr(f"{unpivoted} AS (column_name, value, amount)", "1 AS rows")
-        every = F.explode(F.lit(tables[name].columns)).alias("column_name")
-        listed = rows.sparkSession.range(1, numPartitions=1).select(every)
-        return stack(rows, listed).withColumn("table_name", F.lit(name))
+        summed = tables[name].selectExpr(f"array({figures}) AS figures")
+        return summed.selectExpr(f"'{name}' AS table_name", "inline(figures)")
 
+    column = ["table_name", "column_name"]
     return (
-        stack(*map(cells, tables))
-        .groupBy("table_name", "column_name", "value")
-        .agg(F.sum("rows").alias("rows"), F.sum("amount").alias("amount"))
-        .groupBy("table_name", "column_name")
-        .agg(
-            total("rows").alias("loaded"),
-            total(F.when(F.isnull("value"), F.col("rows"))).alias("null_count"),
-            F.count("value").alias("distinct_values"),
-            total("amount").cast(_TOTAL).alias("total"),
+        stack(*map(sums, tables))
+        .join(_distinct_values(tables), column, "left")
+        .fillna(0, "distinct_values")
+        .select(*column, "loaded", "null_count", "distinct_values", "total")
+    )
+
+
+def _distinct_values(tables: Tables) -> DataFrame:
+    """The ``distinct_values`` of each column that has any.
+
+    A value is shuffled in its own type, and once for all columns of its table that hold it: each
+    of a group of up to 64 columns has a bit in ``holders``.
+    """
+    groups = [
+        (name, rows.dtypes[start : start + 64])
+        for name, rows in tables.items()
+        for start in range(0, len(rows.columns), 64)
+    ]
+
+    def counted(own_type: str) -> DataFrame | None:
+        values = []
+        for number, (name, columns) in enumerate(groups):
+            cells = ", ".join(
+                f"struct(shiftleft(1L, {place}) AS holders, CAST({c} AS {own_type}) AS value)"
+                for place, (c, kind) in enumerate(columns)
+                if _COUNTED_AS.get(kind, "string") == own_type
+            )
+            if cells:
+                unpivoted = f"{number} AS number", f"inline(array({cells}))"
+                values.append(tables[name].selectExpr(*unpivoted))
+        if not values:
+            return None
+        held = stack(*values).dropna(subset="value").groupBy("number", "value")
+        return held.agg(F.bit_or("holders").alias("holders")).groupBy("number", "holders").count()
+
+    def named(name: str, columns: list[tuple[str, str]]) -> str:
+        listed = (
+            f"struct('{name}' AS table_name, '{c}' AS column_name, {place} AS place)"
+            for place, (c, _) in enumerate(columns)
         )
+        return f"array({', '.join(listed)})"
+
+    counts = map(counted, ("bigint", "timestamp_ntz", "string"))
+    return (
+        stack(*(rows for rows in counts if rows is not None))
+        .selectExpr("*", f"inline(array({', '.join(named(*group) for group in groups)})[number])")
+        .where("bit_get(holders, place) = 1")
+        .groupBy("table_name", "column_name")
+        .agg(F.sum("count").alias("distinct_values"))
     )
 
 
 def export_text(
-    spark: SparkSession, data_dir: str, output_dir: str, text_format: str = "csv"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    text_format: str = "csv",
+    compression: str | None = None,
 ) -> DataFrame:
-    """Write the 13 tables as CSV or JSON lines, and give the totals that a restore must show."""
+    """Write the 13 tables as CSV or JSON lines, and give the totals that a restore must show.
+
+    ``compression`` names a codec such as ``gzip``, which a restore recognizes by itself.
+    """
     tables = Dataset(spark, data_dir)
-    export_tables(spark, tables, output_folder(spark, data_dir, output_dir), text_format)
+    folder = output_folder(spark, data_dir, output_dir)
+    export_tables(spark, tables, folder, text_format, compression)
     return column_totals(tables)
 
 
@@ -87,32 +150,42 @@ def restore_text(
 
     Writes the 13 tables and ``quarantine``, which has each damaged record's table, file, bytes and
     reason. Rows that merely break a rule of the model load as they are. Raises ``SchemaError``,
-    before any table is written, if a CSV header has the columns in another order.
+    before any table is replaced, if a CSV header has the columns in another order.
+
+    Sound records are written once, as they are parsed. Only the files that turn out to hold damage
+    are read again, for the quarantine.
     """
     folder = output_folder(spark, data_dir, output_dir)
     listed = f"{data_dir}/wide_columns.txt"
     wide = spark.read.text(listed).first()[0].split() if folders.exists(spark, listed) else []
-    with workspace(spark) as work:
 
-        def parse(name: str) -> DataFrame:
-            declared = TABLES[name].types
-            types = {c: "bigint" if f"{name}.{c}" in wide else declared[c] for c in declared}
-            path = text_path(data_dir, name, text_format)
-            return work.store(read_text(spark, path, types, text_format))
+    def types(name: str) -> dict[str, str]:
+        declared = TABLES[name].types
+        return {c: "bigint" if f"{name}.{c}" in wide else declared[c] for c in declared}
 
-        def restore(name: str) -> DataFrame:
-            sound = parsed[name].where("reason IS NULL").select(*TABLES[name].columns)
-            return replace_table(sound, folder, name)
+    def parse(name: str, files: list[str] | None = None) -> DataFrame:
+        path = text_path(data_dir, name, text_format)
+        return read_text(spark, path, types(name), text_format, files)
 
-        parsed = dict(zip(TABLES, concurrently(spark, parse, TABLES)))
-        records = (
-            rows.selectExpr(f"'{name}' AS table_name", "file", "raw_text", "reason")
-            for name, rows in parsed.items()
-        )
-        damaged = replace_table(stack(*records).dropna(subset="reason"), folder, "quarantine")
-        if header := damaged.where(F.col("reason") == OTHER_HEADER).first():
-            raise SchemaError(f"{header.file}: the columns are not in their declared order")
-        restored = dict(zip(TABLES, concurrently(spark, restore, TABLES)))
+    def load(name: str) -> tuple[str, DataFrame]:
+        seen = Observation()
+        records = parse(name).observe(seen, F.collect_set("file").alias("damaged_files"))
+        sound = records.where("reason IS NULL").select(*TABLES[name].columns)
+        path = stage_table(sound, folder, name, compression="zstd")
+        faults = parse(name, seen.get["damaged_files"]).select("file", "raw_text", "reason")
+        return path, work.store(faults).selectExpr(f"'{name}' AS table_name", "*")
+
+    def restore(name: str, path: str) -> DataFrame:
+        swap_in(spark, path, table_path(folder, name))
+        schema = ", ".join(map(" ".join, types(name).items()))
+        return spark.read.schema(schema).parquet(table_path(folder, name))
+
+    with workspace(spark) as work:
+        staged, faults = zip(*concurrently(spark, load, TABLES))
+        damaged = replace_table(stack(*faults).dropna(subset="reason"), folder, "quarantine")
+    if header := damaged.where(F.col("reason") == OTHER_HEADER).first():
+        raise SchemaError(f"{header.file}: the columns are not in their declared order")
+    restored = {name: restore(name, path) for name, path in zip(TABLES, staged)}
 
     counts = damaged.groupBy("table_name").agg(F.count("*").alias("quarantined"))
     return column_totals(restored).join(counts, "table_name", "left").fillna(0, "quarantined")

@@ -50,8 +50,7 @@ def replace_folder(
     writer = rows.write.option(_MARK_SUCCESS, True).options(**options)
     writer.save(target, file_format, partitionBy=partition_by)
     if target != path:
-        retire(spark, path)
-        folders.move(spark, target, path)
+        swap_in(spark, target, path)
 
 
 def replace_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
@@ -61,6 +60,19 @@ def replace_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stage_table(rows: DataFrame, folder: str, name: str, **options: object) -> str:
+    """Write the next contents of the folder's table ``name`` beside it, and return their path."""
+    staged = _beside(table_path(folder, name), "_incoming")
+    replace_folder(rows, staged, **options)
+    return staged
+
+
+def swap_in(spark: SparkSession, staged: str, path: str) -> None:
+    """Make the complete folder ``staged`` the contents of ``path``."""
+    retire(spark, path)
+    folders.move(spark, staged, path)
+
+
 def replace_partition(rows: DataFrame, path: str, column: str, value: object) -> None:
     """Make ``rows`` the table's partition for that value. Without rows the partition goes."""
     spark, partition = rows.sparkSession, f"{column}={value}"

@@ -7,6 +7,9 @@ would write them: flags as 0 and 1, and times as ``YYYY-MM-DD HH:MM:SS.ffffff``.
 CSV has a header and doubles its quotes. A null is an empty field and an empty text is ``""``.
 Backslash, line feed, carriage return and NUL are written as ``\\\\``, ``\\n``, ``\\r`` and ``\\0``.
 A JSON record names every column, null or not.
+
+Files can be compressed with gzip. Such a file cannot be split, so it holds a bounded number of
+records. Damage to its compressed bytes, unlike damage to a record, makes the file unreadable.
 """
 
 from collections.abc import Mapping, Sequence
@@ -27,6 +30,8 @@ WRITER_OPTIONS = {
     "json": {"ignoreNullFields": "false"},
 }
 
+_COMPRESSED = {"zlib.compress.level": "THREE", "maxRecordsPerFile": 500_000}
+
 # The reason given to a line that names the table's columns in another order.
 OTHER_HEADER = "other header"
 
@@ -47,23 +52,35 @@ def written_form(value: Column, data_type: str, text_format: str) -> Column:
     return value.cast({"boolean": "int", "timestamp_ntz": "string"}.get(data_type, data_type))
 
 
-def write_text(rows: DataFrame, path: str, text_format: str) -> None:
+def write_text(
+    rows: DataFrame, path: str, text_format: str, compression: str | None = None
+) -> None:
     """Make ``rows`` the contents of the folder ``path``."""
     cells = (written_form(F.col(name), kind, text_format).alias(name) for name, kind in rows.dtypes)
-    replace_folder(rows.select(*cells), path, None, text_format, **WRITER_OPTIONS[text_format])
+    options = WRITER_OPTIONS[text_format]
+    if compression:
+        options = {**options, **_COMPRESSED, "compression": compression}
+    replace_folder(rows.select(*cells), path, None, text_format, **options)
 
 
 def read_text(
-    spark: SparkSession, path: str, types: Mapping[str, str], text_format: str
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, str],
+    text_format: str,
+    files: Sequence[str] | None = None,
 ) -> DataFrame:
     """Every record with the given column ``types``, and a damaged one with its ``reason``.
 
     A damaged record also has its ``raw_text`` and ``file``. It is ``not UTF-8``, ``malformed`` (not
-    one cell for each column) or has an ``unconvertible`` cell, whose column is named. Store the
-    result before filtering it, or Spark repeats the parsing for every column that it tests.
+    one cell for each column) or has an ``unconvertible`` cell, whose column is named. Store or
+    observe the result before filtering it, or Spark repeats the parsing for every column that it
+    tests. ``files`` picks some of the folder's files, by the names that ``file`` has for them.
     """
     names = list(types)
     lines = spark.read.text(path).selectExpr("value AS _line", "_metadata.file_path AS _file")
+    if files is not None:
+        lines = lines.where(F.col("_file").isin(*files) if files else F.lit(False))
     if text_format == "csv":
         lines = lines.where(F.col("_line") != ",".join(names))
     split = _csv_cells(lines, names) if text_format == "csv" else _json_cells(lines, names)
