@@ -14,7 +14,7 @@ from callmetrics.functions.rules import any_broken
 from callmetrics.model import RowRule, Table
 from callmetrics.operators.claims import losing_claimants
 from callmetrics.operators.frames import stack
-from callmetrics.operators.joins import lookup
+from callmetrics.operators.joins import lookup, without_copies
 from callmetrics.plans.loading.key_index import KeyIndex, claimed_keys, own_key, parent_key
 from callmetrics.plans.loading.submissions import parse, with_defaults, with_new_ids
 from callmetrics.sources.scratch import materialize
@@ -49,8 +49,9 @@ def inspect_rows(
 ) -> tuple[DataFrame, DataFrame]:
     """The distinct rows, and for each its own ``fault`` and the ``keys`` it needs or claims."""
     is_target = F.col("target_table").isin([table.name for table in targets])
+    distinct = without_copies(submitted, ["seq_no"], materialize)
     staged = materialize(
-        submitted.distinct().withColumn("target", F.when(is_target, F.col("target_table"))),
+        distinct.withColumn("target", F.when(is_target, F.col("target_table"))),
         partition_by="target",
     )
     findings = stack(
@@ -64,9 +65,12 @@ def key_conflicts(findings: DataFrame, index: KeyIndex) -> DataFrame:
     """Each ``key`` that makes an otherwise sound row an ``orphan`` or a stored row's duplicate."""
     sound = findings.where("fault IS NULL")
     wanted = sound.select(*BATCH, "seq_no", F.inline("keys"))
+    uses = index.answered(wanted.selectExpr("key", "claimed", "NOT claimed AS needed"))
+    # Conflicts are as a rule few. Storing them shows the planner when no row need be shuffled.
+    conflicts = materialize(uses.where("IF(held, claimed, needed)").select("key", "held"))
     return (
-        lookup(wanted, index.held(wanted).withColumn("held", F.lit(True)), "key")
-        .where("claimed = (held IS TRUE)")
+        lookup(wanted, conflicts, "key")
+        .where("claimed = (key IS NOT NULL AND held)")
         .withColumn("fault", F.expr("IF(claimed, 'duplicate', 'orphan')"))
     )
 

@@ -8,6 +8,7 @@ columns belong to the tables' views, so no load supplies them and they cover eve
 import re
 from collections.abc import Iterable
 from datetime import datetime
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -131,8 +132,9 @@ def deploy_reports(
     """
     folder = output_folder(spark, data_dir, output_dir)
     loader = deploy(spark, data_dir, folder, database)
-    before = _headlines(spark, folder, "value_before")
-    loader.load(inserts(Dataset(spark, data_dir)["inbound_rows"]), list(TABLES.values()), load_time)
+    submitted = inserts(Dataset(spark, data_dir)["inbound_rows"])
+    read_before = partial(_headlines, spark, folder, "value_before")
+    before = loader.load(submitted, list(TABLES.values()), load_time, meanwhile=read_before)
     after = _headlines(spark, folder, "value_after")
     return before.join(after, ["report", "row_id"], "right")
 

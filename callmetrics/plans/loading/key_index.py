@@ -100,21 +100,35 @@ class KeyIndex:
 
     def held(self, wanted: DataFrame) -> DataFrame:
         """Those distinct values of ``key`` in ``wanted`` that a stored row has."""
-        wanted = wanted.select("key").dropna().distinct()
-        found = lookup(self.candidates(wanted), wanted, "key", "inner")
-        live = lookup(found, self._manifest().select("file_id"), "file_id", "inner")
-        return live.select("key").distinct()
+        return self.answered(wanted.select("key")).where("held").select("key")
+
+    def answered(self, wanted: DataFrame) -> DataFrame:
+        """Each distinct ``key`` in ``wanted``, and whether it is ``held`` by a stored row.
+
+        Any other columns are flags, and are true if they are in one of the key's rows. Questions
+        and entries meet in a single aggregation.
+        """
+        asked = wanted.dropna(subset="key").withColumn("asked", F.lit(True))
+        indexed = self._manifest().select("file_id")
+        live = lookup(self.candidates(asked), indexed, "file_id", "inner")
+        both = stack(asked, live.selectExpr("key", "true AS held"))
+        flags = (F.expr(f"bool_or({c} IS TRUE) AS {c}") for c in both.drop("key").columns)
+        return both.groupBy("key").agg(*flags).where("asked").drop("asked")
 
     def candidates(self, wanted: DataFrame) -> DataFrame:
         """The entries that have to be read for these keys."""
         codes = wanted.select(F.xxhash64("key").alias("code"))
-        few = [code for (code,) in codes.limit(_PUSHED_KEYS + 1).collect()]
+        # The first rows of a large question usually show that its keys are many, without a shuffle.
+        for asked in (codes.limit(4 * _PUSHED_KEYS), codes.distinct().limit(_PUSHED_KEYS + 1)):
+            seen = asked.collect()
+            few = {code for (code,) in seen}
+            if len(few) > _PUSHED_KEYS or len(seen) < 4 * _PUSHED_KEYS:
+                break
         pushed = len(few) <= _PUSHED_KEYS
 
         def of_part(home: int, count: int) -> DataFrame:
-            if pushed:
-                buckets = {code % count for code in few}
-            else:
+            buckets = {code % count for code in few}
+            if not pushed and len(buckets) < count:
                 buckets = codes.agg(F.collect_set(F.pmod("code", F.lit(count)))).first()[0]
             return self._entries.read([home]).where(_one_of("bucket", buckets))
 
