@@ -59,8 +59,9 @@ def suspect_rows(
         # An overfull filter would let most rows through, so the coarser ones then stay on.
         source = suspects if sum(span[1] for span in spans) > FILTER_KEYS else both
         near = {name: source[name].where(inside(name, *span, bits)) for name, _, *span in spans}
+        own = {name: differing.where(F.col("_table") == name) for name in near}
         suspects = {
-            name: possibly_in(ranged(name, rows, bits), differing).drop(*_RANGE)
+            name: possibly_in(ranged(name, rows, bits), own[name]).drop(*_RANGE)
             for name, rows in near.items()
         }
     return {name: suspects.get(name, rows.limit(0)) for name, rows in both.items()}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from callmetrics.model import TABLES, Table
 from callmetrics.operators.differences import net_rows, suspect_rows
 from callmetrics.operators.frames import concurrently, stack
+from callmetrics.operators.joins import lookup
 from callmetrics.sources import Dataset, Tables
 from callmetrics.sources.output import output_folder, replace_table
 from callmetrics.sources.parts import WEIGHT
@@ -38,7 +39,9 @@ def compare_loads(
     ``apply_differences`` turns the earlier table into the later one.
     """
     folder = output_folder(spark, data_dir, output_dir)
-    suspects = _suspects(Dataset(spark, data_dir), Dataset(spark, later_dir))
+    loads = Dataset(spark, data_dir), Dataset(spark, later_dir)
+    # Opening a table checks its files, which need not wait for those of another.
+    suspects = _suspects(*(dict(zip(load, concurrently(spark, load.get, load))) for load in loads))
 
     def compare(table: Table) -> DataFrame:
         rows = materialize(
@@ -47,10 +50,9 @@ def compare_loads(
             .agg(F.sum(WEIGHT).alias(WEIGHT), F.expr(f"count_if({WEIGHT} < 0) AS earlier_rows"))
         )
         differing = rows.where(f"{WEIGHT} != 0").drop("earlier_rows")
-        replace_table(differing, f"{folder}/changes", table.name)
-        return rows.select(*_keyed(table), WEIGHT, "earlier_rows", _cells(table).alias("cells"))
+        return _changed_keys(table, rows, replace_table(differing, f"{folder}/changes", table.name))
 
-    return _changed_keys(stack(*concurrently(spark, compare, TABLES.values())))
+    return stack(*concurrently(spark, compare, TABLES.values()))
 
 
 def _suspects(earlier: Tables, later: Tables) -> dict[str, DataFrame]:
@@ -70,14 +72,33 @@ def _cells(table: Table) -> Column:
     return F.expr(f"array({', '.join(cells)})")
 
 
-def _changed_keys(rows: DataFrame) -> DataFrame:
+def _changed_keys(table: Table, rows: DataFrame, differing: DataFrame) -> DataFrame:
+    """The report on one table, from its netted ``rows`` and the ``differing`` ones among them."""
+    keys = materialize(_key_summaries(table, rows))
+    undecided = F.expr("change = 'changed' AND changed_columns IS NULL")
+    if (tangled := keys.where(undecided).drop("changed_columns")).isEmpty():
+        return keys
+    versions = differing.select(*_keyed(table), "*")
+    columns = _unequal_columns(table, lookup(versions, tangled.select(*_KEY), _KEY, "left_semi"))
+    decided = tangled.join(columns, _KEY, "left").fillna("", "changed_columns")
+    return stack(keys.where(~undecided), decided)
+
+
+def _key_summaries(table: Table, rows: DataFrame) -> DataFrame:
+    """One row per key that differs, with its ``changed_columns`` where no counting is needed.
+
+    If a key's number of rows has changed, so has every column's multiset. If one version of a row
+    has replaced another, the two are compared side by side.
+    """
+    whole = f"struct({', '.join(table.columns)})"
+    unequal = ", ".join(f"IF(_old.{c} <=> _new.{c}, NULL, '{c}')" for c in table.columns)
     columns = (
-        net_rows(rows.where(f"{WEIGHT} != 0").select(*_KEY, WEIGHT, F.inline("cells")))
-        .groupBy(*_KEY)
-        .agg(F.expr("array_join(sort_array(collect_set((place, name))).name, ',') AS columns"))
+        "CASE WHEN change != 'changed' THEN NULL"
+        f" WHEN rows_removed != rows_added THEN '{','.join(table.columns)}'"
+        f" WHEN _versions = 2 THEN concat_ws(',', {unequal}) END AS changed_columns"
     )
     return (
-        rows.groupBy(*_KEY)
+        rows.groupBy(*table.primary_key.columns)
         .agg(
             F.expr(
                 "CASE 0 WHEN sum(earlier_rows) THEN 'added'"
@@ -85,9 +106,17 @@ def _changed_keys(rows: DataFrame) -> DataFrame:
             ),
             F.expr(f"sum(greatest(-{WEIGHT}, 0)) AS rows_removed"),
             F.expr(f"sum(greatest({WEIGHT}, 0)) AS rows_added"),
+            F.expr(f"count_if({WEIGHT} != 0) AS _versions"),
+            F.expr(f"any_value(IF({WEIGHT} < 0, {whole}, NULL), true) AS _old"),
+            F.expr(f"any_value(IF({WEIGHT} > 0, {whole}, NULL), true) AS _new"),
         )
-        .where("rows_removed + rows_added > 0")
-        .join(columns, _KEY, "left")
-        .withColumn("changed_columns", F.expr("IF(change = 'changed', nvl(columns, ''), NULL)"))
-        .drop("columns")
+        .where("_versions > 0")
+        .select(*_keyed(table), "change", "rows_removed", "rows_added", F.expr(columns))
     )
+
+
+def _unequal_columns(table: Table, versions: DataFrame) -> DataFrame:
+    """Per key, the ``changed_columns`` in which the values of its signed rows do not cancel."""
+    listed = "array_join(sort_array(collect_set((place, name))).name, ',') AS changed_columns"
+    cells = versions.select(*_KEY, WEIGHT, F.inline(_cells(table)))
+    return net_rows(cells).groupBy(*_KEY).agg(F.expr(listed))
