@@ -1,6 +1,8 @@
 """Exporting the data set as text and loading it back, with control totals on either side."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from callmetrics.model import TABLES
@@ -56,36 +58,53 @@ def export_tables(
     replace_folder(listed, f"{folder}/wide_columns.txt", file_format="text")
 
 
-def column_totals(tables: Tables) -> DataFrame:
+def column_totals(tables: Tables, sums: DataFrame | None = None) -> DataFrame:
     """Per column, its rows ``loaded``, ``null_count``, exact ``distinct_values`` and ``total``.
 
     The total adds up numbers, true flags, the code points of texts or the microseconds of times
-    since 1970. Columns of empty tables get zeros.
+    since 1970. Columns of empty tables get zeros. ``sums`` saves a scan of the tables if all
+    figures but ``distinct_values`` are known already.
     """
 
-    def sums(name: str) -> DataFrame:
-        figures = ", ".join(
-            f"struct('{c}' AS column_name, count(*) AS loaded, count(*) - count({c}) AS null_count,"
-            f" nvl(sum(CAST({_AMOUNTS.get(kind, '{}').format(c)} AS {_TOTAL})), 0) AS total)"
-            for c, kind in tables[name].dtypes
-        )
-        summed = tables[name].selectExpr(f"array({figures}) AS figures")
-        return summed.selectExpr(f"'{name}' AS table_name", "inline(figures)")
+    def summed(name: str) -> DataFrame:
+        figures = tables[name].select(_sums(tables[name]))
+        return figures.selectExpr(f"'{name}' AS table_name", "inline(figures)")
 
     column = ["table_name", "column_name"]
     return (
-        stack(*map(sums, tables))
+        (sums or stack(*map(summed, tables)))
         .join(_distinct_values(tables), column, "left")
         .fillna(0, "distinct_values")
         .select(*column, "loaded", "null_count", "distinct_values", "total")
     )
 
 
+def _sums(rows: DataFrame) -> Column:
+    """An aggregate with the ``figures`` of each column that can be added up row by row."""
+    figures = ", ".join(
+        f"struct('{c}' AS column_name, count(*) AS loaded, count(*) - count({c}) AS null_count,"
+        f" nvl(sum(CAST({_AMOUNTS.get(kind, '{}').format(c)} AS {_TOTAL})), 0) AS total)"
+        for c, kind in rows.dtypes
+    )
+    return F.expr(f"array({figures}) AS figures")
+
+
+def _observed_sums(spark: SparkSession, figures: Mapping[str, Sequence[Row]]) -> DataFrame:
+    """The observed ``figures`` of each table as a literal table with one row per column."""
+    listed = ", ".join(
+        f"('{name}', '{column}', {loaded}L, {nulls}L, CAST('{total}' AS {_TOTAL}))"
+        for name, columns in figures.items()
+        for column, loaded, nulls, total in columns
+    )
+    return spark.sql(f"VALUES {listed} AS sums(table_name, column_name, loaded, null_count, total)")
+
+
 def _distinct_values(tables: Tables) -> DataFrame:
     """The ``distinct_values`` of each column that has any.
 
     A value is shuffled in its own type, and once for all columns of its table that hold it: each
-    of a group of up to 64 columns has a bit in ``holders``.
+    of a group of up to 64 columns has a bit in ``holders``. Each type has a scan of just its own
+    columns, since a task would otherwise hold the values of all types at once.
     """
     groups = [
         (name, rows.dtypes[start : start + 64])
@@ -152,8 +171,8 @@ def restore_text(
     reason. Rows that merely break a rule of the model load as they are. Raises ``SchemaError``,
     before any table is replaced, if a CSV header has the columns in another order.
 
-    Sound records are written once, as they are parsed. Only the files that turn out to hold damage
-    are read again, for the quarantine.
+    Sound records are added up and written once, as they are parsed. Only the files that turn out
+    to hold damage are read again, all in one pass, for the quarantine.
     """
     folder = output_folder(spark, data_dir, output_dir)
     listed = f"{data_dir}/wide_columns.txt"
@@ -167,13 +186,13 @@ def restore_text(
         path = text_path(data_dir, name, text_format)
         return read_text(spark, path, types(name), text_format, files)
 
-    def load(name: str) -> tuple[str, DataFrame]:
-        seen = Observation()
+    def load(name: str) -> tuple[str, list[Row], DataFrame]:
+        seen, summed = Observation(), Observation()
         records = parse(name).observe(seen, F.collect_set("file").alias("damaged_files"))
         sound = records.where("reason IS NULL").select(*TABLES[name].columns)
-        path = stage_table(sound, folder, name, compression="zstd")
+        path = stage_table(sound.observe(summed, _sums(sound)), folder, name, compression="zstd")
         faults = parse(name, seen.get["damaged_files"]).select("file", "raw_text", "reason")
-        return path, work.store(faults).selectExpr(f"'{name}' AS table_name", "*")
+        return path, summed.get["figures"], faults.selectExpr(f"'{name}' AS table_name", "*")
 
     def restore(name: str, path: str) -> DataFrame:
         swap_in(spark, path, table_path(folder, name))
@@ -181,11 +200,13 @@ def restore_text(
         return spark.read.schema(schema).parquet(table_path(folder, name))
 
     with workspace(spark) as work:
-        staged, faults = zip(*concurrently(spark, load, TABLES))
-        damaged = replace_table(stack(*faults).dropna(subset="reason"), folder, "quarantine")
+        staged, figures, faults = zip(*concurrently(spark, load, TABLES))
+        reread = work.store(stack(*faults))
+        damaged = replace_table(reread.dropna(subset="reason"), folder, "quarantine")
     if header := damaged.where(F.col("reason") == OTHER_HEADER).first():
         raise SchemaError(f"{header.file}: the columns are not in their declared order")
     restored = {name: restore(name, path) for name, path in zip(TABLES, staged)}
 
     counts = damaged.groupBy("table_name").agg(F.count("*").alias("quarantined"))
-    return column_totals(restored).join(counts, "table_name", "left").fillna(0, "quarantined")
+    totals = column_totals(restored, _observed_sums(spark, dict(zip(TABLES, figures))))
+    return totals.join(counts, "table_name", "left").fillna(0, "quarantined")

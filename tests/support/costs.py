@@ -1,11 +1,11 @@
-"""What the tasks of a local session shuffle and write."""
+"""What the tasks of a local session read, shuffle and write."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_COUNTERS = ("shuffleRecordsWritten", "shuffleBytesWritten", "recordsWritten")
+_COUNTERS = ("recordsRead", "shuffleRecordsWritten", "shuffleBytesWritten", "recordsWritten")
 
 
 @contextmanager

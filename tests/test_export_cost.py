@@ -1,4 +1,4 @@
-"""How much a text export and its restore write and shuffle."""
+"""How much a text export and its restore read, write and shuffle."""
 
 from pathlib import Path
 
@@ -7,9 +7,10 @@ import pytest
 from callmetrics.plans.transfer import restore_text
 from callmetrics.plans.transfer.text_exports import column_totals, export_tables
 from callmetrics.sources import Dataset
+from tests.support import row_by_row, transfers
 from tests.support.compare import assert_same_rows
 from tests.support.costs import task_costs
-from tests.support.exports import accounts, read_table
+from tests.support.exports import accounts, read_export, read_table
 
 
 @pytest.mark.parametrize("text_format", ["csv", "json"])
@@ -27,6 +28,24 @@ def test_a_compressed_export_is_restored_with_one_write(spark, export, tmp_path,
     assert 2000 <= costs["recordsWritten"] < 2010
 
 
+@pytest.mark.parametrize("text_format", ["csv", "json"])
+def test_a_restore_adds_up_its_rows_without_reading_them_again(
+    spark, export, tmp_path, out, text_format
+):
+    odd = [{"id": None}, {"id": 7, "name": ""}, {"id": 7, "name": None}, *accounts(7, 2**63 - 1)]
+    folder, texts = export(users=accounts(*range(2000)) + odd), str(tmp_path / "texts")
+    export_tables(spark, Dataset(spark, folder), texts, text_format)
+    # Damage that is made up for the test.
+    for name in ("users", "tips"):
+        Path(texts, f"{name}.{text_format}", "late.txt").write_text("cut off")
+    with task_costs(spark) as costs:
+        totals = restore_text(spark, texts, out, text_format).collect()
+    expected = transfers.column_totals(row_by_row.model_rows(read_export(folder)))
+    assert_same_rows(totals, [(*row, int(row[0] in ("users", "tips"))) for row in expected])
+    # Once as text, and once each for the distinct numbers, times and texts.
+    assert 0 < costs["recordsRead"] < 4.1 * 2000
+
+
 def test_a_value_is_shuffled_once_for_all_columns_that_hold_it(spark):
     rows = spark.range(5000).selectExpr("id AS a", "int(id) AS b", "nullif(id, 7) AS c")
     with task_costs(spark) as costs:
