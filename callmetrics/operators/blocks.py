discover_rules: let a table's columns share their scans

Symptom: The search read each stored table once per pivot column, once per id column for the inclusions, and once more just to count it.
Evidence: At sf0.01 it read 424,516 rows for about 30,000 in the tables; one counting pass alone scanned room_messages seven times.
Fix: Pivots share a scan and a shuffle, up to as many rows as the column profile already holds. Inclusions take one scan per table and meet in a window, and the row count is observed while the table is stored.
Effect: at 1 GB of input CPU 2306 -> 2262 s, shuffle 5.40 -> 5.49 GB, spill 0.00 -> 0.00 GB, read 9.45 -> 6.05 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 11975 -> 10512 s, shuffle 34.08 -> 34.98 GB, spill 8.04 -> 5.34 GB, read 59.92 -> 37.74 GB, longest task 66 -> 65 s, peak JVM execution memory of a task 880 -> 1141 MB; with hot keys, at 1 GB of input CPU 2315 -> 2121 s, shuffle 5.18 -> 5.26 GB, spill 0.00 -> 0.00 GB, read 8.92 -> 5.66 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -4,11 +4,14 @@ Whatever must be removed from a block to make a rule exact must also be removed
 sum over the blocks is thus never too high, and it is exact if no group lies in two blocks.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # A block ends with the Arrow batch that brings it to so many rows or bytes.
 _BLOCK_ROWS = 100_000
@@ -18,26 +21,39 @@ _BLOCK_BYTES = 32 << 20
 Questions = Mapping[tuple[str, ...], Sequence[tuple[int, str]]]
 
 
-def block_violations(
-    rows: DataFrame,
-    questions: Questions,
-    gathered_by: str | None = None,
-    blurred: Sequence[str] = (),
-) -> DataFrame:
-    """Per task and rule ``number``, the ``rows`` checked and their ``violations`` within blocks.
+class Tally(NamedTuple):
+    """``questions`` about the rows that meet the SQL ``condition``.
 
     Rows that agree in ``gathered_by`` are brought into one block, so none of its values should be
-    very frequent. Of a ``blurred`` target only one byte of its hash is kept. Equal values stay
-    equal, so this can hide a violation but never adds one.
+    very frequent. ``size`` estimates the number of such rows, to share out the partitions. Of a
+    ``blurred`` target only one byte of its hash is kept. Equal values stay equal, so this can hide
+    a violation but never adds one.
+    """
+
+    questions: Questions
+    condition: str = "true"
+    gathered_by: str | None = None
+    size: int = 1
+    blurred: Sequence[str] = ()
+
+    def columns(self) -> tuple[list[str], list[str]]:
+        """The columns that the questions need exactly, and those that they need blurred."""
+        targets = {target for rules in self.questions.values() for _, target in rules if target}
+        used = targets.union(*self.questions)
+        return sorted(used.difference(self.blurred)), [c for c in self.blurred if c in used]
+
+
+def block_violations(rows: DataFrame, *tallies: Tally) -> DataFrame:
+    """Per task and rule ``number``, the ``rows`` checked and their ``violations`` within blocks.
+
+    The ``tallies`` share one scan and one shuffle, so either all or none of them gather their rows.
     """
-    used = {c for key, rules in questions.items() for _, target in rules for c in (*key, target)}
-    blurred = [column for column in blurred if column in used]
-    exact = [column for column in rows.columns if column in used and column not in blurred]
-    rows = rows.selectExpr(*exact, *_words(blurred))
-    if gathered_by:
-        rows = rows.repartition(gathered_by).sortWithinPartitions(gathered_by)
+    rows = _entries(rows, tallies)
+    if gathered := tallies[0].gathered_by is not None:
+        rows = _gather(rows, tallies)
     most_rows, most_bytes = _BLOCK_ROWS, _BLOCK_BYTES
-    numbers = [number for rules in questions.values() for number, _ in rules]
+    asked = [(tally.questions, *tally.columns()) for tally in tallies]
+    numbers = [n for tally in tallies for rules in tally.questions.values() for n, _ in rules]
 
     # Nested, so that executors need not have this package installed.
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -45,9 +61,9 @@ def block_violations(
         for batch in batches:
             block = pa.Table.from_batches([*held, batch])
             end = len(block) if len(block) >= most_rows or block.nbytes >= most_bytes else 0
-            if end and gathered_by:
-                runs = coded(block[gathered_by].combine_chunks())
-                end = int(np.searchsorted(runs, runs[-1]))
+            if end and gathered:
+                groups = block["_group"].to_numpy()
+                end = int(np.searchsorted(groups, groups[-1]))
             if end:
                 yield block.slice(0, end)
             held = block.slice(end).to_batches() if end < len(block) else []
@@ -64,7 +80,9 @@ def block_violations(
         firsts = np.flatnonzero(np.diff(pairs[starts] >> 32, prepend=-1))
         return np.maximum.reduceat(np.diff(starts, append=len(pairs)), firsts).sum()
 
-    def counted(block: pa.Table) -> Iterator[tuple[int, int]]:
+    def counted(block: pa.Table, tally: int) -> Iterator[tuple[int, int]]:
+        questions, exact, blurred = asked[tally]
+        block = block.filter(block["_tally"].to_numpy() == tally)
         codes = {column: coded(block[column].combine_chunks()) for column in exact}
         for n, column in enumerate(blurred):
             codes[column] = block[f"_word{n // 8}"].to_numpy() >> 8 * (n % 8) & 255
@@ -84,15 +102,52 @@ def block_violations(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((len(numbers), 2), np.int64)
         for block in blocks(batches):
-            sums += list(counted(block))
+            sums += [counts for tally in range(len(asked)) for counts in counted(block, tally)]
         yield pa.record_batch({"number": numbers, "rows": sums[:, 0], "violations": sums[:, 1]})
 
     return rows.mapInArrow(count, "number bigint, rows bigint, violations bigint")
 
 
-def _words(columns: Sequence[str]) -> Iterator[str]:
-    """SQL for a byte of each column's hash, eight to a word."""
+def _entries(rows: DataFrame, tallies: Sequence[Tally]) -> DataFrame:
+    """Each row once per ``_tally`` that asks about it, with nulls where that needs no value."""
+    cases = defaultdict(list, {name: [] for name in rows.columns})
+    for number, tally in enumerate(tallies):
+        exact, blurred = tally.columns()
+        for name, value in (*zip(exact, exact), *_words(blurred)):
+            cases[name].append(f"WHEN {number} THEN {value}")
+    asking = ", ".join(f"IF({tally.condition}, {n}, NULL)" for n, tally in enumerate(tallies))
+    cells = (f"CASE _tally {' '.join(own)} END AS {name}" for name, own in cases.items() if own)
+    return (
+        rows.selectExpr("*", f"explode(array({asking})) AS _tally")
+        .dropna(subset="_tally")
+        .selectExpr("_tally", *cells)
+    )
+
+
+def _gather(entries: DataFrame, tallies: Sequence[Tally]) -> DataFrame:
+    """The entries in order of a ``_group`` number, which equal values of a tally have in common.
+
+    Each tally has its own stretch of numbers and thus of partitions. Mixed with those of the other
+    tallies, its rows would compress worse.
+    """
+    numbers, total = [], 0
+    for n, tally in enumerate(tallies):
+        numbers.append(f"WHEN {n} THEN {total} + pmod(xxhash64({tally.gathered_by}), {tally.size})")
+        total += tally.size
+    group = f"CASE _tally {' '.join(numbers)} END"
+    most = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # At least two, since Spark runs a union of single partitions in one task.
+    partitions = min(most, 2 + total // _BLOCK_ROWS)
+    return (
+        entries.repartitionById(partitions, F.expr(f"int({group} * {partitions} div {total})"))
+        .withColumn("_group", F.expr(group))
+        .sortWithinPartitions("_group")
+    )
+
+
+def _words(columns: Sequence[str]) -> Iterator[tuple[str, str]]:
+    """The name and SQL of each word, which has a byte of the hashes of eight columns."""
     for start in range(0, len(columns), 8):
         own = enumerate(columns[start : start + 8])
         packed = " | ".join(f"shiftleft(xxhash64({c}) & 255, {8 * n})" for n, c in own)
-        yield f"{packed} AS _word{start // 8}"
+        yield f"_word{start // 8}", packed

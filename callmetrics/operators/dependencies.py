@@ -5,24 +5,24 @@ a narrower rule already implies; see Huhtala, Kärkkäinen, Porkka and Toivonen,
 
 A table is shuffled once per column that is no key, not once per candidate. A determinant's pivot is
 its column with the most values. Rows that are brought together by a pivot hold the whole groups of
-all its determinants, so their rules are counted side by side. Rows with a frequent pivot value stay
-where they lie and give a lower bound, which refutes most candidates. For the others, those rows are
-brought together by the determinant's next column, and what is left at last is counted by
-aggregations that combine frequent values before the shuffle. Every reported count is exact, and
-only a few numbers per candidate and the hashes of the frequent values are collected.
+all its determinants, so their rules are counted side by side, and several pivots share a scan. Rows
+with a frequent pivot value stay where they lie and give a lower bound, which refutes most
+candidates. For the others, those rows are brought together by the determinant's next column, and
+what is left at last is counted by aggregations that combine frequent values before the shuffle.
+Every reported count is exact, and only a few numbers per candidate and the hashes of the frequent
+values are collected.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
-from functools import partial
 from itertools import chain, combinations
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from callmetrics.operators.blocks import block_violations
+from callmetrics.operators.blocks import Tally, block_violations
 from callmetrics.operators.frames import concurrently, stack
 from callmetrics.sources import Tables
 from callmetrics.sources.scratch import Workspace
@@ -79,6 +79,7 @@ class _Profile(NamedTuple):
     rows: int = 0
     distinct: int = 0
     frequent: Sequence[int] = ()  # their hashes
+    frequent_rows: int = 0
 
 
 class DependencySearch:
@@ -90,14 +91,23 @@ class DependencySearch:
     def __init__(self, work: Workspace, tables: Tables, tolerance: Fraction) -> None:
         self._spark = next(iter(tables.values())).sparkSession
         self._tolerance = tolerance
-        store = partial(work.store, compression="zstd")
-        stored = concurrently(self._spark, store, map(_comparable, tables.values()))
+
+        def store(rows: DataFrame) -> tuple[DataFrame, int]:
+            seen = Observation()
+            counted = _comparable(rows).observe(seen, F.count("*").alias("rows"))
+            return work.store(counted, compression="zstd"), seen.get["rows"]
+
+        stored, sizes = zip(*concurrently(self._spark, store, tables.values()))
         self.tables = dict(zip(tables, stored))
+        self._sizes = dict(zip(tables, sizes))
         self.refuted: dict[_Candidate, int] = {}  # with a lower bound on their violations
 
     def minimal_rules(self, widest: int = 2) -> Iterator[Rule]:
         """The keys and dependencies that hold, unless a key or a narrower rule implies them."""
-        searches = [_TableSearch(name, rows, self._tolerance) for name, rows in self.tables.items()]
+        searches = [
+            _TableSearch(name, rows, self._sizes[name], self._tolerance)
+            for name, rows in self.tables.items()
+        ]
         found = concurrently(self._spark, lambda search: search.minimal_rules(widest), searches)
         for search in searches:
             self.refuted.update(search.refuted)
@@ -105,12 +115,12 @@ class DependencySearch:
 
 
 class _TableSearch:
-    def __init__(self, name: str, rows: DataFrame, tolerance: Fraction) -> None:
+    def __init__(self, name: str, rows: DataFrame, size: int, tolerance: Fraction) -> None:
         self._name = name
         self._rows = rows
         self._types = dict(rows.dtypes)
         self._tolerance = tolerance
-        self._size = 0
+        self._size = size
         self._profiles = dict.fromkeys(self._types, _Profile())
         self._least: dict[_Candidate, _Counts] = {}  # all rows, and violations at the least
         self._gathered: dict[_Candidate, _Counts] = defaultdict(_Counts)  # in whole groups
@@ -173,17 +183,17 @@ class _TableSearch:
 
     def _profile(self) -> list[_Candidate]:
         """Count the values of every column, and return the keys that this has counted."""
-        self._size = self._rows.count()
         keys = [_Candidate(self._name, (column,)) for column in self._types]
         groups = self._groups(dict.fromkeys(keys, "true"))
         values = groups.drop("number", "rows", "violations").columns
         is_frequent = F.col("rows") > max(_FREQUENT_ROWS, self._size // _FREQUENT_VALUES)
         # Spark's hash passes over the nulls of the other types.
         frequent = F.collect_list(F.when(is_frequent, F.xxhash64(*values)))
-        profiles = groups.groupBy("number").agg(F.sum("rows"), F.count("*"), frequent)
+        their_rows = F.sum(F.when(is_frequent, F.col("rows")).otherwise(0))
+        profiles = groups.groupBy("number").agg(F.sum("rows"), F.count("*"), frequent, their_rows)
         for number, *profile in profiles.collect():
             self._profiles[keys[number].determinant[0]] = _Profile(*profile)
-        for key, (rows, distinct, _) in zip(keys, self._profiles.values()):
+        for key, (rows, distinct, *_) in zip(keys, self._profiles.values()):
             self._least[key] = _Counts(rows, rows - distinct)
         return keys
 
@@ -214,18 +224,33 @@ class _TableSearch:
                 self._left[candidate] = self._all_frequent(self._pivots(candidate)[:depth])
 
     def _counts_gathered(self, by_pivots: _ByPivots) -> Iterator[DataFrame]:
-        """For each last pivot, one shuffle of the rows in which it is not frequent."""
-        for pivots, candidates in by_pivots.items():
-            *earlier, pivot = pivots
-            if self._profiles[pivot].distinct == len(self._profiles[pivot].frequent):
-                continue
-            questions = defaultdict(list)
-            for number, (_, determinant, target) in candidates.items():
-                questions[determinant].append((number, target))
-            own = f"{self._all_frequent(earlier)} AND NOT {self._all_frequent([pivot])}"
-            rows = self._rows.dropna(subset=pivot).where(own)
-            counts = block_violations(rows, questions, pivot, self._blurred(pivots[0]))
-            yield counts.selectExpr("*", "true AS gathered")
+        """For each last pivot, the rows in which it is not frequent, brought together by it.
+
+        Pivots share a scan and a shuffle, but only up to as many rows as the profile has aggregated
+        values, so that sharing does not make these the largest tasks of the search.
+        """
+        tallies = [self._tally(pivots, candidates) for pivots, candidates in by_pivots.items()]
+        room = sum(profile.distinct for profile in self._profiles.values())
+        scans: list[list[Tally]] = []
+        for tally in sorted((t for t in tallies if t.size), key=lambda t: -t.size):
+            fitting = (scan for scan in scans if sum(t.size for t in scan) + tally.size <= room)
+            if scan := next(fitting, None):
+                scan.append(tally)
+            else:
+                scans.append([tally])
+        for scan in scans:
+            yield block_violations(self._rows, *scan).selectExpr("*", "true AS gathered")
+
+    def _tally(self, pivots: tuple[str, ...], candidates: Mapping[int, _Candidate]) -> Tally:
+        *earlier, pivot = pivots
+        questions = defaultdict(list)
+        for number, (_, determinant, target) in candidates.items():
+            questions[determinant].append((number, target))
+        own = f"{self._all_frequent(earlier)} AND NOT {self._all_frequent([pivot])}"
+        rare = self._profiles[pivot].rows - self._profiles[pivot].frequent_rows
+        size = min([rare, *(self._profiles[column].frequent_rows for column in earlier)])
+        blurred = self._blurred(pivots[0])
+        return Tally(questions, f"{pivot} IS NOT NULL AND {own}", pivot, size, blurred)
 
     def _counts_in_place(self, by_pivots: _ByPivots) -> Iterator[DataFrame]:
         """One scan for all pivots. A flag joins each determinant and is null in the other rows."""
@@ -237,7 +262,7 @@ class _TableSearch:
                 for number, (_, determinant, target) in candidates.items():
                     questions[(*determinant, flag)].append((number, target))
         if flags:
-            counts = block_violations(self._rows.withColumns(flags), questions)
+            counts = block_violations(self._rows.withColumns(flags), Tally(questions))
             yield counts.selectExpr("*", "false AS gathered")
 
     def _blurred(self, pivot: str) -> list[str]:
@@ -294,23 +319,22 @@ def inclusions(
 ) -> Iterator[Rule]:
     """How far each table and column lies within each of those among them that are ``targets``.
 
-    Every distinct value meets all columns that have it in one aggregation. Columns that have no
-    value in common with a target, or are in its table, give no rule.
+    Each table is scanned once. A distinct value then has one row per column that holds it, and they
+    meet in a window. Columns that have no value in common with a target, or are in its table, give
+    no rule.
     """
+    cells = defaultdict(list)
+    for number, (table, column) in enumerate(columns):
+        cells[table].append(f"struct({column} AS value, {number} AS number)")
     values = stack(
-        *(
-            tables[table].selectExpr(f"{column} AS value", f"{number} AS number")
-            for number, (table, column) in enumerate(columns)
-        )
+        *(tables[t].selectExpr(f"inline(array({', '.join(own)}))") for t, own in cells.items())
     )
-    wanted = F.array_intersect("holders.number", F.lit([columns.index(t) for t in targets]))
+    wanted = F.when(F.col("number").isin([columns.index(t) for t in targets]), F.col("number"))
     found = (
         values.dropna()
         .groupBy("value", "number")
         .count()
-        .groupBy("value")
-        .agg(F.collect_list(F.struct("number", "count")).alias("holders"))
-        .select(F.inline("holders"), wanted.alias("targets"))
+        .withColumn("targets", F.collect_list(wanted).over(Window.partitionBy("value")))
         .selectExpr("number", "count", "explode(array_union(targets, array(number))) AS target")
         .groupBy("number", "target")
         .sum("count")

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from callmetrics.operators import blocks, dependencies, edit_distance
-from callmetrics.operators.dependencies import DependencySearch
+from callmetrics.operators.dependencies import DependencySearch, inclusions
 from callmetrics.operators.edit_distance import close_pairs
 from callmetrics.operators.joins import without_copies
 from callmetrics.plans.integrity import mistyped_unique_values
@@ -94,6 +94,40 @@ def test_rows_are_shuffled_per_column_and_not_per_candidate(spark):
     assert 0 < costs["shuffleRecordsWritten"] < 2 * 7 * 10_000
 
 
+def test_pivots_share_a_scan_and_odd_rows_count_as_ever(spark):
+    dice = random.Random(10)
+
+    def row(n: int) -> dict:
+        a, b, c = (dice.choice([None, *range(40)]) for _ in range(3))
+        text = dice.choice([None, "", "x", str(n % 30)])
+        ids = {"id": max(n, 5) if n % 100 else None, "code": 3 * n, "stamp": 5 * n}
+        return ids | {"a": a, "b": b, "c": c, "half": a and a // 2, "text": text, "empty": None}
+
+    rows = [row(n) for n in range(2000)]
+    schema = ", ".join(f"{name} {'string' if name == 'text' else 'int'}" for name in rows[0])
+    table = frame(spark, schema, [tuple(row.values()) for row in rows])
+    with workspace(spark) as work, task_costs(spark) as costs:
+        search = DependencySearch(work, {"t": table, "none": table.limit(0)}, Fraction(1, 50))
+        found = [(r.kind, ",".join(r.determinant), *r[3:]) for r in search.minimal_rules()]
+    assert_same_rows(found, row_by_row.dependencies(rows, list(rows[0])))
+    assert ("a", "half") in {rule[1:3] for rule in found}
+    # Once for the profile, and twice for the five pivots.
+    assert 0 < costs["recordsRead"] <= 3 * len(rows)
+
+
+def test_all_inclusions_of_a_table_take_one_scan(spark):
+    children = [(1, 1, None), (1, 9, None), (None, 2, None), (2, None, None), (None, None, None)]
+    tables = {
+        "parents": materialize(frame(spark, "id bigint", [(1,), (1,), (2,), (None,)])),
+        "children": materialize(frame(spark, "a bigint, b bigint, c bigint", children)),
+    }
+    columns = [(name, column) for name, rows in tables.items() for column in rows.columns]
+    with task_costs(spark) as costs:
+        found = [rule[2:] for rule in inclusions(tables, columns, [("parents", "id")])]
+    assert sorted(found) == [(("a",), "parents.id", 3, 0), (("b",), "parents.id", 3, 1)]
+    assert costs["recordsRead"] == 4 + len(children)
+
+
 def test_counts_stay_exact_with_frequent_values_and_many_blocks(spread, monkeypatch):
     monkeypatch.setattr(dependencies, "_FREQUENT_ROWS", 40)
     monkeypatch.setattr(dependencies, "_FEW_VALUES", 5)
