@@ -89,29 +89,48 @@ class MaintainedMemberReport:
         if step in self.steps():
             return
         signed = {name: changes.get(name) or self._no_changes(name) for name in SOURCES}
+        if step == 0:
+            self._fill(signed)
+        else:
+            self._update(signed, step)
+
+    def _fill(self, signed: Tables) -> None:
+        """Nothing is held before step 0, so what it stores needs no merging with earlier counts."""
+        acts = self._add_acts(signed, 0).withColumn(WEIGHT, F.sign(WEIGHT).cast("bigint"))
+        now = _report_rows(self._add_to_users(signed, acts, 0))
+        rows = now.withColumn(REMOVED, F.lit(False))
+        self._rows.upsert(rows, 0)
+        self._log.write(rows.limit(0), 0)
+
+    def _update(self, signed: Tables, step: int) -> None:
         with workspace(self._spark) as work:
-            acts = work.store(self._first_and_last_copies(signed, step))
-            in_rooms = self._credited_to_owners(signed, acts, step)
-            touched = self._users.add(net_rows(stack(_own_changes(signed, acts), in_rooms)), step)
-
-            affected = with_ids_of(touched, "user_id")
+            acts = work.store(self._first_and_last_copies(self._add_acts(signed, step), step))
+            affected = with_ids_of(self._add_to_users(signed, acts, step), "user_id")
             now = _report_rows(self._users.read(step + 1, affected))
             differing = work.store(_differing(self._rows.read(step, affected), now))
             self._rows.upsert(differing, step)
-            self._log.write(differing if step else differing.limit(0), step)
+            self._log.write(differing, step)
 
     def _no_changes(self, name: str) -> DataFrame:
         return self._spark.createDataFrame([], f"{declared_schema(name)}, {WEIGHT} int").limit(0)
 
-    def _first_and_last_copies(self, signed: Tables, step: int) -> DataFrame:
-        """The acts that this step makes appear or disappear, with a weight of 1 or -1."""
+    def _add_acts(self, signed: Tables, step: int) -> DataFrame:
+        """Store how many copies each act gains or loses, and return that as stored."""
         calls, tips, messages = signed["audio_calls"], signed["tips"], signed["room_messages"]
         copies = stack(
             _as("call", calls, act_id="id", party="owner_user_id", tokens="total_cost_tokens"),
             _as("tip", tips, act_id="id", party="sender_user_id", tokens="tip_amount_tokens"),
             _as("message", live(messages), act_id="message_id", party="room_id"),
         )
-        added = self._acts.add(net_rows(copies.dropna(subset="party")), step)
+        return self._acts.add(net_rows(copies.dropna(subset="party")), step)
+
+    def _add_to_users(self, signed: Tables, acts: DataFrame, step: int) -> DataFrame:
+        """Store what changes for each user, directly or in their rooms, and return it as stored."""
+        in_rooms = self._credited_to_owners(signed, acts, step)
+        return self._users.add(net_rows(stack(_own_changes(signed, acts), in_rooms)), step)
+
+    def _first_and_last_copies(self, added: DataFrame, step: int) -> DataFrame:
+        """The acts that this step makes appear or disappear, with a weight of 1 or -1."""
         held = self._acts.read(step, with_ids_of(added, "act_id")).withColumnRenamed(WEIGHT, "held")
         appears = F.sign(total("held") + total(WEIGHT)) - F.sign(total("held"))
         return (
@@ -129,7 +148,6 @@ class MaintainedMemberReport:
             _as("message", acts.where("kind = 'message'"), room_id="party"),
         )
         added = self._rooms.add(net_rows(changes), step)
-        held = self._rooms.read(step, with_ids_of(added, "room_id"))
 
         def credited(contents: DataFrame, owners: DataFrame) -> DataFrame:
             shares = owners.where("kind = 'owner'").selectExpr(
@@ -139,6 +157,9 @@ class MaintainedMemberReport:
                 "user_id", "kind", "party", f"{WEIGHT} * share AS {WEIGHT}"
             )
 
+        if step == 0:
+            return credited(added, added)
+        held = self._rooms.read(step, with_ids_of(added, "room_id"))
         return stack(credited(added, stack(held, added)), credited(held, added))
 
 

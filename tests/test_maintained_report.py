@@ -17,6 +17,7 @@ from callmetrics.sources.dataset import declared_schema
 from callmetrics.sources.parts import AppendTable
 from tests.support import row_by_row
 from tests.support.compare import assert_same_rows, frame, tuples
+from tests.support.costs import task_costs
 from tests.support.exports import accounts, at, read_export, submission
 
 # Columns that decide a figure, with the values that a row may get instead.
@@ -74,6 +75,28 @@ def test_any_changes_give_what_a_recomputation_gives(spark, awkward_dir, out, mo
     assert recomputed == {(5,)}
 
 
+def test_the_first_report_stores_each_act_once_and_counts_no_copy(spark, export, out):
+    messages = [{"message_id": n, "room_id": 1} for n in range(2000)]
+    odd = [messages[0], {"message_id": None, "room_id": 1}, {"message_id": -1, "room_id": None}]
+    tips = [(1, 1, 5), (1, 1, 5), (2, 1, None), (3, None, 7), (None, 1, 9)]
+    folder = export(
+        users=[*accounts(1, 1), {"id": 2, "name": None}, {"id": None}],
+        members=[{"id": n, "user_id": user} for n, user in enumerate([1, 1, 2, None])],
+        rooms=[{"id": 1, "owner_user_id": 1}, {"id": 2, "owner_user_id": None}],
+        room_messages=messages + odd,
+        tips=[dict(zip(("id", "sender_user_id", "tip_amount_tokens"), tip)) for tip in tips],
+    )
+    report = MaintainedMemberReport(spark, out)
+    with task_costs(spark) as costs:
+        report.start_from(Dataset(spark, folder))
+    figures = report.read().select("user_id", "total_tokens_spent", "total_messages_in_rooms")
+    assert_same_rows(figures, [(1, 5, 2000), (2, 0, 0)])
+    assert report.steps() == [0] and report.history().isEmpty()
+    # Once as given, and as stored once for the rooms and once for the payers.
+    assert 0 < costs["recordsRead"] < 3.1 * 2000
+    assert 0 < costs["recordsWritten"] < 1.1 * 2000
+
+
 def test_a_restart_applies_no_step_twice_and_records_no_erased_detail(
     spark, export, out, monkeypatch
 ):
